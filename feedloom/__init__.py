@@ -1,3 +1 @@
 """News-feed ingestion and category statistics on Apache Spark."""
-
-__version__ = "0.1.0"

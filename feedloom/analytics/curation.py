@@ -22,12 +22,12 @@ def unmapped_labels(news: DataFrame, category_map: DataFrame, categories: DataFr
         .when(F.col("category_id").isNull(), "unmapped")
         .otherwise("unknown_category")
     )
-    share = F.col("news_count") / F.col("source_total")
+    share = (F.col("news_count") / F.col("source_total")).alias("source_share")
     missed = (
         usage.join(category_map, LABEL, "left")
         .join(categories, "category_id", "left_anti")
         .join(source_totals, "source")
-        .select(*LABEL, reason.alias("reason"), "news_count", "first_pub_ts", "last_pub_ts", share.alias("source_share"))
+        .select(*LABEL, reason.alias("reason"), "news_count", "first_pub_ts", "last_pub_ts", share)
     )
     ranked = OrderedRows.of(missed, ["source"], [F.desc("news_count"), "raw_category"]).row_number("label_rank")
     return ranked.rows.withColumn("label_rank", F.col("label_rank").cast("int"))
@@ -66,7 +66,8 @@ def categorize_at_publication(news: DataFrame, category_map: DataFrame, edits: D
         dated.join(stored, LABEL, "left")
         .alias("news")
         .join(spans, covers, "left")
-        .select("news.source", "news_id", "pub_ts", "stored_category_id", "edit.edit_id", category_id.alias("category_id"))
+        .withColumn("category_id", category_id)
+        .select("news.source", "news_id", "pub_ts", "stored_category_id", "edit.edit_id", "category_id")
     )
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.numbers import zero_if_missing
 from feedloom.functions.time import utc_day
 from feedloom.operators.checks import all_checks_pass
+from feedloom.operators.distribution import join_lookup
 from feedloom.operators.entries import pack_segments, previous_value, unpack_segments, with_label
 from feedloom.operators.ordered import OrderedRows
 from feedloom.operators.stories import STORY, with_link
@@ -45,7 +45,8 @@ def fetch_health(files: DataFrame, checks: DataFrame, feed_sources: DataFrame) -
         .when(~F.col("not_empty"), "pending")
         .otherwise("failed")
     )
-    by_result = [F.count_if(result == name).alias(f"{name}_count") for name in ("passed", "pending", "failed", "unchecked")]
+    results = ("passed", "pending", "failed", "unchecked")
+    by_result = [F.count_if(result == name).alias(f"{name}_count") for name in results]
     daily = (
         files.join(checks.withColumn("checked", F.lit(True)), "file_id", "left")
         .groupBy("source", utc_day("request_ts").alias("fetch_day"))
@@ -65,27 +66,31 @@ def snapshot_overlap(entries: DataFrame) -> DataFrame:
     Two files with links but none in common are a ``possible_gap``: stories may have come and gone between them.
     """
     file = ["source", "file_id"]
-    links = entries.select(*file, F.nullif("link", F.lit("")).alias("link")).distinct()
-    sizes = links.groupBy(*file).agg(F.count("link").alias("link_count"))
-    files = OrderedRows.of(sizes, ["source"], ["file_id"]).previous("before", "link_count").rows
-    files = files.withColumn("previous_file_id", F.col("before.file_id"))
-    earlier_links = links.withColumnRenamed("file_id", "previous_file_id")
-    shared = (
-        links.join(files.select(*file, "previous_file_id"), file)
-        .join(earlier_links, ["source", "previous_file_id", "link"], "left_semi")
-        .groupBy(*file)
-        .agg(F.count("*").alias("shared_count"))
+    files = OrderedRows.of(entries.select(*file).distinct(), ["source"], ["file_id"]).previous("before").rows
+    files = files.select(*file, F.col("before.file_id").alias("previous_file_id"))
+    successors = files.dropna().toDF("source", "next_file_id", "file_id")
+    # Each link is listed under its own file and under the next one, so a single aggregation matches them up.
+    listings = F.array(
+        F.struct("file_id", F.lit(True).alias("is_own")),
+        F.struct(F.col("next_file_id").alias("file_id"), F.lit(False).alias("is_own")),
     )
-    own, earlier, both = F.col("link_count"), zero_if_missing("before.link_count"), zero_if_missing("shared_count")
-    return files.join(shared, file, "left").select(
-        *file,
-        "previous_file_id",
-        "link_count",
-        both.alias("shared_count"),
-        (own - both).alias("new_count"),
-        (earlier - both).alias("dropped_count"),
-        ((own > 0) & (earlier > 0) & (both == 0)).alias("possible_gap"),
+    here, before = F.col("here"), F.col("before")
+    counts = (
+        join_lookup(with_link(entries).select(*file, "link"), successors, file, "left")
+        .select("source", "link", F.inline(listings))
+        .dropna(subset="file_id")
+        .groupBy(*file, "link")
+        .agg(F.bool_or("is_own").alias("here"), F.bool_or(~F.col("is_own")).alias("before"))
+        .groupBy(*file)
+        .agg(
+            F.count_if(here).alias("link_count"),
+            F.count_if(here & before).alias("shared_count"),
+            F.count_if(~before).alias("new_count"),
+            F.count_if(~here).alias("dropped_count"),
+        )
     )
+    gap = (F.col("new_count") > 0) & (F.col("dropped_count") > 0) & (F.col("shared_count") == 0)
+    return files.join(counts, file, "left").fillna(0, counts.columns).withColumn("possible_gap", gap)
 
 
 def feed_field_profile(entries: DataFrame, files: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def feed_field_profile(entries: DataFrame, files: DataFrame) -> DataFrame:
     flags = with_label(entries).select(
         "source", "file_id", "pos", "pub_ts", *[F.col(field).isNull().alias(name) for name, field in absent.items()]
     )
-    dated = unpack_segments(pack_segments(flags, ["pub_ts"]).join(files.select("file_id", "request_ts"), "file_id", "left"))
+    segments = pack_segments(flags, ["pub_ts"]).join(files.select("file_id", "request_ts"), "file_id", "left")
     pub_ts = F.col("pub_ts")
     faults = {
         **{name: F.col(name) for name in absent},
@@ -104,7 +109,8 @@ def feed_field_profile(entries: DataFrame, files: DataFrame) -> DataFrame:
         "out_of_order": pub_ts < F.col("previous_ts"),
     }
     return (
-        dated.withColumn("previous_ts", previous_value("pub_ts"))
+        unpack_segments(segments)
+        .withColumn("previous_ts", previous_value("pub_ts"))
         .groupBy("source")
         .agg(F.count("*").alias("entry_count"), *[F.count_if(holds).alias(name) for name, holds in faults.items()])
     )

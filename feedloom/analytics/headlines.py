@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import plain_form
 from feedloom.functions.time import DAY, period_number
+from feedloom.operators.distribution import join_lookup
 from feedloom.operators.graphs import connected_components, page_rank
 from feedloom.operators.stories import STORY, with_link
 from feedloom.scratch import materialize
@@ -71,12 +72,11 @@ def story_clusters(news: DataFrame, max_gap: int = DAY) -> DataFrame:
     # Tying each burst to the first burst of its link connects them all with one edge apiece.
     linked = with_link(rows).select(*STORY, F.col("burst").alias("a"))
     anchors = linked.groupBy(*STORY).agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b != last")
-    components = connected_components(linked.join(anchors, STORY).select("a", "b")).withColumnRenamed("node", "burst")
-    clustered = materialize(
-        rows.join(components, "burst", "left").select(
-            "source", "news_id", "pub_ts", F.coalesce("component", "burst").alias("story")
-        )
-    )
+    components = connected_components(join_lookup(linked, anchors.drop("last"), STORY).select("a", "b"))
+    clustered = join_lookup(rows.drop("link"), components.withColumnRenamed("node", "burst"), ["burst"], "left")
+    story = F.coalesce("component", "burst").alias("story")
+    clustered = materialize(clustered.select("source", "news_id", "pub_ts", story))
+
     first_row = F.min(F.struct("pub_ts", "source", "news_id"))
     stories = clustered.groupBy("story").agg(
         first_row["source"].alias("story_source"),
@@ -84,7 +84,10 @@ def story_clusters(news: DataFrame, max_gap: int = DAY) -> DataFrame:
         F.count("*").alias("story_size"),
         F.count_distinct("source").alias("source_count"),
     )
-    return clustered.join(stories, "story").drop("story", "pub_ts")
+    alone = {"story_source": "source", "story_news_id": "news_id", "story_size": F.lit(1), "source_count": F.lit(1)}
+    return join_lookup(clustered, stories.where(F.col("story_size") > 1), ["story"], "left").select(
+        "source", "news_id", *[F.coalesce(name, own).alias(name) for name, own in alone.items()]
+    )
 
 
 def _with_burst(news: DataFrame, max_gap: int) -> DataFrame:
@@ -104,7 +107,9 @@ def _with_burst(news: DataFrame, max_gap: int) -> DataFrame:
         period_number("pub_ts", max_gap).alias("period"),
     )
     rows = materialize(rows)
-    periods = rows.groupBy("headline", "period").agg(F.min("pub_ts").alias("first_ts"), F.max("pub_ts").alias("last_ts"))
+    periods = rows.groupBy("headline", "period").agg(
+        F.min("pub_ts").alias("first_ts"), F.max("pub_ts").alias("last_ts")
+    )
     in_time = Window.partitionBy("headline").orderBy("period")
     continues = F.coalesce(F.col("first_ts") - F.lag("last_ts").over(in_time) <= max_gap, F.lit(False))
     continued = (
@@ -114,6 +119,6 @@ def _with_burst(news: DataFrame, max_gap: int) -> DataFrame:
         .select("headline", "period", "first_period")
     )
     burst = F.concat("headline", F.coalesce("first_period", "period").cast("string").cast("binary"))
-    return rows.join(continued, ["headline", "period"], "left").select(
+    return join_lookup(rows, continued, ["headline", "period"], "left").select(
         "source", "news_id", "link", "pub_ts", burst.alias("burst")
     )

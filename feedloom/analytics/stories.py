@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.distribution import join_lookup
 from feedloom.operators.ordered import OrderedRows, first_per_group
 from feedloom.operators.stories import STORY, with_link
 
@@ -27,30 +28,34 @@ def story_revisions(entries: DataFrame) -> DataFrame:
     """
     version = ["title", "pub_ts"]
     complete = with_link(entries).dropna(subset=version).select(*STORY, "file_id", "pos", *version)
-    sightings = first_per_group(complete, [*STORY, "file_id"], ["pos"]).drop("pos")
-    varies = F.min(F.struct(*version)) != F.max(F.struct(*version))
-    stories = sightings.groupBy(*STORY).agg(F.max("file_id").alias("newest_file_id"), varies.alias("is_revised"))
+    # Few stories ever change, and a plain aggregate finds them, so only those have to be put in order.
+    fingerprint = F.xxhash64(*version)
+    stories = complete.groupBy(*STORY).agg(
+        F.max("file_id").alias("newest_file_id"), (F.min(fingerprint) != F.max(fingerprint)).alias("varies")
+    )
+    sightings = first_per_group(join_lookup(complete, stories.where("varies"), STORY), [*STORY, "file_id"], ["pos"])
     changed = ~F.struct("before.title", "before.pub_ts").eqNullSafe(F.struct(*version))
     numbered = (
-        OrderedRows.of(sightings.join(stories.where("is_revised"), STORY), STORY, ["file_id"])
+        OrderedRows.of(sightings.drop("pos", "varies"), STORY, ["file_id"])
         .previous("before", *version)
         .running_sum("version_number", changed.cast("int"))
     )
-    return numbered.rows.groupBy(*STORY, F.col("version_number").cast("int"), *version).agg(
+    versions = numbered.rows.groupBy(*STORY, F.col("version_number").cast("int"), *version).agg(
         F.min("file_id").alias("first_file_id"),
         F.max("file_id").alias("last_file_id"),
         F.count("*").alias("file_count"),
         (F.max("file_id") == F.max("newest_file_id")).alias("is_current"),
     )
+    return versions.where((F.col("version_number") > 1) | ~F.col("is_current"))
 
 
 def reloaded_links(news: DataFrame) -> DataFrame:
     """The stories stored more than once, which the mart counts each time, with how their rows differ."""
-    linked = with_link(news)
+    linked = with_link(news).select(*STORY, "news_id", "pub_ts", "title", "raw_category")
     # Distinct counts multiply the rows they shuffle, so they are taken over the few repeated stories only.
     repeated = linked.groupBy(*STORY).count().where(F.col("count") > 1)
     return (
-        linked.join(repeated, STORY, "left_semi")
+        join_lookup(linked, repeated, STORY, "left_semi")
         .groupBy(*STORY)
         .agg(
             F.count("*").alias("row_count"),

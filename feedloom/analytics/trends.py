@@ -135,7 +135,9 @@ def category_daily_trend(categorized: DataFrame, categories: DataFrame, last_day
     prior_week = F.when(week_ago.isNotNull(), F.sum(count).over(by_day.rowsBetween(-7, -1)))
     is_spike = week_ago.isNotNull() & (count >= SPIKE_MIN_COUNT) & (7 * count > SPIKE_FACTOR * prior_week)
     series = daily_series(daily_by_category(categorized), categories, last_day)
-    return series.withColumns({"prior_week_mean": prior_week / 7, "week_change": count - week_ago, "is_spike": is_spike})
+    return series.withColumns(
+        {"prior_week_mean": prior_week / 7, "week_change": count - week_ago, "is_spike": is_spike}
+    )
 
 
 def hourly_profile(categorized: DataFrame, categories: DataFrame) -> DataFrame:

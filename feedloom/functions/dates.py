@@ -24,35 +24,36 @@ ZONE_HOURS = {
 }
 
 _RFC_822 = (
-    rf"\A(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?(?<day>\d\d?) (?<month>{'|'.join(MONTHS)}) (?<year>\d{{4}}) "
-    r"(?<hour>\d\d):(?<minute>\d\d)(?::(?<second>[0-5]\d))? "
-    rf"(?:(?<sign>[+-])(?<hours>\d\d)(?<minutes>[0-5]\d)|(?<zone>{'|'.join(ZONE_HOURS)}))\z"
+    rf"\A(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?\d\d? (?:{'|'.join(MONTHS)}) (?!0000)\d{{4}} \d\d:\d\d(?::\d\d)? "
+    rf"(?:[+-]\d\d[0-5]\d|{'|'.join(ZONE_HOURS)})\z"
 )
-_ISO_8601 = (
-    r"\A(?<year>\d{4})-(?<month>\d\d)-(?<day>\d\d)T(?<hour>\d\d):(?<minute>\d\d):(?<second>[0-5]\d)(?:\.\d+)?"
-    r"(?:(?<sign>[+-])(?<hours>\d\d):(?<minutes>[0-5]\d)|(?<zone>Z))?\z"
-)
-# Both forms are rewritten to these parts. A leading 0 makes an optional number read as zero when it is absent.
-_PARTS = "${year},${month},${day},${hour},${minute},0${second},${sign}0${hours},${sign}0${minutes},${zone}"
+_ISO_8601 = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:[+-]\d\d:[0-5]\d|Z)?\z"
 
 
 def parse_pub_date(text: Column | str) -> Column:
     """Epoch seconds of an RFC 822 or ISO 8601 date text; null for any other text or an impossible date.
 
-    The weekday is not checked against the date, and an ISO time without a zone is UTC.
+    The weekday is not checked against the date, and an ISO time without a zone is UTC. Spark's date patterns are
+    of no use here: they cannot parse weekdays, and they shift zones like EST with the season.
     """
     text = as_column(text)
-    forms = [F.when(text.rlike(form), F.regexp_replace(text, form, _PARTS)) for form in (_RFC_822, _ISO_8601)]
-    # Binding the parts to a lambda variable keeps Spark from running the patterns again for each part.
-    return F.transform(F.array(F.split(F.coalesce(*forms), ",")), _instant)[0]
-
-
-def _instant(parts: Column) -> Column:
-    year, month, day, hour, minute, second, offset_hours, offset_minutes = (
-        parts[index].try_cast("int") for index in range(8)
-    )
-    month = F.coalesce(month, F.find_in_set(parts[1], F.lit(",".join(MONTHS))))
-    zone_hours = F.map_from_arrays(F.lit(list(ZONE_HOURS)), F.lit(list(ZONE_HOURS.values())))[parts[8]]
-    wall_clock = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    offset = F.coalesce(zone_hours, offset_hours) * HOUR + offset_minutes * 60
-    return F.when(year > 0, epoch_seconds(wall_clock) - offset)
+    return F.when(text.rlike(_RFC_822), _rfc_822_instant(text)).when(text.rlike(_ISO_8601), _iso_8601_instant(text))
+
+
+def _rfc_822_instant(text: Column) -> Column:
+    zone, time, year, month, day = (F.substring_index(F.substring_index(text, " ", -n), " ", 1) for n in range(1, 6))
+    date = F.concat_ws("-", year, F.find_in_set(month, F.lit(",".join(MONTHS))), day)
+    zone_hours = F.map_from_arrays(F.lit(list(ZONE_HOURS)), F.lit(list(ZONE_HOURS.values())))[zone]
+    wall_clock = F.concat_ws("T", date, F.rpad(time, len("HH:MM:SS"), ":00"))
+    return _instant(wall_clock, F.coalesce(zone_hours * 100, zone.cast("int")))
+
+
+def _iso_8601_instant(text: Column) -> Column:
+    ending = F.substring(text, -len("+HH:MM"), len("+HH:MM"))
+    offset = F.when(F.substring(ending, 1, 1).isin("+", "-"), F.replace(ending, F.lit(":")).cast("int")).otherwise(0)
+    return _instant(F.substring(text, 1, len("YYYY-MM-DDTHH:MM:SS")), offset)
+
+
+def _instant(wall_clock: Column, offset_hhmm: Column) -> Column:
+    offset = F.call_function("div", offset_hhmm, F.lit(100)) * HOUR + offset_hhmm % 100 * 60
+    return epoch_seconds(F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")) - offset

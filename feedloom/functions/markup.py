@@ -25,8 +25,9 @@ def element_text(markup: Column | str) -> Column:
 
 def html_to_text(markup: Column | str) -> Column:
     """The text that a reader of some HTML sees, with single spaces between its words."""
-    visible = F.regexp_replace(F.regexp_replace(F.regexp_replace(markup, _HIDDEN, " "), _INLINE_TAG, ""), _OTHER_TAG, " ")
-    return F.trim(F.regexp_replace(_resolved(visible), r"[\s\xA0]+", " "))
+    for pattern, replacement in ((_HIDDEN, " "), (_INLINE_TAG, ""), (_OTHER_TAG, " ")):
+        markup = F.regexp_replace(markup, pattern, replacement)
+    return F.trim(F.regexp_replace(_resolved(markup), r"[\s\xA0]+", " "))
 
 
 def _resolved(markup: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.columns import as_column
 
 # A term is a run of Unicode letters or decimal digits.
-TERM_PATTERN = r"[\p{L}\p{Nd}]+"
+TERM_PATTERN = r"\p{javaLetterOrDigit}+"
 
 
 def decode_utf8(content: Column | str) -> Column:

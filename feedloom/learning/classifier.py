@@ -29,8 +29,8 @@ def train_classifier(labelled: DataFrame) -> PipelineModel | None:
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS),
         NaiveBayes(smoothing=_SMOOTHING),
     ]
-    examples = labelled.select(F.col("category_id").cast("string").alias("known_category"), story_terms().alias("terms"))
-    return Pipeline(stages=stages).fit(examples)
+    known_category = F.col("category_id").cast("string").alias("known_category")
+    return Pipeline(stages=stages).fit(labelled.select(known_category, story_terms().alias("terms")))
 
 
 def predict_categories(news: DataFrame, model: PipelineModel | None) -> DataFrame:

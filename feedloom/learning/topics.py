@@ -42,7 +42,7 @@ def discover_topics(news: DataFrame, categories: DataFrame, topic_count: int = 2
     model = KMeans(k=topic_count, distanceMeasure="cosine", maxIter=12, seed=seed, predictionCol="cluster").fit(vectors)
 
     top_terms = [
-        ", ".join(vocabulary[index] for index in (-centre).argsort()[:TERMS_PER_TOPIC] if centre[index] > 0)
+        ", ".join(vocabulary[term] for term in (-centre).argsort(kind="stable")[:TERMS_PER_TOPIC] if centre[term] > 0)
         for centre in model.clusterCenters()
     ]
     described = _compare_with_categories(model.transform(vectors))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.columns import names_that_hold
+from feedloom.operators.distribution import join_lookup
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,9 @@ def constraint_violations(rows: DataFrame, rules: Constraints) -> DataFrame:
     found = [rows.select(row_id, F.explode(names_that_hold(broken)).alias("rule"))] if broken else []
     for rule, key in rules.unique.items():
         repeated = rows.dropna(subset=key).groupBy(*key).count().where(F.col("count") > 1)
-        offenders = repeated if rules.row_id in key else rows.join(repeated, list(key), "left_semi")
-        found.append(offenders.select(row_id, F.lit(rule).alias("rule")))
+        if rules.row_id not in key:
+            repeated = join_lookup(rows.select(rules.row_id, *key), repeated, key, "left_semi")
+        found.append(repeated.select(row_id, F.lit(rule).alias("rule")))
     return reduce(DataFrame.unionByName, found).distinct()
 
 

@@ -1,11 +1,18 @@
-"""Helpers that decide where rows go: spreading small inputs and selecting from large ones without a shuffle."""
+"""Helpers that decide where rows go. Every broadcast hint in the package is here, behind a measurement."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.settings import MAX_BROADCAST_BYTES
+from feedloom.functions.numbers import zero_if_missing
+from feedloom.scratch import materialize
+from feedloom.settings import MAX_BROADCAST_BYTES, ROWS_PER_BLOCK
 
 _BYTES_PER_VALUE = 16
+_MAX_HOT_KEYS = 128
+_MAX_SALTS = 4096
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -26,13 +33,10 @@ class WorkList:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_VALUE * len(rows.columns)
-        low, high, size = rows.agg(F.min(key), F.max(key), F.sum(row_bytes)).first()
-        self.is_empty = size is None
+        low, high, self._is_small = rows.agg(F.min(key), F.max(key), _fits_broadcast(rows)).first()
         self._rows = rows
         self._key = key
         self._in_range = F.col(key).between(low, high)
-        self._is_small = (size or 0) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
 
     def join(self, table: DataFrame) -> DataFrame:
         """The listed rows of ``table``, with the list's columns."""
@@ -45,3 +49,36 @@ class WorkList:
         if not self._is_small:
             return table
         return table.join(F.broadcast(self._rows.select(self._key)), self._key, "left_semi")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left or semi join of ``rows``, in which one key may be very frequent, to one lookup row per key.
+
+    A lookup that measures small is broadcast. Otherwise the frequent keys are salted: their rows are dealt over
+    many tasks, and their lookup row is repeated for each. Spark's adaptive skew handling would not step in, as it
+    leaves out joins to an aggregate by the same key.
+    """
+    lookup = materialize(lookup)
+    if lookup.agg(_fits_broadcast(lookup)).first()[0]:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salts = _salt_count(rows, F.xxhash64(*keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> Column:
+    """An aggregate that says whether a table of flat columns is small enough to broadcast."""
+    lengths = [zero_if_missing(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    return zero_if_missing(F.sum(row_bytes)) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def _salt_count(rows: DataFrame, key_hash: Column) -> Column:
+    """The number of parts to split each key into, from one pass of a frequent-items sketch over ``rows``."""
+    block = ROWS_PER_BLOCK.of(rows.sparkSession)
+    frequent = rows.select(key_hash.alias("key")).agg(F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})")).first()[0]
+    parts = {key: min(math.ceil(count / block), _MAX_SALTS) for key, count in frequent if count > block}
+    if not parts:
+        return F.lit(1)
+    return F.coalesce(F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))[key_hash], F.lit(1))

@@ -63,8 +63,8 @@ def pack_segments(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.sum("entry_count").over(so_far).alias("entry_count"),
         *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in fields],
     )
-    handovers = ends.select("file_id", F.lead("segment", 1, 0).over(so_far).alias("segment"), handover.alias("handover"))
-    return packed.join(handovers, SEGMENT, "left")
+    next_segment = F.lead("segment", 1, 0).over(so_far).alias("segment")
+    return packed.join(ends.select("file_id", next_segment, handover.alias("handover")), SEGMENT, "left")
 
 
 def unpack_segments(segments: DataFrame) -> DataFrame:

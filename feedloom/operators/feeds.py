@@ -3,8 +3,6 @@
 A body is read as UTF-8 whatever it declares. No body makes a job fail: one that is not a feed yields no items.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,28 +29,50 @@ _PROLOG = (
     r"""(?:<!DOCTYPE\s(?:[^\[>"']++|"[^"]*+"|'[^']*+'|\[.*?\](?=\s*>))*+>)?"""
 )
 
+# from_xml also ignores the case of names, which XML does not. Doubling a name like <Title> keeps it from matching.
+_NAMES = "rss|channel|item|category|title|link|description|pubDate|feed|entry|summary|published"
+_MISCASED = rf"(?=[a-z]*[A-Z]|pubdate)(?!{_NAMES})(?i:{_NAMES})(?=[\s/>])"
+_CDATA_OR_MISCASED_TAG = rf"(?s)(<!\[CDATA\[.*?(?:\]\]>|\z))|(</?)({_MISCASED})"
+
 
 def parse_feed_items(snapshots: DataFrame) -> DataFrame:
     """One row per item of each RSS body's first channel, with ``pos`` counting from 0 in document order.
 
     Each field is the text of the item's first such element: null when absent and '' when empty.
     """
-    feeds = read_feeds(snapshots.select("file_name", "source", "content"))
-    return _one_row_per_item(feeds, F.col("items"))
+    return read_feeds(snapshots.select("file_name", "source", "content")).dropna(subset="pos").drop("status")
 
 
 def parse_atom_entries(snapshots: DataFrame) -> DataFrame:
     """The entries of the Atom bodies, in the shape of ``parse_feed_items``."""
     likely = snapshots.where(F.col("content").cast("string").contains("<feed"))
-    documents = _with_document(likely, _ATOM)
-    entries = F.when(_well_formed("feed"), F.get("document.feed", 0)["entry"])
-    return _one_row_per_item(documents, F.transform(entries, _atom_item))
+    entries = F.posexplode(F.when(_well_formed("feed"), F.get("document.feed", 0)["entry"])).alias("pos", "entry")
+    story_links = F.filter("entry.link", lambda link: link["_rel"].isNull() | (link["_rel"] == "alternate"))
+    fields = {
+        "raw_category": first_category("entry.category._term"),
+        "title": F.get("entry.title", 0),
+        "link": F.get(story_links, 0)["_href"],
+        "description": F.get("entry.summary", 0),
+        "pub_date": F.get("entry.published", 0),
+    }
+    return _with_document(likely, _ATOM).select("file_name", "source", entries).withColumns(fields).drop("entry")
 
 
 def read_feeds(bodies: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``status`` (see ``diagnose_bodies``) and its ``items``, null unless it is 'ok'."""
-    items = F.when(_well_formed("rss"), F.transform(_first_channel()["item"], _rss_item))
-    return _with_document(bodies, _RSS).withColumns({"status": _status(), "items": items}).drop("content", "document")
+    """Replace ``content`` by its ``status`` (see ``diagnose_bodies``) and one row per RSS item.
+
+    A body without items keeps one row, whose ``pos`` is null.
+    """
+    items = F.posexplode_outer(F.when(F.col("status") == "ok", _first_channel()["item"])).alias("pos", "item")
+    fields = {
+        "raw_category": first_category("item.category"),
+        "title": F.get("item.title", 0),
+        "link": F.get("item.link", 0),
+        "description": F.get("item.description", 0),
+        "pub_date": F.get("item.pubDate", 0),
+    }
+    documents = _with_document(bodies, _RSS).withColumn("status", _status())
+    return documents.select("*", items).withColumns(fields).drop("content", "document", "item")
 
 
 def diagnose_bodies(bodies: DataFrame) -> DataFrame:
@@ -75,7 +95,9 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def _with_document(bodies: DataFrame, root_schema: str) -> DataFrame:
-    opened = F.regexp_replace(decode_utf8("content"), _PROLOG, f"${{kept}}<{_ENVELOPE}>")
+    text, has_miscased_tag = decode_utf8("content"), F.col("content").cast("string").rlike(f"<{_MISCASED}")
+    text = F.when(has_miscased_tag, F.regexp_replace(text, _CDATA_OR_MISCASED_TAG, "$1$2$3$3")).otherwise(text)
+    opened = F.regexp_replace(text, _PROLOG, f"${{kept}}<{_ENVELOPE}>")
     document = F.from_xml(F.concat(opened, F.lit(f"</{_ENVELOPE}>")), f"{root_schema}, {_BESIDE_ROOT}")
     # Filters are not pushed through a generator, so each body is parsed once however the result is used.
     return bodies.withColumn("document", F.explode(F.array(document)))
@@ -100,26 +122,5 @@ def _status() -> Column:
     )
 
 
-def _rss_item(item: Column) -> Column:
-    texts = [F.get(item[element], 0) for element in ("title", "link", "description", "pubDate")]
-    return _item([first_category(item["category"]), *texts])
-
-
-def _atom_item(entry: Column) -> Column:
-    story_links = F.filter(entry["link"], lambda link: link["_rel"].isNull() | (link["_rel"] == "alternate"))
-    values = (entry["category"]["_term"], entry["title"], story_links["_href"], entry["summary"], entry["published"])
-    return _item([F.get(value, 0) for value in values])
-
-
-def _item(values: Sequence[Column]) -> Column:
-    names = ("raw_category", "title", "link", "description", "pub_date")
-    return F.struct(*[value.alias(name) for name, value in zip(names, values, strict=True)])
-
-
-def _one_row_per_item(documents: DataFrame, items: Column) -> DataFrame:
-    exploded = documents.select("file_name", "source", F.posexplode(items).alias("pos", "item"))
-    return exploded.select("file_name", "source", "pos", "item.*")
-
-
 def _length(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0))

@@ -29,31 +29,28 @@ from feedloom.operators.entries import (
 )
 from feedloom.operators.gate import gate_files
 from feedloom.operators.ordered import OrderedRows
-from feedloom.operators.watermarks import passed_files
+from feedloom.operators.watermarks import eligible_files, passed_files
 from feedloom.schemas import NEWS, QUARANTINED_ENTRIES
+from feedloom.scratch import materialize
 
 _LIMITED_FIELDS = [name for name, _ in LENGTH_RULES.values()]
 
 
-def staged_items(entries: DataFrame) -> DataFrame:
+def staged_items(entries: DataFrame, *other_columns: str) -> DataFrame:
     """Staged entries as items: ``file_id``, ``pos``, the four texts and ``published``.
 
     ``published`` holds ``pub_ts`` and, where that could not be read, the ``pub_date`` text. It is null only for
     an absent date, so that an unreadable date does not inherit a good one.
     """
     published = _published(F.col("pub_ts").isNotNull(), F.lit(None).cast("string"))
-    return with_label(entries).select("file_id", "pos", *TEXT_FIELDS, published)
+    return with_label(entries).select("file_id", "pos", *TEXT_FIELDS, published, *other_columns)
 
 
-def feed_items(feeds: DataFrame) -> DataFrame:
-    """Parsed feeds as items (see ``staged_items``), each with its file's ``status``.
-
-    A file without items keeps one row, whose ``pos`` is null.
-    """
-    rows = feeds.select("file_id", "status", F.posexplode_outer("items").alias("pos", "item"))
-    dated = rows.select("file_id", "status", "pos", "item.*").withColumn("pub_ts", parse_pub_date("pub_date"))
+def feed_items(parsed: DataFrame) -> DataFrame:
+    """The output of ``read_feeds`` as items (see ``staged_items``), each still with its file's ``status``."""
     published = _published(F.col("pub_date").isNotNull(), F.when(F.col("pub_ts").isNull(), F.col("pub_date")))
-    return dated.select("file_id", "status", "pos", *TEXT_FIELDS, published)
+    dated = parsed.withColumn("pub_ts", parse_pub_date("pub_date"))
+    return dated.select("file_id", "pos", *TEXT_FIELDS, published, "status")
 
 
 def incremental_load(items: DataFrame, files: DataFrame) -> DataFrame:
@@ -63,6 +60,7 @@ def incremental_load(items: DataFrame, files: DataFrame) -> DataFrame:
     items have a ``news_id`` and quarantined ones their ``reasons``.
     """
     fields = [*TEXT_FIELDS, "published"]
+    items = items.select("file_id", "pos", *fields).dropna(subset="pos")
     segments = pack_segments(items, fields).join(_plan_load(items, files), SEGMENT)
     filled = fill_fields(unpack_segments(segments), fields).fillna("", TEXT_FIELDS).select("*", "published.*")
     rules = broken_rules(F.col("pub_ts"))
@@ -115,10 +113,8 @@ def trace_watermarks(items: DataFrame, files: DataFrame, checks: DataFrame, mark
 
 def entry_outcomes(entries: DataFrame, files: DataFrame, checks: DataFrame, marks: DataFrame) -> DataFrame:
     """Say for every distinct staged entry whether a load accepts it, or give the first reason why not."""
-    published = _published(F.col("pub_ts").isNotNull(), F.lit(None).cast("string"))
-    times = _item_times(with_label(entries).select("*", published), "source")
-    candidates = passed_files(files, checks).join(marks, "source")
-    starts = _kept_segments(times, candidates).select(*SEGMENT, "watermark")
+    times = materialize(_item_times(staged_items(entries, "source"), "source"))
+    starts = _kept_segments(times, eligible_files(files, checks, marks)).select(*SEGMENT, "watermark")
     ledger = (
         files.join(marks.select("source", F.lit(True).alias("configured")), "source", "left")
         .join(passed_checks(checks).withColumn("passed", F.lit(True)), "file_id", "left")
@@ -135,6 +131,14 @@ def entry_outcomes(entries: DataFrame, files: DataFrame, checks: DataFrame, mark
     return running_watermark(times.join(segments, SEGMENT)).select("source", "file_id", "pos", outcome.alias("outcome"))
 
 
+def accepted_links(items: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``source`` and ``link`` of the items that ``incremental_load`` would accept, without their other texts."""
+    times = materialize(_item_times(items.withColumn("link_text", F.col("link")), "link_text"))
+    starts = _kept_segments(times, files).select("source", *SEGMENT, "watermark")
+    accepted = accepted_items(running_watermark(times.join(starts, SEGMENT)))
+    return accepted.select("source", F.coalesce("link_text", F.lit("")).alias("link"))
+
+
 def _published(present: Column, unreadable_text: Column) -> Column:
     return F.when(present, F.struct("pub_ts", unreadable_text.alias("pub_date"))).alias("published")
 
@@ -145,13 +149,14 @@ def _with_rising_times(filled: DataFrame, rules: dict[str, Column]) -> DataFrame
     return timed.withColumn("newest_before", F.max("valid_ts").over(loaded_before()))
 
 
-def _item_times(items: DataFrame, *kept_columns: str) -> DataFrame:
+def _item_times(items: DataFrame, *other_fields: str) -> DataFrame:
     """The distinct items with their rising times. Lengths stand in for the texts, which stay where they are."""
     lengths = [F.char_length(name).alias(name) for name in _LIMITED_FIELDS]
-    fields = [*_LIMITED_FIELDS, "published"]
-    narrow = items.select("file_id", "pos", *kept_columns, *lengths, "published")
+    fields = [*_LIMITED_FIELDS, "published", *other_fields]
+    narrow = items.select("file_id", "pos", *lengths, "published", *other_fields)
     filled = fill_fields(unpack_segments(pack_segments(narrow, fields)), fields)
-    return _with_rising_times(filled, broken_rules(F.col("published.pub_ts"), length_of=F.col))
+    timed = _with_rising_times(filled, broken_rules(F.col("published.pub_ts"), length_of=F.col))
+    return timed.select(*SEGMENT, "pos", "valid_ts", "newest_before", *other_fields)
 
 
 def _kept_segments(times: DataFrame, files: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def daily_by_category(categorized: DataFrame) -> DataFrame:
 
 def with_category_day_count(daily: DataFrame) -> DataFrame:
     """Add to per-source daily counts the count of the same category and day over all sources."""
-    return daily.withColumn("category_day_count", F.sum("news_count").over(Window.partitionBy("category_id", "pub_day")))
+    category_day = Window.partitionBy("category_id", "pub_day")
+    return daily.withColumn("category_day_count", F.sum("news_count").over(category_day))
 
 
 def busyness(count: Column | str, day: Column | str = "pub_day") -> Column:
@@ -157,13 +158,9 @@ def category_source_grid(categories: DataFrame, sources: Sequence[str]) -> DataF
 
 def source_category_mart(daily: DataFrame, categories: DataFrame, sources: Sequence[str]) -> DataFrame:
     """The mart's figures for every category and single source, with zeros where the pair has no news."""
-    grid = category_source_grid(categories, sources)
-    return (
-        grid.join(source_figures(daily), ["category_id", "source"], "left")
-        .withColumn("peak_date", F.col("peak.day"))
-        .select("category_id", "source", *SOURCE_COUNTS, "active_days", "mean_daily_count", "peak_date", *WEEKDAY_COLUMNS)
-        .fillna(0)
-    )
+    figures = source_figures(daily).withColumn("peak", F.col("peak.day")).withColumnRenamed("peak", "peak_date")
+    grid = category_source_grid(categories.select("category_id"), sources)
+    return grid.join(figures, grid.columns, "left").fillna(0)
 
 
 def mean_daily_by_category(daily: DataFrame, categories: DataFrame, sources: Sequence[str]) -> DataFrame:

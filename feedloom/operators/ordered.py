@@ -77,7 +77,8 @@ class OrderedRows:
         summaries = self.blocks.groupBy(*block).agg(aggregate(value).alias("_carried"))
         carried = summaries.withColumn("_carried", aggregate("_carried").over(earlier_blocks))
         joined = self.blocks.withColumn(name, own).join(carried.hint("shuffle_hash"), block)
-        return replace(self, blocks=joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried"))
+        combined = combine(F.col(name), F.col("_carried")).alias(name)
+        return replace(self, blocks=joined.select(*self.blocks.columns, combined))
 
 
 def assign_keys(

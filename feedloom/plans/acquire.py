@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.ledger import archive_rows, register_files
 from feedloom.schemas import ARCHIVE, FEED_FILES, SKIPPED_SNAPSHOTS
+from feedloom.scratch import stage
+from feedloom.sources.landing import scan_snapshots
 from feedloom.sources.warehouse import Warehouse
 
 
@@ -13,11 +15,22 @@ def acquire_snapshots(store: Warehouse, snapshots: DataFrame) -> None:
 
     A snapshot without a source name is neither archived nor registered, but reported in ``SKIPPED_SNAPSHOTS``.
     """
-    named = snapshots.where(F.col("source") != "")
     with store.transaction():
-        store.append_missing(ARCHIVE, archive_rows(named), ["file_name"])
-        store.append_missing(SKIPPED_SNAPSHOTS, archive_rows(snapshots.where(F.col("source") == "")), ["file_name"])
-        store.append(FEED_FILES, register_files(store.read(FEED_FILES), named))
+        archive_snapshots(store, snapshots)
+        store.append(FEED_FILES, register_files(store.read(FEED_FILES), snapshots.where(F.col("source") != "")))
+
+
+def archive_snapshots(store: Warehouse, snapshots: DataFrame) -> None:
+    """Keep each body once per name, as valid UTF-8 and partitioned by source. Equal bodies are all kept."""
+    has_source = F.col("source") != ""
+    with store.transaction():
+        store.append_missing(ARCHIVE, archive_rows(snapshots.where(has_source)), ["file_name"])
+        store.append_missing(SKIPPED_SNAPSHOTS, archive_rows(snapshots.where(~has_source)), ["file_name"])
+
+
+def new_landing_files(store: Warehouse, folder: str) -> DataFrame:
+    """The snapshots in a landing folder that have not been taken in yet. Only these are opened, and only once."""
+    return stage(scan_snapshots(store.spark, folder, except_names=stored_bodies(store)), "snapshots")
 
 
 def stored_bodies(store: Warehouse) -> DataFrame:

@@ -45,4 +45,4 @@ def check_and_load(store: Warehouse, sources: Sequence[str]) -> None:
 
     parsed = items.where(zero_if_missing("pos") == 0).select("file_id", "status")
     checks.save_results(store, check_files(due, parsed.unionByName(empty)))
-    load.save_load(store, load.judge_items(items.dropna(subset="pos"), load.files_to_load(store, marks)))
+    load.save_load(store, load.judge_items(items, load.files_to_load(store, marks)))

@@ -22,7 +22,7 @@ from feedloom.sources.warehouse import Warehouse
 def load_snapshots(store: Warehouse, snapshots: DataFrame, feed_sources: DataFrame) -> None:
     """Load the new items of the checked ledger files. Only bodies fetched after their source's watermark are parsed."""
     files = files_to_load(store, source_watermarks(store.read(NEWS), feed_sources))
-    save_load(store, judge_items(parse_files(files, snapshots).dropna(subset="pos"), files))
+    save_load(store, judge_items(parse_files(files, snapshots), files))
 
 
 def load_staged_entries(store: Warehouse, entries: DataFrame, feed_sources: DataFrame) -> None:

@@ -7,30 +7,34 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import zero_if_missing
 from feedloom.operators.constraints import cascade_delete, deleted_files
-from feedloom.schemas import CATEGORIES, CATEGORY_MAP, FEED_FILES, LABEL_DECISIONS, NEWS, NEWS_BY_MONTH
+from feedloom.schemas import (
+    CATEGORIES,
+    CATEGORY_MAP,
+    FEED_FILES,
+    FILE_CHECKS,
+    LABEL_DECISIONS,
+    NEWS,
+    NEWS_BY_MONTH,
+    QUARANTINED_ENTRIES,
+    Table,
+)
 from feedloom.scratch import stage
 from feedloom.sources.tables import read_source_tables
 from feedloom.sources.warehouse import Warehouse
 
 
 def delete_files(store: Warehouse, requests: DataFrame) -> None:
-    """Remove the requested files from the ledger, together with the news that were loaded from them."""
+    """Remove the requested files from the ledger, together with their checks and all that was loaded from them."""
     # Staging gives Spark the true size of the id list, so it broadcasts a short one and leaves the news in place.
     deleted = stage(deleted_files(requests, store.read(FEED_FILES)), "deleted-files")
-    if deleted.isEmpty():
-        return
-    with store.transaction():
-        for table in (FEED_FILES, NEWS):
-            store.replace(table, cascade_delete(store.read(table), deleted, "file_id"))
+    _delete_everywhere(store, (FEED_FILES, FILE_CHECKS, NEWS, QUARANTINED_ENTRIES), deleted, "file_id")
 
 
 def delete_categories(store: Warehouse, names: Sequence[str]) -> DataFrame:
     """Remove the categories with these exact names and the labels mapped to them; return those labels."""
     deleted = store.read(CATEGORIES).where(F.col("category_name").isin(*names))
     removed_labels = store.read(CATEGORY_MAP).join(deleted, "category_id")
-    with store.transaction():
-        for table in filter(store.has, (CATEGORIES, CATEGORY_MAP, LABEL_DECISIONS)):
-            store.replace(table, cascade_delete(store.read(table), deleted, "category_id"))
+    _delete_everywhere(store, (CATEGORIES, CATEGORY_MAP, LABEL_DECISIONS), deleted, "category_id")
     return removed_labels
 
 
@@ -58,3 +62,14 @@ def monthly_inventory(store: Warehouse) -> DataFrame:
             F.sum(text_length).alias("text_length"),
         )
     )
+
+
+def _delete_everywhere(store: Warehouse, tables: Sequence[Table], deleted: DataFrame, key: str) -> None:
+    """Delete by key from all tables in one commit, rewriting only the parts that hold a deleted key."""
+    with store.transaction():
+        for table in tables:
+            store.rewrite(
+                table,
+                find=lambda rows: rows.join(deleted.select(key), key, "left_semi"),
+                change=lambda rows: cascade_delete(rows, deleted, key),
+            )

@@ -29,7 +29,8 @@ def add_to_daily_counts(store: Warehouse, change_id: str, categorized: DataFrame
 
 def subtract_from_daily_counts(store: Warehouse, change_id: str, categorized: DataFrame) -> None:
     """Take deleted news out of the stored daily counts. A ``change_id`` takes effect once."""
-    _change_daily_counts(store, change_id, mart.daily_by_source(categorized).withColumn("news_count", -F.col("news_count")))
+    daily = mart.daily_by_source(categorized)
+    _change_daily_counts(store, change_id, daily.withColumn("news_count", -F.col("news_count")))
 
 
 def _change_daily_counts(store: Warehouse, change_id: str, differences: DataFrame) -> None:

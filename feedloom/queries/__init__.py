@@ -1,5 +1,6 @@
-"""Ready-made queries over a folder of Parquet tables: each takes ``(spark, folder)`` and returns a DataFrame.
+"""Ready-made queries: each takes ``(spark, folder)`` and returns a DataFrame.
 
-The folder is only read. A query that writes does so to a new warehouse in the cluster's shared folder, which
-makes it a dry run of the job it calls. The ``*_sql`` modules state the same results in DuckDB SQL, for the tests.
+The folder is a warehouse or holds one ``<name>.parquet`` per table, and it is only read. A query that writes does
+so to a new warehouse in the cluster's shared folder, which makes it a dry run of the job it calls.
+The ``*_sql`` modules state the same results in DuckDB SQL, for the tests.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.analytics import fetches, sketches, stories, terms
 from feedloom.queries.inputs import read_counted_news, trial_warehouse
 from feedloom.schemas import FEED_ENTRIES, FEED_FILES, LINK_FILTER, NEWS, STORY_SKETCHES
-from feedloom.sources.tables import read_table, read_tables
+from feedloom.sources.catalog import read_table, read_tables
 
 
 def approx_distinct_stories(spark: SparkSession, folder: str) -> DataFrame:

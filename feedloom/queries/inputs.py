@@ -10,7 +10,7 @@ from feedloom.operators.registry import of_sources, source_names
 from feedloom.operators.watermarks import source_watermarks
 from feedloom.schemas import CATEGORIES, CATEGORY_MAP, FEED_SNAPSHOTS, FEED_SOURCES, NEWS, Table
 from feedloom.scratch import scratch_path
-from feedloom.sources.tables import read_table, read_tables, table_path
+from feedloom.sources.catalog import adopt_tables, read_table, read_tables
 from feedloom.sources.warehouse import Warehouse
 
 # The moment that reports look back from unless told otherwise, 2024-01-30 12:00 UTC, and its day.
@@ -21,9 +21,7 @@ LAST_DAY = date(2024, 1, 30)
 def trial_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     """A new warehouse in the shared folder that starts from these tables of ``folder``, without copying them."""
     store = Warehouse(spark, scratch_path(spark, "warehouse"))
-    with store.transaction():
-        for table in tables:
-            store.adopt(table, table_path(folder, table))
+    adopt_tables(store, folder, *tables)
     return store
 
 

@@ -22,7 +22,7 @@ from feedloom.schemas import (
     MAX_LABEL_LENGTH,
     NEWS,
 )
-from feedloom.sources.tables import read_table, read_tables
+from feedloom.sources.catalog import read_table, read_tables
 
 EDIT_RULES = Constraints(
     row_id="edit_id",

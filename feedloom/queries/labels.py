@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.analytics import curation, tags
+from feedloom.analytics import curation, tags, upkeep
 from feedloom.operators import labels
 from feedloom.plans import labels as label_jobs
 from feedloom.queries.inputs import read_configured, read_mapped_labels, trial_warehouse
 from feedloom.schemas import CATEGORIES, CATEGORY_MAP, FEED_ENTRIES, LABEL_EDITS, NEWS
-from feedloom.sources.tables import read_table, read_tables
+from feedloom.sources.catalog import read_table, read_tables
+
+
+def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that each source has used."""
+    return labels.distinct_categories(read_table(spark, folder, NEWS))
 
 
 def register_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +39,11 @@ def unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
     return curation.unmapped_labels(read_configured(spark, folder, NEWS), *mapping)
 
 
+def mart_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each configured source's news that the mart counts, month by month."""
+    return upkeep.mart_coverage(read_configured(spark, folder, NEWS), read_mapped_labels(spark, folder))
+
+
 def categorize_at_publication(spark: SparkSession, folder: str) -> DataFrame:
     """Each news row with the category that its label had when it was published."""
     news, category_map = read_tables(spark, folder, NEWS, CATEGORY_MAP)

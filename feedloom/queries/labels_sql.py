@@ -84,8 +84,21 @@ tagged AS (
     SELECT source, link, category_id AS first_category, unnest(tags) AS raw_category
     FROM stories LEFT JOIN mapped USING (source, raw_category)
 ),
-reached AS (SELECT DISTINCT source, link, first_category, category_id FROM tagged JOIN mapped USING (source, raw_category))
+reached AS (
+    SELECT DISTINCT source, link, first_category, category_id FROM tagged JOIN mapped USING (source, raw_category)
+)
 SELECT category_id, category_name, count(link) FILTER (first_category = category_id) AS first_tag_count,
     count(link) AS any_tag_count, count(link) FILTER (first_category IS NULL) AS rescued_count
 FROM categories LEFT JOIN reached USING (category_id) GROUP BY category_id, category_name
 """
+
+DISTINCT_CATEGORIES = "SELECT DISTINCT source, raw_category FROM news"
+
+MART_COVERAGE = f"""
+WITH {MAPPED}
+SELECT source, date_trunc('month', epoch_ms(pub_ts * 1000))::DATE AS pub_month, count(*) AS news_count,
+    count(category_id) AS counted_count,
+    count(DISTINCT raw_category) FILTER (category_id IS NULL) AS unmapped_label_count,
+    count(category_id) / count(*) AS coverage
+FROM news JOIN feed_sources USING (source) LEFT JOIN mapped USING (source, raw_category) GROUP BY source, pub_month
+"""

@@ -15,7 +15,7 @@ from feedloom.operators.mart import daily_by_category
 from feedloom.queries.inputs import read_counted_news, read_mapped_labels
 from feedloom.schemas import CATEGORIES, NEWS
 from feedloom.scratch import materialize, scratch_path
-from feedloom.sources.tables import read_table
+from feedloom.sources.catalog import read_table
 
 logger = logging.getLogger(__name__)
 

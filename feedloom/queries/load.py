@@ -1,15 +1,14 @@
 """Queries on the incremental load: what it appends, and why it leaves out the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedloom.analytics import stories
+from feedloom.analytics import stories, upkeep
 from feedloom.operators import entries, ledger, load, watermarks
 from feedloom.plans import load as load_jobs
 from feedloom.plans.stories import upsert_stories
 from feedloom.queries.inputs import read_configured, read_snapshots, read_watermarks, trial_warehouse
 from feedloom.schemas import FEED_ENTRIES, FEED_FILES, FEED_SOURCES, FILE_CHECKS, NEWS, QUARANTINED_ENTRIES
-from feedloom.sources.tables import read_table, read_tables
+from feedloom.sources.catalog import read_table, read_tables
 
 
 def source_watermarks(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +22,18 @@ def eligible_files(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.file_load_order(eligible.select(*FEED_FILES.columns, "watermark"))
 
 
+def files_after_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each configured source's backlog: its files fetched after the watermark, whatever their checks say."""
+    backlog = watermarks.files_after_watermark(read_table(spark, folder, FEED_FILES), read_watermarks(spark, folder))
+    return backlog.select(*FEED_FILES.columns, "watermark")
+
+
+def items_after_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged entries whose own time is after their source's stored watermark, ranked in their file's load order."""
+    times = read_table(spark, folder, FEED_ENTRIES).select("source", "file_id", "pos", "pub_ts")
+    return watermarks.items_after_watermark(entries.item_load_order(times), read_watermarks(spark, folder))
+
+
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The news that loading the checked snapshots appends."""
     store = trial_warehouse(spark, folder, FEED_FILES, FILE_CHECKS, NEWS)
@@ -64,9 +75,9 @@ def entry_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def lost_stories(spark: SparkSession, folder: str) -> DataFrame:
     """The stories that configured feeds showed but that are neither stored nor accepted by the next load."""
-    items = load.staged_items(read_table(spark, folder, FEED_ENTRIES)).withColumn("description", F.lit(""))
-    loaded = load.incremental_load(items, watermarks.eligible_files(*_load_state(spark, folder)))
-    stored = read_table(spark, folder, NEWS).unionByName(load.project_news(loaded))
+    items = load.staged_items(read_table(spark, folder, FEED_ENTRIES))
+    accepted = load.accepted_links(items, watermarks.eligible_files(*_load_state(spark, folder)))
+    stored = read_table(spark, folder, NEWS).select(accepted.columns).unionByName(accepted)
     return stories.lost_stories(read_configured(spark, folder, FEED_ENTRIES), stored)
 
 
@@ -76,5 +87,15 @@ def upsert_news_by_link(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_stories(store, read_table(spark, folder, FEED_ENTRIES))
 
 
+def future_dated_news(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored news dated after their own fetch, with the number of fetches that each made the load skip."""
+    return upkeep.future_dated_news(*read_tables(spark, folder, NEWS, FEED_FILES))
+
+
+def redundant_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger files that gave no news and that no load will visit again, which are safe to delete."""
+    return upkeep.redundant_files(*read_tables(spark, folder, FEED_FILES, NEWS), read_watermarks(spark, folder))
+
+
 def _load_state(spark: SparkSession, folder: str) -> list[DataFrame]:
     return [*read_tables(spark, folder, FEED_FILES, FILE_CHECKS), read_watermarks(spark, folder)]

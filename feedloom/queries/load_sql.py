@@ -137,3 +137,30 @@ UNION ALL
 SELECT source, link, file_id, raw_category, title, description, pub_ts, 'kept'
 FROM target ANTI JOIN changed USING (source, link)
 """
+
+FILES_AFTER_WATERMARK = f"""
+WITH {STORED_MARKS}
+SELECT feed_files.*, watermark FROM feed_files JOIN marks USING (source) WHERE request_ts > watermark
+"""
+
+ITEMS_AFTER_WATERMARK = f"""
+WITH {STORED_MARKS}
+SELECT source, file_id, pos, pub_ts, (row_number() OVER (PARTITION BY file_id ORDER BY pos DESC))::INT AS load_rank,
+    watermark
+FROM (SELECT DISTINCT source, file_id, pos, pub_ts FROM feed_entries) LEFT JOIN marks USING (source)
+QUALIFY pub_ts > watermark
+"""
+
+FUTURE_DATED_NEWS = """
+SELECT n.source, news_id, n.file_id, title, pub_ts, pub_ts - f.request_ts AS seconds_ahead,
+    (SELECT count(*) FROM feed_files later
+     WHERE later.source = n.source AND later.request_ts > f.request_ts AND later.request_ts <= pub_ts
+    ) AS fetches_blocked
+FROM news n JOIN feed_files f ON f.file_id = n.file_id WHERE pub_ts > f.request_ts
+"""
+
+REDUNDANT_FILES = f"""
+WITH {STORED_MARKS}
+SELECT feed_files.* FROM feed_files JOIN marks USING (source)
+WHERE request_ts <= watermark AND file_id NOT IN (SELECT file_id FROM news)
+"""

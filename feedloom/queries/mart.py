@@ -22,7 +22,7 @@ from feedloom.schemas import (
     MART,
     NEWS,
 )
-from feedloom.sources.tables import read_table, read_tables
+from feedloom.sources.catalog import read_table, read_tables
 
 _MART_INPUTS = (NEWS, CATEGORY_MAP, CATEGORIES)
 
@@ -84,6 +84,11 @@ def daily_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return mart.with_category_day_count(mart.daily_by_source(read_counted_news(spark, folder)))
 
 
+def daily_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """News per category and UTC day over all configured sources: the series whose highest point is the peak day."""
+    return mart.daily_by_category(read_counted_news(spark, folder))
+
+
 def source_category_mart(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataFrame:
     """The mart's figures for every category and single source."""
     return mart.source_category_mart(*_figure_inputs(spark, folder, as_of))

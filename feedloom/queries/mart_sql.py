@@ -119,3 +119,5 @@ SELECT category_id, source, pub_day, count(*) AS news_count FROM counted
 WHERE file_id NOT IN (SELECT file_id FROM file_deletions JOIN feed_files USING (file_id))
 GROUP BY ALL
 """
+
+DAILY_BY_CATEGORY = f"WITH {COUNTED} SELECT category_id, pub_day, count(*) AS news_count FROM counted GROUP BY ALL"

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from feedloom.analytics import fetches
 from feedloom.functions.dates import parse_pub_date
 from feedloom.functions.time import iso_weekday, utc_day
-from feedloom.operators import feeds, recovery
+from feedloom.operators import checks, feeds, recovery
 from feedloom.operators.ledger import with_byte_count
 from feedloom.plans import acquire
 from feedloom.plans import checks as check_jobs
 from feedloom.queries.inputs import read_snapshots, trial_warehouse
 from feedloom.schemas import ARCHIVE, FEED_FILES, FEED_SNAPSHOTS, FEED_SOURCES, FILE_CHECKS
-from feedloom.sources.tables import read_table, read_tables
+from feedloom.sources.catalog import read_table, read_tables
 
 
 def acquire_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +34,22 @@ def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(FILE_CHECKS).join(rechecked, "file_id", "left").fillna(False, ["rechecked"])
 
 
+def pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger files flagged as empty, which the next run checks again."""
+    return checks.pending_files(*read_tables(spark, folder, FEED_FILES, FILE_CHECKS))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The pending files that still have no content, and so need to be fetched again."""
+    sizes = with_byte_count(read_table(spark, folder, FEED_SNAPSHOTS))
+    return checks.empty_files(checks.check_not_empty(pending_files(spark, folder), sizes))
+
+
+def passed_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of the files that the load may trust."""
+    return checks.passed_checks(read_table(spark, folder, FILE_CHECKS))
+
+
 def check_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """The check table after running all three checks on the unchecked and the pending files."""
     store = trial_warehouse(spark, folder, FEED_FILES, FILE_CHECKS)

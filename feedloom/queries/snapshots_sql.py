@@ -42,3 +42,12 @@ SELECT source, DATE '1970-01-01' + day::INT AS fetch_day, * EXCLUDE (source, day
     (day - max(day) FILTER (passed_count > 0) OVER (PARTITION BY source ORDER BY day))::INT AS days_since_passed
 FROM daily
 """
+
+PENDING_FILES = "SELECT feed_files.* FROM feed_files JOIN file_checks USING (file_id) WHERE NOT not_empty"
+
+EMPTY_FILES = f"""
+SELECT file_id, file_name FROM ({PENDING_FILES})
+WHERE file_name NOT IN (SELECT file_name FROM feed_snapshots WHERE octet_length(content) > 0)
+"""
+
+PASSED_CHECKS = "SELECT file_id FROM file_checks WHERE file_exists AND not_empty AND format_ok"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.analytics import fetches, headlines, stories
 from feedloom.schemas import FEED_ENTRIES, FEED_FILES, NEWS
-from feedloom.sources.tables import read_table, read_tables
+from feedloom.sources.catalog import read_table, read_tables
 
 
 def story_revisions(spark: SparkSession, folder: str) -> DataFrame:

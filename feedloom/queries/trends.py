@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.analytics import terms, trends
 from feedloom.queries.inputs import AS_OF, LAST_DAY, read_counted_news
 from feedloom.schemas import CATEGORIES
-from feedloom.sources.tables import read_table
+from feedloom.sources.catalog import read_table
 
 
 def peak_days(spark: SparkSession, folder: str) -> DataFrame:

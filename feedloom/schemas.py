@@ -13,7 +13,7 @@ MAX_TITLE_LENGTH = 500
 MAX_LINK_LENGTH = 300
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, columns and physical layout.
 

@@ -13,6 +13,11 @@ class Folder:
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def location(self) -> str:
+        """The folder's full address, which means the same from any working directory."""
+        return self._fs.makeQualified(self._root).toString()
+
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._child(name))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.names import request_ts_of_name, source_of_name
 from feedloom.shipping import ship_with_tasks
+from feedloom.sources.filesystem import Folder
 
 ship_with_tasks(__name__)
 
@@ -30,20 +31,24 @@ def write_landing_folder(snapshots: DataFrame, folder: str) -> int:
     Names are percent-encoded, since many file systems reject the colons in them, and files are dealt into
     subfolders so that the listing can be shared out. A retried task writes the same bytes to the same names.
     """
+    folder = Folder(snapshots.sparkSession, folder).location
     written = snapshots.select("file_name", "content").mapInArrow(partial(_write_files, folder), "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def scan_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file under ``folder`` as a snapshot, zero-byte files included.
+def scan_snapshots(spark: SparkSession, folder: str, except_names: DataFrame | None = None) -> DataFrame:
+    """Read the files under ``folder`` as snapshots, zero-byte files included.
 
     Source and fetch time come from the name. A name of another form gets the source '' and the file's
-    modification time.
+    modification time. Files whose ``file_name`` is in ``except_names`` are not opened.
     """
     tasks = spark.sparkContext.defaultParallelism
-    listed = "path string, is_folder boolean, modified_ts bigint"
+    folder = Folder(spark, folder).location
+    listed = "path string, file_name string, is_folder boolean, modified_ts bigint"
     top_level = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top_level, folder), listed)
     files = top_level.repartition(tasks, "path").mapInArrow(partial(_list_below, folder), listed)
+    if except_names is not None:
+        files = files.join(except_names.select("file_name"), "file_name", "left_anti")
     bodies = files.repartition(tasks, "path").mapInArrow(
         partial(_read_files, folder), "file_name string, modified_ts bigint, content binary"
     )
@@ -80,6 +85,7 @@ def _listing(found: list[fs.FileInfo]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "path": pa.array([info.path for info in found], pa.string()),
+            "file_name": pa.array([unquote(info.base_name) for info in found], pa.string()),
             "is_folder": pa.array([not info.is_file for info in found], pa.bool_()),
             "modified_ts": pa.array([(info.mtime_ns or 0) // 10**9 for info in found], pa.int64()),
         }
@@ -111,11 +117,5 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         for start in range(0, batch.num_rows, _FILES_PER_BATCH):
             files = batch.slice(start, _FILES_PER_BATCH)
-            paths = files["path"].to_pylist()
-            yield pa.record_batch(
-                {
-                    "file_name": [unquote(path.rpartition("/")[2]) for path in paths],
-                    "modified_ts": files["modified_ts"],
-                    "content": [read(path) for path in paths],
-                }
-            )
+            contents = pa.array([read(path) for path in files["path"].to_pylist()], pa.binary())
+            yield files.select(["file_name", "modified_ts"]).append_column("content", contents)

@@ -1,4 +1,4 @@
-"""Reading declared tables from Parquet, as batches or as streams."""
+"""Reading declared tables from plain Parquet, as batches or as streams."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -10,17 +10,8 @@ from feedloom.schemas import NEWS, Table
 from feedloom.sources.filesystem import Folder
 
 
-def table_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"
-
-
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, folder, table) for table in tables]
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.ddl).parquet(path).select(table.columns)
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that change atomically.
 
-Spark writes every append or replacement to a folder of its own. A small numbered commit file then lists the
-folders that make up each table, and readers follow the newest one. A write that never reaches its commit is
+Spark writes every append or replacement to a folder of its own, called a part. A small numbered commit file then
+lists the parts of each table, and readers follow the newest one. A write that never reaches its commit is
 invisible, and nothing is overwritten or removed. A warehouse has one writer at a time.
 """
 
@@ -10,9 +10,9 @@ import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from feedloom.schemas import Table
 from feedloom.sources.filesystem import Folder
 from feedloom.sources.tables import empty_table
 
+_FOLDER = "_folder"
+
 
 class Warehouse:
     """The tables under ``root``, which need not exist yet."""
@@ -31,6 +33,8 @@ class Warehouse:
         self._commits = Folder(spark, f"{self.root}/_commits")
         self._thread = threading.local()
         self._newest_seen = 0
+        # Parts never change, so their file listings can be reused.
+        self._scan = lru_cache(maxsize=32)(self._scan)
 
     @property
     def version(self) -> int:
@@ -42,22 +46,12 @@ class Warehouse:
 
     def read(self, table: Table, after_version: int = 0) -> DataFrame:
         """A table's rows, or only those written after a version. A table that was never written is empty."""
-        paths_by_layout = defaultdict(list)
-        for part in self._state()["tables"].get(table.name, []):
-            if part["version"] > after_version:
-                base = part.get("adopted") or f"{self.root}/{table.name}"
-                paths_by_layout[base, tuple(part["partition_by"])].append(f"{base}/{part['folder']}")
-        scans = [self._scan(table, base, layout, paths) for (base, layout), paths in paths_by_layout.items()]
-        if scans:
-            return reduce(DataFrame.unionByName, scans)
-        if table.ddl is None:
-            raise LookupError(f"{table.name} has not been written")
-        return empty_table(self.spark, table)
+        parts = [part for part in self._parts(table) if part["version"] > after_version]
+        return self._read_parts(table, parts).drop(_FOLDER)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         with self.transaction():
-            part = self._write(table, rows)
-            self._state()["tables"].setdefault(table.name, []).append(part)
+            self._set_parts(table, [*self._parts(table), self._write(table, rows)])
 
     def append_missing(self, table: Table, rows: DataFrame, key: list[str]) -> None:
         """Append the rows whose key the table does not hold yet."""
@@ -66,13 +60,32 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         with self.transaction():
-            self._state()["tables"][table.name] = [self._write(table, rows)]
+            self._set_parts(table, [self._write(table, rows)])
+
+    def rewrite(
+        self, table: Table, find: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Apply ``change`` to those parts of a table in which ``find`` selects a row, and leave the others alone."""
+        with self.transaction():
+            parts = self._parts(table)
+            if not parts:
+                return
+            folders = {row[0] for row in find(self._read_parts(table, parts)).select(_FOLDER).distinct().collect()}
+            if touched := [part for part in parts if part["folder"] in folders]:
+                changed = self._write(table, change(self._read_parts(table, touched).drop(_FOLDER)))
+                self._set_parts(table, [*(part for part in parts if part not in touched), changed])
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start a table from existing Parquet data without copying it. That data is only ever read."""
+        """Start a table from existing Parquet data without copying it. That data is only read, and must not change."""
+        with self.transaction():
+            home = Folder(self.spark, str(path)).location
+            self._set_parts(table, [{"home": home, "folder": "", "partition_by": [], "version": self.version}])
+
+    def branch(self, table: Table, origin: "Warehouse") -> None:
+        """Start a table from its current state in another warehouse, which later changes here do not affect."""
         with self.transaction():
-            part = {"adopted": str(path), "folder": "", "partition_by": [], "version": self.version}
-            self._state()["tables"][table.name] = [part]
+            home = Folder(self.spark, f"{origin.root}/{table.name}").location
+            self._set_parts(table, [{"home": home, **part, "version": self.version} for part in origin._parts(table)])
 
     def progress(self, name: str) -> int | None:
         """The position that a job last recorded under this name."""
@@ -120,6 +133,12 @@ class Warehouse:
             return {"version": 0, "tables": {}, "progress": {}}
         return json.loads(self._commits.read_text(_commit_name(newest)))
 
+    def _parts(self, table: Table) -> list[dict]:
+        return self._state()["tables"].get(table.name, [])
+
+    def _set_parts(self, table: Table, parts: list[dict]) -> None:
+        self._thread.pending["tables"][table.name] = parts
+
     def _write(self, table: Table, rows: DataFrame) -> dict:
         folder = f"batch=v{self.version}-{uuid.uuid4().hex[:12]}"
         rows = rows.withColumns({name: derive() for name, derive in table.derived.items()}).select(table.columns)
@@ -129,14 +148,32 @@ class Warehouse:
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{table.name}/{folder}")
         return {"folder": folder, "partition_by": list(table.partition_by), "version": self.version}
 
-    def _scan(self, table: Table, base: str, layout: tuple[str, ...], paths: list[str]) -> DataFrame:
+    def _read_parts(self, table: Table, parts: list[dict]) -> DataFrame:
+        """One scan for all parts that share a layout, with the folder of each row's part."""
+        folders = defaultdict(list)
+        for part in parts:
+            folders[part.get("home"), tuple(part["partition_by"])].append(part["folder"])
+        scans = [self._scan(table, home, layout, tuple(names)) for (home, layout), names in folders.items()]
+        if scans:
+            return reduce(DataFrame.unionByName, scans)
+        if table.ddl is None:
+            raise LookupError(f"{table.name} has not been written")
+        return empty_table(self.spark, table)
+
+    def _scan(self, table: Table, home: str | None, layout: tuple[str, ...], folders: tuple[str, ...]) -> DataFrame:
         reader = self.spark.read.schema(table.ddl) if table.ddl else self.spark.read
-        rows = (reader.option("basePath", base) if layout else reader).parquet(*paths)
+        home = home or f"{self.root}/{table.name}"
+        if folders == ("",):
+            rows, folder = reader.parquet(home), F.lit("")
+        else:
+            rows = reader.option("basePath", home).parquet(*[f"{home}/{name}" for name in folders])
+            # Parts without any file yield no partition column.
+            folder = F.concat(F.lit("batch="), "batch") if "batch" in rows.columns else F.lit("")
         restored = {name: derive() for name, derive in table.derived.items() if name not in layout}
         if "source" in layout:
             # A partition folder cannot tell '' from null, and no stored source is null.
             restored["source"] = F.coalesce("source", F.lit(""))
-        return rows.withColumns(restored).select(table.columns)
+        return rows.withColumns(restored).select(*table.columns, folder.alias(_FOLDER)).drop("batch")
 
 
 def _commit_name(version: int) -> str:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedloom.sources.filesystem import Folder
 from feedloom.sources.warehouse import Warehouse
 
 
@@ -22,23 +23,24 @@ def start_job(
     after a failure is recognized. Without an ``interval`` such as '5 minutes', the job stops once it has
     processed everything that had arrived.
     """
+    checkpoint = f"{store.root}/_streams/{name}"
+    if store.progress(name) is not None and not Folder(store.spark, checkpoint).exists():
+        raise RuntimeError(f"{name} has written tables but lost its checkpoint; it would count their rows again")
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         committed = store.progress(name)
-        if committed is None or batch_id > committed:
-            with store.transaction():
-                apply_batch(batch)
-                store.record_progress(name, batch_id)
-        elif batch_id == committed:
+        if committed is not None and batch_id <= committed:
             # Stateful operators save their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(f"the checkpoint of {name} is at batch {batch_id}, but its tables are at {committed}")
+            return
+        with store.transaction():
+            apply_batch(batch)
+            store.record_progress(name, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(commit_once)
         .trigger(**trigger)
         .start()

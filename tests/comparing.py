@@ -2,27 +2,51 @@
 
 import math
 import os
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, namedtuple
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from feedloom.schemas import INPUT_TABLES
 
+Result = namedtuple("Result", "columns rows")
+
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def sql_rows(folder: str, sql: str, columns: Sequence[str]) -> list[tuple]:
-    """Run DuckDB SQL over the tables of a folder, and make sure that it yields these columns."""
+class QueryRuns(ThreadPoolExecutor):
+    """Runs queries on one folder a few at a time; on small tables, a single query leaves most cores idle."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(max_workers=5)
+        self.spark, self.folder, self._started = spark, folder, {}
+
+    def start(self, query: Callable) -> None:
+        if query not in self._started:
+            self._started[query] = self.submit(self._run, query)
+
+    def result(self, query: Callable) -> Result:
+        self.start(query)
+        return self._started[query].result()
+
+    def _run(self, query: Callable) -> Result:
+        frame = query(self.spark, self.folder)
+        return Result(frame.columns, frame.collect())
+
+
+def sql_rows(folder: str, sql: str, columns: Sequence[str] | None = None) -> list[tuple]:
+    """Run DuckDB SQL over the tables of a folder, and make sure that it yields the given columns."""
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             connection.register(table.name, pq.read_table(f"{folder}/{table.name}.parquet"))
         result = connection.sql(sql)
-        assert result.columns == list(columns)
+        assert columns is None or result.columns == list(columns), result.columns
         return result.fetchall()
 
 
