@@ -7,7 +7,7 @@ from feedloom.functions.text import plain_form
 from feedloom.functions.time import DAY, period_number
 from feedloom.operators.labels import LABEL, label_counts
 from feedloom.operators.ordered import OrderedRows, top_per_group
-from feedloom.scratch import materialize
+from feedloom.scratch import materialize, stage
 
 
 def unmapped_labels(news: DataFrame, category_map: DataFrame, categories: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ def categorize_at_publication(news: DataFrame, category_map: DataFrame, edits: D
         .dropna(subset="edit")
     )
     next_change = F.lead("edit.edit_ts").over(Window.partitionBy(*label_day).orderBy("edit.edit_ts"))
-    spans = at_day_start.unionByName(changes).withColumn("until_ts", next_change).alias("span")
+    # Staged, the spans have a known size: Spark broadcasts few of them, and splits a skewed join to many.
+    spans = stage(at_day_start.unionByName(changes).withColumn("until_ts", next_change), "edit-spans").alias("span")
     covers = [
         *[F.col(f"news.{name}") == F.col(f"span.{name}") for name in label_day],
         F.col("edit.edit_ts") <= F.col("pub_ts"),

@@ -44,7 +44,7 @@ def propagate_label_categories(entries: DataFrame, labels: DataFrame) -> DataFra
     A tag takes the category whose tags it meets on most entries. Votes travel through the tag lists, summed per
     category, so a list costs work in proportion to its length and not to its pairs of tags.
     """
-    tags = F.array_sort(F.array_distinct(F.array_compact("tags")))
+    tags = F.sort_array(F.array_except("tags", F.array(F.lit(None))))
     # A lone tag casts no vote, so its entries need not be told apart and collapse before the shuffle.
     entry = F.when(F.size(tags) > 1, F.struct("file_id", "pos"))
     tagged = entries.select("source", entry.alias("entry"), tags.alias("tags")).distinct()

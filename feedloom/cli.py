@@ -13,7 +13,7 @@ from feedloom.plans.acquire import new_landing_files
 from feedloom.plans.daily import daily_run
 from feedloom.plans.labels import apply_label_edits
 from feedloom.plans.load import backfill_news
-from feedloom.plans.maintenance import compact_news, delete_categories, delete_files
+from feedloom.plans.maintenance import compact_bookkeeping, compact_news, delete_categories, delete_files
 from feedloom.queries import estimates, integrity, labels, learning, load, mart, snapshots, stories, trends
 from feedloom.schemas import (
     EMPTY_FILES,
@@ -105,8 +105,9 @@ def _delete_categories(store: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _compact(store: Warehouse, options: argparse.Namespace) -> None:
-    """Rewrite the news into few files per source and month."""
+    """Rewrite the news into few files per source and month, and merge the parts of the smaller tables."""
     compact_news(store)
+    compact_bookkeeping(store)
 
 
 def _mart(store: Warehouse, options: argparse.Namespace) -> None:

@@ -1,12 +1,11 @@
 """Connected components and PageRank over edge tables."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.distribution import join_lookup
 from feedloom.scratch import materialize
 from feedloom.settings import MAX_TASK_GRAPH_SIZE
 from feedloom.shipping import ship_with_tasks
@@ -38,10 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "candidate")
-    priority = F.struct(F.count("*"), F.xxhash64(F.lit(seed), "candidate"), "candidate").alias("priority")
-    priorities = neighbours.groupBy("candidate").agg(priority)
-    offers = neighbours.join(priorities, "candidate").select("node", "priority").union(priorities)
-    return offers.groupBy("node").agg(F.max("priority")["candidate"].alias("component"))
+    degrees = neighbours.groupBy("candidate").agg(F.count("*").alias("degree"))
+    # A candidate offers itself to each of its neighbours, and to itself.
+    offers = join_lookup(neighbours, degrees, ["candidate"]).withColumn("node", F.explode(F.array("node", "candidate")))
+    priority = F.struct("degree", F.xxhash64(F.lit(seed), "candidate"), "candidate")
+    return offers.groupBy("node").agg(F.max(priority)["candidate"].alias("component"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
@@ -53,9 +53,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     node_count = nodes.count()
     if node_count + edges.count() > MAX_TASK_GRAPH_SIZE.of(nodes.sparkSession):
         return _rank_by_joins(nodes, edges, node_count, damping, tolerance)
-    rank_graph = partial(_rank_in_task, damping, tolerance)
     schema = nodes.select("node", F.lit(None).cast("double").alias("rank")).schema
-    return nodes.join(edges, "node", "left").groupBy().applyInPandas(lambda graph: rank_graph(graph), schema)
+    graph = nodes.join(edges, "node", "left")
+    return graph.groupBy().applyInPandas(lambda rows: _rank_in_task(rows, damping, tolerance), schema)
 
 
 def _rank_by_joins(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float, tolerance: float) -> DataFrame:
@@ -74,7 +74,7 @@ def _rank_by_joins(nodes: DataFrame, edges: DataFrame, node_count: int, damping:
         passed_on, change = state.agg(F.sum("received"), F.sum(F.abs(F.col("received") - F.col("before")))).first()
 
 
-def _rank_in_task(damping: float, tolerance: float, graph: pd.DataFrame) -> pd.DataFrame:
+def _rank_in_task(graph: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
     nodes = pd.Index(graph["node"].unique()).sort_values()
     edges = graph.dropna().sort_values(["node", "target"])
     origins, targets = nodes.get_indexer(edges["node"]), nodes.get_indexer(edges["target"])

@@ -13,7 +13,7 @@ def source_watermarks(news: DataFrame, feed_sources: DataFrame) -> DataFrame:
 
 def passed_files(files: DataFrame, checks: DataFrame) -> DataFrame:
     """The ledger rows that passed every check."""
-    return files.join(passed_checks(checks), "file_id", "left_semi")
+    return files.join(passed_checks(checks), "file_id")
 
 
 def files_after_watermark(files: DataFrame, marks: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def files_after_watermark(files: DataFrame, marks: DataFrame) -> DataFrame:
 
 def eligible_files(files: DataFrame, checks: DataFrame, marks: DataFrame) -> DataFrame:
     """The files that the next load considers: checked, of a source in ``marks`` and fetched after its watermark."""
-    return files_after_watermark(passed_files(files, checks), marks)
+    return passed_files(files_after_watermark(files, marks), checks)
 
 
 def items_after_watermark(items: DataFrame, marks: DataFrame) -> DataFrame:

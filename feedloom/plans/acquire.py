@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.ledger import archive_rows, register_files
-from feedloom.schemas import ARCHIVE, FEED_FILES, SKIPPED_SNAPSHOTS
+from feedloom.schemas import ARCHIVE, FEED_FILES, SKIPPED_SNAPSHOTS, Table
 from feedloom.scratch import stage
 from feedloom.sources.landing import scan_snapshots
 from feedloom.sources.warehouse import Warehouse
@@ -15,17 +15,17 @@ def acquire_snapshots(store: Warehouse, snapshots: DataFrame) -> None:
 
     A snapshot without a source name is neither archived nor registered, but reported in ``SKIPPED_SNAPSHOTS``.
     """
-    with store.transaction():
-        archive_snapshots(store, snapshots)
-        store.append(FEED_FILES, register_files(store.read(FEED_FILES), snapshots.where(F.col("source") != "")))
+    named, nameless = snapshots.where(F.col("source") != ""), snapshots.where(F.col("source") == "")
+    store.together(
+        lambda: archive_snapshots(store, named),
+        lambda: archive_snapshots(store, nameless, SKIPPED_SNAPSHOTS),
+        lambda: store.append(FEED_FILES, register_files(store.read(FEED_FILES), named)),
+    )
 
 
-def archive_snapshots(store: Warehouse, snapshots: DataFrame) -> None:
-    """Keep each body once per name, as valid UTF-8 and partitioned by source. Equal bodies are all kept."""
-    has_source = F.col("source") != ""
-    with store.transaction():
-        store.append_missing(ARCHIVE, archive_rows(snapshots.where(has_source)), ["file_name"])
-        store.append_missing(SKIPPED_SNAPSHOTS, archive_rows(snapshots.where(~has_source)), ["file_name"])
+def archive_snapshots(store: Warehouse, snapshots: DataFrame, archive: Table = ARCHIVE) -> None:
+    """Keep each body once per name, as valid UTF-8. Equal bodies under different names are all kept."""
+    store.append_missing(archive, archive_rows(snapshots), ["file_name"])
 
 
 def new_landing_files(store: Warehouse, folder: str) -> DataFrame:

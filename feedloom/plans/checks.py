@@ -13,22 +13,26 @@ from feedloom.sources.warehouse import Warehouse
 def recheck_empty_files(store: Warehouse, sizes: DataFrame) -> DataFrame:
     """Set ``not_empty`` of the pending files from the ``byte_count`` per ``file_name``; return those files."""
     pending = checks.pending_files(store.read(FEED_FILES), store.read(FILE_CHECKS))
-    return save_results(store, checks.check_not_empty(pending, sizes))
+    results = materialize(checks.check_not_empty(pending, sizes))
+    save_results(store, results)
+    return results
 
 
 def check_new_files(store: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Run all three checks on the unchecked and the pending files; return those files."""
     due = files_due(store)
-    return save_results(store, checks.check_files(due, diagnose_bodies(bodies_of(due, snapshots))))
+    results = materialize(checks.check_files(due, diagnose_bodies(bodies_of(due, snapshots))))
+    save_results(store, results)
+    return results
 
 
 def files_due(store: Warehouse) -> DataFrame:
+    """The unchecked and the pending ledger rows, computed once."""
     return materialize(checks.files_to_check(store.read(FEED_FILES), store.read(FILE_CHECKS)))
 
 
-def save_results(store: Warehouse, results: DataFrame) -> DataFrame:
-    results = materialize(results)
-    with store.transaction():
-        store.replace(FILE_CHECKS, checks.update_file_checks(store.read(FILE_CHECKS), results))
-        store.replace(EMPTY_FILES, checks.empty_files(results))
-    return results
+def save_results(store: Warehouse, results: DataFrame) -> None:
+    store.together(
+        lambda: store.replace(FILE_CHECKS, checks.update_file_checks(store.read(FILE_CHECKS), results)),
+        lambda: store.replace(EMPTY_FILES, checks.empty_files(results)),
+    )

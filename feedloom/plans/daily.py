@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import zero_if_missing
-from feedloom.operators.checks import check_files
+from feedloom.operators.checks import all_checks_pass, check_files
+from feedloom.operators.load import incremental_load
 from feedloom.operators.registry import source_table
-from feedloom.operators.watermarks import eligible_files, source_watermarks
+from feedloom.operators.watermarks import files_after_watermark, source_watermarks
 from feedloom.plans import checks, load
 from feedloom.plans.acquire import acquire_snapshots, stored_bodies
 from feedloom.plans.labels import register_labels
 from feedloom.plans.mart import rebuild_mart
-from feedloom.schemas import FEED_FILES, FILE_CHECKS, NEWS
+from feedloom.schemas import NEWS
 from feedloom.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
@@ -33,8 +34,7 @@ def daily_run(store: Warehouse, snapshots: DataFrame, sources: Sequence[str], as
 def check_and_load(store: Warehouse, sources: Sequence[str]) -> None:
     """Check the files that are due and load the eligible ones, parsing each archived body once for both."""
     marks = materialize(source_watermarks(store.read(NEWS), source_table(store.spark, sources)))
-    due = checks.files_due(store)
-    already_eligible = eligible_files(store.read(FEED_FILES), store.read(FILE_CHECKS), marks)
+    due, already_eligible = checks.files_due(store), load.files_to_load(store, marks)
     wanted = due.select("file_id", "file_name").unionByName(already_eligible.select("file_id", "file_name"))
 
     # Empty and missing files stay due forever. Settling them by size keeps old parts of the archive unread.
@@ -44,5 +44,8 @@ def check_and_load(store: Warehouse, sources: Sequence[str]) -> None:
     items = load.parse_files(sized.where(F.col("byte_count") > 0), bodies)
 
     parsed = items.where(zero_if_missing("pos") == 0).select("file_id", "status")
-    checks.save_results(store, check_files(due, parsed.unionByName(empty)))
-    load.save_load(store, load.judge_items(items, load.files_to_load(store, marks)))
+    results = materialize(check_files(due, parsed.unionByName(empty)))
+    checks.save_results(store, results)
+
+    newly_eligible = files_after_watermark(results.where(all_checks_pass()), marks).select(already_eligible.columns)
+    load.append_news(store, materialize(incremental_load(items, already_eligible.unionByName(newly_eligible))))

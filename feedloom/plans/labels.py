@@ -20,7 +20,9 @@ def apply_label_edits(store: Warehouse, edits: DataFrame) -> None:
     """
     judged = materialize(labels.judge_edits(edits, store.read(CATEGORIES)))
     valid = judged.where("reason IS NULL").drop("reason")
-    with store.transaction():
-        store.append_missing(QUARANTINED_EDITS, judged.where("reason IS NOT NULL"), ["edit_id"])
-        store.replace(LABEL_DECISIONS, labels.latest_edits(store.read(LABEL_DECISIONS).unionByName(valid)))
-        store.replace(CATEGORY_MAP, labels.merge_decisions(store.read(CATEGORY_MAP), store.read(LABEL_DECISIONS)))
+    decisions = materialize(labels.latest_edits(store.read(LABEL_DECISIONS).unionByName(valid)))
+    store.together(
+        lambda: store.append_missing(QUARANTINED_EDITS, judged.where("reason IS NOT NULL"), ["edit_id"]),
+        lambda: store.replace(LABEL_DECISIONS, decisions),
+        lambda: store.replace(CATEGORY_MAP, labels.merge_decisions(store.read(CATEGORY_MAP), decisions)),
+    )

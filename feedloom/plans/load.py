@@ -22,13 +22,13 @@ from feedloom.sources.warehouse import Warehouse
 def load_snapshots(store: Warehouse, snapshots: DataFrame, feed_sources: DataFrame) -> None:
     """Load the new items of the checked ledger files. Only bodies fetched after their source's watermark are parsed."""
     files = files_to_load(store, source_watermarks(store.read(NEWS), feed_sources))
-    save_load(store, judge_items(parse_files(files, snapshots), files))
+    append_news(store, materialize(load.incremental_load(parse_files(files, snapshots), files)))
 
 
 def load_staged_entries(store: Warehouse, entries: DataFrame, feed_sources: DataFrame) -> None:
     """Load the new ones among entries that were parsed elsewhere."""
     files = files_to_load(store, source_watermarks(store.read(NEWS), feed_sources))
-    save_load(store, judge_items(load.staged_items(entries), files))
+    append_news(store, judge_entries(entries, files))
 
 
 def backfill_news(
@@ -50,9 +50,9 @@ def backfill_news(
         in_range = F.col("file_id") <= last_file_id
         ledger = _after(store.read(FEED_FILES), done).where(in_range)
         files = materialize(eligible_files(ledger, store.read(FILE_CHECKS), marks))
-        loaded = judge_items(load.staged_items(entries), files)
+        loaded = judge_entries(entries, files)
         with store.transaction():
-            save_load(store, loaded)
+            append_news(store, loaded)
             store.record_progress(name, last_file_id)
         done, marks = last_file_id, advance_watermarks(marks, load.project_news(loaded))
 
@@ -64,6 +64,7 @@ def quarantine_entries(store: Warehouse, entries: DataFrame) -> None:
 
 
 def files_to_load(store: Warehouse, marks: DataFrame) -> DataFrame:
+    """The eligible ledger rows with their source's marks, computed once."""
     return materialize(eligible_files(store.read(FEED_FILES), store.read(FILE_CHECKS), marks))
 
 
@@ -72,16 +73,18 @@ def parse_files(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     return stage(load.feed_items(read_feeds(bodies_of(files, snapshots))), "items")
 
 
-def judge_items(items: DataFrame, files: DataFrame) -> DataFrame:
-    """Compute the accepted and quarantined items of the eligible ``files``."""
-    wanted = WorkList(files.select("file_id"), "file_id")
-    return materialize(load.incremental_load(wanted.prefilter(items), files))
+def judge_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Compute which staged entries of the eligible ``files`` are accepted or quarantined."""
+    wanted = WorkList(files.select("file_id"), "file_id").prefilter(entries)
+    return materialize(load.incremental_load(load.staged_items(wanted), files))
 
 
-def save_load(store: Warehouse, loaded: DataFrame) -> None:
-    with store.transaction():
-        store.append(NEWS, load.project_news(loaded))
-        save_quarantined(store, load.quarantined_items(loaded))
+def append_news(store: Warehouse, loaded: DataFrame) -> None:
+    """Commit a load: its accepted items as news, and its invalid ones to the quarantine."""
+    store.together(
+        lambda: store.append(NEWS, load.project_news(loaded)),
+        lambda: save_quarantined(store, load.quarantined_items(loaded)),
+    )
 
 
 def save_quarantined(store: Warehouse, rejected: DataFrame) -> None:

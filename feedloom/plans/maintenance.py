@@ -1,6 +1,7 @@
 """Deleting with cascades, importing per-source tables and compacting the news."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from feedloom.schemas import (
     NEWS,
     NEWS_BY_MONTH,
     QUARANTINED_ENTRIES,
+    SKIPPED_SNAPSHOTS,
     Table,
 )
 from feedloom.scratch import stage
@@ -48,6 +50,12 @@ def compact_news(store: Warehouse) -> None:
     store.replace(NEWS_BY_MONTH, store.read(NEWS))
 
 
+def compact_bookkeeping(store: Warehouse) -> None:
+    """Merge the parts that every run adds to the ledger, the label map and the quarantine."""
+    for table in filter(store.has, (FEED_FILES, CATEGORY_MAP, QUARANTINED_ENTRIES, SKIPPED_SNAPSHOTS)):
+        store.replace(table, store.read(table).hint("rebalance"))
+
+
 def monthly_inventory(store: Warehouse) -> DataFrame:
     """What the news table holds per source and month, by which to verify a compaction or a migration."""
     text_length = F.char_length("title") + zero_if_missing(F.char_length("description"))
@@ -66,10 +74,9 @@ def monthly_inventory(store: Warehouse) -> DataFrame:
 
 def _delete_everywhere(store: Warehouse, tables: Sequence[Table], deleted: DataFrame, key: str) -> None:
     """Delete by key from all tables in one commit, rewriting only the parts that hold a deleted key."""
-    with store.transaction():
-        for table in tables:
-            store.rewrite(
-                table,
-                find=lambda rows: rows.join(deleted.select(key), key, "left_semi"),
-                change=lambda rows: cascade_delete(rows, deleted, key),
-            )
+
+    def doomed(rows: DataFrame) -> DataFrame:
+        return rows.join(deleted.select(key), key, "left_semi")
+
+    remaining = partial(cascade_delete, deleted=deleted, key=key)
+    store.together(*[partial(store.rewrite, table, doomed, remaining) for table in tables])

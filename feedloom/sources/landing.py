@@ -42,7 +42,7 @@ def scan_snapshots(spark: SparkSession, folder: str, except_names: DataFrame | N
     Source and fetch time come from the name. A name of another form gets the source '' and the file's
     modification time. Files whose ``file_name`` is in ``except_names`` are not opened.
     """
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = Folder(spark, folder).location
     listed = "path string, file_name string, is_folder boolean, modified_ts bigint"
     top_level = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top_level, folder), listed)

@@ -11,9 +11,11 @@ import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,6 +117,18 @@ class Warehouse:
         finally:
             self._thread.pending = None
 
+    def together(self, *steps: Callable[[], None]) -> None:
+        """Run steps that write different tables as concurrent Spark jobs, in one transaction."""
+
+        def run(step: Callable[[], None], pending: dict) -> None:
+            self._thread.pending = pending
+            step()
+
+        with self.transaction(), ThreadPoolExecutor(len(steps)) as threads:
+            running = [threads.submit(inheritable_thread_target(self.spark)(run), s, self._state()) for s in steps]
+            for step in running:
+                step.result()
+
     def _commit(self, state: dict) -> None:
         self._commits.create_text(_commit_name(state["version"]), json.dumps(state))
 

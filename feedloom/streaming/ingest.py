@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators import load
 from feedloom.operators.checks import all_checks_pass
+from feedloom.operators.distribution import WorkList
 from feedloom.operators.stories import STORY, first_sightings
 from feedloom.operators.watermarks import advance_watermarks, source_watermarks
 from feedloom.plans.daily import daily_run
-from feedloom.plans.load import files_to_load, judge_items, save_quarantined
+from feedloom.plans.load import files_to_load, judge_entries, save_quarantined
 from feedloom.schemas import ACCEPTED_ENTRIES, FEED_FILES, NEWS, Table
 from feedloom.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
@@ -60,10 +61,12 @@ def stream_load_entries(
     def load_batch(batch: DataFrame) -> None:
         marks = store.read(LOAD_WATERMARKS)
         files = files_to_load(store, marks.join(feed_sources, "source", "left_semi"))
-        loaded = judge_items(load.staged_items(batch), files)
-        store.append(ACCEPTED_ENTRIES, load.accepted_items(loaded))
-        save_quarantined(store, load.quarantined_items(loaded))
-        store.replace(LOAD_WATERMARKS, advance_watermarks(marks, load.project_news(loaded)))
+        loaded = judge_entries(batch, files)
+        store.together(
+            lambda: store.append(ACCEPTED_ENTRIES, load.accepted_items(loaded)),
+            lambda: save_quarantined(store, load.quarantined_items(loaded)),
+            lambda: store.replace(LOAD_WATERMARKS, advance_watermarks(marks, load.project_news(loaded))),
+        )
 
     return start_job(store, "load_entries", entries, load_batch, interval)
 
@@ -72,10 +75,13 @@ def stream_first_seen_links(store: Warehouse, entries: DataFrame, interval: str
     """Append each story to ``FIRST_SEEN_LINKS`` once, when a feed first shows it. Files arrive by id.
 
     A link may come back after any delay, so the table itself is the memory; executor state could never expire.
+    A small batch only scans the stored links, without shuffling them.
     """
 
     def emit_new(batch: DataFrame) -> None:
-        store.append_missing(FIRST_SEEN_LINKS, first_sightings(batch), STORY)
+        sightings = materialize(first_sightings(batch))
+        known = WorkList(sightings.select("link"), "link").prefilter(store.read(FIRST_SEEN_LINKS))
+        store.append(FIRST_SEEN_LINKS, sightings.join(known, STORY, "left_anti"))
 
     return start_job(store, "first_seen_links", entries.select(FIRST_SEEN_LINKS.columns), emit_new, interval)
 
@@ -94,8 +100,10 @@ def stream_passed_files(
         values = [F.any_value(name, True).alias(name) for name in WAITING_FILES.columns if name != "file_id"]
         pairs = materialize(halves.groupBy("file_id").agg(*values))
         has_met = F.col("file_name").isNotNull() & F.col("passed").isNotNull()
-        store.append(RELEASED_FILES, pairs.where(has_met & F.col("passed")))
-        store.replace(WAITING_FILES, pairs.where(~has_met))
+        store.together(
+            lambda: store.append(RELEASED_FILES, pairs.where(has_met & F.col("passed"))),
+            lambda: store.replace(WAITING_FILES, pairs.where(~has_met)),
+        )
 
     verdicts = checks.select("file_id", all_checks_pass().alias("passed"))
     return start_job(store, "passed_files", files.unionByName(verdicts, allowMissingColumns=True), match, interval)

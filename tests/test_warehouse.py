@@ -62,6 +62,17 @@ def test_a_transaction_is_visible_whole_or_not_at_all(spark, store):
     assert (rows(store.read(PLAIN)), rows(store.read(BY_SOURCE)), store.progress("job")) == ([("a", 1)], [("a", 1)], 7)
 
 
+def test_concurrent_steps_commit_together_or_not_at_all(spark, store):
+    def append_both(second_rows):
+        store.together(lambda: store.append(PLAIN, numbers(spark, 1)), lambda: store.append(BY_SOURCE, second_rows))
+
+    with pytest.raises(Exception, match="task failed"):
+        append_both(numbers(spark, 2).withColumn("n", F.raise_error("task failed").cast("long")))
+    assert store.version == 0
+    append_both(numbers(spark, 2))
+    assert (store.version, rows(store.read(PLAIN)), rows(store.read(BY_SOURCE))) == (1, [("a", 1)], [("a", 2)])
+
+
 def test_a_second_writer_cannot_replace_a_commit(spark, store):
     with pytest.raises(FileExistsError), store.transaction():
         store.record_progress("job", 1)
