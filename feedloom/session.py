@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run generates more classes than the default cache holds, and each batch of a stream needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every restart of a stream would compile those classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -6,6 +6,9 @@ from feedloom.sources.warehouse import Warehouse
 from tests import odd_tables
 from tests.comparing import QueryRuns, sample_folder
 
+# Many short jobs finish sooner without the JVM's optimizing compiler and concurrent collector.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +18,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Results must not depend on the session's zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            # Many short jobs finish sooner without the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "6g",
         },
     )
