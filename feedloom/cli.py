@@ -106,12 +106,14 @@ def _delete_categories(store: Warehouse, options: argparse.Namespace) -> None:
 
 def _compact(store: Warehouse, options: argparse.Namespace) -> None:
     """Rewrite the news into few files per source and month, and merge the parts of the smaller tables."""
-    compact_news(store)
+    compact_news(store, options.everything)
     compact_bookkeeping(store)
 
 
 def _mart(store: Warehouse, options: argparse.Namespace) -> None:
     """Show or export the published mart."""
+    if not store.has(MART):
+        raise SystemExit(f"no mart has been published in {store.root}")
     _deliver(store.read(MART).orderBy("mart_id"), options)
 
 
@@ -171,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_apply_edits).add_argument("--edits", required=True, help="a Parquet table of label edits")
     command(_delete_files).add_argument("--requests", required=True, help="a Parquet table with a file_id column")
     command(_delete_categories).add_argument("--names", nargs="+", required=True, help="exact category names")
-    command(_compact)
+    command(_compact).add_argument("--everything", action="store_true", help="also merge earlier compactions")
     published, query = command(_mart), command(_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     for reporting in (published, query):

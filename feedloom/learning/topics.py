@@ -27,9 +27,10 @@ TERMS_PER_TOPIC = 10
 def discover_topics(news: DataFrame, categories: DataFrame, topic_count: int = 24, seed: int = 42) -> DataFrame:
     """One row per theme, largest first, with its terms, its commonest category and a ``proposal``.
 
-    ``news`` has a ``category_id``, null where unmapped, which plays no part in the clustering. The proposal is
-    'new_category' if no category holds most of the theme's news, 'split' if the one that does also holds a larger
-    theme, and otherwise 'covered'. News without any vocabulary term belong to no theme.
+    ``news`` has a ``category_id``, null where unmapped, which plays no part in the clustering. ``category_share``
+    is the commonest category's share of the theme's mapped news. The proposal is 'new_category' if most of the
+    theme's news are unmapped, 'mixed' if no category holds most of the others, 'split' if the one that does also
+    holds a larger theme, and otherwise 'covered'. News without any vocabulary term belong to no theme.
     """
     texts = news.select("category_id", F.array_distinct(story_terms()).alias("terms"))
     vocabulary, weights = _vocabulary(texts, news.count())
@@ -73,13 +74,15 @@ def _compare_with_categories(clustered: DataFrame) -> DataFrame:
             F.sum(count).alias("news_count"),
             F.sum(F.when(mapped, 0).otherwise(count)).alias("unmapped_count"),
             F.min_by("category_id", F.when(mapped, F.struct(-count, "category_id"))).alias("category_id"),
-            (F.max(F.when(mapped, count).otherwise(0)) / F.sum(count)).alias("category_share"),
+            (F.max(F.when(mapped, count)) / F.sum(F.when(mapped, count))).alias("category_share"),
         )
     )
     by_size = Window.orderBy(F.desc("news_count"), "cluster")
-    has_home = F.col("category_share") > 0.5
+    is_new = 2 * F.col("unmapped_count") > F.col("news_count")
+    has_home = ~is_new & (F.col("category_share") > 0.5)
     proposal = (
-        F.when(~has_home, "new_category")
+        F.when(is_new, "new_category")
+        .when(~has_home, "mixed")
         .when(F.row_number().over(by_size.partitionBy("category_id", has_home)) > 1, "split")
         .otherwise("covered")
     )

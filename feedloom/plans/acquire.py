@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.ledger import archive_rows, register_files
 from feedloom.schemas import ARCHIVE, FEED_FILES, SKIPPED_SNAPSHOTS, Table
 from feedloom.scratch import stage
+from feedloom.sources.catalog import stored_bodies
 from feedloom.sources.landing import scan_snapshots
 from feedloom.sources.warehouse import Warehouse
 
@@ -31,8 +32,3 @@ def archive_snapshots(store: Warehouse, snapshots: DataFrame, archive: Table = A
 def new_landing_files(store: Warehouse, folder: str) -> DataFrame:
     """The snapshots in a landing folder that have not been taken in yet. Only these are opened, and only once."""
     return stage(scan_snapshots(store.spark, folder, except_names=stored_bodies(store)), "snapshots")
-
-
-def stored_bodies(store: Warehouse) -> DataFrame:
-    """Every body that the warehouse has taken in, with its ``byte_count``."""
-    return store.read(ARCHIVE).unionByName(store.read(SKIPPED_SNAPSHOTS))

@@ -11,11 +11,12 @@ from feedloom.operators.load import incremental_load
 from feedloom.operators.registry import source_table
 from feedloom.operators.watermarks import files_after_watermark, source_watermarks
 from feedloom.plans import checks, load
-from feedloom.plans.acquire import acquire_snapshots, stored_bodies
+from feedloom.plans.acquire import acquire_snapshots
 from feedloom.plans.labels import register_labels
 from feedloom.plans.mart import rebuild_mart
 from feedloom.schemas import NEWS
 from feedloom.scratch import materialize
+from feedloom.sources.catalog import stored_bodies
 from feedloom.sources.warehouse import Warehouse
 
 

@@ -45,9 +45,15 @@ def import_source_tables(store: Warehouse, paths: Mapping[str, str]) -> None:
     store.replace(NEWS, read_source_tables(store.spark, paths))
 
 
-def compact_news(store: Warehouse) -> None:
-    """Rewrite the appends of the news table into few files per source and month, without changing a row."""
-    store.replace(NEWS_BY_MONTH, store.read(NEWS))
+def compact_news(store: Warehouse, everything: bool = False) -> None:
+    """Rewrite the appends of the news table into few files per source and month, without changing a row.
+
+    What earlier compactions wrote is left alone, unless ``everything`` is to be merged.
+    """
+    if everything:
+        store.replace(NEWS_BY_MONTH, store.read(NEWS))
+    else:
+        store.repartition(NEWS_BY_MONTH)
 
 
 def compact_bookkeeping(store: Warehouse) -> None:

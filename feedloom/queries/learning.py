@@ -1,5 +1,6 @@
 """Queries that train a model and show its predictions beside what is known."""
 
+import json
 import logging
 from datetime import date, timedelta
 
@@ -16,6 +17,7 @@ from feedloom.queries.inputs import read_counted_news, read_mapped_labels
 from feedloom.schemas import CATEGORIES, NEWS
 from feedloom.scratch import materialize, scratch_path
 from feedloom.sources.catalog import read_table
+from feedloom.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +25,7 @@ logger = logging.getLogger(__name__)
 def classify_news(spark: SparkSession, folder: str) -> DataFrame:
     """A category, predicted from the text, for the news that have none and for a held-out fifth of the others.
 
-    The model is saved and loaded again before it predicts, and its accuracy on the held-out rows is logged.
+    The model is saved and loaded again before it predicts, and its held-out accuracy is logged and saved beside it.
     """
     row_kind = (
         F.when(F.col("category_id").isNull(), "unlabelled")
@@ -31,14 +33,16 @@ def classify_news(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("training")
     )
     news = _news_with_category(spark, folder).withColumn("row_kind", row_kind)
+    path = scratch_path(spark, "classifier")
     if model := classifier.train_classifier(news.where(F.col("row_kind") == "training")):
-        path = scratch_path(spark, "classifier")
-        model.save(path)
-        model = PipelineModel.load(path)
+        model.save(f"{path}/model")
+        model = PipelineModel.load(f"{path}/model")
     predicted = classifier.predict_categories(news.where(F.col("row_kind") != "training"), model)
     columns = ("source", "news_id", "row_kind", "category_id", "predicted_category_id", "confidence")
     predictions = materialize(predicted.select(*columns))
-    logger.info("accuracy on the held-out news: %s", classifier.accuracy(predictions))
+    report = json.dumps({"held_out_accuracy": classifier.accuracy(predictions)})
+    Folder(spark, path).create_text("evaluation.json", report)
+    logger.info("classifier in %s: %s", path, report)
     return predictions
 
 

@@ -20,7 +20,7 @@ _SOURCE_MEAN = """
          ELSE ((200 * count(pub_ts) + count(DISTINCT pub_day)) // (2 * count(DISTINCT pub_day))) / 100 END"""
 
 # Needs a table "listed" of source and list_pos.
-_FIGURES = f"""{MAPPED},
+FIGURES = f"""{MAPPED},
 counted AS (
     SELECT source, category_id, pub_ts, DATE '1970-01-01' + floor(pub_ts / 86400)::INT AS pub_day
     FROM news JOIN mapped USING (source, raw_category) JOIN listed USING (source)
@@ -54,24 +54,19 @@ def _source_columns(*sources: str) -> str:
 
 
 CATEGORY_MART = f"""
-WITH listed (source, list_pos) AS (VALUES ('alpha', 1), ('beta', 2), ('gamma', 3)), {_FIGURES}
+WITH listed (source, list_pos) AS (VALUES ('alpha', 1), ('beta', 2), ('gamma', 3)), {FIGURES}
 SELECT * EXCLUDE (mart_id), {_source_columns("alpha", "beta", "gamma")} FROM figures
 """
 
 EVOLVE_MART_SCHEMA = f"""
-WITH listed (source, list_pos) AS (VALUES ('alpha', 1), ('gamma', 2), ('delta', 3)), {_FIGURES}
+WITH listed (source, list_pos) AS (VALUES ('alpha', 1), ('gamma', 2), ('delta', 3)), {FIGURES}
 SELECT *, {_source_columns("alpha")}, NULL::BIGINT AS beta_total_count, NULL::BIGINT AS beta_last_24h_count,
     {_source_columns("gamma", "delta")}
 FROM figures
 """
 
-CATEGORY_FIGURES = f"""
-WITH listed AS (FROM feed_sources), {_FIGURES}
-SELECT * EXCLUDE (mart_id) FROM figures
-"""
-
 PUBLISH_MART = f"""
-WITH listed AS (FROM feed_sources), {_FIGURES},
+WITH listed AS (FROM feed_sources), {FIGURES},
 unfolded AS (SELECT *, unnest((SELECT list(source) FROM listed)) AS source FROM figures)
 SELECT unfolded.*, coalesce(p.total_count, 0) AS source_total_count,
     coalesce(p.last_24h_count, 0) AS source_last_24h_count
@@ -79,7 +74,7 @@ FROM unfolded LEFT JOIN per_source p USING (category_id, source)
 """
 
 MEAN_DAILY_BY_CATEGORY = f"""
-WITH listed AS (FROM feed_sources), {_FIGURES},
+WITH listed AS (FROM feed_sources), {FIGURES},
 active AS (SELECT category_id, count(DISTINCT pub_day) AS days FROM counted GROUP BY category_id)
 SELECT category_id, category_name, total_count, coalesce(days, 0) AS active_days, mean_daily_count,
     coalesce(total_count / days, 0) AS pooled_mean

@@ -26,6 +26,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -76,7 +77,15 @@ NEWS_BY_MONTH = Table(
     sort_by=("pub_ts",),
     derived={"pub_month": lambda: utc_month("pub_ts")},
 )
-ARCHIVE = Table("snapshot_archive", f"{FEED_SNAPSHOTS.ddl}, byte_count bigint", partition_by=("source",))
+
+# A row group is parsed by one task, so small ones let many tasks share the bodies of a busy source.
+ARCHIVE = Table(
+    "snapshot_archive",
+    f"{FEED_SNAPSHOTS.ddl}, byte_count bigint",
+    partition_by=("source",),
+    sort_by=("file_name",),
+    write_options={"parquet.block.size": str(8 * 1024 * 1024)},
+)
 SKIPPED_SNAPSHOTS = Table("skipped_snapshots", ARCHIVE.ddl)
 EMPTY_FILES = Table("empty_files", "file_id bigint, file_name string")
 ACCEPTED_ENTRIES = Table(

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.schemas import Table
+from feedloom.schemas import ARCHIVE, FEED_SNAPSHOTS, SKIPPED_SNAPSHOTS, Table
 from feedloom.sources.filesystem import Folder
 from feedloom.sources.tables import read_parquet
 from feedloom.sources.warehouse import Warehouse
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """The tables with their declared schemas. The snapshots of a warehouse are the bodies that it has taken in."""
     origin = Warehouse(spark, folder)
     if origin.version:
         # A transaction sees one version throughout, and commits nothing if it writes nothing.
         with origin.transaction():
-            return [origin.read(table) for table in tables]
+            return [_read_stored(origin, table) for table in tables]
     return [read_parquet(spark, _plain_path(folder, table), table) for table in tables]
 
 
@@ -32,5 +33,16 @@ def adopt_tables(store: Warehouse, folder: str, *tables: Table) -> None:
                 store.adopt(table, _plain_path(folder, table))
 
 
+def stored_bodies(store: Warehouse) -> DataFrame:
+    """Every body that the warehouse has taken in, with its ``byte_count``."""
+    return store.read(ARCHIVE).unionByName(store.read(SKIPPED_SNAPSHOTS))
+
+
+def _read_stored(store: Warehouse, table: Table) -> DataFrame:
+    if table is FEED_SNAPSHOTS and store.has(ARCHIVE):
+        return stored_bodies(store).select(table.columns)
+    return store.read(table)
+
+
 def _plain_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"

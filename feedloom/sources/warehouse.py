@@ -73,9 +73,13 @@ class Warehouse:
             if not parts:
                 return
             folders = {row[0] for row in find(self._read_parts(table, parts)).select(_FOLDER).distinct().collect()}
-            if touched := [part for part in parts if part["folder"] in folders]:
-                changed = self._write(table, change(self._read_parts(table, touched).drop(_FOLDER)))
-                self._set_parts(table, [*(part for part in parts if part not in touched), changed])
+            self._rewrite_parts(table, [part for part in parts if part["folder"] in folders], change)
+
+    def repartition(self, table: Table) -> None:
+        """Merge the parts that are not partitioned as ``table`` declares into one that is."""
+        with self.transaction():
+            others = [part for part in self._parts(table) if tuple(part["partition_by"]) != table.partition_by]
+            self._rewrite_parts(table, others, lambda rows: rows)
 
     def adopt(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet data without copying it. That data is only read, and must not change."""
@@ -153,13 +157,19 @@ class Warehouse:
     def _set_parts(self, table: Table, parts: list[dict]) -> None:
         self._thread.pending["tables"][table.name] = parts
 
+    def _rewrite_parts(self, table: Table, parts: list[dict], change: Callable[[DataFrame], DataFrame]) -> None:
+        if parts:
+            changed = self._write(table, change(self._read_parts(table, parts).drop(_FOLDER)))
+            self._set_parts(table, [*(part for part in self._parts(table) if part not in parts), changed])
+
     def _write(self, table: Table, rows: DataFrame) -> dict:
         folder = f"batch=v{self.version}-{uuid.uuid4().hex[:12]}"
         rows = rows.withColumns({name: derive() for name, derive in table.derived.items()}).select(table.columns)
         if table.partition_by:
             # Rebalancing gives each partition few files, yet splits a large partition over many tasks.
             rows = rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{table.name}/{folder}")
+        writer = rows.write.options(**table.write_options).partitionBy(*table.partition_by)
+        writer.parquet(f"{self.root}/{table.name}/{folder}")
         return {"folder": folder, "partition_by": list(table.partition_by), "version": self.version}
 
     def _read_parts(self, table: Table, parts: list[dict]) -> DataFrame:

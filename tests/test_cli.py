@@ -26,6 +26,8 @@ def test_from_a_landing_folder_to_reports(spark, store, tmp_path, capsys, caplog
     assert rows(exported, "category_name", "alpha_total_count", "alpha_last_24h_count") == [("Sport", 2, 1)]
     main(["query", store.root, "peak_days"])
     assert "1970-01-01" in capsys.readouterr().out
+    main(["query", store.root, "parse_feed_items"])
+    assert "goals" in capsys.readouterr().out
 
     main(["delete-files", store.root, "--requests", write_table(tmp_path / "requests", FILE_DELETIONS, [(1, None)])])
     assert rows(store.read(NEWS)) == []

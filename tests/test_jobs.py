@@ -184,6 +184,12 @@ def test_compaction_merges_files_without_changing_a_row(spark, store):
     inventory = maintenance.monthly_inventory(store).where("source = 'a' AND pub_month = DATE '1970-01-01'")
     assert rows(inventory) == [("a", date(1970, 1, 1), 4, 2, 0, 0, 2)]
 
+    version = store.version
+    maintenance.compact_news(store)
+    assert rows(store.read(NEWS, after_version=version), "news_id") == [(6,)]
+    maintenance.compact_news(store, everything=True)
+    assert (store.read(NEWS).count(), len(store.read(NEWS).inputFiles())) == (13, 4)
+
 
 def test_story_upsert_keeps_texts_that_a_revision_lacks(spark, store, tmp_path):
     news = [("a", 1, 5, "label", "old", "revised", "text", 10), ("a", 2, 9, "label", "newer", "stale", None, 10)]

@@ -93,5 +93,5 @@ def test_planted_themes_are_found_and_judged(spark):
 
 def test_themes_of_the_sample_news_mostly_agree_with_categories_that_they_never_saw(spark):
     found = learning.discover_topics(spark, sample_folder("sf0.01")).collect()
-    agreeing = sum(row.category_share * row.news_count for row in found)
+    agreeing = sum((row.category_share or 0) * (row.news_count - row.unmapped_count) for row in found)
     assert agreeing >= 0.6 * sum(row.news_count - row.unmapped_count for row in found)
