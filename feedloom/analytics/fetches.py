@@ -54,6 +54,7 @@ def fetch_health(files: DataFrame, checks: DataFrame, feed_sources: DataFrame) -
     )
     days = files.agg(F.sequence(utc_day(F.min("request_ts")), utc_day(F.max("request_ts")))).scalar()
     calendar = feed_sources.withColumn("days", days).select("source", F.explode("days").alias("fetch_day"))
+    # This window sees one row per day, however often a source is fetched.
     so_far = Window.partitionBy("source").orderBy("fetch_day")
     last_passed = F.max(F.when(F.col("passed_count") > 0, F.col("fetch_day"))).over(so_far)
     report = calendar.join(daily, ["source", "fetch_day"], "left").fillna(0)
@@ -133,8 +134,7 @@ def story_feed_lifetime(entries: DataFrame, files: DataFrame) -> DataFrame:
     lower_middle = F.min(F.when(2 * F.col("stories_so_far") >= F.col("story_count"), F.col("lifetime")))
     upper_middle = F.min(F.when(2 * F.col("stories_so_far") > F.col("story_count"), F.col("lifetime")))
     return (
-        ordered.running_sum("stories_so_far", F.col("stories"))
-        .rows.join(totals, "source")
+        join_lookup(ordered.running_sum("stories_so_far", F.col("stories")).rows, totals, ["source"])
         .groupBy("source", "story_count")
         .agg(
             F.sum("seen_once").alias("seen_once_count"),

@@ -5,8 +5,8 @@ newer than everything its source accepted before. Time alone decides, so an entr
 its second with another one is lost, and a re-dated one is loaded again.
 
 That rule is sequential, but the work is not. A first pass over times and text lengths plans the load: the
-watermark and the id at which each file segment starts. A second pass, the only one that shuffles the texts, then
-judges all segments independently.
+positions that each file segment contributes and the id at which they start. A second pass, the only one that
+shuffles the texts, then fills and numbers all segments independently.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,6 @@ from feedloom.operators.entries import (
     TEXT_FIELDS,
     broken_rules,
     fill_fields,
-    load_order,
     loaded_before,
     pack_segments,
     unpack_segments,
@@ -62,20 +61,20 @@ def incremental_load(items: DataFrame, files: DataFrame) -> DataFrame:
     fields = [*TEXT_FIELDS, "published"]
     items = items.select("file_id", "pos", *fields).dropna(subset="pos")
     segments = pack_segments(items, fields).join(_plan_load(items, files), SEGMENT)
-    filled = fill_fields(unpack_segments(segments), fields).fillna("", TEXT_FIELDS).select("*", "published.*")
-    rules = broken_rules(F.col("pub_ts"))
-    judged = running_watermark(_with_rising_times(filled, rules))
-    accepted = F.col("outcome") == "accepted"
-    return judged.where(F.col("outcome").isin("accepted", "quarantined")).select(
+    turn = F.nullif(F.array_position("accepted", F.col("pos")), F.lit(0))
+    numbered = unpack_segments(segments).withColumn("news_id", F.col("last_news_id") + turn)
+    filled = fill_fields(numbered, fields).fillna("", TEXT_FIELDS)
+    rules = broken_rules(F.col("published.pub_ts"))
+    is_accepted = F.col("news_id").isNotNull()
+    return filled.where(is_accepted | F.greatest(*rules.values())).select(
         "source",
-        F.when(accepted, F.col("last_news_id") + F.count_if(accepted).over(load_order())).alias("news_id"),
+        "news_id",
         "file_id",
         "pos",
         *TEXT_FIELDS,
-        "pub_ts",
-        "pub_date",
-        "outcome",
-        F.when(~accepted, names_that_hold(rules)).alias("reasons"),
+        "published.*",
+        F.when(is_accepted, "accepted").otherwise("quarantined").alias("outcome"),
+        F.when(~is_accepted, names_that_hold(rules)).alias("reasons"),
     )
 
 
@@ -143,36 +142,37 @@ def _published(present: Column, unreadable_text: Column) -> Column:
     return F.when(present, F.struct("pub_ts", unreadable_text.alias("pub_date"))).alias("published")
 
 
-def _with_rising_times(filled: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """Add ``valid_ts``, the time of a valid item, and ``newest_before``, the largest one before it in its segment."""
-    timed = filled.withColumn("valid_ts", F.when(~F.greatest(*rules.values()), F.col("published.pub_ts")))
-    return timed.withColumn("newest_before", F.max("valid_ts").over(loaded_before()))
-
-
 def _item_times(items: DataFrame, *other_fields: str) -> DataFrame:
-    """The distinct items with their rising times. Lengths stand in for the texts, which stay where they are."""
+    """Each distinct item's ``valid_ts``, null if it is invalid, and the ``newest_before`` it in its segment.
+
+    Lengths stand in for the texts, which stay where they are.
+    """
     lengths = [F.char_length(name).alias(name) for name in _LIMITED_FIELDS]
     fields = [*_LIMITED_FIELDS, "published", *other_fields]
     narrow = items.select("file_id", "pos", *lengths, "published", *other_fields)
-    filled = fill_fields(unpack_segments(pack_segments(narrow, fields)), fields)
-    timed = _with_rising_times(filled, broken_rules(F.col("published.pub_ts"), length_of=F.col))
-    return timed.select(*SEGMENT, "pos", "valid_ts", "newest_before", *other_fields)
+    is_invalid = F.greatest(*broken_rules(F.col("published.pub_ts"), length_of=F.col).values())
+    return (
+        fill_fields(unpack_segments(pack_segments(narrow, fields)), fields)
+        .select(*SEGMENT, "pos", F.when(~is_invalid, F.col("published.pub_ts")).alias("valid_ts"), *other_fields)
+        .withColumn("newest_before", F.max("valid_ts").over(loaded_before()))
+    )
 
 
 def _kept_segments(times: DataFrame, files: DataFrame) -> DataFrame:
-    """The segments of the files that the gate keeps, each with the ``watermark`` at which it starts."""
-    rises = F.col("newest_before").isNull() | (F.col("valid_ts") > F.col("newest_before"))
+    """The segments of the files that the gate keeps, each with the ``watermark`` at which it starts.
+
+    ``risers`` are the items that are newer than all before them in the segment. Only they can be accepted.
+    """
+    rises = F.coalesce(F.col("valid_ts") > F.col("newest_before"), F.col("valid_ts").isNotNull())
     segments = times.groupBy(*SEGMENT).agg(
-        F.collect_list(F.when(rises, F.col("valid_ts"))).alias("rising_times"),
+        F.collect_list(F.when(rises, F.struct("valid_ts", "pos"))).alias("risers"),
+        F.max("valid_ts").alias("newest"),
         F.bool_or(F.col("valid_ts").isNull()).alias("has_invalid"),
     )
-    in_file = Window.partitionBy("file_id").orderBy(F.desc("segment"))
-    newest = F.max(F.array_max("rising_times"))
+    file = Window.partitionBy("file_id")
+    earlier_segments = file.orderBy(F.desc("segment")).rowsBetween(Window.unboundedPreceding, -1)
     placed = segments.withColumns(
-        {
-            "newest_before": newest.over(in_file.rowsBetween(Window.unboundedPreceding, -1)),
-            "max_pub_ts": newest.over(in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+        {"newest_before": F.max("newest").over(earlier_segments), "max_pub_ts": F.max("newest").over(file)}
     )
     ledger = files.select("file_id", "source", "request_ts", "watermark", "last_news_id")
     kept = gate_files(placed.join(ledger, "file_id")).where("kept")
@@ -180,15 +180,16 @@ def _kept_segments(times: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _plan_load(items: DataFrame, files: DataFrame) -> DataFrame:
-    """The segments that accept or quarantine something, with the ``watermark`` and ``last_news_id`` before each."""
-    accepts = F.size(F.filter("rising_times", lambda ts: ts > F.col("watermark")))
-    segments = _kept_segments(_item_times(items), files).withColumn("accepts", accepts)
-    busy = segments.where((F.col("accepts") > 0) | F.col("has_invalid"))
-    in_order = OrderedRows.of(
-        busy.select("source", *SEGMENT, "watermark", "last_news_id", "accepts"),
-        keys=["source"],
-        order=["file_id", F.desc("segment")],
+    """The segments that have something to store, with their ``accepted`` positions and the ``last_news_id`` before."""
+    above_watermark = F.filter("risers", lambda item: item["valid_ts"] > F.col("watermark"))
+    accepts = F.size("accepted")
+    segments = (
+        _kept_segments(_item_times(items), files)
+        .withColumn("accepted", F.sort_array(above_watermark["pos"], asc=False))
+        .where((accepts > 0) | F.col("has_invalid"))
+        .select("source", *SEGMENT, "accepted", "last_news_id")
     )
-    counted = in_order.running_sum("accepted_so_far", F.col("accepts")).rows
-    last_news_id = F.col("last_news_id") + F.col("accepted_so_far") - F.col("accepts")
-    return counted.select("source", *SEGMENT, "watermark", last_news_id.alias("last_news_id"))
+    in_order = OrderedRows.of(segments, ["source"], ["file_id", F.desc("segment")])
+    counted = in_order.running_sum("accepted_so_far", accepts).rows
+    last_news_id = F.col("last_news_id") + F.col("accepted_so_far") - accepts
+    return counted.withColumn("last_news_id", last_news_id).drop("accepted_so_far")

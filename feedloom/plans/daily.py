@@ -9,7 +9,7 @@ from feedloom.functions.numbers import zero_if_missing
 from feedloom.operators.checks import all_checks_pass, check_files
 from feedloom.operators.load import incremental_load
 from feedloom.operators.registry import source_table
-from feedloom.operators.watermarks import files_after_watermark, source_watermarks
+from feedloom.operators.watermarks import files_after_watermark
 from feedloom.plans import checks, load
 from feedloom.plans.acquire import acquire_snapshots
 from feedloom.plans.labels import register_labels
@@ -34,7 +34,7 @@ def daily_run(store: Warehouse, snapshots: DataFrame, sources: Sequence[str], as
 
 def check_and_load(store: Warehouse, sources: Sequence[str]) -> None:
     """Check the files that are due and load the eligible ones, parsing each archived body once for both."""
-    marks = materialize(source_watermarks(store.read(NEWS), source_table(store.spark, sources)))
+    marks = load.current_watermarks(store.read(NEWS), source_table(store.spark, sources))
     due, already_eligible = checks.files_due(store), load.files_to_load(store, marks)
     wanted = due.select("file_id", "file_name").unionByName(already_eligible.select("file_id", "file_name"))
 

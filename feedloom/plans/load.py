@@ -21,13 +21,13 @@ from feedloom.sources.warehouse import Warehouse
 
 def load_snapshots(store: Warehouse, snapshots: DataFrame, feed_sources: DataFrame) -> None:
     """Load the new items of the checked ledger files. Only bodies fetched after their source's watermark are parsed."""
-    files = files_to_load(store, source_watermarks(store.read(NEWS), feed_sources))
+    files = files_to_load(store, current_watermarks(store.read(NEWS), feed_sources))
     append_news(store, materialize(load.incremental_load(parse_files(files, snapshots), files)))
 
 
 def load_staged_entries(store: Warehouse, entries: DataFrame, feed_sources: DataFrame) -> None:
     """Load the new ones among entries that were parsed elsewhere."""
-    files = files_to_load(store, source_watermarks(store.read(NEWS), feed_sources))
+    files = files_to_load(store, current_watermarks(store.read(NEWS), feed_sources))
     append_news(store, judge_entries(entries, files))
 
 
@@ -46,7 +46,7 @@ def backfill_news(
     done = store.progress(name)
     marks = source_watermarks(store.read(NEWS), feed_sources)
     for last_file_id in _range_ends(_after(entries, done), entries_per_commit):
-        marks = materialize(marks)
+        marks = stage(marks, "watermarks")
         in_range = F.col("file_id") <= last_file_id
         ledger = _after(store.read(FEED_FILES), done).where(in_range)
         files = materialize(eligible_files(ledger, store.read(FILE_CHECKS), marks))
@@ -63,6 +63,11 @@ def quarantine_entries(store: Warehouse, entries: DataFrame) -> None:
     save_quarantined(store, invalid_entries(affected.prefilter(entries)))
 
 
+def current_watermarks(news: DataFrame, feed_sources: DataFrame) -> DataFrame:
+    """The sources' marks, staged so that Spark sees how small they are and does not shuffle the ledger by source."""
+    return stage(source_watermarks(news, feed_sources), "watermarks")
+
+
 def files_to_load(store: Warehouse, marks: DataFrame) -> DataFrame:
     """The eligible ledger rows with their source's marks, computed once."""
     return materialize(eligible_files(store.read(FEED_FILES), store.read(FILE_CHECKS), marks))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.operators.distribution import spread
 from feedloom.operators.labels import categorize_news, mapped_labels
 from feedloom.operators.registry import of_sources, source_names
-from feedloom.operators.watermarks import source_watermarks
+from feedloom.plans.load import current_watermarks
 from feedloom.schemas import CATEGORIES, CATEGORY_MAP, FEED_SNAPSHOTS, FEED_SOURCES, NEWS, Table
 from feedloom.scratch import scratch_path
 from feedloom.sources.catalog import adopt_tables, read_table, read_tables
@@ -35,7 +35,7 @@ def read_source_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_watermarks(spark: SparkSession, folder: str) -> DataFrame:
-    return source_watermarks(*read_tables(spark, folder, NEWS, FEED_SOURCES))
+    return current_watermarks(*read_tables(spark, folder, NEWS, FEED_SOURCES))
 
 
 def read_mapped_labels(spark: SparkSession, folder: str) -> DataFrame:
