@@ -6,34 +6,21 @@ A body is read as UTF-8 whatever it declares. No body makes a job fail: one that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.documents import element_count, is_well_formed, parse_document, root_element
 from feedloom.functions.names import snapshot_name
-from feedloom.functions.text import decode_utf8, first_category
+from feedloom.functions.text import first_category
 
 _RSS_ITEM = (
     "struct<category: array<string>, title: array<string>, link: array<string>, description: array<string>, "
     "pubDate: array<string>>"
 )
-_RSS = f"rss array<struct<channel: array<struct<item: array<{_RSS_ITEM}>>>>>"
-_RSS_OUTLINE = "rss array<struct<channel: array<struct<item: array<struct<pubDate: array<string>>>>>>>"
+_RSS = f"struct<channel: array<struct<item: array<{_RSS_ITEM}>>>>"
+_RSS_OUTLINE = "struct<channel: array<struct<item: array<struct<pubDate: array<string>>>>>>"
 _ATOM = (
-    "feed array<struct<entry: array<struct<category: array<struct<_term: string>>, title: array<string>, "
-    "link: array<struct<_rel: string, _href: string>>, summary: array<string>, published: array<string>>>>>"
+    "struct<entry: array<struct<category: array<struct<_term: string>>, title: array<string>, "
+    "link: array<struct<_rel: string, _href: string>>, summary: array<string>, published: array<string>>>>"
 )
 
-# from_xml ignores the name of the root element and whatever follows its end tag. Inside an envelope, the root
-# becomes a named field, while other elements land in xs_any and stray text in _VALUE.
-_ENVELOPE = "feedloom-envelope"
-_BESIDE_ROOT = "xs_any array<string>, _VALUE array<string>, _corrupt_record string"
-_PROLOG = (
-    r"(?s)\A\x{FEFF}?+(?<kept>(?:[ \t\r\n]++|<\?.*?\?>|<!--.*?-->)*+)"
-    r"""(?:<!DOCTYPE\s(?:[^\[>"']++|"[^"]*+"|'[^']*+'|\[.*?\](?=\s*>))*+>)?"""
-)
-
-# from_xml also ignores the case of names, which XML does not. Doubling a name like <Title> keeps it from matching.
-_NAMES = "rss|channel|item|category|title|link|description|pubDate|feed|entry|summary|published"
-_MISCASED = rf"(?=[a-z]*[A-Z]|pubdate)(?!{_NAMES})(?i:{_NAMES})(?=[\s/>])"
-_CDATA_OR_MISCASED_TAG = rf"(?s)(<!\[CDATA\[.*?(?:\]\]>|\z))|(</?)({_MISCASED})"
-
 
 def parse_feed_items(snapshots: DataFrame) -> DataFrame:
     """One row per item of each RSS body's first channel, with ``pos`` counting from 0 in document order.
@@ -46,7 +33,7 @@ def parse_feed_items(snapshots: DataFrame) -> DataFrame:
 def parse_atom_entries(snapshots: DataFrame) -> DataFrame:
     """The entries of the Atom bodies, in the shape of ``parse_feed_items``."""
     likely = snapshots.where(F.col("content").cast("string").contains("<feed"))
-    entries = F.posexplode(F.when(_well_formed("feed"), F.get("document.feed", 0)["entry"])).alias("pos", "entry")
+    entries = F.posexplode(root_element(F.col("document"), "feed")["entry"]).alias("pos", "entry")
     story_links = F.filter("entry.link", lambda link: link["_rel"].isNull() | (link["_rel"] == "alternate"))
     fields = {
         "raw_category": first_category("entry.category._term"),
@@ -55,7 +42,8 @@ def parse_atom_entries(snapshots: DataFrame) -> DataFrame:
         "description": F.get("entry.summary", 0),
         "pub_date": F.get("entry.published", 0),
     }
-    return _with_document(likely, _ATOM).select("file_name", "source", entries).withColumns(fields).drop("entry")
+    documents = _with_document(likely, "feed", _ATOM)
+    return documents.select("file_name", "source", entries).withColumns(fields).drop("entry")
 
 
 def read_feeds(bodies: DataFrame) -> DataFrame:
@@ -63,7 +51,7 @@ def read_feeds(bodies: DataFrame) -> DataFrame:
 
     A body without items keeps one row, whose ``pos`` is null.
     """
-    items = F.posexplode_outer(F.when(F.col("status") == "ok", _first_channel()["item"])).alias("pos", "item")
+    items = F.posexplode_outer(_first_channel()["item"]).alias("pos", "item")
     fields = {
         "raw_category": first_category("item.category"),
         "title": F.get("item.title", 0),
@@ -71,7 +59,7 @@ def read_feeds(bodies: DataFrame) -> DataFrame:
         "description": F.get("item.description", 0),
         "pub_date": F.get("item.pubDate", 0),
     }
-    documents = _with_document(bodies, _RSS).withColumn("status", _status())
+    documents = _with_document(bodies, "rss", _RSS).withColumn("status", _status())
     return documents.select("*", items).withColumns(fields).drop("content", "document", "item")
 
 
@@ -80,8 +68,8 @@ def diagnose_bodies(bodies: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'empty', 'blank', 'malformed', 'not_rss' and 'ok'.
     """
-    documents = _with_document(bodies, _RSS_OUTLINE).withColumn("status", _status())
-    item_count = F.when(F.col("status") == "ok", _length(_first_channel()["item"]).cast("long"))
+    documents = _with_document(bodies, "rss", _RSS_OUTLINE).withColumn("status", _status())
+    item_count = F.when(F.col("status") == "ok", element_count(_first_channel()["item"]).cast("long"))
     return documents.withColumn("item_count", item_count).drop("content", "document")
 
 
@@ -94,33 +82,20 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     return diagnose_bodies(snapshots.withColumns(flags)).select("file_name", "source", "status", "item_count", *flags)
 
 
-def _with_document(bodies: DataFrame, root_schema: str) -> DataFrame:
-    text, has_miscased_tag = decode_utf8("content"), F.col("content").cast("string").rlike(f"<{_MISCASED}")
-    text = F.when(has_miscased_tag, F.regexp_replace(text, _CDATA_OR_MISCASED_TAG, "$1$2$3$3")).otherwise(text)
-    opened = F.regexp_replace(text, _PROLOG, f"${{kept}}<{_ENVELOPE}>")
-    document = F.from_xml(F.concat(opened, F.lit(f"</{_ENVELOPE}>")), f"{root_schema}, {_BESIDE_ROOT}")
+def _with_document(bodies: DataFrame, root: str, root_type: str) -> DataFrame:
     # Filters are not pushed through a generator, so each body is parsed once however the result is used.
-    return bodies.withColumn("document", F.explode(F.array(document)))
-
-
-def _well_formed(root: str) -> Column:
-    document = F.col("document")
-    one_root = _length(document[root]) + _length(document["xs_any"]) == 1
-    return document["_corrupt_record"].isNull() & one_root & (_length(document["_VALUE"]) == 0)
+    return bodies.withColumn("document", F.explode(F.array(parse_document(F.col("content"), root, root_type))))
 
 
 def _first_channel() -> Column:
-    return F.get(F.get("document.rss", 0)["channel"], 0)
+    return F.get(root_element(F.col("document"), "rss")["channel"], 0)
 
 
 def _status() -> Column:
     return (
-        F.when(_well_formed("rss"), F.when(_first_channel().isNull(), "not_rss").otherwise("ok"))
+        F.when(_first_channel().isNotNull(), "ok")
+        .when(is_well_formed(F.col("document"), "rss"), "not_rss")
         .when(F.length("content") == 0, "empty")
         .when(F.col("content").cast("string").rlike(r"\A\x{FEFF}?[ \t\r\n]*+\z"), "blank")
         .otherwise("malformed")
     )
-
-
-def _length(array: Column) -> Column:
-    return F.coalesce(F.array_size(array), F.lit(0))

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import parse_pub_date
+from feedloom.functions.documents import CDATA
 from feedloom.functions.markup import element_text, html_to_text
 from feedloom.functions.text import decode_utf8
 from feedloom.operators.feeds import diagnose_bodies
 
 # Markup inside a CDATA section or a comment is only text. Either one may be cut off by the end of the body.
-_OPAQUE = r"<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)"
+_OPAQUE = rf"{CDATA}|<!--.*?(?:-->|\z)"
 _ITEM = rf"(?s){_OPAQUE}|(<item(?:\s[^>]*)?>(?:[^<]++|{_OPAQUE}|<(?!/?item[\s>]|/channel\s*>))*+(?:</item\s*>)?)"
 
 

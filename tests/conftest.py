@@ -18,6 +18,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Results must not depend on the session's zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # Some tests take shuffle output away many times in a row.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "6g",
         },

@@ -59,6 +59,19 @@ def test_every_body_gets_a_status_and_only_feeds_give_items(spark):
     assert rows(feeds.parse_feed_items(bodies), "file_name") == [(name,) for name, status in statuses if status == "ok"]
 
 
+def test_declared_entities_are_resolved_outside_cdata(spark):
+    doctype = """<!DOCTYPE rss [<!ENTITY nbsp "&#160;"> <!ENTITY co 'A &amp; "B"'> <!ENTITY co "second">]>"""
+    body = f"{doctype}<rss><channel><item><title>&co;&nbsp;<![CDATA[&co;]]></title></item></channel></rss>"
+    undeclared = body.replace("&nbsp;", "&copy;")
+    assert rows(feeds.parse_feed_items(snapshots_of(spark, body, undeclared)), "title") == [('A & "B"\xa0&co;',)]
+
+
+def test_entities_cannot_blow_a_body_up(spark):
+    levels = "".join(f'<!ENTITY e{n} "{f"&e{n + 1};" * 10}">' for n in range(12))
+    body = f'<!DOCTYPE rss [{levels}<!ENTITY e12 "x">]><rss><channel><item><title>&e0;</title></item></channel></rss>'
+    assert rows(feeds.validate_snapshots(snapshots_of(spark, body)), "status") == [("malformed",)]
+
+
 def test_external_entities_are_never_read(spark, tmp_path):
     (tmp_path / "private").write_text("private")
     doctype = f'<!DOCTYPE rss [<!ENTITY x SYSTEM "{(tmp_path / "private").as_uri()}">]>'
