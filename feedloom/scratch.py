@@ -27,7 +27,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps its columns' identities, which Spark cannot always tell apart in a join with their origin.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from feedloom.cli import named_queries
+from feedloom.queries.stories import snapshot_overlap
 from tests.comparing import assert_same_rows, sql_rows
 
 
@@ -25,3 +26,10 @@ def test_query_matches_its_sql(runs, query):
 @pytest.mark.parametrize("query", list(named_queries().values()))
 def test_query_returns_nothing_for_empty_tables(empty_runs, query):
     assert empty_runs.result(query).rows == []
+
+
+def test_a_checkpoint_joins_with_its_origin_without_adaptive_execution(spark, odd_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    expected = sql_rows(odd_folder, statement_of(snapshot_overlap))
+    assert_same_rows(snapshot_overlap(session, odd_folder).collect(), expected)
