@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from feedloom.functions.numbers import zero_if_missing
 from feedloom.scratch import materialize
@@ -52,26 +53,42 @@ class WorkList:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or semi join of ``rows``, in which one key may be very frequent, to one lookup row per key.
+    """An inner, left, semi or anti join of ``rows``, in which one key may be very frequent, to few rows per key.
 
     A lookup that measures small is broadcast. Otherwise the frequent keys are salted: their rows are dealt over
-    many tasks, and their lookup row is repeated for each. Spark's adaptive skew handling would not step in, as it
+    many tasks, and their lookup rows are repeated for each. Spark's adaptive skew handling would not step in, as it
     leaves out joins to an aggregate by the same key.
     """
-    lookup = materialize(lookup)
+    return join_stored(rows, materialize(lookup), keys, how)
+
+
+def join_stored(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` for a lookup that is stored or materialized already."""
     if lookup.agg(_fits_broadcast(lookup)).first()[0]:
         return rows.join(F.broadcast(lookup), list(keys), how)
     salts = _salt_count(rows, F.xxhash64(*keys))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # The partition's number parts equal rows, and unlike a random salt it is the same when a lost task runs again.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable, F.spark_partition_id()), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _fits_broadcast(rows: DataFrame) -> Column:
-    """An aggregate that says whether a table of flat columns is small enough to broadcast."""
-    lengths = [zero_if_missing(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
-    return zero_if_missing(F.sum(row_bytes)) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
+    """An aggregate that says whether a table is small enough to broadcast."""
+    row_bytes = sum(_value_bytes(F.col(column.name), column.dataType) for column in rows.schema)
+    return zero_if_missing(F.sum(F.lit(row_bytes))) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, element: total + _value_bytes(element, kind.elementType))
+        return _BYTES_PER_VALUE + zero_if_missing(content)
+    if isinstance(kind, StringType | BinaryType):
+        return _BYTES_PER_VALUE + zero_if_missing(F.octet_length(value))
+    return _BYTES_PER_VALUE
 
 
 def _salt_count(rows: DataFrame, key_hash: Column) -> Column:

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_staged: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("staged", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's folder for intermediate data. Only a local session may go without the setting."""
@@ -31,9 +36,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint().toDF(*rows.columns)
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like ``materialize`` but as Parquet, for wide rows of which later steps read only some columns."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    if (staged := _staged.get()) is not None:
+        staged.append((spark, path))
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_staging() -> Iterator[None]:
+    """Remove the folders that ``stage`` makes inside the block when it ends. Their rows must not be read after it."""
+    staged = []
+    outer = _staged.set(staged)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for spark, path in staged:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
