@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from feedloom.functions.numbers import zero_if_missing
-from feedloom.scratch import materialize
+from feedloom.scratch import materialize_measured
 from feedloom.settings import MAX_BROADCAST_BYTES, ROWS_PER_BLOCK
 
 _BYTES_PER_VALUE = 16
@@ -33,15 +33,21 @@ class WorkList:
     its key range always prunes the large table's scan, and the list is broadcast only if it proved small.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        low, high, self._is_small = rows.agg(F.min(key), F.max(key), _fits_broadcast(rows)).first()
-        self._rows = rows
+    def __init__(self, rows: DataFrame, key: str, measures: Sequence | None = None):
+        low, high, self._is_small = measures or rows.agg(F.min(key), F.max(key), _fits_broadcast(rows)).first()
+        self.rows = rows
         self._key = key
         self._in_range = F.col(key).between(low, high)
 
+    @classmethod
+    def compute(cls, rows: DataFrame, key: str) -> "WorkList":
+        """Materialize rows and measure them in the same pass."""
+        rows, measures = materialize_measured(rows, F.min(key), F.max(key), _fits_broadcast(rows))
+        return cls(rows, key, measures)
+
     def join(self, table: DataFrame) -> DataFrame:
         """The listed rows of ``table``, with the list's columns."""
-        rows = F.broadcast(self._rows) if self._is_small else self._rows
+        rows = F.broadcast(self.rows) if self._is_small else self.rows
         return table.where(self._in_range).join(rows, self._key)
 
     def prefilter(self, table: DataFrame) -> DataFrame:
@@ -49,7 +55,14 @@ class WorkList:
         table = table.where(self._in_range)
         if not self._is_small:
             return table
-        return table.join(F.broadcast(self._rows.select(self._key)), self._key, "left_semi")
+        return table.join(F.broadcast(self.rows.select(self._key)), self._key, "left_semi")
+
+
+def prefilter_by_ids(table: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
+    """Drop the rows of ``table`` that a counted column of ids lacks, if that is possible without a shuffle."""
+    if id_count * _BYTES_PER_VALUE > MAX_BROADCAST_BYTES.of(table.sparkSession):
+        return table
+    return table.join(F.broadcast(ids), ids.columns, "left_semi")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -59,12 +72,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     many tasks, and their lookup rows are repeated for each. Spark's adaptive skew handling would not step in, as it
     leaves out joins to an aggregate by the same key.
     """
-    return join_stored(rows, materialize(lookup), keys, how)
+    lookup, (is_small,) = materialize_measured(lookup, _fits_broadcast(lookup))
+    return _join(rows, lookup, keys, how, is_small)
 
 
 def join_stored(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_lookup`` for a lookup that is stored or materialized already."""
-    if lookup.agg(_fits_broadcast(lookup)).first()[0]:
+    return _join(rows, lookup, keys, how, is_small=lookup.agg(_fits_broadcast(lookup)).first()[0])
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_small: bool) -> DataFrame:
+    if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     salts = _salt_count(rows, F.xxhash64(*keys))
     # The partition's number parts equal rows, and unlike a random salt it is the same when a lost task runs again.

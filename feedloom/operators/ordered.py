@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import zero_if_missing
-from feedloom.scratch import materialize
+from feedloom.scratch import materialize, materialize_measured
 from feedloom.settings import ROWS_PER_BLOCK
 
 BLOCK = "_block"
@@ -28,17 +28,18 @@ class OrderedRows:
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
     is_split: bool
+    row_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedRows":
         """Compute and count ``rows``, and cut them into blocks if they exceed one."""
-        rows = materialize(rows.withColumn(BLOCK, F.lit(0)))
-        block_count = min(math.ceil(rows.count() / ROWS_PER_BLOCK.of(rows.sparkSession)), _MAX_BLOCKS)
+        rows, (row_count,) = materialize_measured(rows.withColumn(BLOCK, F.lit(0)), F.count("*"))
+        block_count = min(math.ceil(row_count / ROWS_PER_BLOCK.of(rows.sparkSession)), _MAX_BLOCKS)
         if block_count > 1:
             # The ranges come from a sample. The checkpoint fixes them, so that every reader sees the same blocks.
             ranges = rows.repartitionByRange(block_count, *keys, *order)
             rows = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
-        return cls(rows, tuple(keys), tuple(order), is_split=block_count > 1)
+        return cls(rows, tuple(keys), tuple(order), is_split=block_count > 1, row_count=row_count)
 
     @property
     def rows(self) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _staged: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("staged", default=None)
 
@@ -36,6 +36,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint().toDF(*rows.columns)
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, and aggregates of plain numbers, strings or booleans that are taken in the same pass."""
+    name = uuid.uuid4().hex
+    observed = rows.observe(name, *(value.alias(f"value_{place}") for place, value in enumerate(aggregates)))
+    rows = materialize(observed)
+    # The values are read from the finished plan, since an Observation would wait forever for a dropped event.
+    values = observed._jdf.queryExecution().observedMetrics().get(name)
+    if values.isEmpty():
+        return rows, list(rows.agg(*aggregates).first())
+    return rows, [values.get().get(place) for place in range(len(aggregates))]
+
+
 def stage(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like ``materialize`` but as Parquet, for wide rows of which later steps read only some columns."""
     spark = rows.sparkSession
