@@ -1,16 +1,10 @@
 """Connected components and PageRank over edge tables."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.distribution import join_lookup
-from feedloom.scratch import materialize
-from feedloom.settings import MAX_TASK_GRAPH_SIZE
-from feedloom.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
+from feedloom.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     merges = []
-    while not (edges := materialize(edges.where(F.col("a") != F.col("b")).distinct())).isEmpty():
+    while True:
+        edges, (edge_count,) = materialize_measured(edges.where(F.col("a") != F.col("b")).distinct(), F.count("*"))
+        if edge_count == 0:
+            break
         merge = materialize(_merge_into_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
@@ -48,39 +45,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """The ``rank`` of each ``node`` under weighted edges ``(node, target, weight)``; the ranks add up to 1.
 
     A node without edges passes its rank to all nodes equally. Both inputs are read repeatedly and should be stored
-    or materialized. A graph that is counted to be small iterates inside one task, where a pass takes microseconds.
+    or materialized. Each pass is one join and one aggregation, and its convergence is measured on the way.
     """
-    node_count = nodes.count()
-    if node_count + edges.count() > MAX_TASK_GRAPH_SIZE.of(nodes.sparkSession):
-        return _rank_by_joins(nodes, edges, node_count, damping, tolerance)
-    schema = nodes.select("node", F.lit(None).cast("double").alias("rank")).schema
-    graph = nodes.join(edges, "node", "left")
-    return graph.groupBy().applyInPandas(lambda rows: _rank_in_task(rows, damping, tolerance), schema)
-
-
-def _rank_by_joins(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float, tolerance: float) -> DataFrame:
+    node_count = max(nodes.count(), 1)
     totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = materialize(edges.join(totals, "node").withColumn("share", damping * F.col("weight") / F.col("total")))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = materialize(join_lookup(edges, totals, ["node"]).select("node", "target", share))
     # A node's rank is what it receives along edges, plus an equal part of everything that travels along none.
     state = nodes.select("node", F.lit(0.0).alias("received"))
     passed_on, change = 0.0, 1.0
     while True:
-        ranks = state.withColumn("rank", F.col("received") + (1 - passed_on) / node_count)
-        if change <= tolerance:
-            return ranks.select("node", "rank")
-        flows = ranks.join(shares, "node").groupBy("target").agg(F.sum(F.col("rank") * F.col("share")))
-        before = state.select("node", F.col("received").alias("before"))
-        state = materialize(before.join(flows.toDF("node", "received"), "node", "left").fillna(0.0, ["received"]))
-        passed_on, change = state.agg(F.sum("received"), F.sum(F.abs(F.col("received") - F.col("before")))).first()
-
-
-def _rank_in_task(graph: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    nodes = pd.Index(graph["node"].unique()).sort_values()
-    edges = graph.dropna().sort_values(["node", "target"])
-    origins, targets = nodes.get_indexer(edges["node"]), nodes.get_indexer(edges["target"])
-    shares = damping * (edges["weight"] / edges.groupby("node")["weight"].transform("sum")).to_numpy(float)
-    ranks, before = np.full(len(nodes), 1 / len(nodes)), np.zeros(len(nodes))
-    while np.abs(ranks - before).sum() > tolerance:
-        received = np.bincount(targets, ranks[origins] * shares, len(nodes))
-        ranks, before = received + (1 - received.sum()) / len(nodes), ranks
-    return pd.DataFrame({"node": nodes, "rank": ranks})
+        ranks = state.select("node", (F.col("received") + (1 - (passed_on or 0)) / node_count).alias("rank"))
+        if (change or 0) <= tolerance:
+            return ranks
+        flows = ranks.join(shares, "node").selectExpr("target AS node", "rank * share AS received", "0D AS before")
+        sums = flows.union(state.selectExpr("node", "0D", "received")).groupBy("node").sum("received", "before")
+        state, (passed_on, change) = materialize_measured(
+            sums.toDF(*flows.columns), F.sum("received"), F.sum(F.abs(F.col("received") - F.col("before")))
+        )

@@ -22,6 +22,3 @@ ENTRIES_PER_SEGMENT = Setting("spark.feedloom.entriesPerSegment", 1024)
 
 # Largest measured size of a work list that is broadcast to the scan it selects from.
 MAX_BROADCAST_BYTES = Setting("spark.feedloom.maxBroadcastBytes", 32 * 1024 * 1024)
-
-# Largest graph, in nodes plus edges, that is ranked inside one task instead of by repeated joins.
-MAX_TASK_GRAPH_SIZE = Setting("spark.feedloom.maxTaskGraphSize", 250_000)

@@ -40,7 +40,6 @@ def cramped_spark(spark):
     session.conf.set(settings.ROWS_PER_BLOCK.key, 9)
     session.conf.set(settings.ENTRIES_PER_SEGMENT.key, 3)
     session.conf.set(settings.MAX_BROADCAST_BYTES.key, 0)
-    session.conf.set(settings.MAX_TASK_GRAPH_SIZE.key, 0)
     return session
 
 
