@@ -18,10 +18,11 @@ MIN_GROUP_SIZE = 60
 CONFIDENCE = 0.9999
 
 # Each axis of a document's point, with the smallest standard deviation that a group is taken to have on it. Shares
-# are arcsine-root transformed, which evens out their variance. Sound prose differs most in how much it repeats.
+# are arcsine-root transformed, which evens out their variance. Sound prose differs most in its numbers and repeats.
 AXES = {
     "ln(word_chars / n_words)": 0.1,
-    "asin(sqrt(n_letters / word_chars))": 0.06,
+    "asin(sqrt(n_signs / word_chars))": 0.06,
+    "asin(sqrt(n_digits / word_chars))": 0.15,
     "asin(sqrt(n_capitals / word_chars))": 0.06,
     "asin(sqrt(n_symbols / word_chars))": 0.04,
     "asin(sqrt(n_dup_lines / n_lines))": 0.25,

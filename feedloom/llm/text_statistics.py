@@ -13,15 +13,18 @@ REPEAT_WINDOW = 3
 def text_statistics(documents: DataFrame, *carried: Column | str) -> DataFrame:
     """Per row, the ``carried`` columns and these counts of its ``text``, all 0 for a null or empty one.
 
-    ``n_words`` and ``word_chars`` count words and their code points, ``n_letters`` and ``n_capitals`` letters, and
-    ``n_symbols`` the characters of ``SYMBOLS``. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those that
-    equal an earlier one. ``n_repeat_words`` counts the words inside any three-word window that occurs twice or more.
+    ``n_words`` and ``word_chars`` count words and their code points, and ``n_capitals`` and ``n_digits`` such
+    characters. ``n_signs`` counts those that are neither letter nor digit, and ``n_symbols`` those of ``SYMBOLS``.
+    ``n_lines`` counts lines with a word, and ``n_dup_lines`` those that equal an earlier one. ``n_repeat_words``
+    counts the words inside any three-word window that occurs twice or more.
     """
     text = F.col("text")
     split = documents.select(F.struct(*carried).alias("carried"), text_or_empty()).withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+            # Most of a text is small letters and spaces; without them, the counts below have little to go through.
+            "marked": F.regexp_replace(text, r"[\p{Ll}\s]+", ""),
         }
     )
     counts = {
@@ -31,8 +34,9 @@ def text_statistics(documents: DataFrame, *carried: Column | str) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
         "n_lines": F.size("lines"),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_capitals": F.regexp_count("marked", F.lit(r"\p{Lu}")),
+        "n_digits": F.regexp_count("marked", F.lit(r"\p{N}")),
+        "n_signs": F.regexp_count("marked", F.lit(r"[^\p{L}\p{M}\p{N}]")),
     }
     windowed = split.withColumn("windows", _sorted_windows(F.col("words")))
     return windowed.select("carried.*", *(count.cast("bigint").alias(name) for name, count in counts.items()))
