@@ -55,20 +55,30 @@ def _wraps_article(term: Term, page_prose: int) -> bool:
 
 def _densest(container: Term) -> list[Term]:
     """Descend for as long as a nested container outweighs the running text, and return the terms that remain."""
-    body = container.body
+    body, shares = container.body, _shares(container)
     flow = [place for place, term in enumerate(body) if _is_flow(term)]
     headline = next((place for place, term in enumerate(body) if _headlines(term)), len(body))
 
     def weight(place: int) -> float:
-        follows_headline = place == headline + 1 and _prose(body[headline]) < _prose(body[place])
-        bonus = _HEADLINE_BONUS if place == headline or follows_headline else 1
-        return bonus * _prose(body[place]) / max(body[place].matches, container.matches)
+        follows_headline = place == headline + 1 and _HEADLINE_BONUS * shares[headline] < shares[place]
+        return shares[place] * (_HEADLINE_BONUS if place == headline or follows_headline else 1)
 
-    own = sum(_prose(body[place]) for place in flow) / container.matches * (_HEADLINE_BONUS if headline in flow else 1)
+    own = sum(shares[place] for place in flow) * (_HEADLINE_BONUS if headline in flow else 1)
     best = max(sorted(set(range(len(body))) - set(flow)), key=weight, default=None)
-    if best is None or own >= weight(best):
-        return body[flow[0] : flow[-1] + 1] if flow else []
-    return [*body[headline:best], *_densest(body[best])]
+    if best is not None and own < weight(best):
+        return [*body[headline:best], *_densest(body[best])]
+    if not flow:
+        return []
+    # In an article's own container, what precedes the running text is its title or its lead.
+    start = 0 if headline == len(body) and container.tag != "body" else min(headline, flow[0])
+    return body[start : flow[-1] + 1]
+
+
+def _shares(container: Term) -> list[float]:
+    """The prose that each term adds to an average match of its container. A list of records counts as one of them."""
+    per_match = (_prose(term) / term.matches if term.tag == TEXT else sum(_shares(term)) for term in container.body)
+    counts = (term.matches if _is_flow(term) else min(term.matches, container.matches) for term in container.body)
+    return [prose * count / container.matches for prose, count in zip(per_match, counts)]
 
 
 def _is_flow(term: Term) -> bool:

@@ -66,6 +66,8 @@ class _PageBuilder:
         self._max_depth = max_depth
         self._open, self._open_tags = [Term("body", "body")], Counter()
         self._texts, self._parts, self._link_chars = [], [], 0
+        # A digest of all but links and furniture, so that copies of an article do not make it look like template.
+        self._witness, self._open_furniture = 0, 0
         # How many blocks were open when the current link began.
         self._link_depth = 0
         # The tag that hides the current content, how often it is open, and how many blocks were open when it began.
@@ -89,6 +91,7 @@ class _PageBuilder:
                 self._close()
             self._open.append(Term(f"{mark}{tag}.{name}", tag))
             self._open_tags[tag] += 1
+            self._open_furniture += mark == FURNITURE
         elif tag == "a":
             self._link_depth = len(self._open) * ("href" in attributes.lower())
         elif tag == self._hider:
@@ -113,10 +116,8 @@ class _PageBuilder:
         self._end_text()
         while len(self._open) > 1:
             self._close()
-        # The longest text stands for the article, so that its copies do not pass their own wording off as template.
-        witness = zlib.crc32(max((text for _, text in self._texts), key=len, default="").encode())
-        for term, _ in self._texts:
-            term.witnesses = () if term.digest is None else (witness,)
+        for term in self._texts:
+            term.witnesses = () if term.digest is None else (self._witness,)
         self._open[0].body = fold(self._open[0].body)
         return self._open[0]
 
@@ -124,7 +125,9 @@ class _PageBuilder:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             term = Term(TEXT, TEXT, digest=zlib.crc32(text.encode()), chars=len(text), link_chars=self._link_chars)
             term.blocks.append((len(self._texts), text))
-            self._texts.append((term, text))
+            self._texts.append(term)
+            if self._open[-1].tag == "h1" or not (self._link_chars or self._open_furniture):
+                self._witness = zlib.crc32(term.digest.to_bytes(4), self._witness)
             self._open[min(len(self._open), self._max_depth) - 1].body.append(term)
         self._parts, self._link_chars = [], 0
 
@@ -132,6 +135,7 @@ class _PageBuilder:
         """End the innermost block, and with it the inline elements that it left open. An empty block leaves no term."""
         term = self._open.pop()
         self._open_tags[term.tag] -= 1
+        self._open_furniture -= term.token.startswith(FURNITURE)
         if len(self._open) < self._link_depth:
             self._link_depth = 0
         if len(self._open) < self._hider_depth:

@@ -84,6 +84,9 @@ class Term:
         if self.digest == wrapper.digest:
             self.witnesses = wrapper.witnesses
         recurring = {term.token: term for term in wrapper.body if term.repeated or term.grouped}
+        for term in self.body:
+            term.repeated |= term.token in recurring
+        self.body = _fold_runs(self.body) if recurring else self.body
         for own, known in align(self.body, wrapper.body):
             if own and (known := known or recurring.get(own.token)):
                 own.adopt(known)
