@@ -111,7 +111,7 @@ class Tokenizer:
     """A byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library, with or without word ends.
 
     Results equal that library's without added special tokens, truncation or padding; a special token written out in
-    a text gets its id. Characters newer than Python's Unicode tables may be classed differently. A file with
+    a text gets its id. Only characters newer than its Unicode tables may be treated differently. A file with
     features that are not implemented is refused, and a split pattern must start a new word at white space.
     """
 

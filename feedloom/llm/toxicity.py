@@ -21,6 +21,7 @@ from feedloom.llm.words import Words, character_ngrams
 NGRAM_SIZES = (3, 4, 5, 6, 7)
 
 _BUCKET_BITS = 22
+_NEGLIGIBLE_LOG_RATIO = 0.1
 # Every text counts as this many neutral words longer, so that one odd word does not condemn a very short one.
 _PADDING_WORDS = 100
 
@@ -79,13 +80,10 @@ def _fit(sample: pa.RecordBatch, dimensions: int, decay: float = 1e-4) -> Toxici
     buckets = np.flatnonzero(salience)
     output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2))
     model = ToxicityModel(buckets, salience[buckets], np.zeros((len(buckets), dimensions)), output, np.zeros(2))
-    if not len(texts):
-        return model
-    bags = SparseRows.stack([model.bags(texts[rows]) for rows in slices(texts)])
     embedding_steps, output_steps = AdaGrad(model.embeddings, 0.03, 1e-5), AdaGrad(model.output, 0.03)
     bias_steps = AdaGrad(model.bias, 0.5)
-    for chosen in mini_batches(len(targets), size=32, epochs=5, min_steps=300):
-        batch = bags.take(chosen)
+    for chosen in mini_batches(len(targets), size=32, epochs=2, min_steps=200):
+        batch = model.bags(texts.take(chosen))
         averages = batch.dot(model.embeddings)
         errors = (model.softmax(averages) - np.eye(2)[targets[chosen]]) * importance[chosen, None] / len(chosen)
         used, slopes = batch.transposed_dot(errors)
@@ -95,8 +93,8 @@ def _fit(sample: pa.RecordBatch, dimensions: int, decay: float = 1e-4) -> Toxici
     return model
 
 
-def _salience(texts: pa.Array, targets: np.ndarray, z=2.0, floor=1.0) -> np.ndarray:
-    """Per bucket, how surely and how much its share of the texts differs between the classes, as a log odds ratio."""
+def _salience(texts: pa.Array, targets: np.ndarray) -> np.ndarray:
+    """Per bucket, the log ratio of its shares in the two classes, less two standard errors. A text counts it once."""
     having = np.zeros((2, 2**_BUCKET_BITS), np.int32)
     for rows in slices(texts, 256 * 1024):
         words = Words.lower_case(texts[rows])
@@ -108,5 +106,5 @@ def _salience(texts: pa.Array, targets: np.ndarray, z=2.0, floor=1.0) -> np.ndar
     shares = counts / (having.sum(axis=1, keepdims=True) + 1)
     log_ratio, error = np.abs(np.log(shares[1] / shares[0])), np.sqrt((1 / counts).sum(axis=0))
     salience = np.zeros(2**_BUCKET_BITS, np.float32)
-    salience[seen] = np.maximum(log_ratio - z * error - floor, 0)
+    salience[seen] = np.maximum(log_ratio - 2 * error - _NEGLIGIBLE_LOG_RATIO, 0)
     return salience
