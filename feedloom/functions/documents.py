@@ -1,15 +1,28 @@
-"""Reading whole XML documents with ``from_xml``, which was made for fragments and is laxer than XML in places.
+"""Reading whole XML documents into a declared shape.
 
-It ignores the root's name and whatever follows the root, matches names in any case and knows no DOCTYPE. A few
-rewrites of the text make up for that.
+Spark's ``from_xml`` reads the ordinary ones. It was made for fragments, though: it knows no DOCTYPE, matches names in
+any case, respells markup inside a text and refuses very deep nesting. Bodies that show such a feature, and all that
+it rejects, are read by Expat instead, so only those leave the JVM.
 """
 
 import re
+from xml.parsers import expat
+from xml.sax.saxutils import quoteattr
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from feedloom.functions.text import decode_utf8
+from feedloom.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A shape maps the name of each wanted child to its own shape or to TEXT, and "_name" to ATTRIBUTE.
+Shape = dict[str, "Shape | str"]
+TEXT, ATTRIBUTE = "text", "attribute"
 
 # A CDATA section, which may be cut off by the end of the text.
 CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
@@ -17,60 +30,134 @@ CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
 # Inside an envelope, the root becomes a named field, while other elements land in xs_any and stray text in _VALUE.
 _ENVELOPE = "feedloom-envelope"
 _BESIDE_ROOT = "xs_any array<string>, _VALUE array<string>, _corrupt_record string"
-_PROLOG = (
-    r"(?s)\A\x{FEFF}?+(?<kept>(?:[ \t\r\n]++|<\?.*?\?>|<!--.*?-->)*+)"
-    r"""(?:<!DOCTYPE\s(?:[^\[>"']++|"[^"]*+"|'[^']*+'|\[.*?\](?=\s*>))*+>)?"""
-)
-
-# Only short entities that name no other entity and no file are resolved; the rest are the tools of attacks.
-_ENTITY = r"""<!ENTITY\s+([\w.-]+)\s+(["'])((?:(?!\2)[^&%]|&(?:#\w{1,8}|amp|lt|gt|quot|apos);){0,256}+)\2\s*>"""
+_DECLARATION = r"(?s)\A\x{FEFF}?+((?:<\?xml\s.*?\?>)?)"
+_TAG = re.compile(rb"""<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+_SPACE = " \t\r\n"
 
 
-def parse_document(content: Column, root: str, root_type: str) -> Column:
-    """Parse bytes as a UTF-8 document, for ``is_well_formed`` and ``root_element`` to look at.
+def with_document(bodies: DataFrame, root: str, shape: Shape) -> DataFrame:
+    """Add ``document``: whether ``content``, read as UTF-8, is ``well_formed``, and its ``root`` if so named.
 
-    ``root_type`` is the struct type, in DDL, of a root element named ``root``.
+    Children are arrays, null where there are none, and values are trimmed. External entities are never read; a
+    document that uses one, or whose entities blow it up beyond Expat's guard against such attacks, is ill-formed.
     """
-    names = sorted({root, *re.findall(r"\b([a-z]\w*):", root_type)})
-    raw, text, miscased = content.cast("string"), decode_utf8(content), _miscased(names)
-    # Doubling a name like <Title> keeps it from matching.
-    rewritten = F.regexp_replace(_with_entities_resolved(text), rf"(?s)({CDATA})|(</?)({miscased})", "$1$2$3$3")
-    text = F.when(raw.contains("<!ENTITY") | raw.rlike(f"<{miscased}"), rewritten).otherwise(text)
-    enveloped = F.concat(F.regexp_replace(text, _PROLOG, f"${{kept}}<{_ENVELOPE}>"), F.lit(f"</{_ENVELOPE}>"))
-    return F.from_xml(enveloped, f"{root} array<{root_type}>, {_BESIDE_ROOT}")
-
-
-def is_well_formed(document: Column, root: str) -> Column:
-    """Whether a parsed document is well-formed XML, with this root or another."""
-    roots, other_roots, texts = (element_count(document[name]) for name in (root, "xs_any", "_VALUE"))
-    return document["_corrupt_record"].isNull() & (roots + other_roots == 1) & (texts == 0)
+    root_type, text = _struct_of(shape), decode_utf8("content")
+    enveloped = F.concat(F.regexp_replace(text, _DECLARATION, f"$1<{_ENVELOPE}>"), F.lit(f"</{_ENVELOPE}>"))
+    parsed = F.from_xml(enveloped, f"{root} array<{root_type.simpleString()}>, {_BESIDE_ROOT}")
+    roots, other_roots, texts = (element_count(F.col("document")[name]) for name in (root, "xs_any", "_VALUE"))
+    is_accepted = F.col("document._corrupt_record").isNull() & (roots + other_roots == 1) & (texts == 0)
+    ordinary = F.struct(F.lit(True).alias("well_formed"), F.get(F.col("document")[root], 0).alias("root"))
 
-
-def root_element(document: Column, root: str) -> Column:
-    """The root of a parsed document; null if it has another name or the document is not well-formed."""
-    return F.when(is_well_formed(document, root), F.get(document[root], 0))
+    result_type = StructType().add("well_formed", "boolean").add("root", root_type)
+    read_exactly = F.arrow_udf(lambda some: _read_all({root: shape}, to_arrow_type(result_type), some), result_type)
+    exact = read_exactly(F.when(~is_accepted | _is_unusual(text, {root: shape}), text))
+    return bodies.withColumn("document", _once(parsed)).withColumn("document", _once(F.coalesce(exact, ordinary)))
 
 
 def element_count(elements: Column) -> Column:
-    """The size of an array of elements, which the parser leaves null where there are none."""
+    """The size of an array of elements, which is null where there are none."""
     return F.coalesce(F.array_size(elements), F.lit(0))
 
 
-def _miscased(names: list[str]) -> str:
-    """A pattern for these names in another case. Its first test is a quick way to pass over lower-case tags."""
-    exact = "|".join(names)
-    suspicious = "|".join(["[a-z]*[A-Z]", *(name.lower() for name in names if not name.islower())])
-    return rf"(?={suspicious})(?!{exact})(?i:{exact})(?=[\s/>])"
-
-
-def _with_entities_resolved(text: Column) -> Column:
-    def resolve(pieces: Column, declaration: Column) -> Column:
-        use = F.concat(F.lit("&"), F.regexp_extract(declaration, _ENTITY, 1), F.lit(";"))
-        value = F.regexp_extract(declaration, _ENTITY, 3)
-        return F.transform(
-            pieces, lambda piece: F.when(piece.startswith("<![CDATA["), piece).otherwise(F.replace(piece, use, value))
-        )
-
-    declarations = F.regexp_extract_all(F.regexp_extract(text, _PROLOG, 0), F.lit(_ENTITY), 0)
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?s){CDATA}|(?:[^<]++|<(?!!\[CDATA\[))++"), 0)
-    return F.array_join(F.aggregate(declarations, pieces.cast("array<string>"), resolve), "")
+def _once(value: Column) -> Column:
+    """Filters are not pushed through a generator, so the value is computed once however it is used."""
+    return F.explode(F.array(value))
+
+
+def _struct_of(shape: Shape) -> StructType:
+    def type_of(content: Shape | str):
+        if isinstance(content, dict):
+            return ArrayType(_struct_of(content))
+        return ArrayType(StringType()) if content == TEXT else StringType()
+
+    return StructType([StructField(name, type_of(content)) for name, content in shape.items()])
+
+
+def _elements(shape: Shape) -> Shape:
+    """The elements of a shape at any depth."""
+    found = {name: content for name, content in shape.items() if content != ATTRIBUTE}
+    for content in shape.values():
+        found |= _elements(content) if isinstance(content, dict) else {}
+    return found
+
+
+def _is_unusual(text: Column, shape: Shape) -> Column:
+    elements = _elements(shape)
+    names, text_names = "|".join(elements), "|".join(name for name, content in elements.items() if content == TEXT)
+    # The first test is a quick way to pass over lower-case tags.
+    suspicious = "|".join(["[a-z]*+[A-Z]", *(name.lower() for name in elements if not name.islower())])
+    miscased = rf"(?={suspicious})(?!{names})(?i:{names})[\s/>]"
+    markup_in_text = rf"(?:{text_names})[\s>](?:[^<]++|{CDATA})*+<(?!/)"
+    unusual = text.rlike(f"(?s)<(?!/)(?:!DOCTYPE|{miscased}|{markup_in_text})")
+    return unusual | text.contains("\ufffe") | text.contains("\uffff")
+
+
+def _read_all(shape: Shape, result_type: pa.DataType, texts: pa.Array) -> pa.Array:
+    return pa.array([None if text is None else _read(shape, text) for text in texts.to_pylist()], result_type)
+
+
+def _read(shape: Shape, text: str) -> dict:
+    try:
+        found = _Reader(shape, text.encode()).read()
+    except expat.ExpatError:
+        return {"well_formed": False}
+    return {"well_formed": True, "root": next((roots[0] for roots in found.values()), None)}
+
+
+class _Reader:
+    """Collects a shape from Expat's events. Markup inside a text is copied from the source as it stands."""
+
+    def __init__(self, shape: Shape, source: bytes):
+        self._source, self._found = source, {}
+        # For each open element: its shape, or None if it is not wanted, and where its content goes.
+        self._open = [(shape, self._found)]
+        self._pieces, self._is_self_closed = None, False
+        self._parser = expat.ParserCreate("utf-8")
+
+    def read(self) -> dict:
+        parser = self._parser
+        parser.buffer_text = True
+        parser.StartElementHandler, parser.EndElementHandler = self._start, self._end
+        parser.CharacterDataHandler = self._text
+        parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = self._refuse
+        # Expat would take a zero byte for a sign of UTF-16.
+        if b"\0" in self._source:
+            self._refuse()
+        parser.Parse(self._source, True)
+        return self._found
+
+    def _start(self, name: str, attributes: dict[str, str]) -> None:
+        outer, target = self._open[-1]
+        shape = outer.get(name) if isinstance(outer, dict) else None
+        if self._pieces is not None:
+            listed = "".join(f" {key}={quoteattr(value)}" for key, value in attributes.items())
+            self._pieces.append(self._spelled(f"<{name}{listed}>"))
+            self._is_self_closed = self._pieces[-1].endswith("/>")
+        elif shape == TEXT:
+            self._pieces = []
+        elif isinstance(shape, dict):
+            element = {f"_{key}": value.strip(_SPACE) for key, value in attributes.items()}
+            target.setdefault(name, []).append(element)
+            target = element
+        self._open.append((shape, target))
+
+    def _end(self, name: str) -> None:
+        shape, target = self._open.pop()
+        if shape == TEXT:
+            target.setdefault(name, []).append("".join(self._pieces).strip(_SPACE))
+            self._pieces = None
+        elif self._pieces is not None and not self._is_self_closed:
+            self._pieces.append(self._spelled(f"</{name}>"))
+        self._is_self_closed = False
+
+    def _text(self, text: str) -> None:
+        if self._pieces is not None:
+            self._pieces.append(text)
+
+    def _spelled(self, tag: str) -> str:
+        """The current tag as the source spells it, unless it comes out of an entity."""
+        match = _TAG.match(self._source, self._parser.CurrentByteIndex)
+        return match[0].decode() if match else tag
+
+    def _refuse(self, *_) -> None:
+        raise expat.ExpatError

@@ -1,4 +1,4 @@
-"""Parsing fetched bodies as RSS or Atom, with Spark's XML parser and declared schemas.
+"""Parsing fetched bodies as RSS or Atom, with declared schemas.
 
 A body is read as UTF-8 whatever it declares. No body makes a job fail: one that is not a feed yields no items.
 """
@@ -6,20 +6,19 @@ A body is read as UTF-8 whatever it declares. No body makes a job fail: one that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.documents import element_count, is_well_formed, parse_document, root_element
+from feedloom.functions.documents import ATTRIBUTE, TEXT, element_count, with_document
 from feedloom.functions.names import snapshot_name
 from feedloom.functions.text import first_category
 
-_RSS_ITEM = (
-    "struct<category: array<string>, title: array<string>, link: array<string>, description: array<string>, "
-    "pubDate: array<string>>"
-)
-_RSS = f"struct<channel: array<struct<item: array<{_RSS_ITEM}>>>>"
-_RSS_OUTLINE = "struct<channel: array<struct<item: array<struct<pubDate: array<string>>>>>>"
-_ATOM = (
-    "struct<entry: array<struct<category: array<struct<_term: string>>, title: array<string>, "
-    "link: array<struct<_rel: string, _href: string>>, summary: array<string>, published: array<string>>>>"
-)
+_RSS = {"channel": {"item": dict.fromkeys(("category", "title", "link", "description", "pubDate"), TEXT)}}
+_RSS_OUTLINE = {"channel": {"item": {"pubDate": TEXT}}}
+_ATOM = {
+    "entry": {
+        "category": {"_term": ATTRIBUTE},
+        "link": {"_rel": ATTRIBUTE, "_href": ATTRIBUTE},
+        **dict.fromkeys(("title", "summary", "published"), TEXT),
+    }
+}
 
 
 def parse_feed_items(snapshots: DataFrame) -> DataFrame:
@@ -32,8 +31,13 @@ def parse_feed_items(snapshots: DataFrame) -> DataFrame:
 
 def parse_atom_entries(snapshots: DataFrame) -> DataFrame:
     """The entries of the Atom bodies, in the shape of ``parse_feed_items``."""
-    likely = snapshots.where(F.col("content").cast("string").contains("<feed"))
-    entries = F.posexplode(root_element(F.col("document"), "feed")["entry"]).alias("pos", "entry")
+    return read_atom_feeds(snapshots.select("file_name", "source", "content"))
+
+
+def read_atom_feeds(bodies: DataFrame) -> DataFrame:
+    """Replace ``content`` by one row per Atom entry."""
+    likely = bodies.where(F.col("content").cast("string").contains("<feed"))
+    entries = F.posexplode("document.root.entry").alias("pos", "entry")
     story_links = F.filter("entry.link", lambda link: link["_rel"].isNull() | (link["_rel"] == "alternate"))
     fields = {
         "raw_category": first_category("entry.category._term"),
@@ -42,8 +46,8 @@ def parse_atom_entries(snapshots: DataFrame) -> DataFrame:
         "description": F.get("entry.summary", 0),
         "pub_date": F.get("entry.published", 0),
     }
-    documents = _with_document(likely, "feed", _ATOM)
-    return documents.select("file_name", "source", entries).withColumns(fields).drop("entry")
+    documents = with_document(likely, "feed", _ATOM)
+    return documents.select("*", entries).withColumns(fields).drop("content", "document", "entry")
 
 
 def read_feeds(bodies: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def read_feeds(bodies: DataFrame) -> DataFrame:
         "description": F.get("item.description", 0),
         "pub_date": F.get("item.pubDate", 0),
     }
-    documents = _with_document(bodies, "rss", _RSS).withColumn("status", _status())
+    documents = with_document(bodies, "rss", _RSS).withColumn("status", _status())
     return documents.select("*", items).withColumns(fields).drop("content", "document", "item")
 
 
@@ -68,7 +72,7 @@ def diagnose_bodies(bodies: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'empty', 'blank', 'malformed', 'not_rss' and 'ok'.
     """
-    documents = _with_document(bodies, "rss", _RSS_OUTLINE).withColumn("status", _status())
+    documents = with_document(bodies, "rss", _RSS_OUTLINE).withColumn("status", _status())
     item_count = F.when(F.col("status") == "ok", element_count(_first_channel()["item"]).cast("long"))
     return documents.withColumn("item_count", item_count).drop("content", "document")
 
@@ -82,19 +86,14 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     return diagnose_bodies(snapshots.withColumns(flags)).select("file_name", "source", "status", "item_count", *flags)
 
 
-def _with_document(bodies: DataFrame, root: str, root_type: str) -> DataFrame:
-    # Filters are not pushed through a generator, so each body is parsed once however the result is used.
-    return bodies.withColumn("document", F.explode(F.array(parse_document(F.col("content"), root, root_type))))
-
-
 def _first_channel() -> Column:
-    return F.get(root_element(F.col("document"), "rss")["channel"], 0)
+    return F.get("document.root.channel", 0)
 
 
 def _status() -> Column:
     return (
         F.when(_first_channel().isNotNull(), "ok")
-        .when(is_well_formed(F.col("document"), "rss"), "not_rss")
+        .when(F.col("document.well_formed"), "not_rss")
         .when(F.length("content") == 0, "empty")
         .when(F.col("content").cast("string").rlike(r"\A\x{FEFF}?[ \t\r\n]*+\z"), "blank")
         .otherwise("malformed")

@@ -66,6 +66,37 @@ def test_declared_entities_are_resolved_outside_cdata(spark):
     assert rows(feeds.parse_feed_items(snapshots_of(spark, body, undeclared)), "title") == [('A & "B"\xa0&co;',)]
 
 
+def item(content: str, prolog: str = "") -> str:
+    return f"{prolog}<rss><channel><item>{content}</item></channel></rss>"
+
+
+def test_well_formed_feeds_are_read_whatever_their_entities_and_depth(spark):
+    titles = {
+        item("<title>&a;</title>", f'<!DOCTYPE rss [<!ENTITY a "{"x" * 100_000}">]>'): "x" * 100_000,
+        item("<title>&b;</title>", '<!DOCTYPE rss [<!ENTITY a "x"><!ENTITY b "&a;y">]>'): "xy",
+        item('<title n="&q;">&q;</title>', """<!DOCTYPE rss [<!ENTITY q '"'>]>"""): '"',
+        item("<title>&m;</title>", '<!DOCTYPE rss [<!ENTITY m "<b>x</b>">]>'): "<b>x</b>",
+        item(f"{'<a>' * 5000}{'</a>' * 5000}<title>deep</title>"): "deep",
+        item(f'<guid a="{"x" * 600_000}"/><title>wide</title>'): "wide",
+        item("<title>мир</title>", '\ufeff<?xml version="1.0" encoding="koi8-r"?><!DOCTYPE rss>'): "мир",
+    }
+    parsed = rows(feeds.parse_feed_items(snapshots_of(spark, *titles)), "file_name", "title")
+    assert [title for _, title in parsed] == list(titles.values())
+
+
+def test_markup_inside_a_field_stays_as_published(spark):
+    texts = ["a <Link>x</Link>", "<TITLE>t</TITLE>", "a<br/>b <br /> <i></i>", "<a  href='>' >x</a > y", "<title>t</title>"]
+    bodies = [item(f"<description>{text}</description>") for text in (*texts, "a <!-- b --> &lt;<![CDATA[&lt;]]>")]
+    parsed = rows(feeds.parse_feed_items(snapshots_of(spark, *bodies)), "file_name", "title", "description")
+    assert [row[1:] for row in parsed] == [(None, text) for text in (*texts, "a  <&lt;")]
+
+
+def test_an_entity_has_to_be_really_declared(spark):
+    prologs = ('<!-- <!ENTITY a "x"> -->', '<!DOCTYPE rss [<!-- <!ENTITY a "x"> -->]>', '<!DOCTYPE rss SYSTEM "a.dtd">')
+    bodies = snapshots_of(spark, *(item("<title>&a;</title>", prolog) for prolog in prologs), item("\ufffe"))
+    assert rows(feeds.validate_snapshots(bodies), "status") == [("malformed",)] * 4
+
+
 def test_entities_cannot_blow_a_body_up(spark):
     levels = "".join(f'<!ENTITY e{n} "{f"&e{n + 1};" * 10}">' for n in range(12))
     body = f'<!DOCTYPE rss [{levels}<!ENTITY e12 "x">]><rss><channel><item><title>&e0;</title></item></channel></rss>'
