@@ -1,14 +1,15 @@
 """Finding recurring themes in the news by clustering their TF-IDF vectors, and setting them against the categories."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import story_terms
+from feedloom.operators.ordered import top_per_group
 from feedloom.schemas import Table
-from feedloom.scratch import materialize
+from feedloom.scratch import materialize, materialize_measured
 from feedloom.sources.tables import empty_table
 
 TOPICS = Table(
@@ -17,51 +18,64 @@ TOPICS = Table(
     "category_name string, category_share double, proposal string",
 )
 
-# Terms in fewer news than this cannot carry a theme, and those in more are the language's function words.
-MIN_TERM_SHARE = 0.001
-MAX_TERM_SHARE = 0.05
-VOCABULARY_SIZE = 20_000
+TERM_BUCKETS = 2**16
 TERMS_PER_TOPIC = 10
+# Clusters whose centres have at least this cosine are one theme that was cut in pieces.
+SAME_THEME = 0.8
 
 
 def discover_topics(news: DataFrame, categories: DataFrame, topic_count: int = 24, seed: int = 42) -> DataFrame:
-    """One row per theme, largest first, with its terms, its commonest category and a ``proposal``.
+    """One row for each of up to ``topic_count`` themes, largest first, with its terms, category and ``proposal``.
 
     ``news`` has a ``category_id``, null where unmapped, which plays no part in the clustering. ``category_share``
     is the commonest category's share of the theme's mapped news. The proposal is 'new_category' if most of the
     theme's news are unmapped, 'mixed' if no category holds most of the others, 'split' if the one that does also
-    holds a larger theme, and otherwise 'covered'. News without any vocabulary term belong to no theme.
+    holds a larger theme, and otherwise 'covered'.
+
+    All terms take part, weighed by their rarity. News whose terms occur either nowhere else or everywhere resemble
+    no theme; they are counted in a last row, 'unassigned', so the counts add up to all news.
     """
     texts = news.select("category_id", F.array_distinct(story_terms()).alias("terms"))
-    vocabulary, weights = _vocabulary(texts, news.count())
-    if not vocabulary:
+    texts, (news_count,) = materialize_measured(texts, F.count("*"))
+    if not news_count:
         return empty_table(news.sparkSession, TOPICS)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(texts)
-    weighted = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
-    vectors = materialize(weighted.transform(counted).select("category_id", "features"))
-    vectors = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 0)
-    model = KMeans(k=topic_count, distanceMeasure="cosine", maxIter=12, seed=seed, predictionCol="cluster").fit(vectors)
-
-    top_terms = [
-        ", ".join(vocabulary[term] for term in (-centre).argsort(kind="stable")[:TERMS_PER_TOPIC] if centre[term] > 0)
-        for centre in model.clusterCenters()
-    ]
-    described = _compare_with_categories(model.transform(vectors))
-    described = described.withColumn("top_terms", F.lit(top_terms)[F.col("cluster")])
-    return described.join(categories, "category_id", "left").select(TOPICS.columns)
-
-
-def _vocabulary(texts: DataFrame, text_count: int) -> tuple[list[str], list[float]]:
-    """The model's terms and their inverse document frequencies."""
-    frequencies = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = F.col("count").between(max(MIN_TERM_SHARE * text_count, 3), MAX_TERM_SHARE * text_count)
-    chosen = (
-        frequencies.where(telling)
-        .select("term", F.log(text_count / F.col("count")).alias("weight"))
-        .orderBy("weight", "term")
-        .take(VOCABULARY_SIZE)
-    )
-    return [row.term for row in chosen], [row.weight for row in chosen]
+    clustered = materialize(_cluster(texts, topic_count, seed))
+    described = _compare_with_categories(clustered).join(_top_terms(clustered, news_count), "cluster", "left")
+    return described.fillna("", ["top_terms"]).join(categories, "category_id", "left").select(TOPICS.columns)
+
+
+def _cluster(texts: DataFrame, topic_count: int, seed: int) -> DataFrame:
+    """Add each text's ``cluster``, null if none of its terms has a weight."""
+    hashed = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="counts").transform(texts)
+    weighted = IDF(minDocFreq=2, inputCol="counts", outputCol="features").fit(hashed).transform(hashed)
+    has_weight = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]) > 0, F.lit(False))
+    vectors = weighted.where(has_weight)
+    unassigned = weighted.where(~has_weight).select(*texts.columns, F.lit(None).cast("int").alias("cluster"))
+    if vectors.isEmpty():
+        return unassigned
+    model = KMeans(k=topic_count, distanceMeasure="cosine", maxIter=12, seed=seed).fit(vectors)
+    theme = F.lit(_themes_of(np.array(model.clusterCenters())))[F.col("prediction")]
+    return model.transform(vectors).select(*texts.columns, theme.alias("cluster")).union(unassigned)
+
+
+def _themes_of(centres: np.ndarray) -> list[int]:
+    """For each centre of unit length, the first one that a chain of similar centres leads to."""
+    themes = np.arange(len(centres))
+    for first, second in np.argwhere(centres @ centres.T >= SAME_THEME):
+        low, high = sorted(themes[[first, second]])
+        themes[themes == high] = low
+    return themes.tolist()
+
+
+def _top_terms(clustered: DataFrame, news_count: int) -> DataFrame:
+    counts = clustered.select("cluster", F.explode("terms").alias("term")).groupBy("cluster", "term").count()
+    everywhere = F.sum("count").over(Window.partitionBy("term"))
+    # Frequent in the theme, rare in the news, and not just as frequent in the other themes.
+    weight = F.col("count") * F.log(news_count / everywhere) * F.col("count") / everywhere
+    telling = counts.withColumn("weight", weight).where("count > 1 AND weight > 0")
+    top = top_per_group(telling, ["cluster"], [F.desc("weight"), "term"], TERMS_PER_TOPIC, "rank")
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], ", ")
+    return top.groupBy("cluster").agg(listed.alias("top_terms"))
 
 
 def _compare_with_categories(clustered: DataFrame) -> DataFrame:
@@ -77,11 +91,13 @@ def _compare_with_categories(clustered: DataFrame) -> DataFrame:
             (F.max(F.when(mapped, count)) / F.sum(F.when(mapped, count))).alias("category_share"),
         )
     )
-    by_size = Window.orderBy(F.desc("news_count"), "cluster")
+    is_unassigned = F.col("cluster").isNull()
+    by_size = Window.orderBy(is_unassigned, F.desc("news_count"), "cluster")
     is_new = 2 * F.col("unmapped_count") > F.col("news_count")
     has_home = ~is_new & (F.col("category_share") > 0.5)
     proposal = (
-        F.when(is_new, "new_category")
+        F.when(is_unassigned, "unassigned")
+        .when(is_new, "new_category")
         .when(~has_home, "mixed")
         .when(F.row_number().over(by_size.partitionBy("category_id", has_home)) > 1, "split")
         .otherwise("covered")

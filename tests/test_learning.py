@@ -4,8 +4,8 @@ import pytest
 
 from feedloom.learning import classifier, forecast, topics
 from feedloom.queries import learning
-from feedloom.schemas import CATEGORIES
-from tests import odd_tables
+from feedloom.schemas import CATEGORIES, NEWS
+from tests import models, odd_tables
 from tests.comparing import sample_folder
 from tests.frames import frame, rows
 
@@ -88,10 +88,23 @@ def test_planted_themes_are_found_and_judged(spark):
         (2, "banks1, banks2, banks3", 10, "Economy", "covered"),
         (3, "tennis1, tennis2, tennis3", 9, "Sport", "split"),
         (4, "weather1, weather2, weather3", 8, None, "new_category"),
+        (5, "", 300, "Economy", "unassigned"),
+    ]
+
+
+@pytest.mark.parametrize("size", [3, 250])
+def test_themes_are_found_however_much_of_the_news_they_hold(spark, size):
+    themes = ("banks", "football", "tennis", "weather")
+    news = [("a", "", None, f"{theme} {theme}s", "the") for theme in themes] * size
+    found = topics.discover_topics(frame(spark, TEXTS, [*news, ("a", "", None, "", None)]), frame(spark, CATEGORIES, []))
+    assert [(terms.split(",")[0], count) for terms, count in rows(found, "top_terms", "news_count")] == [
+        ("", 1),
+        *((theme, size) for theme in themes),
     ]
 
 
 def test_themes_of_the_sample_news_mostly_agree_with_categories_that_they_never_saw(spark):
     found = learning.discover_topics(spark, sample_folder("sf0.01")).collect()
+    assert sum(row.news_count for row in found) == len(models.rows_of(sample_folder("sf0.01"), NEWS))
     agreeing = sum((row.category_share or 0) * (row.news_count - row.unmapped_count) for row in found)
     assert agreeing >= 0.6 * sum(row.news_count - row.unmapped_count for row in found)
