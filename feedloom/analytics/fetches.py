@@ -77,7 +77,7 @@ def snapshot_overlap(entries: DataFrame) -> DataFrame:
     )
     here, before = F.col("here"), F.col("before")
     counts = (
-        join_lookup(with_link(entries).select(*file, "link"), successors, file, "left")
+        join_lookup(with_link(entries).select(*file, "link").distinct(), successors, file, "left")
         .select("source", "link", F.inline(listings))
         .dropna(subset="file_id")
         .groupBy(*file, "link")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import plain_form
 from feedloom.functions.time import DAY, period_number
-from feedloom.operators.distribution import join_lookup
+from feedloom.operators.distribution import join_lookup, join_stored
 from feedloom.operators.graphs import connected_components, page_rank
 from feedloom.operators.stories import STORY, with_link
 from feedloom.scratch import materialize
+from feedloom.settings import ROWS_PER_BLOCK
 
 
 def headlines_by_source(news: DataFrame) -> DataFrame:
@@ -36,20 +37,34 @@ def shared_headlines(news: DataFrame) -> DataFrame:
 
 
 def source_lead_lag(news: DataFrame, max_lag: int = DAY) -> DataFrame:
-    """Per leader and follower, how many headlines the follower first ran up to ``max_lag`` seconds later.
+    """Per leader and follower, how many headlines the follower first ran up to ``max_lag`` seconds later."""
+    figures = (F.count("*").alias("headline_count"), F.min("lag").alias("min_lag"), F.avg("lag").alias("mean_lag"))
+    return followed_headlines(news, max_lag).groupBy("leader", "follower").agg(*figures)
 
-    A headline is reduced to one row per publisher first, and a time-range window then finds just the leaders.
+
+def followed_headlines(news: DataFrame, max_lag: int = DAY) -> DataFrame:
+    """The ``leader``, ``follower`` and ``lag`` of each time that one publisher ran a headline shortly after another.
+
+    A headline is reduced to one row per publisher first, and followers meet only the leaders of their own and of the
+    previous period of that length. The followers of a widely syndicated headline are dealt over many tasks, so that
+    each task forms about a block of pairs.
     """
-    just_before = Window.partitionBy("headline").orderBy("first_pub_ts").rangeBetween(-max_lag, -1)
-    leader = F.struct(F.col("source").alias("leader"), F.col("first_pub_ts").alias("leader_ts"))
-    lag = F.col("first_pub_ts") - F.col("leader_ts")
-    return (
-        headlines_by_source(news)
-        .withColumn("leaders", F.collect_list(leader).over(just_before))
-        .select(F.col("source").alias("follower"), "first_pub_ts", F.inline("leaders"))
-        .groupBy("leader", "follower")
-        .agg(F.count("*").alias("headline_count"), F.min(lag).alias("min_lag"), F.avg(lag).alias("mean_lag"))
-    )
+    spark, key = news.sparkSession, ["headline", "period"]
+    period = period_number("first_pub_ts", max_lag).alias("period")
+    firsts = materialize(headlines_by_source(news).select("headline", period, "source", "first_pub_ts"))
+    offered = firsts.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    salts = F.least("count", F.ceil(F.col("count") * F.col("count") / ROWS_PER_BLOCK.of(spark))).alias("salts")
+    shared = materialize(offered.groupBy(*key).count().where("count > 1").select(*key, salts))
+
+    followers = join_stored(firsts.toDF(*key, "follower", "follower_ts"), shared, key)
+    followers = followers.withColumn("salt", F.pmod(F.xxhash64("follower"), F.col("salts"))).drop("salts")
+    leaders = join_stored(offered.toDF(*key, "leader", "leader_ts"), shared, key)
+    leaders = leaders.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
+    # A fixed number of tasks keeps Spark from merging them for their small input, which says nothing of their output.
+    followers = followers.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *key, "salt")
+    pairs = followers.join(leaders.hint("shuffle_hash"), [*key, "salt"])
+    lag = (F.col("follower_ts") - F.col("leader_ts")).alias("lag")
+    return pairs.select("leader", "follower", lag).where(F.col("lag").between(1, max_lag))
 
 
 def source_influence_rank(news: DataFrame) -> DataFrame:
@@ -70,7 +85,7 @@ def story_clusters(news: DataFrame, max_gap: int = DAY) -> DataFrame:
     """
     rows = materialize(_with_burst(news, max_gap))
     # Tying each burst to the first burst of its link connects them all with one edge apiece.
-    linked = with_link(rows).select(*STORY, F.col("burst").alias("a"))
+    linked = with_link(rows).select(*STORY, F.col("burst").alias("a")).distinct()
     anchors = linked.groupBy(*STORY).agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b != last")
     components = connected_components(join_lookup(linked, anchors.drop("last"), STORY).select("a", "b"))
     clustered = join_lookup(rows.drop("link"), components.withColumnRenamed("node", "burst"), ["burst"], "left")

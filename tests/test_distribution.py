@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.analytics import fetches, headlines
 from feedloom.operators import graphs
 from feedloom.operators.distribution import WorkList, join_lookup
 from feedloom.operators.entries import pack_segments
@@ -51,16 +52,52 @@ def test_a_long_file_and_its_repeats_are_cut_into_bounded_segments(cramped_spark
     assert rows(pack_segments(entries, []).select(F.size("entries"))) == [(3,)] * 10
 
 
-def test_a_hot_key_is_salted_when_its_lookup_is_too_large_to_broadcast(cramped_spark):
-    session = cramped_spark.newSession()
+@pytest.fixture
+def session(spark):
+    """A session that broadcasts nothing and leaves small partitions apart."""
+    session = spark.newSession()
     limits = {"spark.feedloom.rowsPerBlock": 50, "spark.feedloom.maxBroadcastBytes": 0}
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
     for key, value in (limits | shuffled).items():
         session.conf.set(key, value)
+    return session
+
+
+def largest_partition(result) -> int:
+    return max((size for _, size in rows(result.groupBy(F.spark_partition_id()).count())), default=0)
+
+
+def test_a_hot_key_is_salted_when_its_lookup_is_too_large_to_broadcast(session):
     facts = session.range(3000).withColumn("key", F.when(F.col("id") < 2000, 0).otherwise(F.col("id")))
     joined = join_lookup(facts, session.range(2500).selectExpr("id AS key", "-id AS value"), ["key"], "left")
     assert rows(joined, "id", "value") == [(n, 0 if n < 2000 else -n if n < 2500 else None) for n in range(3000)]
-    assert max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())) < 1000
+    assert largest_partition(joined) < 1000
+
+
+def test_equal_rows_are_salted_apart(session):
+    facts = session.range(3000, numPartitions=30).select((F.col("id") % 1).alias("key"))
+    assert largest_partition(join_lookup(facts, session.range(3).toDF("key"), ["key"])) <= 1000
+
+
+@pytest.mark.parametrize(("module", "report"), [(headlines, "story_clusters"), (fetches, "snapshot_overlap")])
+def test_one_link_in_thousands_of_rows_fills_no_partition_of_a_join(session, monkeypatch, module, report):
+    sizes = []
+
+    def measured_join(*arguments):
+        sizes.append(largest_partition(joined := join_lookup(*arguments)))
+        return joined
+
+    monkeypatch.setattr(module, "join_lookup", measured_join)
+    same = [("a", n, 1, "", "one headline" if n else "another", "link", None, 0) for n in range(5000)]
+    assert getattr(module, report)(frame(session, NEWS, same)).count() in (1, 5000)
+    assert max(sizes) < 1500
+
+
+def test_the_pairs_of_a_widely_syndicated_headline_are_formed_in_all_tasks(session):
+    news = session.range(1000).selectExpr("string(id) AS source", "'Breaking' AS title", "id * 100 AS pub_ts")
+    pairs = headlines.followed_headlines(news)
+    assert pairs.count() == sum(min(n, 864) for n in range(1000))
+    assert largest_partition(pairs) < pairs.count() / 5
 
 
 def test_a_work_list_prunes_the_scan_and_is_only_broadcast_when_small(spark, cramped_spark, capsys):
@@ -91,10 +128,10 @@ def test_the_mart_reads_three_columns_of_the_news_once(spark, capsys):
 @pytest.mark.parametrize(
     "query", [snapshots.parse_pub_dates, snapshots.validate_snapshots, snapshots.parse_atom_entries]
 )
-def test_each_body_is_parsed_once_and_without_python(spark, capsys, query):
+def test_each_body_is_parsed_once_and_only_unusual_ones_reach_python(spark, capsys, query):
     plan = plan_of(query(spark, sample_folder("sf0.01")), capsys)
-    assert plan.count("from_xml(") == 1
-    assert not re.search("Python|Arrow", plan)
+    assert (plan.count("from_xml("), steps(plan, "ArrowEvalPython")) == (1, 1)
+    assert "<lambda>(CASE WHEN" in plan
 
 
 def test_filling_shuffles_the_entries_once(spark, capsys):
