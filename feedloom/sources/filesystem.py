@@ -1,9 +1,25 @@
 """Small files on whichever file system the session's Hadoop configuration reaches."""
 
 import uuid
+from urllib.parse import quote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from feedloom.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_ARROW_SCHEMES = {"s3a": "s3"}
+
+
+def arrow_location(folder: str) -> tuple[fs.FileSystem, str]:
+    """A Hadoop address as one of Arrow's file systems and a path in it, for tasks, which have no session."""
+    scheme = urlsplit(folder).scheme
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), folder.removeprefix("file://").removeprefix("file:")
+    return fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + quote(folder.removeprefix(scheme), safe=":/@"))
+
 
 class Folder:
     """A local, HDFS or object-store folder."""

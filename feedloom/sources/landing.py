@@ -2,12 +2,14 @@
 
 Listing, reading and writing all happen in tasks, through Arrow's file systems. Spark's ``binaryFile`` source
 would hold the whole listing in one process and leave out the zero-byte files that the checks need to see.
+The names in a mounted folder, however flat, stream through one task a batch at a time; subfolders are shared out.
 """
 
-import zlib
+import os
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote, unquote, urlsplit
+from itertools import islice
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,20 +18,19 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.names import request_ts_of_name, source_of_name
 from feedloom.shipping import ship_with_tasks
-from feedloom.sources.filesystem import Folder
+from feedloom.sources.filesystem import Folder, arrow_location
 
 ship_with_tasks(__name__)
 
-_SUBFOLDERS = 256
+_NAMES_PER_BATCH = 4096
 _FILES_PER_BATCH = 64
-_ARROW_SCHEMES = {"s3a": "s3"}
 
 
 def write_landing_folder(snapshots: DataFrame, folder: str) -> int:
-    """Write each snapshot's bytes to its own file and return the number of files.
+    """Write each snapshot's bytes to its own file in one flat folder, and return the number of files.
 
-    Names are percent-encoded, since many file systems reject the colons in them, and files are dealt into
-    subfolders so that the listing can be shared out. A retried task writes the same bytes to the same names.
+    Names are percent-encoded, since many file systems reject the colons in them. A retried task writes the same
+    bytes to the same names.
     """
     folder = Folder(snapshots.sparkSession, folder).location
     written = snapshots.select("file_name", "content").mapInArrow(partial(_write_files, folder), "files bigint")
@@ -44,7 +45,7 @@ def scan_snapshots(spark: SparkSession, folder: str, except_names: DataFrame | N
     """
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = Folder(spark, folder).location
-    listed = "path string, file_name string, is_folder boolean, modified_ts bigint"
+    listed = "path string, file_name string, is_folder boolean"
     top_level = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top_level, folder), listed)
     files = top_level.repartition(tasks, "path").mapInArrow(partial(_list_below, folder), listed)
     if except_names is not None:
@@ -60,55 +61,50 @@ def scan_snapshots(spark: SparkSession, folder: str, except_names: DataFrame | N
     )
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlsplit(folder).scheme
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), folder.removeprefix("file://").removeprefix("file:")
-    return fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + folder.removeprefix(scheme))
-
-
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _locate(folder)
-    subfolders = set()
+    filesystem, root = arrow_location(folder)
+    filesystem.create_dir(root)
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            subfolder = f"{root}/{zlib.crc32(name.encode()) % _SUBFOLDERS:02x}"
-            if subfolder not in subfolders:
-                filesystem.create_dir(subfolder)
-                subfolders.add(subfolder)
-            with filesystem.open_output_stream(f"{subfolder}/{quote(name, safe='')}", compression=None) as file:
+            with filesystem.open_output_stream(f"{root}/{quote(name, safe='')}", compression=None) as file:
                 file.write(content.as_buffer())
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def _listing(found: list[fs.FileInfo]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "path": pa.array([info.path for info in found], pa.string()),
-            "file_name": pa.array([unquote(info.base_name) for info in found], pa.string()),
-            "is_folder": pa.array([not info.is_file for info in found], pa.bool_()),
-            "modified_ts": pa.array([(info.mtime_ns or 0) // 10**9 for info in found], pa.int64()),
-        }
-    )
+def _entries(filesystem: fs.FileSystem, path: str) -> Iterator[tuple[str, bool]]:
+    """The paths in a folder, and whether each is a folder. Arrow can list a remote folder only all at once."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        found = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        yield from ((info.path, not info.is_file) for info in found)
+    elif os.path.isdir(path):
+        with os.scandir(path) as found:
+            yield from ((entry.path, entry.is_dir()) for entry in found)
+
+
+def _files_among(filesystem: fs.FileSystem, entries: Iterator[tuple[str, bool]]) -> Iterator[tuple[str, bool]]:
+    for path, is_folder in entries:
+        yield from _files_among(filesystem, _entries(filesystem, path)) if is_folder else [(path, False)]
+
+
+def _listing(entries: Iterator[tuple[str, bool]]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(entries, _NAMES_PER_BATCH)):
+        paths, are_folders = map(list, zip(*some))
+        names = [unquote(path.rpartition("/")[2]) for path in paths]
+        yield pa.record_batch({"path": paths, "file_name": names, "is_folder": are_folders})
 
 
 def _list_top_level(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _locate(folder)
     for _ in batches:
-        yield _listing(filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True)))
+        yield from _listing(_entries(*arrow_location(folder)))
 
 
 def _list_below(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, _ = _locate(folder)
-    for batch in batches:
-        yield batch.filter(pa.array([not is_folder for is_folder in batch["is_folder"].to_pylist()]))
-        for subfolder in batch.filter(batch["is_folder"])["path"].to_pylist():
-            found = filesystem.get_file_info(fs.FileSelector(subfolder, recursive=True))
-            yield _listing([info for info in found if info.is_file])
+    entries = (entry for batch in batches for entry in zip(batch["path"].to_pylist(), batch["is_folder"].to_pylist()))
+    return _listing(_files_among(arrow_location(folder)[0], entries))
 
 
 def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, _ = _locate(folder)
+    filesystem, _ = arrow_location(folder)
 
     def read(path: str) -> bytes:
         with filesystem.open_input_file(path) as file:
@@ -117,5 +113,7 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         for start in range(0, batch.num_rows, _FILES_PER_BATCH):
             files = batch.slice(start, _FILES_PER_BATCH)
-            contents = pa.array([read(path) for path in files["path"].to_pylist()], pa.binary())
-            yield files.select(["file_name", "modified_ts"]).append_column("content", contents)
+            paths = files["path"].to_pylist()
+            times = [(info.mtime_ns or 0) // 10**9 for info in filesystem.get_file_info(paths)]
+            contents = pa.array(map(read, paths), pa.binary())
+            yield pa.record_batch({"file_name": files["file_name"], "modified_ts": times, "content": contents})
