@@ -26,7 +26,7 @@ from feedloom.llm.permutation import FeistelPermutation
 from feedloom.operators.distribution import join_lookup
 from feedloom.operators.ordered import OrderedRows
 from feedloom.scratch import stage, temporary_staging
-from feedloom.sources.filesystem import Folder
+from feedloom.sources.filesystem import Folder, arrow_location
 
 MANIFEST = "manifest.json"
 
@@ -58,8 +58,8 @@ class ShardSet:
 
     @classmethod
     def open(cls, folder: str) -> "ShardSet":
-        """Read the manifest at an absolute path or URI. This and ``read_from`` need no Spark session."""
-        filesystem, path = FileSystem.from_uri(folder)
+        """Read the manifest in a folder. This and ``read_from`` need no Spark session."""
+        filesystem, path = arrow_location(folder)
         with filesystem.open_input_stream(f"{path}/{MANIFEST}") as file:
             return cls(folder, **json.loads(file.read()))
 
@@ -81,7 +81,7 @@ class ShardSet:
         return FeistelPermutation(self.sequence_count, self.key)
 
     def shard_file(self, shard: int) -> tuple[FileSystem, str]:
-        filesystem, path = FileSystem.from_uri(self.folder)
+        filesystem, path = arrow_location(self.folder)
         return filesystem, f"{path}/{self.data}/shard-{shard:08d}.bin"
 
     def read_from(self, slot: int = 0, stop: int | None = None) -> Iterator[np.ndarray]:
