@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.time import utc_month
+from feedloom.operators.distribution import WorkList, join_lookup, join_stored
+from feedloom.operators.formats import read_any_format
 from feedloom.operators.labels import LABEL
+from feedloom.operators.ledger import bodies_of
 from feedloom.operators.ordered import OrderedRows
+from feedloom.operators.stories import STORY, with_link
+from feedloom.operators.watermarks import future_dated
 from feedloom.scratch import materialize
 
 
@@ -15,9 +20,8 @@ def future_dated_news(news: DataFrame, files: DataFrame) -> DataFrame:
     Such a date moves the source's watermark into the future, and the load skips every fetch until then.
     ``fetches_blocked`` counts those, as the difference of a running count of the source's fetches at both ends.
     """
-    fetched = news.join(files.select("file_id", "request_ts"), "file_id")
     item = ["source", "news_id", "file_id", "title", "pub_ts"]
-    ahead = materialize(fetched.where(F.col("pub_ts") > F.col("request_ts")).select(*item, "request_ts"))
+    ahead = materialize(future_dated(news, files).select(*item, "request_ts"))
     ends = ahead.select("source", "news_id", F.explode(F.array("request_ts", "pub_ts")).alias("ts"))
     fetches = files.select("source", F.col("request_ts").alias("ts"))
     # A fetch has a null news_id, which sorts first: it is counted before an end in the same second.
@@ -31,10 +35,22 @@ def future_dated_news(news: DataFrame, files: DataFrame) -> DataFrame:
     return ahead.join(blocked, ["source", "news_id"]).select(*item, seconds_ahead, "fetches_blocked")
 
 
-def redundant_files(files: DataFrame, news: DataFrame, marks: DataFrame) -> DataFrame:
-    """The ledger rows that no news came from and that their source's watermark has passed."""
-    passed_over = files.join(marks, "source").where(F.col("request_ts") <= F.col("watermark"))
-    return passed_over.join(news.select("file_id").distinct(), "file_id", "left_anti").select(files.columns)
+def redundant_files(files: DataFrame, news: DataFrame, entries: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The ledger rows that can be deleted without losing a story, now or after a repair.
+
+    No news came from such a file, and every link that it shows, as staged entries or in a body of any format, is
+    stored for its source. Besides, the watermark has passed it even without the files that brought a future date.
+    """
+    loaded = news.groupBy("source", "file_id").agg(F.max("pub_ts").alias("newest"))
+    sound = loaded.join(files.select("file_id", "request_ts"), "file_id").where("newest <= request_ts")
+    marks = sound.groupBy("source").agg(F.max("newest").alias("watermark"))
+    passed_over = join_lookup(files, marks, ["source"]).where("request_ts <= watermark").select(files.columns)
+    unused = WorkList.compute(passed_over.join(loaded, "file_id", "left_anti"), "file_name")
+
+    links = [rows.select("file_id", "link") for rows in (entries, read_any_format(bodies_of(unused, snapshots)))]
+    shown = join_stored(with_link(links[0].union(links[1])), unused.rows.select("file_id", "source"), ["file_id"])
+    unstored = join_lookup(shown.distinct(), news.select(STORY).distinct(), STORY, "left_anti")
+    return unused.rows.join(unstored.select("file_id").distinct(), "file_id", "left_anti")
 
 
 def mart_coverage(news: DataFrame, labels: DataFrame) -> DataFrame:

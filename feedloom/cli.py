@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.operators.registry import source_names, source_table
 from feedloom.plans.acquire import new_landing_files
 from feedloom.plans.daily import daily_run
-from feedloom.plans.labels import apply_label_edits
-from feedloom.plans.load import backfill_news
+from feedloom.plans.labels import apply_label_edits, edit_categories
+from feedloom.plans.load import backfill_news, load_all_formats, unblock_sources
 from feedloom.plans.maintenance import compact_bookkeeping, compact_news, delete_categories, delete_files
 from feedloom.queries import estimates, integrity, labels, learning, load, mart, snapshots, stories, trends
 from feedloom.schemas import (
@@ -28,11 +28,13 @@ from feedloom.schemas import (
     NEWS,
     QUARANTINED_EDITS,
     QUARANTINED_ENTRIES,
+    QUARANTINED_NEWS,
     SKIPPED_SNAPSHOTS,
     Table,
 )
+from feedloom.scratch import temporary_staging
 from feedloom.session import build_session
-from feedloom.sources.catalog import adopt_tables
+from feedloom.sources.catalog import adopt_tables, read_table, read_tables
 from feedloom.sources.tables import read_arrivals, read_parquet
 from feedloom.sources.warehouse import Warehouse
 from feedloom.streaming.ingest import stream_ingest
@@ -66,11 +68,12 @@ def _init(store: Warehouse, options: argparse.Namespace) -> None:
 def _daily_run(store: Warehouse, options: argparse.Namespace) -> None:
     """Take in fetched snapshots, load their new items and republish the mart."""
     version = store.version
-    if options.landing:
-        fetched = new_landing_files(store, options.landing)
-    else:
-        fetched = read_parquet(store.spark, options.snapshots, FEED_SNAPSHOTS)
-    daily_run(store, fetched, _sources(store, options), options.as_of)
+    with temporary_staging():
+        if options.landing:
+            fetched = new_landing_files(store, options.landing)
+        else:
+            fetched = read_parquet(store.spark, options.snapshots, FEED_SNAPSHOTS)
+        daily_run(store, fetched, _sources(store, options), options.as_of)
     _log_written(store, version, FEED_FILES, SKIPPED_SNAPSHOTS, EMPTY_FILES, NEWS, QUARANTINED_ENTRIES)
 
 
@@ -87,6 +90,26 @@ def _backfill(store: Warehouse, options: argparse.Namespace) -> None:
     _log_written(store, version, NEWS, QUARANTINED_ENTRIES)
 
 
+def _load_all_formats(store: Warehouse, options: argparse.Namespace) -> None:
+    """Load the new items of the stored snapshots, also of those that are Atom or damaged."""
+    version, sources = store.version, source_table(store.spark, _sources(store, options))
+    load_all_formats(store, read_table(store.spark, store.root, FEED_SNAPSHOTS), sources)
+    _log_written(store, version, NEWS, QUARANTINED_ENTRIES)
+
+
+def _unblock(store: Warehouse, options: argparse.Namespace) -> None:
+    """Quarantine future-dated news and load the backlog that they held up."""
+    version, sources = store.version, source_table(store.spark, _sources(store, options))
+    unblock_sources(store, *read_tables(store.spark, store.root, FEED_ENTRIES, FEED_SNAPSHOTS), sources)
+    _log_written(store, version, QUARANTINED_NEWS, QUARANTINED_ENTRIES)
+
+
+def _edit_categories(store: Warehouse, options: argparse.Namespace) -> None:
+    """Add and rename categories, assign labels to them and republish the mart."""
+    edits = CategoryEdits(dict(options.rename), options.add, dict(options.assign))
+    edit_categories(store, edits, _sources(store, options), options.as_of)
+
+
 def _apply_edits(store: Warehouse, options: argparse.Namespace) -> None:
     """Merge curators' edits into the label map."""
     version = store.version
@@ -161,14 +184,19 @@ def _parser() -> argparse.ArgumentParser:
     fetched = daily.add_mutually_exclusive_group(required=True)
     fetched.add_argument("--landing", help="a folder with one file per snapshot")
     fetched.add_argument("--snapshots", help="a Parquet table of snapshots")
-    daily.add_argument("--as-of", type=int, default=int(time.time()), help="epoch seconds; by default, now")
     stream = command(_stream_ingest)
     stream.add_argument("--inbox", required=True, help="the folder in which the files arrive")
     stream.add_argument("--interval", help="such as '5 minutes'; by default, stop after catching up")
     backfill = command(_backfill)
     backfill.add_argument("--entries", required=True, help="a Parquet table of feed entries")
     backfill.add_argument("--name", default="backfill", help="the name under which progress is recorded")
-    for loading in (daily, stream, backfill):
+    edit = command(_edit_categories)
+    edit.add_argument("--add", action="append", default=[], metavar="NAME", help="a category to add")
+    edit.add_argument("--rename", action="append", default=[], nargs=2, metavar=("OLD", "NEW"))
+    edit.add_argument("--assign", action="append", default=[], nargs=2, metavar=("LABEL", "NAME"))
+    for publishing in (daily, edit):
+        publishing.add_argument("--as-of", type=int, default=int(time.time()), help="epoch seconds; by default, now")
+    for loading in (daily, stream, backfill, edit, command(_load_all_formats), command(_unblock)):
         loading.add_argument("--sources", nargs="+", help="the publishers, in order; by default, the stored list")
     command(_apply_edits).add_argument("--edits", required=True, help="a Parquet table of label edits")
     command(_delete_files).add_argument("--requests", required=True, help="a Parquet table with a file_id column")

@@ -25,3 +25,28 @@ def round_half_even(value: Column | str) -> Column:
     Spark's ``round`` and ``bround`` work on the decimal text of the value and differ from this on some halves.
     """
     return F.rint(as_column(value) * 100) / 100
+
+
+def pairwise_mean(values: str) -> Column:
+    """The mean of an array of doubles, given in SQL, to the last bit as NumPy computes it; 0 for no values.
+
+    More than 128 values are halved at a multiple of eight, and the sums of the halves are added. Fewer are added in
+    eight interleaved lanes, which are combined as a tree before the leftovers follow. Each part below carries the
+    number of ``joins`` that are due once its sum is on the stack.
+    """
+    half, whole = "int(size(part.terms) div 16 * 8)", "int(size(part.terms) div 8 * 8)"
+    halve = f"""flatten(transform(parts, part -> IF(size(part.terms) <= 128, array(part), array(
+        named_struct('terms', slice(part.terms, 1, {half}), 'joins', 0),
+        named_struct('terms', slice(part.terms, {half} + 1, size(part.terms)), 'joins', part.joins + 1)))))"""
+    parts = f"""aggregate(array_repeat(0, int(log2(size({values}) / 32 + 1))),
+        array(named_struct('terms', {values}, 'joins', 0)), (parts, level) -> {halve})"""
+    a, b, c, d, e, f, g, h = (
+        f"aggregate(filter(part.terms, (term, at) -> at < {whole} AND at % 8 = {lane}), 0D, (sum, term) -> sum + term)"
+        for lane in range(8)
+    )
+    lanes = f"(({a} + {b}) + ({c} + {d})) + (({e} + {f}) + ({g} + {h}))"
+    part_sum = f"aggregate(slice(part.terms, {whole} + 1, 8), {lanes}, (sum, term) -> sum + term)"
+    push = f"""aggregate(array_repeat(0, part.joins), concat(array({part_sum}), stack),
+        (sums, due) -> concat(array(sums[1] + sums[0]), slice(sums, 3, size(sums))))"""
+    total = f"aggregate({parts}, CAST(array() AS array<double>), (stack, part) -> {push})[0]"
+    return F.expr(f"IF(size({values}) > 0, {total} / size({values}), 0D)")

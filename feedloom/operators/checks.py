@@ -21,11 +21,21 @@ def pending_files(files: DataFrame, checks: DataFrame) -> DataFrame:
     return files.join(checks.where(~F.col("not_empty")), "file_id", "left_semi")
 
 
+def with_check_state(files: DataFrame, checks: DataFrame) -> DataFrame:
+    """Add to ledger rows their ``stored`` flags and the ``action`` that a check amounts to, null if none is due."""
+    action = F.when(F.col("stored").isNull(), "inserted").when(~F.col("stored.not_empty"), "rechecked")
+    stored = checks.select("file_id", F.struct(*FLAGS).alias("stored"))
+    return files.join(stored, "file_id", "left").withColumn("action", action)
+
+
 def files_to_check(files: DataFrame, checks: DataFrame) -> DataFrame:
-    """The ledger rows that are pending or have no check row, with the ``action`` that a check amounts to."""
-    known = checks.select("file_id", "not_empty", F.lit("rechecked").alias("action"))
-    due = files.join(known, "file_id", "left").where(F.col("action").isNull() | ~F.col("not_empty"))
-    return due.drop("not_empty").fillna("inserted", ["action"])
+    """The ledger rows that are pending or have no check row, ``with_check_state``."""
+    return with_check_state(files, checks).dropna(subset="action")
+
+
+def flags_changed() -> Column:
+    """True for a rechecked file whose new flags differ from its ``stored`` ones."""
+    return (F.col("action") == "rechecked") & (F.col("stored") != F.struct(*FLAGS))
 
 
 def check_not_empty(pending: DataFrame, sizes: DataFrame) -> DataFrame:

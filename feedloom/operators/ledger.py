@@ -18,10 +18,9 @@ def with_byte_count(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("byte_count", F.length("content").cast("long"))
 
 
-def bodies_of(files: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """``file_id`` and ``content`` for each of the stored or materialized ``files`` that has a snapshot."""
-    wanted = WorkList(files.select("file_id", "file_name"), "file_name")
-    return wanted.join(snapshots.select("file_name", "content")).drop("file_name")
+def bodies_of(files: WorkList, snapshots: DataFrame) -> DataFrame:
+    """``file_id`` and ``content`` for each of the ledger rows, listed by ``file_name``, that has a snapshot."""
+    return files.join(snapshots.select("file_name", "content")).select("file_id", "content")
 
 
 def register_files(files: DataFrame, snapshots: DataFrame) -> DataFrame:

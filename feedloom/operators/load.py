@@ -9,12 +9,15 @@ positions that each file segment contributes and the id at which they start. A s
 shuffles the texts, then fills and numbers all segments independently.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.columns import names_that_hold
 from feedloom.functions.dates import parse_pub_date
 from feedloom.operators.checks import passed_checks
+from feedloom.operators.distribution import join_stored, prefilter_by_ids
 from feedloom.operators.entries import (
     LENGTH_RULES,
     SEGMENT,
@@ -32,6 +35,8 @@ from feedloom.operators.watermarks import eligible_files, passed_files
 from feedloom.schemas import NEWS, QUARANTINED_ENTRIES
 from feedloom.scratch import materialize
 
+FUTURE_DATE = "future_date"
+
 _LIMITED_FIELDS = [name for name, _ in LENGTH_RULES.values()]
 
 
@@ -45,11 +50,18 @@ def staged_items(entries: DataFrame, *other_columns: str) -> DataFrame:
     return with_label(entries).select("file_id", "pos", *TEXT_FIELDS, published, *other_columns)
 
 
-def feed_items(parsed: DataFrame) -> DataFrame:
-    """The output of ``read_feeds`` as items (see ``staged_items``), each still with its file's ``status``."""
+def feed_items(parsed: DataFrame, *other_columns: str) -> DataFrame:
+    """Parsed feeds as items (see ``staged_items``)."""
     published = _published(F.col("pub_date").isNotNull(), F.when(F.col("pub_ts").isNull(), F.col("pub_date")))
     dated = parsed.withColumn("pub_ts", parse_pub_date("pub_date"))
-    return dated.select("file_id", "pos", *TEXT_FIELDS, published, "status")
+    return dated.select("file_id", "pos", *TEXT_FIELDS, published, *other_columns)
+
+
+def refuse_future_dates(items: DataFrame, files: DataFrame) -> DataFrame:
+    """Make the load quarantine the items whose own or inherited date is after their file was fetched."""
+    fetched = join_stored(items, files.select("file_id", "request_ts"), ["file_id"])
+    marked = F.col("published").withField("is_future", F.col("published.pub_ts") > F.col("request_ts"))
+    return fetched.withColumn("published", marked).drop("request_ts")
 
 
 def incremental_load(items: DataFrame, files: DataFrame) -> DataFrame:
@@ -60,11 +72,13 @@ def incremental_load(items: DataFrame, files: DataFrame) -> DataFrame:
     """
     fields = [*TEXT_FIELDS, "published"]
     items = items.select("file_id", "pos", *fields).dropna(subset="pos")
-    segments = pack_segments(items, fields).join(_plan_load(items, files), SEGMENT)
+    planned = _plan_load(items, files)
+    wanted = prefilter_by_ids(items, planned.rows.select("file_id"), planned.row_count)
+    segments = pack_segments(wanted, fields).join(_with_first_ids(planned), SEGMENT)
     turn = F.nullif(F.array_position("accepted", F.col("pos")), F.lit(0))
     numbered = unpack_segments(segments).withColumn("news_id", F.col("last_news_id") + turn)
     filled = fill_fields(numbered, fields).fillna("", TEXT_FIELDS)
-    rules = broken_rules(F.col("published.pub_ts"))
+    rules = _item_rules()
     is_accepted = F.col("news_id").isNotNull()
     return filled.where(is_accepted | F.greatest(*rules.values())).select(
         "source",
@@ -72,7 +86,8 @@ def incremental_load(items: DataFrame, files: DataFrame) -> DataFrame:
         "file_id",
         "pos",
         *TEXT_FIELDS,
-        "published.*",
+        "published.pub_ts",
+        "published.pub_date",
         F.when(is_accepted, "accepted").otherwise("quarantined").alias("outcome"),
         F.when(~is_accepted, names_that_hold(rules)).alias("reasons"),
     )
@@ -139,7 +154,13 @@ def accepted_links(items: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _published(present: Column, unreadable_text: Column) -> Column:
-    return F.when(present, F.struct("pub_ts", unreadable_text.alias("pub_date"))).alias("published")
+    on_time = F.lit(False).alias("is_future")
+    return F.when(present, F.struct("pub_ts", unreadable_text.alias("pub_date"), on_time)).alias("published")
+
+
+def _item_rules(length_of: Callable[[str], Column] = F.char_length) -> dict[str, Column]:
+    is_future = F.coalesce("published.is_future", F.lit(False))
+    return broken_rules(F.col("published.pub_ts"), length_of) | {FUTURE_DATE: is_future}
 
 
 def _item_times(items: DataFrame, *other_fields: str) -> DataFrame:
@@ -150,7 +171,7 @@ def _item_times(items: DataFrame, *other_fields: str) -> DataFrame:
     lengths = [F.char_length(name).alias(name) for name in _LIMITED_FIELDS]
     fields = [*_LIMITED_FIELDS, "published", *other_fields]
     narrow = items.select("file_id", "pos", *lengths, "published", *other_fields)
-    is_invalid = F.greatest(*broken_rules(F.col("published.pub_ts"), length_of=F.col).values())
+    is_invalid = F.greatest(*_item_rules(length_of=F.col).values())
     return (
         fill_fields(unpack_segments(pack_segments(narrow, fields)), fields)
         .select(*SEGMENT, "pos", F.when(~is_invalid, F.col("published.pub_ts")).alias("valid_ts"), *other_fields)
@@ -179,17 +200,21 @@ def _kept_segments(times: DataFrame, files: DataFrame) -> DataFrame:
     return kept.withColumn("watermark", F.greatest("watermark_before", "newest_before"))
 
 
-def _plan_load(items: DataFrame, files: DataFrame) -> DataFrame:
-    """The segments that have something to store, with their ``accepted`` positions and the ``last_news_id`` before."""
+def _plan_load(items: DataFrame, files: DataFrame) -> OrderedRows:
+    """The segments that have something to store, in load order and with their ``accepted`` positions."""
     above_watermark = F.filter("risers", lambda item: item["valid_ts"] > F.col("watermark"))
-    accepts = F.size("accepted")
     segments = (
         _kept_segments(_item_times(items), files)
         .withColumn("accepted", F.sort_array(above_watermark["pos"], asc=False))
-        .where((accepts > 0) | F.col("has_invalid"))
+        .where((F.size("accepted") > 0) | F.col("has_invalid"))
         .select("source", *SEGMENT, "accepted", "last_news_id")
     )
-    in_order = OrderedRows.of(segments, ["source"], ["file_id", F.desc("segment")])
-    counted = in_order.running_sum("accepted_so_far", accepts).rows
+    return OrderedRows.of(segments, ["source"], ["file_id", F.desc("segment")])
+
+
+def _with_first_ids(planned: OrderedRows) -> DataFrame:
+    """The planned segments, each with the ``last_news_id`` before its own."""
+    accepts = F.size("accepted")
+    counted = planned.running_sum("accepted_so_far", accepts).rows
     last_news_id = F.col("last_news_id") + F.col("accepted_so_far") - accepts
     return counted.withColumn("last_news_id", last_news_id).drop("accepted_so_far")

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.numbers import ratio_half_up, round_half_even, zero_if_missing
+from feedloom.functions.numbers import pairwise_mean, ratio_half_up, round_half_even, zero_if_missing
 from feedloom.functions.time import in_last_24h, iso_weekday, utc_day
-from feedloom.operators.labels import categorize_news, mapped_labels
+from feedloom.operators.labels import LABEL, categorize_news, mapped_labels
 from feedloom.operators.registry import source_array
 
 WEEKDAY_COLUMNS = ("mon_count", "tue_count", "wed_count", "thu_count", "fri_count", "sat_count", "sun_count")
@@ -70,30 +70,23 @@ def source_figures(daily: DataFrame, peak_by: str = "news_count") -> DataFrame:
 
 
 def category_figures(daily: DataFrame, categories: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """One row per category with its figures over all sources, and ``by_source``, a map of each source's counts.
+    """One row per category with its figures over all sources, and ``by_source``, an array of each source's counts.
 
     ``mean_daily_count`` is the unweighted average of the sources' own rounded means, zeros included. They are
-    added in the order of ``sources``, which makes the floating-point result reproducible.
+    added in a way that the order of ``sources`` fixes, which makes the floating-point result reproducible.
     """
     # One shuffle by category serves the window and both aggregations.
     per_source = source_figures(with_category_day_count(daily.repartition("category_id")), "category_day_count")
-    source_entry = F.struct("source", F.struct(*SOURCE_COUNTS, "mean_daily_count"))
+    found = F.map_from_entries(F.collect_list(F.struct("source", F.struct(*SOURCE_COUNTS, "mean_daily_count"))))
+    listed = F.map_from_arrays(source_array(sources), source_array(sources))
     figures = per_source.groupBy("category_id").agg(
         *[F.sum(name).alias(name) for name in (*SOURCE_COUNTS, *WEEKDAY_COLUMNS)],
         F.max("peak")["day"].alias("peak_date"),
-        F.map_from_entries(F.collect_list(source_entry)).alias("by_source"),
-    )
-    sum_of_means = F.aggregate(
-        source_array(sources),
-        F.lit(0.0),
-        lambda total, source: total + zero_if_missing(F.col("by_source")[source]["mean_daily_count"]),
-    )
-    return (
-        categories.join(figures, "category_id", "left")
-        .fillna(0)
-        .withColumn("mean_daily_count", round_half_even(sum_of_means / max(len(sources), 1)))
-        .select(*CATEGORY_COLUMNS, "by_source")
+        F.map_values(F.map_zip_with(listed, found, lambda source, _, counts: counts)).alias("by_source"),
     )
+    means = figures.withColumn("means", F.transform("by_source.mean_daily_count", zero_if_missing))
+    averaged = means.withColumn("mean_daily_count", round_half_even(pairwise_mean("means")))
+    return categories.join(averaged, "category_id", "left").fillna(0).select(*CATEGORY_COLUMNS, "by_source")
 
 
 def source_column(source: str, count: str) -> str:
@@ -106,14 +99,13 @@ def source_column(source: str, count: str) -> str:
 
 
 def source_pivot(figures: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Spread the ``by_source`` map into two columns per source, 0 where a source has no news."""
-    listed = figures.withColumn("by_source", F.transform(source_array(sources), lambda name: F.col("by_source")[name]))
+    """Spread the ``by_source`` array into two columns per source, 0 where a source has no news."""
     counts = [
         f"coalesce(by_source[{index}].{count}, 0) AS `{source_column(source, count)}`"
         for index, source in enumerate(sources)
         for count in SOURCE_COUNTS
     ]
-    return listed.selectExpr("*", *counts).drop("by_source")
+    return figures.selectExpr("*", *counts).drop("by_source")
 
 
 def category_mart(
@@ -124,6 +116,25 @@ def category_mart(
     return source_pivot(category_figures(daily, categories, sources), sources)
 
 
+def mart_from_summary(
+    summary: DataFrame,
+    news: DataFrame,
+    category_map: DataFrame,
+    categories: DataFrame,
+    sources: Sequence[str],
+    as_of: int,
+) -> DataFrame:
+    """``category_mart`` from the ``news_count`` per label and ``pub_day``. Of ``news``, only the last day is read."""
+    recent = last_24h(news, as_of).select(*LABEL, utc_day("pub_ts"), F.lit(0), F.lit(1))
+    counts = summary.select(*LABEL, "pub_day", "news_count", F.lit(0).alias("last_24h_count")).union(recent)
+    daily = (
+        counted_news(counts, category_map, categories, sources)
+        .groupBy("category_id", "source", "pub_day")
+        .agg(*(F.sum(name).alias(name) for name in ("news_count", "last_24h_count")))
+    )
+    return source_pivot(category_figures(daily, categories, sources), sources)
+
+
 def counted_news(news: DataFrame, category_map: DataFrame, categories: DataFrame, sources: Sequence[str]) -> DataFrame:
     """The news that the mart counts, with their ``category_id``. The source filter prunes a partitioned table."""
     return categorize_news(news.where(F.col("source").isin(*sources)), mapped_labels(category_map, categories))
@@ -151,22 +162,32 @@ def unfold_mart(mart: DataFrame, sources: Sequence[str]) -> DataFrame:
     return unfolded.withColumns(own_counts).drop("counts")
 
 
-def category_source_grid(categories: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Each category once per listed source."""
-    return categories.withColumn("source", F.explode(source_array(sources)))
+def category_source_grid(categories: DataFrame, feed_sources: DataFrame) -> DataFrame:
+    """Each row of ``feed_sources`` once per ``category_id``."""
+    category_ids = feed_sources.withColumn("category_ids", categories.agg(F.collect_list("category_id")).scalar())
+    return category_ids.select(F.explode("category_ids").alias("category_id"), *feed_sources.columns)
 
 
-def source_category_mart(daily: DataFrame, categories: DataFrame, sources: Sequence[str]) -> DataFrame:
+def source_category_mart(daily: DataFrame, categories: DataFrame, feed_sources: DataFrame) -> DataFrame:
     """The mart's figures for every category and single source, with zeros where the pair has no news."""
     figures = source_figures(daily).withColumn("peak", F.col("peak.day")).withColumnRenamed("peak", "peak_date")
-    grid = category_source_grid(categories.select("category_id"), sources)
+    grid = category_source_grid(categories, feed_sources.select("source"))
     return grid.join(figures, grid.columns, "left").fillna(0)
 
 
-def mean_daily_by_category(daily: DataFrame, categories: DataFrame, sources: Sequence[str]) -> DataFrame:
+def mean_daily_by_category(daily: DataFrame, categories: DataFrame, feed_sources: DataFrame) -> DataFrame:
     """The mart's average of per-source averages, beside ``pooled_mean``, the true number of news per active day."""
-    active = daily.groupBy("category_id").agg(F.count_distinct("pub_day").alias("active_days"))
-    figures = category_figures(daily, categories, sources).join(active, "category_id", "left")
-    pooled_mean = (F.col("total_count") / F.col("active_days")).alias("pooled_mean")
-    columns = ("category_id", "category_name", "total_count", "active_days", "mean_daily_count")
-    return figures.select(*columns, pooled_mean).fillna(0)
+    grid = category_source_grid(categories, feed_sources.select("source", "list_pos"))
+    in_order = F.sort_array(F.collect_list(F.struct("list_pos", "source", "mean_daily_count")))
+    means = (
+        grid.join(source_figures(daily), ["category_id", "source"], "left")
+        .fillna(0)
+        .groupBy("category_id")
+        .agg(in_order["mean_daily_count"].alias("means"))
+        .select("category_id", round_half_even(pairwise_mean("means")).alias("mean_daily_count"))
+    )
+    totals = daily.groupBy("category_id").agg(
+        F.sum("news_count").alias("total_count"), F.count_distinct("pub_day").alias("active_days")
+    )
+    figures = categories.join(totals, "category_id", "left").join(means, "category_id", "left")
+    return figures.withColumn("pooled_mean", F.col("total_count") / F.col("active_days")).fillna(0)

@@ -15,30 +15,33 @@ _ITEM = rf"(?s){_OPAQUE}|(<item(?:\s[^>]*)?>(?:[^<]++|{_OPAQUE}|<(?!/?item[\s>]|
 
 
 def recover_malformed_feeds(snapshots: DataFrame) -> DataFrame:
-    """The RSS items that can still be read from malformed bodies, with titles and descriptions as plain text.
+    """The items of ``salvage_items``, with descriptions as plain text and their dates read."""
+    salvaged = salvage_items(snapshots.select("file_name", "source", "content"))
+    return salvaged.withColumns({"description": html_to_text("description"), "pub_ts": parse_pub_date("pub_date")})
+
+
+def salvage_items(bodies: DataFrame) -> DataFrame:
+    """Replace ``content`` by the RSS items that can still be read from it if it is malformed. Titles are plain text.
 
     Only elements that reach their end tag are used, so a text that the cut runs through is absent instead of
     shortened. ``is_complete`` is false for an item without its own end tag. An item with neither a title nor
     a link is left out; ``pos`` still counts it.
     """
-    diagnosed = diagnose_bodies(snapshots.select("file_name", "source", "content", F.col("content").alias("body")))
-    items = diagnosed.where(F.col("status") == "malformed").select(
-        "file_name", "source", F.posexplode(_outside_opaque(decode_utf8("body"), _ITEM)).alias("pos", "item")
-    )
+    others = bodies.drop("content").columns
+    malformed = diagnose_bodies(bodies.withColumn("body", F.col("content"))).where(F.col("status") == "malformed")
+    items = malformed.select(*others, F.posexplode(_outside_opaque(decode_utf8("body"), _ITEM)).alias("pos", "item"))
     elements = ("category", "title", "link", "description", "pubDate")
     found = items.withColumns({name: _first_element(name) for name in elements})
-    recovered = found.where(F.coalesce("title", "link").isNotNull()).select(
-        "file_name",
-        "source",
+    return found.where(F.coalesce("title", "link").isNotNull()).select(
+        *others,
         "pos",
         F.col("item").rlike(r"</item\s*>\z").alias("is_complete"),
         element_text("category").alias("raw_category"),
         html_to_text(element_text("title")).alias("title"),
         element_text("link").alias("link"),
-        html_to_text(element_text("description")).alias("description"),
+        element_text("description").alias("description"),
         element_text("pubDate").alias("pub_date"),
     )
-    return recovered.withColumn("pub_ts", parse_pub_date("pub_date"))
 
 
 def _outside_opaque(text: Column | str, pattern: str) -> Column:

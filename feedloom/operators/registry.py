@@ -1,27 +1,22 @@
 """The configured publishers, as a table or as an ordered list of names."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Each listed source adds two columns to the mart, which bounds how long the list can usefully be.
-MAX_LISTED_SOURCES = 10_000
-
 
 def source_names(feed_sources: DataFrame) -> list[str]:
-    """The names in their configured order."""
-    listed = feed_sources.orderBy("list_pos", "source").take(MAX_LISTED_SOURCES + 1)
-    if len(listed) > MAX_LISTED_SOURCES:
-        raise ValueError(f"more than {MAX_LISTED_SOURCES} sources are configured")
-    return [row.source for row in listed]
+    """The names in their configured order, for the mart, whose columns they become. All else joins to the table."""
+    return [source for _, source in sorted(feed_sources.select("list_pos", "source").collect())]
 
 
 def source_array(sources: Sequence[str]) -> Column:
-    """The names as an array literal."""
+    """The names as one array literal, however many they are."""
     if isinstance(sources, str) or len(set(sources)) != len(sources):
         raise ValueError("sources must be a list of distinct names")
-    return F.lit(list(sources)).cast("array<string>")
+    return F.from_json(F.lit(json.dumps(list(sources))), "array<string>")
 
 
 def source_table(spark: SparkSession, sources: Sequence[str]) -> DataFrame:

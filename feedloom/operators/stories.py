@@ -24,11 +24,6 @@ def stored_versions(news: DataFrame) -> DataFrame:
     return first_per_group(with_link(news), STORY, [F.desc("news_id")]).select(*STORY, *_VALUES)
 
 
-def first_sightings(entries: DataFrame) -> DataFrame:
-    """Each story's first entry in load order."""
-    return first_per_group(with_link(entries), STORY, ["file_id", F.desc("pos")])
-
-
 def last_sightings(entries: DataFrame) -> DataFrame:
     """Each story's last entry in load order."""
     return first_per_group(with_link(entries), STORY, [F.desc("file_id"), "pos"])

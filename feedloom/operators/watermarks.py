@@ -1,6 +1,6 @@
 """Each source's load watermark, the newest publication time stored for it, and the files that it lets through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.checks import passed_checks
@@ -8,7 +8,7 @@ from feedloom.operators.checks import passed_checks
 
 def source_watermarks(news: DataFrame, feed_sources: DataFrame) -> DataFrame:
     """Per configured source: ``watermark``, ``last_news_id`` and ``news_count``, all 0 without news."""
-    return feed_sources.select("source").join(_extents(news), "source", "left").fillna(0)
+    return feed_sources.select("source").join(extents(news, "source"), "source", "left").fillna(0)
 
 
 def passed_files(files: DataFrame, checks: DataFrame) -> DataFrame:
@@ -55,18 +55,28 @@ def watermark_status(marks: DataFrame, files: DataFrame) -> DataFrame:
 
 def advance_watermarks(marks: DataFrame, added_news: DataFrame) -> DataFrame:
     """The marks after a load, from the news that it added instead of from the whole history."""
-    return (
-        marks.unionByName(_extents(added_news))
-        .groupBy("source")
-        .agg(
-            F.max("watermark").alias("watermark"),
-            F.max("last_news_id").alias("last_news_id"),
-            F.sum("news_count").alias("news_count"),
-        )
-    )
+    return merge_extents(marks.unionByName(extents(added_news, "source")), "source")
+
+
+def summary_watermarks(summary: DataFrame, feed_sources: DataFrame) -> DataFrame:
+    """``source_watermarks``, from extents of any finer grain instead of from the news."""
+    return feed_sources.select("source").join(merge_extents(summary, "source"), "source", "left").fillna(0)
 
 
-def _extents(news: DataFrame) -> DataFrame:
-    return news.groupBy("source").agg(
+def extents(news: DataFrame, *keys: Column | str) -> DataFrame:
+    return news.groupBy(*keys).agg(
         F.max("pub_ts").alias("watermark"), F.max("news_id").alias("last_news_id"), F.count("*").alias("news_count")
     )
+
+
+def merge_extents(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.max("watermark").alias("watermark"),
+        F.max("last_news_id").alias("last_news_id"),
+        F.sum("news_count").alias("news_count"),
+    )
+
+
+def future_dated(news: DataFrame, files: DataFrame) -> DataFrame:
+    """The news dated after the fetch that brought them, with its ``request_ts``."""
+    return news.join(files.select("file_id", "request_ts"), "file_id").where(F.col("pub_ts") > F.col("request_ts"))

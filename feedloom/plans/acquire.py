@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.distribution import join_stored
 from feedloom.operators.ledger import archive_rows, register_files
 from feedloom.schemas import ARCHIVE, FEED_FILES, SKIPPED_SNAPSHOTS, Table
-from feedloom.scratch import stage
+from feedloom.scratch import materialize, materialize_measured, stage
 from feedloom.sources.catalog import stored_bodies
 from feedloom.sources.landing import scan_snapshots
 from feedloom.sources.warehouse import Warehouse
@@ -25,10 +26,33 @@ def acquire_snapshots(store: Warehouse, snapshots: DataFrame) -> None:
 
 
 def archive_snapshots(store: Warehouse, snapshots: DataFrame, archive: Table = ARCHIVE) -> None:
-    """Keep each body once per name, as valid UTF-8. Equal bodies under different names are all kept."""
-    store.append_missing(archive, archive_rows(snapshots), ["file_name"])
+    """Keep each body once per name, as valid UTF-8. Equal bodies under different names are all kept.
+
+    A body that was empty when first seen, such as a download in progress, gives way to its content.
+    """
+    if not store.has(archive):
+        store.append(archive, archive_rows(snapshots))
+        return
+    # Names are compared without the bodies, and the few that are known already are then taken to them.
+    known = store.read(archive).select("file_name", "byte_count").join(snapshots, "file_name", "left_semi")
+    known, (known_count, empty_count) = materialize_measured(known, F.count("*"), F.count_if(F.col("byte_count") == 0))
+    with store.transaction():
+        if empty_count:
+            sized = snapshots.where(F.length("content") > 0).select("file_name")
+            filled = materialize(join_stored(sized, known.where("byte_count = 0"), ["file_name"], "left_semi"))
+            store.rewrite(
+                archive,
+                lambda rows: rows.where("byte_count = 0").join(filled, "file_name", "left_semi"),
+                lambda rows: join_stored(rows, filled, ["file_name"], "left_anti"),
+            )
+            known = materialize(known.join(filled, "file_name", "left_anti"))
+        new = join_stored(snapshots, known, ["file_name"], "left_anti") if known_count else snapshots
+        store.append(archive, archive_rows(new))
 
 
 def new_landing_files(store: Warehouse, folder: str) -> DataFrame:
-    """The snapshots in a landing folder that have not been taken in yet. Only these are opened, and only once."""
-    return stage(scan_snapshots(store.spark, folder, except_names=stored_bodies(store)), "snapshots")
+    """The snapshots in a landing folder that are new or no longer empty. No file with archived content is opened."""
+    stored = stored_bodies(store)
+    found = stage(scan_snapshots(store.spark, folder, except_names=stored.where("byte_count > 0")), "snapshots")
+    newly_empty = found.where(F.length("content") == 0).join(stored.where("byte_count = 0"), "file_name", "left_anti")
+    return found.where(F.length("content") > 0).union(stage(newly_empty, "empty-snapshots"))

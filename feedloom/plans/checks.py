@@ -1,12 +1,14 @@
 """Keeping the check table up to date. Each job also lists in ``EMPTY_FILES`` the files it found without content."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedloom.operators import checks
+from feedloom.operators.distribution import WorkList
 from feedloom.operators.feeds import diagnose_bodies
 from feedloom.operators.ledger import bodies_of
 from feedloom.schemas import EMPTY_FILES, FEED_FILES, FILE_CHECKS
-from feedloom.scratch import materialize
+from feedloom.scratch import materialize, materialize_measured
 from feedloom.sources.warehouse import Warehouse
 
 
@@ -14,25 +16,38 @@ def recheck_empty_files(store: Warehouse, sizes: DataFrame) -> DataFrame:
     """Set ``not_empty`` of the pending files from the ``byte_count`` per ``file_name``; return those files."""
     pending = checks.pending_files(store.read(FEED_FILES), store.read(FILE_CHECKS))
     results = materialize(checks.check_not_empty(pending, sizes))
-    save_results(store, results)
+    store.together(
+        lambda: store.replace(FILE_CHECKS, checks.update_file_checks(store.read(FILE_CHECKS), results)),
+        lambda: store.replace(EMPTY_FILES, checks.empty_files(results)),
+    )
     return results
 
 
 def check_new_files(store: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Run all three checks on the unchecked and the pending files; return those files."""
-    due = files_due(store)
-    results = materialize(checks.check_files(due, diagnose_bodies(bodies_of(due, snapshots))))
-    save_results(store, results)
+    due = WorkList.compute(checks.files_to_check(store.read(FEED_FILES), store.read(FILE_CHECKS)), "file_name")
+    results, changed_count = judge_files(due.rows, diagnose_bodies(bodies_of(due, snapshots)))
+    save_changes(store, results, changed_count)
     return results
 
 
-def files_due(store: Warehouse) -> DataFrame:
-    """The unchecked and the pending ledger rows, computed once."""
-    return materialize(checks.files_to_check(store.read(FEED_FILES), store.read(FILE_CHECKS)))
+def judge_files(due: DataFrame, diagnoses: DataFrame) -> tuple[DataFrame, int]:
+    """The due files with their new flags, computed once, and how many of the stored check rows that changes."""
+    results, (changed,) = materialize_measured(checks.check_files(due, diagnoses), F.count_if(checks.flags_changed()))
+    return results, changed
 
 
-def save_results(store: Warehouse, results: DataFrame) -> None:
-    store.together(
-        lambda: store.replace(FILE_CHECKS, checks.update_file_checks(store.read(FILE_CHECKS), results)),
-        lambda: store.replace(EMPTY_FILES, checks.empty_files(results)),
-    )
+def save_changes(store: Warehouse, results: DataFrame, changed_count: int) -> None:
+    """Append the new check rows, and rewrite only the Parquet files that hold the rows whose flags have changed."""
+    changed = results.where(checks.flags_changed()).select(FILE_CHECKS.columns)
+
+    def save_flags() -> None:
+        if changed_count:
+            store.rewrite(
+                FILE_CHECKS,
+                lambda rows: rows.where(~F.col("not_empty")).join(changed, "file_id", "left_semi"),
+                lambda rows: rows.join(changed, "file_id", "left_anti"),
+            )
+        store.append(FILE_CHECKS, results.where((F.col("action") == "inserted") | checks.flags_changed()))
+
+    store.together(save_flags, lambda: store.replace(EMPTY_FILES, checks.empty_files(results)))

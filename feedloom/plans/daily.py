@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import zero_if_missing
-from feedloom.operators.checks import all_checks_pass, check_files
+from feedloom.operators.checks import FLAGS, all_checks_pass, with_check_state
+from feedloom.operators.distribution import WorkList
 from feedloom.operators.load import incremental_load
 from feedloom.operators.registry import source_table
-from feedloom.operators.watermarks import files_after_watermark
+from feedloom.operators.watermarks import summary_watermarks
 from feedloom.plans import checks, load
 from feedloom.plans.acquire import acquire_snapshots
 from feedloom.plans.labels import register_labels
-from feedloom.plans.mart import rebuild_mart
-from feedloom.schemas import NEWS
-from feedloom.scratch import materialize
+from feedloom.plans.mart import refresh_mart
+from feedloom.plans.summary import current_summary
+from feedloom.schemas import FEED_FILES, FILE_CHECKS
+from feedloom.scratch import materialize, stage, temporary_staging
 from feedloom.sources.catalog import stored_bodies
 from feedloom.sources.warehouse import Warehouse
 
@@ -24,29 +26,38 @@ def daily_run(store: Warehouse, snapshots: DataFrame, sources: Sequence[str], as
     """Archive, register and check the snapshots, load their new items, register labels and republish the mart.
 
     Every step finds its work in the stored tables and commits by itself. A run that was stopped anywhere is
-    completed by starting it again, and running it twice changes no table.
+    completed by starting it again, and running it twice changes no table. Watermarks, labels and the mart come from
+    the summary of the news, so only the new ones and those of the last day are read.
     """
-    acquire_snapshots(store, snapshots)
-    check_and_load(store, sources)
-    register_labels(store)
-    rebuild_mart(store, sources, as_of)
-
-
-def check_and_load(store: Warehouse, sources: Sequence[str]) -> None:
-    """Check the files that are due and load the eligible ones, parsing each archived body once for both."""
-    marks = load.current_watermarks(store.read(NEWS), source_table(store.spark, sources))
-    due, already_eligible = checks.files_due(store), load.files_to_load(store, marks)
-    wanted = due.select("file_id", "file_name").unionByName(already_eligible.select("file_id", "file_name"))
-
-    # Empty and missing files stay due forever. Settling them by size keeps old parts of the archive unread.
-    bodies = stored_bodies(store)
-    sized = materialize(wanted.join(bodies.select("file_name", "byte_count"), "file_name"))
-    empty = sized.where(F.col("byte_count") == 0).select("file_id", F.lit("empty").alias("status"))
-    items = load.parse_files(sized.where(F.col("byte_count") > 0), bodies)
-
-    parsed = items.where(zero_if_missing("pos") == 0).select("file_id", "status")
-    results = materialize(check_files(due, parsed.unionByName(empty)))
-    checks.save_results(store, results)
-
-    newly_eligible = files_after_watermark(results.where(all_checks_pass()), marks).select(already_eligible.columns)
-    load.append_news(store, materialize(incremental_load(items, already_eligible.unionByName(newly_eligible))))
+    ingest_snapshots(store, snapshots, source_table(store.spark, sources))
+    summary = current_summary(store)
+    # New labels have no category yet, so the mart need not wait for them.
+    store.together(lambda: register_labels(store, summary), lambda: refresh_mart(store, sources, as_of))
+
+
+def ingest_snapshots(store: Warehouse, snapshots: DataFrame, feed_sources: DataFrame) -> None:
+    """Archive, register, check and load, for any number of sources. Each archived body is parsed once for both."""
+    store.together(lambda: acquire_snapshots(store, snapshots), lambda: current_summary(store))
+    with temporary_staging():
+        work = _files_to_visit(store, stage(summary_watermarks(current_summary(store), feed_sources), "watermarks"))
+        items = load.parse_files(work, stored_bodies(store))
+
+        parsed = items.where(zero_if_missing("pos") == 0).select("file_id", "status")
+        empty = work.rows.where(F.col("byte_count") == 0).select("file_id", F.lit("empty").alias("status"))
+        files = work.rows.drop("file_name").withColumnRenamed("ledger_name", "file_name")
+        results, changed_count = checks.judge_files(files.dropna(subset="action"), parsed.unionByName(empty))
+        checks.save_changes(store, results, changed_count)
+
+        passed = files.where("action IS NULL").unionByName(results.where(all_checks_pass()).drop(*FLAGS))
+        load.append_news(store, materialize(incremental_load(items, passed.where("request_ts > watermark"))))
+
+
+def _files_to_visit(store: Warehouse, marks: DataFrame) -> WorkList:
+    """The ledger rows that are due for a check or eligible already, with their marks and archived ``byte_count``."""
+    ledger = with_check_state(store.read(FEED_FILES), store.read(FILE_CHECKS)).join(marks, "source", "left")
+    is_eligible = all_checks_pass() & (F.col("request_ts") > F.col("watermark"))
+    wanted = ledger.select("*", "stored.*").where(F.col("action").isNotNull() | is_eligible).drop(*FLAGS)
+    sized = wanted.join(stored_bodies(store).select("file_name", "byte_count"), "file_name", "left")
+    # Empty and missing files stay due forever. Leaving their names out keeps old parts of the archive unread.
+    names = {"ledger_name": F.col("file_name"), "file_name": F.when(F.col("byte_count") > 0, F.col("file_name"))}
+    return WorkList.compute(sized.withColumns(names), "file_name")

@@ -1,16 +1,35 @@
 """Maintaining the label map."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from feedloom.operators import labels
+from feedloom.operators.categories import CategoryEdits
+from feedloom.plans.mart import refresh_mart
 from feedloom.schemas import CATEGORIES, CATEGORY_MAP, LABEL_DECISIONS, NEWS, QUARANTINED_EDITS
 from feedloom.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
 
-def register_labels(store: Warehouse) -> None:
-    """Add the labels of the stored news that the map lacks, and leave existing mappings as they are."""
-    store.append(CATEGORY_MAP, labels.register_categories(store.read(CATEGORY_MAP), store.read(NEWS)))
+def register_labels(store: Warehouse, used: DataFrame | None = None) -> None:
+    """Add the labels that the map lacks, of ``used`` or else of the stored news. Existing mappings stay as they are."""
+    used = store.read(NEWS) if used is None else used
+    store.append(CATEGORY_MAP, labels.register_categories(store.read(CATEGORY_MAP), used))
+
+
+def edit_categories(store: Warehouse, edits: CategoryEdits, sources: Sequence[str], as_of: int) -> None:
+    """Rename and add categories and assign labels to them in one commit, then republish the mart."""
+    categories = materialize(edits.apply_to_categories(store.read(CATEGORIES), store.read(CATEGORY_MAP)))
+    assign = edits.label_assigner(categories)
+    # The curators' earlier decisions on these labels are overruled too, or their next edits would bring them back.
+    mappings = filter(store.has, (CATEGORY_MAP, LABEL_DECISIONS))
+    store.together(
+        partial(store.replace, CATEGORIES, categories),
+        *[partial(store.replace, table, assign(store.read(table))) for table in mappings],
+    )
+    refresh_mart(store, sources, as_of)
 
 
 def apply_label_edits(store: Warehouse, edits: DataFrame) -> None:

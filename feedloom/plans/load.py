@@ -4,6 +4,7 @@ A load commits its news and its quarantined items together, so a file is either
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +13,70 @@ from feedloom.operators import load
 from feedloom.operators.distribution import WorkList
 from feedloom.operators.entries import files_with_invalid_entries, invalid_entries
 from feedloom.operators.feeds import read_feeds
+from feedloom.operators.formats import read_any_format
 from feedloom.operators.ledger import bodies_of
-from feedloom.operators.watermarks import advance_watermarks, eligible_files, source_watermarks
-from feedloom.schemas import FEED_FILES, FILE_CHECKS, NEWS, QUARANTINED_ENTRIES
-from feedloom.scratch import materialize, stage
+from feedloom.operators.watermarks import (
+    advance_watermarks,
+    eligible_files,
+    extents,
+    future_dated,
+    source_watermarks,
+    summary_watermarks,
+)
+from feedloom.schemas import FEED_FILES, FILE_CHECKS, NEWS, NEWS_KEY, QUARANTINED_ENTRIES, QUARANTINED_NEWS
+from feedloom.scratch import materialize, stage, temporary_staging
 from feedloom.sources.warehouse import Warehouse
 
 
 def load_snapshots(store: Warehouse, snapshots: DataFrame, feed_sources: DataFrame) -> None:
     """Load the new items of the checked ledger files. Only bodies fetched after their source's watermark are parsed."""
-    files = files_to_load(store, current_watermarks(store.read(NEWS), feed_sources))
-    append_news(store, materialize(load.incremental_load(parse_files(files, snapshots), files)))
+    with temporary_staging():
+        marks = current_watermarks(store.read(NEWS), feed_sources)
+        files = WorkList.compute(eligible_files(store.read(FEED_FILES), store.read(FILE_CHECKS), marks), "file_name")
+        append_news(store, materialize(load.incremental_load(parse_files(files, snapshots), files.rows)))
+
+
+def load_all_formats(store: Warehouse, snapshots: DataFrame, feed_sources: DataFrame) -> DataFrame:
+    """``load_snapshots`` for RSS, Atom and damaged feeds alike, whatever their format check says.
+
+    All formats share their source's watermark and order. Returns the ``origin`` of each ``file_id`` with items.
+    """
+    with temporary_staging():
+        marks = current_watermarks(store.read(NEWS), feed_sources)
+        checks = store.read(FILE_CHECKS).withColumn("format_ok", F.lit(True))
+        files = WorkList.compute(eligible_files(store.read(FEED_FILES), checks, marks), "file_name")
+        items = read_any_format(bodies_of(files, snapshots))
+        append_news(store, materialize(load.incremental_load(load.feed_items(items), files.rows)))
+        return materialize(items.select("file_id", "origin").distinct())
 
 
 def load_staged_entries(store: Warehouse, entries: DataFrame, feed_sources: DataFrame) -> None:
     """Load the new ones among entries that were parsed elsewhere."""
-    files = files_to_load(store, current_watermarks(store.read(NEWS), feed_sources))
-    append_news(store, judge_entries(entries, files))
+    with temporary_staging():
+        files = files_to_load(store, current_watermarks(store.read(NEWS), feed_sources))
+        append_news(store, judge_entries(entries, files))
+
+
+def unblock_sources(store: Warehouse, entries: DataFrame, snapshots: DataFrame, feed_sources: DataFrame) -> None:
+    """Move the news dated after their own fetch to ``QUARANTINED_NEWS``, and load the backlog that they held up.
+
+    A file's items are its staged entries or, without any, those of its snapshot. Future-dated items are quarantined
+    too, so they cannot block the source again. New ids follow the removed ones, and everything is one commit.
+    """
+    with temporary_staging(), store.transaction():
+        before, ledger = store.read(NEWS), store.read(FEED_FILES)
+        doomed = stage(future_dated(before, ledger).select(NEWS_KEY), "future-dated")
+        removed = before.join(doomed, NEWS_KEY, "left_semi").withColumn("reason", F.lit(load.FUTURE_DATE))
+        find, remove = (partial(_join, doomed, how) for how in ("left_semi", "left_anti"))
+        store.together(lambda: store.append(QUARANTINED_NEWS, removed), lambda: store.rewrite(NEWS, find, remove))
+
+        spent_ids = doomed.withColumnRenamed("news_id", "last_news_id")
+        known = extents(store.read(NEWS), "source").unionByName(spent_ids, allowMissingColumns=True)
+        files = files_to_load(store, stage(summary_watermarks(known, feed_sources), "watermarks"))
+        staged = load.staged_items(files.prefilter(entries))
+        unparsed = files.rows.join(staged.select("file_id").distinct(), "file_id", "left_anti")
+        items = staged.unionByName(parse_files(WorkList.compute(unparsed, "file_name"), snapshots).drop("status"))
+        append_news(store, materialize(load.incremental_load(load.refuse_future_dates(items, files.rows), files.rows)))
 
 
 def backfill_news(
@@ -45,21 +93,21 @@ def backfill_news(
     """
     done = store.progress(name)
     marks = source_watermarks(store.read(NEWS), feed_sources)
-    for last_file_id in _range_ends(_after(entries, done), entries_per_commit):
-        marks = stage(marks, "watermarks")
-        in_range = F.col("file_id") <= last_file_id
-        ledger = _after(store.read(FEED_FILES), done).where(in_range)
-        files = materialize(eligible_files(ledger, store.read(FILE_CHECKS), marks))
-        loaded = judge_entries(entries, files)
-        with store.transaction():
-            append_news(store, loaded)
-            store.record_progress(name, last_file_id)
-        done, marks = last_file_id, advance_watermarks(marks, load.project_news(loaded))
+    with temporary_staging():
+        for last_file_id in _range_ends(_after(entries, done), entries_per_commit):
+            marks = stage(marks, "watermarks")
+            ledger = _after(store.read(FEED_FILES), done).where(F.col("file_id") <= last_file_id)
+            files = WorkList.compute(eligible_files(ledger, store.read(FILE_CHECKS), marks), "file_id")
+            loaded = judge_entries(entries, files)
+            with store.transaction():
+                append_news(store, loaded)
+                store.record_progress(name, last_file_id)
+            done, marks = last_file_id, advance_watermarks(marks, load.project_news(loaded))
 
 
 def quarantine_entries(store: Warehouse, entries: DataFrame) -> None:
     """Quarantine every staged entry that could not be stored, whether or not a load would get to its file."""
-    affected = WorkList(materialize(files_with_invalid_entries(entries)), "file_id")
+    affected = WorkList.compute(files_with_invalid_entries(entries), "file_id")
     save_quarantined(store, invalid_entries(affected.prefilter(entries)))
 
 
@@ -68,20 +116,19 @@ def current_watermarks(news: DataFrame, feed_sources: DataFrame) -> DataFrame:
     return stage(source_watermarks(news, feed_sources), "watermarks")
 
 
-def files_to_load(store: Warehouse, marks: DataFrame) -> DataFrame:
-    """The eligible ledger rows with their source's marks, computed once."""
-    return materialize(eligible_files(store.read(FEED_FILES), store.read(FILE_CHECKS), marks))
+def files_to_load(store: Warehouse, marks: DataFrame) -> WorkList:
+    """The eligible ledger rows with their source's marks, listed by ``file_id``."""
+    return WorkList.compute(eligible_files(store.read(FEED_FILES), store.read(FILE_CHECKS), marks), "file_id")
 
 
-def parse_files(files: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Parse the bodies of ledger rows once, for all the steps that read the result."""
-    return stage(load.feed_items(read_feeds(bodies_of(files, snapshots))), "items")
+def parse_files(files: WorkList, snapshots: DataFrame) -> DataFrame:
+    """Parse the bodies of ledger rows, listed by ``file_name``, once for all the steps that read the result."""
+    return stage(load.feed_items(read_feeds(bodies_of(files, snapshots)), "status"), "items")
 
 
-def judge_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
+def judge_entries(entries: DataFrame, files: WorkList) -> DataFrame:
     """Compute which staged entries of the eligible ``files`` are accepted or quarantined."""
-    wanted = WorkList(files.select("file_id"), "file_id").prefilter(entries)
-    return materialize(load.incremental_load(load.staged_items(wanted), files))
+    return materialize(load.incremental_load(load.staged_items(files.prefilter(entries)), files.rows))
 
 
 def append_news(store: Warehouse, loaded: DataFrame) -> None:
@@ -97,6 +144,10 @@ def save_quarantined(store: Warehouse, rejected: DataFrame) -> None:
     store.append_missing(QUARANTINED_ENTRIES, rejected, ["file_id", "pos"])
 
 
+def _join(keys: DataFrame, how: str, rows: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, how)
+
+
 def _after(rows: DataFrame, file_id: int | None) -> DataFrame:
     return rows if file_id is None else rows.where(F.col("file_id") > file_id)
 

@@ -1,6 +1,6 @@
 """Deleting with cascades, importing per-source tables and compacting the news."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import zero_if_missing
 from feedloom.operators.constraints import cascade_delete, deleted_files
+from feedloom.plans.summary import compact_summary
 from feedloom.schemas import (
     CATEGORIES,
     CATEGORY_MAP,
@@ -17,19 +18,22 @@ from feedloom.schemas import (
     NEWS,
     NEWS_BY_MONTH,
     QUARANTINED_ENTRIES,
+    QUARANTINED_NEWS,
     SKIPPED_SNAPSHOTS,
     Table,
 )
-from feedloom.scratch import stage
+from feedloom.scratch import stage, temporary_staging
 from feedloom.sources.tables import read_source_tables
 from feedloom.sources.warehouse import Warehouse
 
 
 def delete_files(store: Warehouse, requests: DataFrame) -> None:
     """Remove the requested files from the ledger, together with their checks and all that was loaded from them."""
-    # Staging gives Spark the true size of the id list, so it broadcasts a short one and leaves the news in place.
-    deleted = stage(deleted_files(requests, store.read(FEED_FILES)), "deleted-files")
-    _delete_everywhere(store, (FEED_FILES, FILE_CHECKS, NEWS, QUARANTINED_ENTRIES), deleted, "file_id")
+    with temporary_staging():
+        # Staging gives Spark the true size of the id list, so it broadcasts a short one and leaves the news in place.
+        deleted = stage(deleted_files(requests, store.read(FEED_FILES)), "deleted-files")
+        tables = (FEED_FILES, FILE_CHECKS, NEWS, QUARANTINED_ENTRIES, QUARANTINED_NEWS)
+        _delete_everywhere(store, tables, deleted, "file_id")
 
 
 def delete_categories(store: Warehouse, names: Sequence[str]) -> DataFrame:
@@ -40,9 +44,9 @@ def delete_categories(store: Warehouse, names: Sequence[str]) -> DataFrame:
     return removed_labels
 
 
-def import_source_tables(store: Warehouse, paths: Mapping[str, str]) -> None:
-    """Make the news table out of one table per source, given each source's path."""
-    store.replace(NEWS, read_source_tables(store.spark, paths))
+def import_source_tables(store: Warehouse, root: str, tables: DataFrame) -> None:
+    """Make the news table out of the folders in ``root`` that ``tables`` (source, table) names."""
+    store.replace(NEWS, read_source_tables(store.spark, root, tables))
 
 
 def compact_news(store: Warehouse, everything: bool = False) -> None:
@@ -57,9 +61,10 @@ def compact_news(store: Warehouse, everything: bool = False) -> None:
 
 
 def compact_bookkeeping(store: Warehouse) -> None:
-    """Merge the parts that every run adds to the ledger, the label map and the quarantine."""
-    for table in filter(store.has, (FEED_FILES, CATEGORY_MAP, QUARANTINED_ENTRIES, SKIPPED_SNAPSHOTS)):
+    """Merge the parts that every run adds to the ledger, the checks, the label map, the quarantine and the summary."""
+    for table in filter(store.has, (FEED_FILES, FILE_CHECKS, CATEGORY_MAP, QUARANTINED_ENTRIES, SKIPPED_SNAPSHOTS)):
         store.replace(table, store.read(table).hint("rebalance"))
+    compact_summary(store)
 
 
 def monthly_inventory(store: Warehouse) -> DataFrame:
@@ -79,7 +84,7 @@ def monthly_inventory(store: Warehouse) -> DataFrame:
 
 
 def _delete_everywhere(store: Warehouse, tables: Sequence[Table], deleted: DataFrame, key: str) -> None:
-    """Delete by key from all tables in one commit, rewriting only the parts that hold a deleted key."""
+    """Delete by key from all tables in one commit, rewriting only the Parquet files that hold a deleted key."""
 
     def doomed(rows: DataFrame) -> DataFrame:
         return rows.join(deleted.select(key), key, "left_semi")

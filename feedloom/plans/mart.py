@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.time import utc_month, window_bounds
 from feedloom.operators import mart
-from feedloom.schemas import CATEGORIES, CATEGORY_MAP, DAILY_COUNTS, MART, NEWS
+from feedloom.plans.summary import current_summary
+from feedloom.schemas import CATEGORIES, CATEGORY_MAP, DAILY_COUNTS, MART, NEWS, NEWS_BY_MONTH
 from feedloom.sources.warehouse import Warehouse
 
 
@@ -16,6 +18,14 @@ def rebuild_mart(store: Warehouse, sources: Sequence[str], as_of: int) -> None:
     publish_mart(store, mart.category_mart(*tables, sources, as_of))
 
 
+def refresh_mart(store: Warehouse, sources: Sequence[str], as_of: int) -> None:
+    """Publish what ``rebuild_mart`` would, from the summary and the news of the last day."""
+    months = [utc_month(F.lit(bound)) for bound in window_bounds(as_of)]
+    recent = store.read(NEWS_BY_MONTH).where(F.col("pub_month").between(*months))
+    tables = current_summary(store), recent, store.read(CATEGORY_MAP), store.read(CATEGORIES)
+    publish_mart(store, mart.mart_from_summary(*tables, sources, as_of))
+
+
 def publish_mart(store: Warehouse, rows: DataFrame) -> None:
     """Replace the published mart in one step. Columns are only ever added, so its readers keep working."""
     published_columns = store.read(MART).columns if store.has(MART) else []

@@ -1,13 +1,24 @@
 """Queries on the incremental load: what it appends, and why it leaves out the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.analytics import stories, upkeep
 from feedloom.operators import entries, ledger, load, watermarks
+from feedloom.operators.distribution import join_lookup
 from feedloom.plans import load as load_jobs
 from feedloom.plans.stories import upsert_stories
 from feedloom.queries.inputs import read_configured, read_snapshots, read_watermarks, trial_warehouse
-from feedloom.schemas import FEED_ENTRIES, FEED_FILES, FEED_SOURCES, FILE_CHECKS, NEWS, QUARANTINED_ENTRIES
+from feedloom.schemas import (
+    FEED_ENTRIES,
+    FEED_FILES,
+    FEED_SNAPSHOTS,
+    FEED_SOURCES,
+    FILE_CHECKS,
+    NEWS,
+    QUARANTINED_ENTRIES,
+    QUARANTINED_NEWS,
+)
 from feedloom.sources.catalog import read_table, read_tables
 
 
@@ -50,6 +61,26 @@ def load_staged_entries(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(NEWS, after_version=version)
 
 
+def load_all_feed_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The news that loading RSS, Atom and damaged snapshots together appends, each with the format it came from."""
+    store = trial_warehouse(spark, folder, FEED_FILES, FILE_CHECKS, NEWS)
+    version = store.version
+    origins = load_jobs.load_all_formats(store, read_snapshots(spark, folder), read_table(spark, folder, FEED_SOURCES))
+    return store.read(NEWS, after_version=version).join(origins, "file_id").select(*NEWS.columns, "origin")
+
+
+def unblock_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The future-dated news that a repair has 'removed', and the waiting items that it has then 'loaded'."""
+    store = trial_warehouse(spark, folder, FEED_FILES, FILE_CHECKS, NEWS)
+    version, last_ids = store.version, watermarks.extents(store.read(NEWS), "source").select("source", "last_news_id")
+    entries, feed_sources = read_tables(spark, folder, FEED_ENTRIES, FEED_SOURCES)
+    load_jobs.unblock_sources(store, entries, read_snapshots(spark, folder), feed_sources)
+    # What was written includes the old rows of the Parquet files that lost one.
+    written = join_lookup(store.read(NEWS, after_version=version), last_ids, ["source"], "left")
+    loaded = written.where("last_news_id IS NULL OR news_id > last_news_id").select(*NEWS.columns, F.lit("loaded"))
+    return store.read(QUARANTINED_NEWS).select(*NEWS.columns, F.lit("removed").alias("action")).union(loaded)
+
+
 def carry_forward_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged entry with its absent fields filled from the entry loaded before it."""
     return entries.carry_forward_fields(read_table(spark, folder, FEED_ENTRIES))
@@ -93,8 +124,9 @@ def future_dated_news(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redundant_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger files that gave no news and that no load will visit again, which are safe to delete."""
-    return upkeep.redundant_files(*read_tables(spark, folder, FEED_FILES, NEWS), read_watermarks(spark, folder))
+    """The files of configured sources that are safe to delete: they gave no news and hold no story that is lacking."""
+    tables = read_tables(spark, folder, NEWS, FEED_ENTRIES, FEED_SNAPSHOTS)
+    return upkeep.redundant_files(read_configured(spark, folder, FEED_FILES), *tables)
 
 
 def _load_state(spark: SparkSession, folder: str) -> list[DataFrame]:

@@ -158,9 +158,3 @@ SELECT n.source, news_id, n.file_id, title, pub_ts, pub_ts - f.request_ts AS sec
     ) AS fetches_blocked
 FROM news n JOIN feed_files f ON f.file_id = n.file_id WHERE pub_ts > f.request_ts
 """
-
-REDUNDANT_FILES = f"""
-WITH {STORED_MARKS}
-SELECT feed_files.* FROM feed_files JOIN marks USING (source)
-WHERE request_ts <= watermark AND file_id NOT IN (SELECT file_id FROM news)
-"""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.time import iso_weekday, utc_day
 from feedloom.operators import mart
+from feedloom.operators.categories import CategoryEdits, category_changes
 from feedloom.operators.constraints import deleted_files
-from feedloom.plans import daily
+from feedloom.plans import daily, labels
 from feedloom.plans import mart as mart_jobs
 from feedloom.queries.inputs import AS_OF, read_counted_news, read_source_names, trial_warehouse
 from feedloom.schemas import (
@@ -17,6 +18,7 @@ from feedloom.schemas import (
     DAILY_COUNTS,
     FEED_FILES,
     FEED_SNAPSHOTS,
+    FEED_SOURCES,
     FILE_CHECKS,
     FILE_DELETIONS,
     MART,
@@ -24,6 +26,12 @@ from feedloom.schemas import (
 )
 from feedloom.sources.catalog import read_table, read_tables
 
+EXAMPLE_EDITS = CategoryEdits(
+    renames={"Travel": "Travel & Leisure"},
+    additions=("Football", "Readers' letters"),
+    assignments={"Football": "Football", "Футбол": "Football"},
+)
+
 _MART_INPUTS = (NEWS, CATEGORY_MAP, CATEGORIES)
 
 
@@ -72,6 +80,19 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return report.select(*published.columns, "source_loaded_count").fillna(0)
 
 
+def edit_categories(
+    spark: SparkSession, folder: str, edits: CategoryEdits = EXAMPLE_EDITS, as_of: int = AS_OF
+) -> DataFrame:
+    """Each category after adding, renaming and assigning labels: what happened to it, its labels and its figures."""
+    store = trial_warehouse(spark, folder, *_MART_INPUTS)
+    before = store.read(CATEGORIES)
+    labels.edit_categories(store, edits, read_source_names(spark, folder), as_of)
+    label_counts = store.read(CATEGORY_MAP).groupBy("category_id").agg(F.count("*").alias("label_count"))
+    figures = store.read(MART).select("category_id", *mart.SOURCE_COUNTS, "mean_daily_count", "peak_date")
+    changes = category_changes(before, store.read(CATEGORIES))
+    return changes.join(label_counts, "category_id", "left").fillna(0).join(figures, "category_id")
+
+
 def categorize_news(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table behind the mart: every counted news row with its category, UTC day and weekday."""
     named = read_counted_news(spark, folder).join(read_table(spark, folder, CATEGORIES), "category_id")
@@ -109,6 +130,6 @@ def refresh_daily_counts(spark: SparkSession, folder: str, counted_until: int =
     return store.read(DAILY_COUNTS)
 
 
-def _figure_inputs(spark: SparkSession, folder: str, as_of: int) -> tuple[DataFrame, DataFrame, list[str]]:
+def _figure_inputs(spark: SparkSession, folder: str, as_of: int) -> list[DataFrame]:
     counts = mart.daily_by_source(read_counted_news(spark, folder), as_of)
-    return counts, read_table(spark, folder, CATEGORIES), read_source_names(spark, folder)
+    return [counts, *read_tables(spark, folder, CATEGORIES, FEED_SOURCES)]

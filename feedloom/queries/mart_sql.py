@@ -19,17 +19,30 @@ _SOURCE_MEAN = """
     CASE WHEN count(pub_ts) = 0 THEN 0
          ELSE ((200 * count(pub_ts) + count(DISTINCT pub_day)) // (2 * count(DISTINCT pub_day))) / 100 END"""
 
-# Needs a table "listed" of source and list_pos.
+# Eight interleaved lanes, combined as a tree, and then up to seven leftovers.
+_SUM_OF_LANES = "(({} + {}) + ({} + {})) + (({} + {}) + ({} + {})) + {} + {} + {} + {} + {} + {} + {}".format(
+    *(f"coalesce(max(total) FILTER (lane = {lane}), 0)" for lane in range(15))
+)
+
+# Needs a table "listed" of source and list_pos. It states the mean for up to 128 sources.
 FIGURES = f"""{MAPPED},
 counted AS (
     SELECT source, category_id, pub_ts, DATE '1970-01-01' + floor(pub_ts / 86400)::INT AS pub_day
     FROM news JOIN mapped USING (source, raw_category) JOIN listed USING (source)
 ),
 per_source AS (SELECT category_id, source, {_COUNTS}, {_SOURCE_MEAN} AS mean FROM counted GROUP BY category_id, source),
+placed AS (
+    SELECT source, row_number() OVER (ORDER BY list_pos, source) - 1 AS place, count(*) OVER () AS source_count,
+        CASE WHEN place < source_count // 8 * 8 THEN place % 8 ELSE 8 + place % 8 END AS lane
+    FROM listed
+),
+lanes AS (
+    SELECT category_id, source_count, lane, list_reduce(list(mean ORDER BY place), lambda a, b: a + b) AS total
+    FROM per_source JOIN placed USING (source) GROUP BY category_id, source_count, lane
+),
 means AS (
-    SELECT category_id,
-        round_even(sum(mean ORDER BY list_pos, source) / (SELECT count(*) FROM listed) * 100, 0) / 100 AS mean
-    FROM per_source JOIN listed USING (source) GROUP BY category_id
+    SELECT category_id, round_even(({_SUM_OF_LANES}) / source_count * 100, 0) / 100 AS mean
+    FROM lanes GROUP BY category_id, source_count
 ),
 peaks AS (
     SELECT category_id, pub_day AS peak_date FROM counted GROUP BY category_id, pub_day
@@ -116,3 +129,28 @@ GROUP BY ALL
 """
 
 DAILY_BY_CATEGORY = f"WITH {COUNTED} SELECT category_id, pub_day, count(*) AS news_count FROM counted GROUP BY ALL"
+
+EDIT_CATEGORIES = f"""
+WITH listed AS (FROM feed_sources),
+wanted (place, category_name) AS (VALUES (1, 'Football'), (2, 'Readers'' letters')),
+used_ids AS (SELECT category_id FROM categories UNION SELECT category_id FROM category_map),
+edited AS (
+    SELECT category_id, if(category_name = 'Travel', 'Travel & Leisure', category_name) AS category_name,
+        if(category_name = 'Travel', 'renamed', 'kept') AS action
+    FROM categories
+    UNION ALL
+    SELECT (SELECT coalesce(max(category_id), 0) FROM used_ids) + row_number() OVER (ORDER BY place), category_name,
+        'added'
+    FROM wanted ANTI JOIN categories USING (category_name)
+),
+edited_map AS (
+    SELECT source, raw_category, if(raw_category IN ('Football', 'Футбол'),
+        (SELECT min(category_id) FROM edited WHERE category_name = 'Football'), category_id) AS category_id
+    FROM category_map
+),
+published AS (WITH categories AS (FROM edited), category_map AS (FROM edited_map), {FIGURES} FROM figures)
+SELECT category_id, category_name, action,
+    (SELECT count(*) FROM edited_map m WHERE m.category_id = edited.category_id) AS label_count,
+    total_count, last_24h_count, mean_daily_count, peak_date
+FROM edited JOIN published USING (category_id, category_name)
+"""

@@ -32,6 +32,10 @@ class Table:
     def columns(self) -> list[str]:
         return [column.split()[0] for column in self.ddl.split(",")] if self.ddl else ["*"]
 
+    def laid_out_by(self, partition_by: tuple[str, ...]) -> "Table":
+        """The declaration of this table that is partitioned so, or else this one."""
+        return next((t for t in OTHER_LAYOUTS if (t.name, t.partition_by) == (self.name, partition_by)), self)
+
 
 FEED_SOURCES = Table("feed_sources", "source string, list_pos int, url string")
 CATEGORIES = Table("categories", "category_id bigint, category_name string")
@@ -55,6 +59,7 @@ NEWS = Table(
     partition_by=("source",),
     sort_by=("pub_ts",),
 )
+NEWS_KEY = ["source", "news_id"]
 
 INPUT_TABLES = (
     FEED_SOURCES,
@@ -77,6 +82,13 @@ NEWS_BY_MONTH = Table(
     sort_by=("pub_ts",),
     derived={"pub_month": lambda: utc_month("pub_ts")},
 )
+OTHER_LAYOUTS = (NEWS_BY_MONTH,)
+
+# All that the daily job has to know of the stored news. It is by label, so remapping one leaves it valid.
+NEWS_SUMMARY = Table(
+    "news_summary",
+    "source string, raw_category string, pub_day date, news_count bigint, watermark bigint, last_news_id bigint",
+)
 
 # A row group is parsed by one task, so small ones let many tasks share the bodies of a busy source.
 ARCHIVE = Table(
@@ -94,6 +106,7 @@ ACCEPTED_ENTRIES = Table(
     "pub_ts bigint",
 )
 QUARANTINED_ENTRIES = Table("quarantined_entries", f"{ACCEPTED_ENTRIES.ddl}, pub_date string, reasons array<string>")
+QUARANTINED_NEWS = Table("quarantined_news", f"{NEWS.ddl}, reason string")
 QUARANTINED_EDITS = Table("quarantined_edits", f"{LABEL_EDITS.ddl}, reason string")
 LABEL_DECISIONS = Table("label_decisions", LABEL_EDITS.ddl)
 CURRENT_STORIES = Table(

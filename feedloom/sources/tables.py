@@ -1,11 +1,13 @@
 """Reading declared tables from plain Parquet, as batches or as streams."""
 
+import re
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.distribution import join_lookup
 from feedloom.schemas import NEWS, Table
 from feedloom.sources.filesystem import Folder
 
@@ -33,9 +35,15 @@ def union_sources(frames_by_source: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def read_source_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The news of a store that keeps one table per source, given each source's path. A missing table adds nothing."""
-    empty = empty_table(spark, NEWS)
-    reader = spark.read.schema(empty.drop("source").schema)
-    frames = {source: reader.parquet(path) for source, path in paths.items() if Folder(spark, path).exists()}
-    return union_sources(frames).select(NEWS.columns) if frames else empty
+def read_source_tables(spark: SparkSession, root: str, tables: DataFrame) -> DataFrame:
+    """The news of a store that keeps one table per source, each a folder in ``root``, in one scan for them all.
+
+    ``tables`` gives each wanted ``source`` and the name of its ``table``. A missing table adds nothing.
+    """
+    empty, folder = empty_table(spark, NEWS), Folder(spark, root)
+    if not folder.exists():
+        return empty
+    rows = spark.read.schema(empty.drop("source").schema).option("recursiveFileLookup", True).parquet(root)
+    name = F.split("_metadata.file_path", "/+")[len(re.split("/+", folder.location.rstrip("/")))]
+    named = rows.withColumn("table", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+    return join_lookup(named, tables.select("source", "table"), ["table"]).select(NEWS.columns)

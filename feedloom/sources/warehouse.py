@@ -6,6 +6,7 @@ invisible, and nothing is overwritten or removed. A warehouse has one writer at
 """
 
 import copy
+import hashlib
 import json
 import threading
 import uuid
@@ -16,14 +17,14 @@ from contextlib import contextmanager
 from functools import lru_cache, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.schemas import Table
 from feedloom.sources.filesystem import Folder
 from feedloom.sources.tables import empty_table
 
-_FOLDER = "_folder"
+_FOLDER, _FILE = _ORIGIN = "_folder", "_file"
 
 
 class Warehouse:
@@ -49,7 +50,16 @@ class Warehouse:
     def read(self, table: Table, after_version: int = 0) -> DataFrame:
         """A table's rows, or only those written after a version. A table that was never written is empty."""
         parts = [part for part in self._parts(table) if part["version"] > after_version]
-        return self._read_parts(table, parts).drop(_FOLDER)
+        return self._read_parts(table, parts).drop(*_ORIGIN)
+
+    def bookmark(self, table: Table) -> str:
+        """Names a table's current rows, for ``read_since``."""
+        return _bookmark(self._parts(table))
+
+    def read_since(self, table: Table, bookmark: str | None) -> DataFrame | None:
+        """The rows appended after a bookmark; None without one, or if the rows before it have been rewritten."""
+        parts, known = self._parts(table), int(bookmark.partition(":")[0]) if bookmark else 0
+        return self._read_parts(table, parts[known:]).drop(*_ORIGIN) if _bookmark(parts[:known]) == bookmark else None
 
     def append(self, table: Table, rows: DataFrame) -> None:
         with self.transaction():
@@ -67,19 +77,29 @@ class Warehouse:
     def rewrite(
         self, table: Table, find: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Apply ``change`` to those parts of a table in which ``find`` selects a row, and leave the others alone."""
+        """Apply ``change`` to those Parquet files of a table in which ``find`` selects a row, keeping their layout.
+
+        The changed rows become a new part, and the parts that they came from note which files are ``superseded``.
+        """
         with self.transaction():
-            parts = self._parts(table)
-            if not parts:
-                return
-            folders = {row[0] for row in find(self._read_parts(table, parts)).select(_FOLDER).distinct().collect()}
-            self._rewrite_parts(table, [part for part in parts if part["folder"] in folders], change)
+            parts, files = self._parts(table), defaultdict(list)
+            if parts:
+                for folder, file in find(self._read_parts(table, parts)).select(*_ORIGIN).distinct().collect():
+                    files[folder].append(file)
+            for layout in sorted({tuple(part["partition_by"]) for part in parts if part["folder"] in files}):
+                alike = [part for part in parts if part["folder"] in files and tuple(part["partition_by"]) == layout]
+                rows = self._read_parts(table, alike).where(_is_among([f for p in alike for f in files[p["folder"]]]))
+                parts.append(self._write(table.laid_out_by(layout), change(rows.drop(*_ORIGIN))))
+                for part in alike:
+                    part["superseded"] = sorted([*part.get("superseded", []), *files[part["folder"]]])
 
     def repartition(self, table: Table) -> None:
         """Merge the parts that are not partitioned as ``table`` declares into one that is."""
         with self.transaction():
-            others = [part for part in self._parts(table) if tuple(part["partition_by"]) != table.partition_by]
-            self._rewrite_parts(table, others, lambda rows: rows)
+            parts = self._parts(table)
+            if others := [part for part in parts if tuple(part["partition_by"]) != table.partition_by]:
+                merged = self._write(table, self._read_parts(table, others))
+                self._set_parts(table, [*(part for part in parts if part not in others), merged])
 
     def adopt(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet data without copying it. That data is only read, and must not change."""
@@ -93,11 +113,11 @@ class Warehouse:
             home = Folder(self.spark, f"{origin.root}/{table.name}").location
             self._set_parts(table, [{"home": home, **part, "version": self.version} for part in origin._parts(table)])
 
-    def progress(self, name: str) -> int | None:
+    def progress(self, name: str) -> int | str | None:
         """The position that a job last recorded under this name."""
         return self._state()["progress"].get(name)
 
-    def record_progress(self, name: str, position: int) -> None:
+    def record_progress(self, name: str, position: int | str) -> None:
         """Note how far a job got. Inside the job's transaction, this lets it recognize work that it has done."""
         with self.transaction():
             self._state()["progress"][name] = position
@@ -157,11 +177,6 @@ class Warehouse:
     def _set_parts(self, table: Table, parts: list[dict]) -> None:
         self._thread.pending["tables"][table.name] = parts
 
-    def _rewrite_parts(self, table: Table, parts: list[dict], change: Callable[[DataFrame], DataFrame]) -> None:
-        if parts:
-            changed = self._write(table, change(self._read_parts(table, parts).drop(_FOLDER)))
-            self._set_parts(table, [*(part for part in self._parts(table) if part not in parts), changed])
-
     def _write(self, table: Table, rows: DataFrame) -> dict:
         folder = f"batch=v{self.version}-{uuid.uuid4().hex[:12]}"
         rows = rows.withColumns({name: derive() for name, derive in table.derived.items()}).select(table.columns)
@@ -173,13 +188,14 @@ class Warehouse:
         return {"folder": folder, "partition_by": list(table.partition_by), "version": self.version}
 
     def _read_parts(self, table: Table, parts: list[dict]) -> DataFrame:
-        """One scan for all parts that share a layout, with the folder of each row's part."""
+        """One scan for all parts that share a layout, with the part and the file that each row is in."""
         folders = defaultdict(list)
         for part in parts:
             folders[part.get("home"), tuple(part["partition_by"])].append(part["folder"])
         scans = [self._scan(table, home, layout, tuple(names)) for (home, layout), names in folders.items()]
         if scans:
-            return reduce(DataFrame.unionByName, scans)
+            rows, superseded = reduce(DataFrame.unionByName, scans), [f for p in parts for f in p.get("superseded", [])]
+            return rows.where(~_is_among(superseded)) if superseded else rows
         if table.ddl is None:
             raise LookupError(f"{table.name} has not been written")
         return empty_table(self.spark, table)
@@ -188,16 +204,26 @@ class Warehouse:
         reader = self.spark.read.schema(table.ddl) if table.ddl else self.spark.read
         home = home or f"{self.root}/{table.name}"
         if folders == ("",):
-            rows, folder = reader.parquet(home), F.lit("")
+            rows, folder, file = reader.parquet(home), F.lit(""), F.col("_metadata.file_path")
         else:
             rows = reader.option("basePath", home).parquet(*[f"{home}/{name}" for name in folders])
             # Parts without any file yield no partition column.
             folder = F.concat(F.lit("batch="), "batch") if "batch" in rows.columns else F.lit("")
+            file = F.substring_index("_metadata.file_path", "/batch=", -1)
         restored = {name: derive() for name, derive in table.derived.items() if name not in layout}
         if "source" in layout:
             # A partition folder cannot tell '' from null, and no stored source is null.
             restored["source"] = F.coalesce("source", F.lit(""))
-        return rows.withColumns(restored).select(*table.columns, folder.alias(_FOLDER)).drop("batch")
+        return rows.withColumns(restored).select(*table.columns, folder.alias(_FOLDER), file.alias(_FILE)).drop("batch")
+
+
+def _is_among(files: list[str]) -> Column:
+    """A condition on the file alone, which Spark applies to the listing."""
+    return F.col(_FILE).isin(files)
+
+
+def _bookmark(parts: list[dict]) -> str:
+    return f"{len(parts)}:{hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:16]}"
 
 
 def _commit_name(version: int) -> str:

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.time import DAY, HOUR, period_number
 from feedloom.operators import mart
+from feedloom.operators.labels import categorize_news, mapped_labels
+from feedloom.operators.registry import of_sources
 from feedloom.plans.mart import publish_mart
 from feedloom.schemas import CATEGORIES, CATEGORY_MAP, Table
 from feedloom.scratch import materialize
@@ -32,12 +34,12 @@ def stream_category_mart(
     def republish(daily: DataFrame) -> None:
         publish_mart(store, mart.source_pivot(mart.category_figures(materialize(daily), categories, sources), sources))
 
-    daily = mart.daily_by_source(_counted(store, news, sources), as_of)
+    daily = mart.daily_by_source(mart.counted_news(news, store.read(CATEGORY_MAP), categories, sources), as_of)
     return start_job(store, "category_mart", daily, republish, interval, output_mode="complete")
 
 
 def stream_rolling_24h(
-    store: Warehouse, news: DataFrame, sources: Sequence[str], interval: str | None = None
+    store: Warehouse, news: DataFrame, feed_sources: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep in ``ROLLING_COUNTS`` each category's last-24-hour count at every full hour."""
 
@@ -46,7 +48,8 @@ def stream_rolling_24h(
         totals = parts.groupBy("category_id", "as_of_ts").agg(F.sum("last_24h_count").alias("last_24h_count"))
         store.replace(ROLLING_COUNTS, totals)
 
-    times = _counted(store, news, sources).select("category_id", "pub_ts")
+    labels = of_sources(mapped_labels(store.read(CATEGORY_MAP), store.read(CATEGORIES)), feed_sources)
+    times = categorize_news(news, labels).select("category_id", "pub_ts")
     return start_job(store, "rolling_24h", times, add_batch, interval)
 
 
@@ -89,7 +92,3 @@ def merge_sessions(spans: DataFrame, max_silence: int) -> DataFrame:
             F.max(F.when(opens, F.col("silence"))).alias("silence_before"),
         )
     )
-
-
-def _counted(store: Warehouse, news: DataFrame, sources: Sequence[str]) -> DataFrame:
-    return mart.counted_news(news, store.read(CATEGORY_MAP), store.read(CATEGORIES), sources)

@@ -1,6 +1,7 @@
 """Ingestion as streams: the whole daily job, the load alone, and the release of checked files."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators import load
 from feedloom.operators.checks import all_checks_pass
-from feedloom.operators.distribution import WorkList
-from feedloom.operators.stories import STORY, first_sightings
+from feedloom.operators.stories import STORY, with_link
 from feedloom.operators.watermarks import advance_watermarks, source_watermarks
 from feedloom.plans.daily import daily_run
 from feedloom.plans.load import files_to_load, judge_entries, save_quarantined
@@ -74,16 +74,15 @@ def stream_load_entries(
 def stream_first_seen_links(store: Warehouse, entries: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each story to ``FIRST_SEEN_LINKS`` once, when a feed first shows it. Files arrive by id.
 
-    A link may come back after any delay, so the table itself is the memory; executor state could never expire.
-    A small batch only scans the stored links, without shuffling them.
+    The stories seen so far are Spark's keyed state, so a batch looks up only its own links and never reads the
+    table. A link may come back after any delay, so the state does not expire; keep a large one in RocksDB.
     """
-
-    def emit_new(batch: DataFrame) -> None:
-        sightings = materialize(first_sightings(batch))
-        known = WorkList(sightings.select("link"), "link").prefilter(store.read(FIRST_SEEN_LINKS))
-        store.append(FIRST_SEEN_LINKS, sightings.join(known, STORY, "left_anti"))
-
-    return start_job(store, "first_seen_links", entries.select(FIRST_SEEN_LINKS.columns), emit_new, interval)
+    # The time is that of the batch, and stays the same when a batch is delivered again.
+    timed = with_link(entries).withColumn("seen_at", F.current_timestamp())
+    first = F.min(F.struct("seen_at", "file_id", -F.col("pos").cast("long"), "pos", "title", "pub_ts"))
+    stories = timed.groupBy(*STORY).agg(first.alias("first"), F.max("seen_at").alias("last_seen_at"))
+    new = stories.where(F.col("first.seen_at") == F.col("last_seen_at")).select(*STORY, "first.*")
+    return start_job(store, "first_seen_links", new, partial(store.append, FIRST_SEEN_LINKS), interval, "update")
 
 
 def stream_passed_files(

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict, namedtuple
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from email.utils import parsedate_to_datetime
 from itertools import combinations, groupby, permutations
@@ -82,22 +83,35 @@ def check(files: list, checks: list, snapshots: list) -> list[tuple]:
     return list(table.values())
 
 
-def load(sources: list[str], news: list, files: list, checks: list, snapshots: list) -> tuple[list[News], list[tuple]]:
-    """The news that a load appends, and the file id and position of each item that it quarantines."""
+def load(
+    sources: list[str],
+    news: list,
+    files: list,
+    checks: list,
+    snapshots: list,
+    other_items: Mapping[int, Mapping[int, tuple]] | None = None,
+    refuse_future: bool = False,
+) -> tuple[list[News], list[tuple]]:
+    """The news that a load appends, and the file id and position of each item that it quarantines.
+
+    ``other_items`` stands in for the RSS items of some files, by position; their dates may be numbers.
+    """
     bodies = {snapshot.file_name: snapshot.content for snapshot in snapshots}
     passed = {row[0] for row in checks if all(row[1:4])}
     added, quarantined = [], []
     for source in sources:
-        watermark = max((row.pub_ts for row in news if row.source == source), default=0)
+        watermark = max((row.pub_ts for row in news if row.source == source and row.pub_ts is not None), default=0)
         news_id = max((row.news_id for row in news if row.source == source), default=0)
         for file in sorted(files):
             if file.source != source or file.file_id not in passed or file.request_ts <= watermark:
                 continue
+            items = dict(enumerate(parse_feed(bodies.get(file.file_name, b""))[1]))
             fields = [""] * 5
-            for pos, item in reversed(list(enumerate(parse_feed(bodies.get(file.file_name, b""))[1]))):
+            for pos, item in sorted((other_items or {}).get(file.file_id, items).items(), reverse=True):
                 fields = [old if new is None else new for old, new in zip(fields, item)]
-                pub_ts = parse_date(fields[4])
-                if pub_ts is None or any(len(text) > limit for text, limit in zip(fields, (50, 500, 300))):
+                pub_ts = fields[4] if isinstance(fields[4], int) else parse_date(fields[4])
+                is_long = any(len(text) > limit for text, limit in zip(fields, (50, 500, 300)))
+                if pub_ts is None or is_long or refuse_future and pub_ts > file.request_ts:
                     quarantined.append((file.file_id, pos))
                 elif pub_ts > watermark:
                     watermark, news_id = pub_ts, news_id + 1

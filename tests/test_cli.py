@@ -3,7 +3,7 @@ import logging
 import pytest
 
 from feedloom.cli import main
-from feedloom.schemas import CATEGORIES, FILE_DELETIONS, LABEL_EDITS, NEWS
+from feedloom.schemas import CATEGORIES, FILE_DELETIONS, LABEL_EDITS, MART, NEWS
 from tests.frames import rows, rss
 from tests.odd_tables import write_table
 
@@ -29,6 +29,12 @@ def test_from_a_landing_folder_to_reports(spark, store, tmp_path, capsys, caplog
     main(["query", store.root, "parse_feed_items"])
     assert "goals" in capsys.readouterr().out
 
+    main(["edit-categories", store.root, "--rename", "Sport", "Games", "--add", "Goals", "--assign", "goals", "Goals"])
+    assert rows(store.read(MART), "category_name", "total_count") == [("Games", 0), ("Goals", 2)]
+    for command in ("load-all-formats", "unblock"):
+        main([command, store.root])
+    assert store.read(NEWS).count() == 2
+
     main(["delete-files", store.root, "--requests", write_table(tmp_path / "requests", FILE_DELETIONS, [(1, None)])])
     assert rows(store.read(NEWS)) == []
 

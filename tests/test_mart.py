@@ -1,11 +1,13 @@
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 
+from feedloom.functions.numbers import pairwise_mean
 from feedloom.operators import mart
 from feedloom.plans.mart import add_to_daily_counts, rebuild_mart, subtract_from_daily_counts
 from feedloom.schemas import CATEGORIES, CATEGORY_MAP, DAILY_COUNTS, MART, NEWS
-from tests.frames import Crash, CrashingWarehouse, frame, rows
+from tests.frames import Crash, CrashingWarehouse, evaluate, frame, rows
 
 SOURCES = ["alpha", "beta", "gamma"]
 
@@ -59,6 +61,21 @@ def test_sources_must_be_a_list_of_distinct_names(tables, sources):
         mart.category_mart(*tables.values(), sources, AS_OF)
 
 
+def test_means_are_added_up_exactly_as_numpy_does(spark):
+    draw = np.random.default_rng(0)
+    lists = [(draw.integers(10**6, size=n) / 100).tolist() for n in (*range(1, 40), 127, 128, 129, 257, 1031, 10_001)]
+    means = evaluate(spark, pairwise_mean("terms"), "terms array<double>", [*lists, []])
+    assert means == [*(np.mean(values) for values in lists), 0]
+
+
+def test_figures_per_source_have_no_limit_on_the_sources(spark, tables):
+    feed_sources = spark.range(10_001).selectExpr("string(id) AS source", "int(id) AS list_pos")
+    daily = mart.daily_by_source(feed_sources.selectExpr("1L AS category_id", "source", "0L AS pub_ts"), AS_OF)
+    assert mart.source_category_mart(daily, tables[CATEGORIES], feed_sources).count() == 30_003
+    means = mart.mean_daily_by_category(daily, tables[CATEGORIES], feed_sources)
+    assert rows(means)[0] == (1, "World", 10_001, 1, 1.0, 10_001.0)
+
+
 def test_columns_are_added_but_never_dropped(filled_store):
     for sources in (["alpha", "beta"], ["Beta"], ["beta"]):
         rebuild_mart(filled_store, sources, AS_OF)

@@ -1,7 +1,7 @@
 """The exact queries that SQL cannot state return the rows of their brute-force models."""
 
 import tempfile
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -62,6 +62,18 @@ def loaded_news(folder):
     return models.load(sources, *[rows_of(folder, t) for t in (NEWS, FEED_FILES, FILE_CHECKS, FEED_SNAPSHOTS)])[0]
 
 
+def repaired_news(folder):
+    news, files, checks, fetched = [rows_of(folder, table) for table in (NEWS, FEED_FILES, FILE_CHECKS, FEED_SNAPSHOTS)]
+    fetch_times, staged = {file.file_id: file.request_ts for file in files}, defaultdict(dict)
+    for entry in rows_of(folder, FEED_ENTRIES):
+        staged[entry.file_id][entry.pos] = ((entry.tags or [None])[0], *entry[4:])
+    removed = [row for row in news if row.pub_ts > fetch_times.get(row.file_id, row.pub_ts)]
+    undated = [row._replace(pub_ts=None) if row in removed else row for row in news]
+    sources = [row.source for row in rows_of(folder, FEED_SOURCES)]
+    added, _ = models.load(sources, undated, files, checks, fetched, staged, refuse_future=True)
+    return [(*row, "removed") for row in removed] + [(*row, "loaded") for row in added]
+
+
 def mart_after_daily_run(folder):
     tables = {table.name: rows_of(folder, table) for table in INPUT_TABLES}
     fetched, sources = tables["feed_snapshots"], [row.source for row in tables["feed_sources"]]
@@ -96,6 +108,7 @@ def propagated_tags(folder):
         (mart.daily_run, mart_after_daily_run),
         (stories.source_influence_rank, influence),
         (load.incremental_load, loaded_news),
+        (load.unblock_sources, repaired_news),
         (stories.story_clusters, clusters),
         (labels.propagate_label_categories, propagated_tags),
         (snapshots.acquire_snapshots, extended_ledger),
@@ -110,3 +123,42 @@ def test_query_matches_its_model(runs, query, model):
     expected = list(model(runs.folder))
     assert expected
     assert_same_rows(runs.result(query).rows, expected)
+
+
+def items_of_all_formats(runs) -> dict[str, tuple[str, dict[int, tuple]]]:
+    """By file name, the body's format and its items by position."""
+    salvaged = salvage_items(read_table(runs.spark, runs.folder, FEED_SNAPSHOTS)).drop("request_ts", "is_complete")
+    found = {"rss": feed_items(runs.folder), "atom": atom_entries(runs.folder), "salvaged": salvaged.collect()}
+    bodies = {}
+    for origin, items in found.items():
+        for file_name, _, pos, *fields in items:
+            bodies.setdefault(file_name, (origin, {}))[1][pos] = fields
+    return bodies
+
+
+@pytest.mark.parametrize("query", [load.load_all_feed_formats])
+def test_all_formats_load_under_one_watermark(runs, query):
+    news, files, checks = [rows_of(runs.folder, table) for table in (NEWS, FEED_FILES, FILE_CHECKS)]
+    bodies = items_of_all_formats(runs)
+    known = {file.file_id: bodies[file.file_name] for file in files if file.file_name in bodies}
+    sources, lenient = [row.source for row in rows_of(runs.folder, FEED_SOURCES)], [(*row[:3], True) for row in checks]
+    added, _ = models.load(sources, news, files, lenient, [], {file_id: body[1] for file_id, body in known.items()})
+    assert_same_rows(runs.result(query).rows, [(*row, known[row.file_id][0]) for row in added])
+
+
+@pytest.mark.parametrize("query", [load.redundant_files])
+def test_redundant_files_hold_nothing_that_is_lacking(runs, query):
+    news, files, entries = [rows_of(runs.folder, table) for table in (NEWS, FEED_FILES, FEED_ENTRIES)]
+    bodies, stored = items_of_all_formats(runs), {(row.source, row.link) for row in news}
+    fetch_times = {file.file_id: file.request_ts for file in files}
+    unsound = {row.file_id for row in news if row.file_id not in fetch_times or row.pub_ts > fetch_times[row.file_id]}
+
+    def is_redundant(file) -> bool:
+        links = [entry.link for entry in entries if entry.file_id == file.file_id]
+        links += [item[2] for item in bodies.get(file.file_name, (None, {}))[1].values()]
+        later = (n for n in news if n.source == file.source and n.pub_ts >= file.request_ts and n.file_id not in unsound)
+        return any(later) and all((file.source, link) in stored for link in links if link)
+
+    sources, used = {row.source for row in rows_of(runs.folder, FEED_SOURCES)}, {row.file_id for row in news}
+    expected = [file for file in files if file.source in sources and file.file_id not in used and is_redundant(file)]
+    assert_same_rows(runs.result(query).rows, expected)

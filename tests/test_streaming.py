@@ -118,11 +118,12 @@ def test_mart_takes_in_late_news(store, tmp_path, deliver):
     assert figures == [(1, 3, 2, 1.5), (2, 0, 0, 0.0)]
 
 
-def test_rolling_counts_are_corrected_by_late_news(store, tmp_path, deliver):
+def test_rolling_counts_of_any_number_of_sources_are_corrected_by_late_news(spark, store, tmp_path, deliver):
     seed(store, tmp_path, SPORT)
-    counts.stream_rolling_24h(store, deliver(NEWS, news(HOUR)), ["a"]).awaitTermination()
+    sources = source_table(spark, ["a", *map(str, range(10_000))])
+    counts.stream_rolling_24h(store, deliver(NEWS, news(HOUR)), sources).awaitTermination()
     late = deliver(NEWS, news(-1))
-    run_twice(store, lambda: counts.stream_rolling_24h(store, late, ["a"]))
+    run_twice(store, lambda: counts.stream_rolling_24h(store, late, sources))
     expected = [(1, hour * HOUR, (1 <= hour <= 25) + (0 <= hour <= 23)) for hour in range(26)]
     assert rows(store.read(counts.ROLLING_COUNTS)) == expected
 

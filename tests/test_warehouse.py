@@ -4,12 +4,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.operators.ledger import reconcile_with_ledger
 from feedloom.plans.acquire import acquire_snapshots, new_landing_files
-from feedloom.schemas import FEED_SNAPSHOTS, NEWS, Table
+from feedloom.schemas import FEED_FILES, FEED_SNAPSHOTS, NEWS, Table
 from feedloom.scratch import shared_folder
+from feedloom.sources import landing as landing_folder
 from feedloom.sources.catalog import adopt_tables, read_table
 from feedloom.sources.landing import scan_snapshots, write_landing_folder
-from feedloom.sources.tables import read_source_tables
+from feedloom.sources.tables import read_source_tables, union_sources
 from feedloom.sources.warehouse import Warehouse
 from tests.frames import Crash, CrashingWarehouse, frame, rows
 from tests.odd_tables import CONFIGURED, write_table
@@ -97,6 +99,22 @@ def test_rewrite_touches_only_the_parts_with_a_match(spark, store, tmp_path):
     assert spark.read.parquet(adopted).count() == 2
 
 
+def test_rewritten_files_stay_hidden_whatever_the_source_is_called(spark, store):
+    sources = sorted([*CONFIGURED, "100%", "a=b", "x y+z"])
+    store.append(BY_SOURCE, frame(spark, BY_SOURCE, [(source, n) for source in sources for n in (1, 2)]))
+    store.rewrite(BY_SOURCE, lambda found: found.where("n = 1"), lambda part: part.where("n != 1"))
+    assert rows(store.read(BY_SOURCE)) == [(source, 2) for source in sources]
+
+
+def test_a_bookmark_yields_later_appends_until_earlier_rows_change(spark, store):
+    store.append(PLAIN, numbers(spark, 1))
+    bookmark = store.bookmark(PLAIN)
+    store.append(PLAIN, numbers(spark, 2))
+    assert rows(store.read_since(PLAIN, bookmark)) == [("a", 2)]
+    store.rewrite(PLAIN, lambda found: found.where("n = 1"), lambda part: part.limit(0))
+    assert store.read_since(PLAIN, bookmark) is store.read_since(PLAIN, None) is None
+
+
 def test_a_warehouse_can_start_from_another_without_changing_it(spark, store, tmp_path):
     store.append(BY_SOURCE, numbers(spark, 1))
     trial = Warehouse(spark, str(tmp_path / "trial"))
@@ -109,10 +127,33 @@ def test_a_warehouse_can_start_from_another_without_changing_it(spark, store, tm
 def test_per_source_tables_are_tagged_and_a_missing_one_adds_nothing(spark, tmp_path):
     without_source = Table("one_source", NEWS.ddl.removeprefix("source string, "))
     row = (1, 2, "label", "title", "link", None, 3)
-    paths = {source: write_table(tmp_path / source, without_source, [row]) for source in ("a", "b")}
-    missing = {"c": str(tmp_path / "c")}
-    assert rows(read_source_tables(spark, paths | missing)) == [("a", *row), ("b", *row)]
-    assert rows(read_source_tables(spark, missing)) == []
+    root, sources = tmp_path / "old store", ["a", "b+c", "d e%20"]
+    for source in (*sources, "unlisted"):
+        write_table(root / f"{source}_news" / "part.parquet", without_source, [row])
+    tables = frame(spark, "source string, table string", [(source, f"{source}_news") for source in (*sources, "missing")])
+    combined = read_source_tables(spark, str(root), tables)
+    assert rows(combined) == [(source, *row) for source in sources]
+    assert combined._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert rows(read_source_tables(spark, str(tmp_path / "nowhere"), tables)) == []
+    assert rows(union_sources(dict.fromkeys("ab", spark.range(1)))) == [(0, "a"), (0, "b")]
+
+
+def test_a_flat_landing_folder_is_listed_a_batch_at_a_time(tmp_path, monkeypatch):
+    monkeypatch.setattr(landing_folder, "_NAMES_PER_BATCH", 4)
+    for number in range(10):
+        (tmp_path / f"{number}.xml").touch()
+    assert [batch.num_rows for batch in landing_folder._list_top_level(str(tmp_path), iter([None]))] == [4, 4, 2]
+
+
+def test_names_are_reconciled_with_the_ledger(spark):
+    snapshots = frame(spark, FEED_SNAPSHOTS, [("full", "a", 0, b"x"), ("hollow", "a", 0, b""), ("stray", "a", 0, b"")])
+    ledger = frame(spark, FEED_FILES, [(n, name, "a", 0) for n, name in enumerate(["full", "hollow", "gone", "full"])])
+    assert rows(reconcile_with_ledger(snapshots, ledger).drop("sha256")) == [
+        ("full", 0, "present", 1),
+        ("gone", 2, "missing", None),
+        ("hollow", 1, "empty", 0),
+        ("stray", None, "unregistered", 0),
+    ]
 
 
 def test_landing_folder_round_trip(spark, store, tmp_path):
