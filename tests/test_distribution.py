@@ -13,6 +13,7 @@ from feedloom.operators.entries import pack_segments
 from feedloom.operators.ordered import BLOCK, OrderedRows, assign_keys
 from feedloom.queries import labels, load, mart, snapshots, trends
 from feedloom.schemas import FEED_FILES, NEWS, NEWS_BY_MONTH
+from feedloom.scratch import materialize
 from feedloom.sources.catalog import read_table
 from tests import models
 from tests.comparing import sample_folder
@@ -88,8 +89,9 @@ def test_one_link_in_thousands_of_rows_fills_no_partition_of_a_join(session, mon
         return joined
 
     monkeypatch.setattr(module, "join_lookup", measured_join)
-    same = [("a", n, 1, "", "one headline" if n else "another", "link", None, 0) for n in range(5000)]
-    assert getattr(module, report)(frame(session, NEWS, same)).count() in (1, 5000)
+    same = ("'a' AS source", "1L AS file_id", "'link' AS link", "0L AS pub_ts", "if(id > 0, 'one', 'other') AS title")
+    news = materialize(session.range(5000, numPartitions=10).selectExpr("id AS news_id", *same))
+    assert getattr(module, report)(news).count() in (1, 5000)
     assert max(sizes) < 1500
 
 
