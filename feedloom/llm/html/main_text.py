@@ -3,11 +3,15 @@
 The choice rests on what the slots hold across the host, so a short article is found where its long neighbours are.
 """
 
+import re
+
 from feedloom.llm.html.pages import ARTICLE, FURNITURE, HEADINGS, MAIN
 from feedloom.llm.html.wrappers import FLOW_TAGS, TEXT, Term
 
 # How much more a container's prose weighs if the headline is in it or right before it.
 _HEADLINE_BONUS = 4
+# The tokens of containers in which a header belongs to the article and not to the site.
+_ARTICLE_TOKEN = re.compile("article|main|content|entry|post|story")
 
 
 def main_text(page: Term) -> str:
@@ -20,37 +24,48 @@ def main_text(page: Term) -> str:
         chosen = [article]
     else:
         chosen = _densest(max(mains, key=_prose, default=page))
-    blocks = sorted(block for part in chosen for term in part.walk() for block in term.blocks)
+    blocks = _blocks(chosen)
     if blocks and not any(map(_headlines, chosen)):
-        headlines = [block for headline in _headlines(page) for term in headline.walk() for block in term.blocks]
-        blocks[:0] = sorted(block for block in headlines if block < blocks[0])[-1:]
+        blocks[:0] = [block for block in _blocks(_headlines(page)) if block < blocks[0]][-1:]
     return "\n".join(text for _, text in blocks)
 
 
-def _prune(parent: Term, page_prose: int, in_article: bool) -> None:
-    """Remove furniture, the template's constant texts and lists of links."""
+def _prune(parent: Term, page_prose: int, in_article: bool, after_prose: bool = False) -> None:
+    """Remove furniture but for the article's headings, the template's constant texts and lists of links.
+
+    An article that follows the paragraphs of an enclosing one is a reader's comment.
+    """
     kept = []
     for term in parent.body:
         if term.tag == TEXT:
             is_link_list = 2 * term.link_chars > term.chars and parent.tag not in ("p", "td", *HEADINGS)
             is_label = in_article and parent.tag == "h1" or parent.tag in ("th", "dt")
-            if not is_link_list and (is_label or not term.is_template_text):
-                kept.append(term)
-            continue
-        is_furniture = term.token.startswith(FURNITURE) and not _wraps_article(term, page_prose)
-        if not is_furniture or in_article and term.tag == "header" or _headlines(term) and in_article:
-            _prune(term, page_prose, in_article or term.token.startswith((ARTICLE, MAIN)))
-            if is_furniture:
-                kept += [member for member in term.walk() if member.tag in HEADINGS]
-            elif term.body:
-                kept.append(term)
+            kept += [term] if not is_link_list and (is_label or not term.is_template_text) else []
+        elif term.token.startswith(FURNITURE) and not _wraps_article(term, page_prose):
+            kept += _article_headings(term, in_article or _ARTICLE_TOKEN.search(term.token) is not None)
+        elif not (after_prose and term.token.startswith(ARTICLE)):
+            names_article = _ARTICLE_TOKEN.search(term.token.partition(">")[0]) is not None
+            _prune(term, page_prose, in_article or names_article, after_prose)
+            kept += [term] if term.body else []
+            after_prose |= parent.token.startswith(ARTICLE) and any(member.tag == "p" for member in term.walk())
     parent.body = kept
 
 
 def _wraps_article(term: Term, page_prose: int) -> bool:
-    """A layout container such as ``<div class="with-sidebar">`` only has the name of furniture."""
-    holds_landmark = any(member.tag in ("h1", "main") for member in term.walk())
-    return term.tag not in ("header", "nav", "footer", "aside") and holds_landmark and 2 * _own_prose(term) > page_prose
+    """A layout container such as ``<div class="sidebar-left">`` or a page-wide form only looks like furniture."""
+    if term.tag in ("header", "nav", "footer", "aside"):
+        return False
+    return any(member.tag in ("h1", "main") for member in term.walk()) and 2 * _own_prose(term) > page_prose
+
+
+def _article_headings(furniture: Term, in_article: bool) -> list[Term]:
+    """A headline that changes from page to page, and the headings in an article's own header."""
+    headings = []
+    for term in furniture.walk():
+        if term.tag in HEADINGS and not term.body[0].is_template_text:
+            is_headline = term.tag == "h1" and (in_article or term.body[0].digest is None)
+            headings += [term] if is_headline or in_article and "header" in furniture.token else []
+    return headings
 
 
 def _densest(container: Term) -> list[Term]:
@@ -84,12 +99,16 @@ def _shares(container: Term) -> list[float]:
 def _is_flow(term: Term) -> bool:
     """Running text. A container is part of it if it is a plain section, or stands in for a paragraph or a data cell."""
     if term.tag == "tr":
-        return term.repeated and all(member.tag == TEXT for cell in term.body for member in cell.body)
+        return all(member.tag == TEXT and not member.repeated for cell in term.body for member in cell.body)
     if term.tag in FLOW_TAGS or term.token.startswith("section.>"):
         return all(map(_is_flow, term.body))
     return term.repeated and len(term.body) == 1 and _is_flow(term.body[0])
 
 
+def _blocks(terms: list[Term]) -> list[tuple[int, str]]:
+    return sorted(block for term in terms for member in term.walk() for block in member.blocks)
+
+
 def _headlines(term: Term) -> list[Term]:
     return [member for member in term.walk() if member.tag == "h1"]
 

@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Classes such as "has-comments" or "tag-social" do not say what an element is.
+_REMARK = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -156,9 +158,9 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str, str, bool]:
     if not attributes:
         return "", mark, tag in _UNSEEN_TAGS
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading or a paragraph is an anchor made of its wording.
+    # The id of a heading is an anchor made of its wording.
     names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')} {values.get('role', '')}"
-    if not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(names))):
+    if not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(_REMARK.sub("", names)))):
         mark = FURNITURE
     elif values.get("role") == "main":
         mark = MAIN

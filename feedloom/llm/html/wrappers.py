@@ -54,7 +54,7 @@ class Term:
         return self.digest is not None and len(self.witnesses) >= TEMPLATE_WITNESSES
 
     def absorb(self, other: "Term") -> None:
-        """Generalize this term so that it also matches what ``other``, which has the same token and is used up, does."""
+        """Generalize this term to match what ``other`` does too. That has the same token, and is used up."""
         self.optional |= other.optional
         self.repeated |= other.repeated
         self.grouped |= other.grouped
@@ -81,8 +81,8 @@ class Term:
         """Match a page's expression with its host's wrapper, and give each term what the wrapper knows of it."""
         self.repeated |= wrapper.repeated or wrapper.grouped
         self.matches, self.chars, self.link_chars = wrapper.matches, wrapper.chars, wrapper.link_chars
-        if self.digest == wrapper.digest:
-            self.witnesses = wrapper.witnesses
+        if wrapper.digest in (None, self.digest):
+            self.digest, self.witnesses = wrapper.digest, wrapper.witnesses
         recurring = {term.token: term for term in wrapper.body if term.repeated or term.grouped}
         for term in self.body:
             term.repeated |= term.token in recurring

@@ -12,13 +12,14 @@ from tests.frames import frame, rows
 from tests.llm.corpus import prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
+SOUP = "<p> </p> <div> </div> <li> <td> <h2> </h2> <br> <ul> {}<br>".split()
 LAYOUTS = {
     "semantic": """<!DOCTYPE html><html><head><title>{title}</title><script>a = "</p><p>x";</script></head><body>
         <header><h1>The Site</h1></header><nav>{links}</nav><div class="cookie-notice">{notice}</div><main><article>
         <header><h1>{title}</h1><p>{other}</p></header>{paragraphs}<div class="ad">{other}</div>
         <footer>{other}</footer></article><section id="comments">{comments}</section></main>
         <aside><p>{other}</p></aside><form><label>Mail</label><button>Go</button></form><footer>{notice}</footer>""",
-    "named": """<div class="page with-sidebar"><div id="topMenu">{links}</div><div class="post"><h1>{title}</h1>
+    "named": """<div class="page sidebar-left"><div id="topMenu">{links}</div><div class="post"><h1>{title}</h1>
         <div class="entry">{paragraphs}<div class="share">{notice}</div></div></div><div class="sidebar">{other}</div>
         <div class="comment-list">{comments}</div></div>""",
     "nameless": """<div>{links}</div><div>{notice}</div><div><div><h1>{title}</h1><div>{paragraphs}</div>
@@ -28,13 +29,16 @@ LAYOUTS = {
     "flat": """<div>{links}</div><h1>{title}</h1>{paragraphs}<div>{comments}</div><div>{notice}</div>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<td>{other}<tr><td>{notice}</table>""",
     "breaks": """<div class="top">{links}</div><div class="body"><h2>{title}</h2>{lines}</div><div>{notice}</div>""",
-    "divs": """<div id="a">{links}</div><div id="b"><div class="t">{title}</div>{divs}</div><div id="c">{notice}</div>""",
+    "divs": """<div id=a>{links}</div><div id=b><div class="t">{title}</div>{divs}</div><div id=c>{notice}</div>""",
+    "banner": """<header><h1>{title}</h1>{links}</header><div>{paragraphs}</div><footer>{other}</footer>""",
+    "blog": """<div id="main"><header><h1>The Site</h1></header><div class="post tag-social"><div class="post-header">
+        <h2>{title}</h2><p>{other}</p></div>{paragraphs}</div><ol class="comments">{comments}</ol></div>""",
 }
 
 
 def page(layout: str, number: int) -> tuple[str, str]:
     """A page's markup and its main text."""
-    title, other, *lines = (" ".join(prose(100 * number + n, 6 if n == 0 else 25).split()) for n in range(3 + number % 6))
+    title, other, *lines = (" ".join(prose(100 * number + n, 25 if n else 6).split()) for n in range(3 + number % 6))
     replies = (prose(-number * 9 - n, 30) for n in range(number % 8))
     markup = LAYOUTS[layout].format(
         title=title,
@@ -83,24 +87,27 @@ def test_the_wrapper_finds_the_article_in_any_layout(layout):
     ("markup", "text"),
     [
         ("plain  text, a < b", "plain text, a < b"),
-        ("<ARTICLE><P>a&amp;b&nbsp;&#x1F4F0;\n <b>bo</b>ld &lt;p&gt;<br>next<p title='>'>c<!-- <p>x -->", "a&b 📰 bold <p>\nnext\nc"),
-        ("<article><h1>T</h1><p>a<ul><li>b<li>c</ul><p><a href=x>d</a><table><tr><td>e<td>f</table><h2>g</h2>", "T\na\nb\nc\nd\ne\nf\ng"),
+        ("<ARTICLE><P>a&amp;b&nbsp;&#x1F4F0;\n <b>bo</b>ld &lt;p&gt;", "a&b 📰 bold <p>"),
+        ("<p>a<br>b<p title='>'>c<!-- <p>x -->", "a\nb\nc"),
+        ("<article><h1>T</h1><p>a<ul><li>b<li>c</ul><p><a href=x>d</a><h2>e</h2>", "T\na\nb\nc\nd\ne"),
+        ("<div><p>a</p><table><tr><th>b<tr><td>a long cell<td>c</table></div>", "a\nb\na long cell\nc"),
+        ("<article><h1>T</h1><p>a</p><div><article><p>first!</article></div></article>", "T\na"),
         ("<p>a<span hidden>x<span>y</span>z</span>b<svg><text>x</text></svg><p style='display: none'>x<p>c", "ab\nc"),
         ("<form><h1>T</h1><p>the whole page is one form</p></form>", "T\nthe whole page is one form"),
         ("<nav>menu</nav><footer>end</footer><script>cut off", ""),
         ("<div>" * 5000 + "deep<p>er", "deep\ner"),
     ],
-    ids=range(7),
+    ids=lambda value: value[:20],
 )
 def test_a_page_by_itself(markup, text):
     assert main_text(parse_page(markup)) == text
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <h2> </h2> <br> <ul> #".split())), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(SOUP)).map("".join), max_size=4))
 def test_no_text_of_an_article_is_lost_or_moved_whatever_its_structure(structures):
-    texts = [[f"{page}.{n}" for n, token in enumerate(tokens) if token == "#"] for page, tokens in enumerate(structures)]
-    markups = ["<article>" + "".join(tokens).replace("#", "{}<br>").format(*own) for tokens, own in zip(structures, texts)]
+    texts = [[f"{page}.{n}" for n in range(structure.count("{}"))] for page, structure in enumerate(structures)]
+    markups = [f"<article>{structure.format(*own)}" for structure, own in zip(structures, texts)]
     for markup, own in zip(markups, texts):
         parsed = parse_page(markup)
         parsed.adopt(wrapper_of(*markups))
