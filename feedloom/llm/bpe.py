@@ -128,7 +128,8 @@ class Tokenizer:
         _require(model["type"] == "BPE" and not any(map(model.get, extras)), "model")
         for token in added:
             is_text = self._word.fullmatch(token["content"]) or regex.search(r"\s", token["content"])
-            _require(not is_text and not any(map(token.get, ("single_word", "lstrip", "rstrip", "normalized"))), "token")
+            has_options = any(map(token.get, ("single_word", "lstrip", "rstrip", "normalized")))
+            _require(not is_text and not has_options, "added token")
 
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
@@ -180,9 +181,8 @@ class Tokenizer:
         return np.flatnonzero(is_cut)
 
     def _words_of(self, chunk: str) -> list[str]:
-        for token in self.special_ids:
-            if token == chunk:
-                return [token]
+        if chunk in self.special_ids:
+            return [chunk]
         for token in self.special_ids:
             if token in chunk:
                 return [word for part in self._special.split(chunk) for word in self._words_of(part)]

@@ -32,7 +32,7 @@ WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 MAX_FILTER_BYTES = 16 * 1024 * 1024
 
-_PROBES = "n_words bigint, probes array<struct<token: bigint, position: bigint, lead: bigint, context: array<string>>>"
+_PROBES = "n_words bigint, probes array<struct<token: bigint, position: bigint, lead: bigint, context: string>>"
 # Where a token's three bit numbers are, within the word of the filter that its highest bits select.
 _BIT_FIELDS = (8, 14, 20)
 
@@ -118,7 +118,7 @@ def _verified(candidates: DataFrame) -> DataFrame:
     start = F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= F.col("length")
     has_room = start.between(0, F.col("n_words") - F.col("length")) & (F.col("offset") <= F.col("lead"))
-    stretch = F.array_join(F.slice("context", F.col("lead") - F.col("offset") + 1, F.col("length")), " ")
+    stretch = F.array_join(F.slice(F.split("context", " "), F.col("lead") - F.col("offset") + 1, F.col("length")), " ")
     occurs = F.when(long_enough & has_room, stretch) == F.col("window")
     return candidates.where(occurs).select("key", "window", "length", start.alias("start"))
 
@@ -178,6 +178,7 @@ def _probe(wanted: _TokenFilter, shingle_words: int, window_words: int, texts: p
     reach = np.where(width == shingle_words, window_words - shingle_words, 0)
     low = np.maximum(first - reach, words.bounds[text])
     sizes = np.minimum(first + width + reach, words.bounds[text + 1]) - low
-    context = lists(words.vocabulary.take(words.ids[ranges(low, sizes)]).cast(pa.string()), bounds_of(sizes))
+    around = words.vocabulary.take(words.ids[ranges(low, sizes)]).cast(pa.string())
+    context = pc.binary_join(lists(around, bounds_of(sizes)), " ")
     probes = records(token=token, position=first - words.bounds[text], lead=first - low, context=context)
     return records(n_words=words.per_text, probes=lists(probes, bounds_of(np.bincount(text, minlength=len(texts)))))

@@ -16,6 +16,9 @@ def document_key(*inputs: str) -> Column:
 
 
 def match_documents(documents: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join to the ``key`` column of ``listed``. The documents keep their columns, however named."""
+    """A semi or anti join to the ``key`` column of ``listed``. The documents keep their columns, however named.
+
+    The list is computed at once; the documents are read only when the result is.
+    """
     wrapped = documents.select(key, F.struct("*").alias("document"))
     return join_lookup(wrapped, listed.select("key").distinct(), ["key"], how).select("document.*")

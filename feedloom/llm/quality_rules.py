@@ -10,7 +10,7 @@ from feedloom.llm.documents import document_key, match_documents
 from feedloom.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from feedloom.llm.text_statistics import text_statistics
 from feedloom.operators.distribution import join_lookup, join_stored
-from feedloom.scratch import materialize, stage
+from feedloom.scratch import materialize, stage, temporary_staging
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -29,6 +29,7 @@ AXES = {
     "asin(sqrt(n_repeat_words / n_words))": 0.2,
 }
 
+_ORIGIN = ("lang", "source")
 # Coordinates are multiples of this, so their sums are exact and do not depend on the order of the rows.
 _RESOLUTION = 2.0**-8
 
@@ -36,7 +37,7 @@ _RESOLUTION = 2.0**-8
 def judge_quality(
     documents: DataFrame, confidence: float = CONFIDENCE, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text, lang, source): ``key``, ``doc_id``, its ``text_statistics`` and a verdict.
+    """Per row of ``documents`` (doc_id, text, lang, source): ``doc_id``, ``key``, ``text_statistics`` and a verdict.
 
     ``base_failed`` marks a text with under 50 words, null and empty ones included, or with over half of its words in
     repeated windows. Every other text has a Mahalanobis ``distance`` from the robust estimate of its group, and is
@@ -49,7 +50,8 @@ def judge_quality(
     """
     is_short = F.col("n_words") < MIN_WORDS
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    counts = text_statistics(documents, document_key("lang", "source"), F.struct("lang", "source").alias("origin"))
+    origin = F.struct(*(F.col(name).cast("string").alias(name) for name in _ORIGIN)).alias("origin")
+    counts = text_statistics(documents, document_key(*_ORIGIN), origin)
     counts = stage(counts, "text-statistics").withColumn("base_failed", is_short | repeats)
     point = F.array(*(F.rint(F.expr(axis) / _RESOLUTION) * _RESOLUTION for axis in AXES))
     placed = counts.withColumn("point", F.when(~F.col("base_failed"), point))
@@ -71,19 +73,16 @@ def drop_low_quality(
     documents: DataFrame, confidence: float = CONFIDENCE, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
     """The documents, with all their columns, that ``judge_quality`` keeps."""
-    rejected = judge_quality(documents, confidence, min_group_size).where(~F.col("kept"))
-    return match_documents(documents, document_key("lang", "source"), rejected, "left_anti")
+    with temporary_staging():
+        rejected = judge_quality(documents, confidence, min_group_size).where(~F.col("kept"))
+        return match_documents(documents, document_key(*_ORIGIN), rejected, "left_anti")
 
 
 def _groups_of_origin() -> Column:
     """The groups that an ``origin`` belongs to, from the widest to the narrowest, which is also how they sort."""
-    shown = [(F.lit(None), F.lit(None)), (F.col("origin.lang"), F.lit(None)), (F.col("origin.lang"), F.col("origin.source"))]
-    return F.array(
-        *(
-            F.struct(F.lit(depth).alias("depth"), lang.alias("lang"), source.alias("source"))
-            for depth, (lang, source) in enumerate(shown)
-        )
-    )
+    lang, source, anything = F.col("origin.lang"), F.col("origin.source"), F.lit(None)
+    levels = enumerate([(anything, anything), (lang, anything), (lang, source)])
+    return F.array(*(F.struct(F.lit(n).alias("depth"), a.alias("lang"), b.alias("source")) for n, (a, b) in levels))
 
 
 def _judging_groups(texts: DataFrame, min_group_size: int) -> DataFrame:

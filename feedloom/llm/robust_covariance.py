@@ -8,7 +8,7 @@ No group is sorted or gathered. A step sums the points' moments per group and na
 shuffle; the closest points are then a run of bands, of which the last one counts in part.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 from statistics import NormalDist
@@ -114,8 +114,9 @@ class RobustCovariance:
                     'log_det', state.log_det + ln({pivot})),
                 state -> named_struct('precision', transform(state.cells, cell -> -cell), 'log_det', state.log_det))
         """
-        return rows.withColumn("covariance", covariance).withColumn("swept", F.expr(swept)).select(*rows.columns, "swept.*")
+        inverted = rows.withColumn("covariance", covariance).withColumn("swept", F.expr(swept))
+        return inverted.select(*rows.columns, "swept.*")
 
 
-def _array(terms) -> Column:
+def _array(terms: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(terms)})")

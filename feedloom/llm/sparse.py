@@ -45,7 +45,8 @@ class SparseRows:
         """Add equally many entries to every row, given as two matrices."""
         at = np.repeat(self.bounds[1:], values.shape[1])
         columns = np.insert(self.columns, at, np.broadcast_to(columns, values.shape).ravel())
-        return SparseRows(bounds_of(self.lengths + values.shape[1]), columns, np.insert(self.values, at, values.ravel()))
+        bounds = bounds_of(self.lengths + values.shape[1])
+        return SparseRows(bounds, columns, np.insert(self.values, at, values.ravel()))
 
     def compose(self, other: "SparseRows") -> "SparseRows":
         """The product with another sparse matrix."""

@@ -41,7 +41,12 @@ class Words:
 
     @classmethod
     def lower_case(cls, texts: pa.Array) -> "Words":
-        return cls.of(pc.utf8_lower(texts))
+        """With a sorted vocabulary, so that a sum over a text's words is the same to the last bit in any batch."""
+        words = cls.of(pc.utf8_lower(texts))
+        order = pc.sort_indices(words.vocabulary).to_numpy()
+        places = np.empty(len(order), np.int32)
+        places[order] = np.arange(len(order))
+        return cls(words.vocabulary.take(order), places[words.ids], words.bounds)
 
     @property
     def per_text(self) -> np.ndarray:
@@ -60,7 +65,7 @@ def hash_strings(values: pa.Array) -> np.ndarray:
 
 
 def character_ngrams(vocabulary: pa.Array, sizes: Sequence[int], bucket_bits: int) -> SparseRows:
-    """A row per word with the hashed n-grams of ``<word>``, so that beginnings and endings have n-grams of their own."""
+    """A row per word with the hashed n-grams of ``<word>``, which tell its beginning and its ending apart."""
     marked = "".join(f"<{word}>" for word in vocabulary.to_numpy(False))
     points = np.frombuffer(f"{marked}{' ' * max(sizes)}".encode("utf-32-le"), np.uint32)
     lengths = pc.utf8_length(vocabulary).to_numpy() + 2
