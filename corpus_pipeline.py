@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 but the last return the columns that they were given, extra ones included. No documents in, no documents out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from feedloom.llm.pii.redaction import SpanModel, redact_personal_data
 from feedloom.llm.quality_rules import drop_low_quality
 from feedloom.llm.queries import TOKENIZER_FILE, read_corpus_table
 from feedloom.llm.simhash import drop_near_duplicates
-from feedloom.scratch import stage
+from feedloom.scratch import scratch_path, stage, temporary_staging
+from feedloom.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +57,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written below ``spark.checkpoint.dir`` and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, write the result to the new folder ``output`` and return it.
+
+    Each stage's documents are written below ``spark.checkpoint.dir``, read again by the next stage and removed at
+    the end. By default the result goes there too.
+    """
+    *filters, (_, encode) = STAGES
+    docs, output = read_corpus_table(spark, sf_dir, "documents"), output or scratch_path(spark, "corpus")
+    with temporary_staging():
+        for name, apply in filters:
+            docs = stage(apply(spark, docs, sf_dir), name)
+        encode(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
