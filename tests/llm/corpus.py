@@ -45,7 +45,7 @@ def prose(seed: int, words: int = 120, syllables: str = "ta ne ri so mu la ke do
 def awkward_rows() -> list[tuple[int | None, str | None]]:
     """Odd and very long texts, a repeated row, an id with two texts, and rows without an id."""
     rows = list(enumerate([*ODD_TEXTS, prose(1, 60_000), "x" * 200_000], start=9000))
-    return [*rows, (9100, prose(2)), (9100, prose(2)), (9101, prose(3)), (9101, prose(4)), (None, prose(5)), (None, None)]
+    return rows + [(9100, prose(2))] * 2 + [(9101, prose(3)), (9101, prose(4)), (None, prose(5)), (None, None)]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

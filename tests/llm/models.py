@@ -39,8 +39,8 @@ def contamination(text: str | None, items: list[tuple], size: int = 10) -> tuple
 def base_counts(text: str | None) -> tuple[int, int, int, int, int, bool]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\v\f\r")]
-    windows = Counter(zip(words, words[1:], words[2:]))
-    repeated = {start + n for start in range(len(words)) if windows[tuple(words[start : start + 3])] > 1 for n in range(3)}
+    counts = Counter(windows := list(zip(words, words[1:], words[2:])))
+    repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
@@ -73,7 +73,8 @@ def standard_spans(text: str | None) -> list[tuple[str, int, int]]:
         return [int(character) for character in value if character.isdigit()]
 
     def luhn(value: str) -> bool:
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
+        weighted = (digit * (1 + place % 2) for place, digit in enumerate(reversed(digits(value))))
+        return sum(sum(divmod(product, 10)) for product in weighted) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),

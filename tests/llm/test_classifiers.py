@@ -42,7 +42,8 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     draw = np.random.default_rng(0)
     machine = FactorisationMachine(draw.normal(size=9), draw.normal(size=(9, 3)))
     matrix = draw.normal(size=(20, 9)) * (draw.uniform(size=(20, 9)) < 0.3)
-    pairs = sum(machine.factors[a] @ machine.factors[b] * matrix[:, a] * matrix[:, b] for a, b in combinations(range(9), 2))
+    strengths = machine.factors @ machine.factors.T
+    pairs = sum(strengths[a, b] * matrix[:, a] * matrix[:, b] for a, b in combinations(range(9), 2))
     assert machine.margins(sparse(matrix)) == pytest.approx(matrix @ machine.weights + pairs, abs=1e-5)
 
 
@@ -59,8 +60,11 @@ def test_quality_of_unseen_and_awkward_texts(spark):
     spoil = (str.upper, lambda text: text.replace(" ", " | "), lambda text: f"{text.split()[0]} " * 99)
     given = [(n, prose(n) if n % 4 else spoil[n % 3](prose(n))) for n in range(240)]
     source = documents(spark, given + awkward_rows())
-    labels = frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(160)] + [(None, 1), (170, None), (1, 1), (9000, 0)])
-    scored = score_quality(source, fit_quality_model(source, labels, metadata=["source", "floor(log2(n_chars))"]))
+    odd_labels = [(None, 1), (170, None), (1, 1), (9000, 0)]
+    labels = frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(160)] + odd_labels)
+    model = fit_quality_model(source, labels, metadata=["source", "floor(log2(n_chars))"])
+    scored = score_quality(source, model)
+    assert rows(scored, "doc_id", "score") == rows(score_quality(source.repartition(5), model), "doc_id", "score")
     found = scores(scored)
     assert [found[n] > 0.5 for n in range(160, 240)] == [n % 4 > 0 for n in range(160, 240)]
     assert (found[9000], scored.count()) == (found[9001], source.count())

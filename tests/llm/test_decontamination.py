@@ -47,7 +47,7 @@ def test_windows_are_found_whole_and_within_one_document(spark):
 
 def test_a_saturated_filter_and_shuffled_joins_lose_nothing_in_a_tiny_vocabulary(cramped_spark):
     draw = random.Random(0)
-    texts, items = ([(n, " ".join(draw.choices("abc", k=draw.randint(0, most)))) for n in range(30)] for most in (40, 9))
+    texts, items = ([(n, " ".join(draw.choices("abc", k=draw.randint(0, k)))) for n in range(30)] for k in (40, 9))
     result = found(cramped_spark, texts, items, window_words=6, max_filter_bytes=8)
     assert_same_rows(result, [(doc_id, *models.contamination(text, items, 6)) for doc_id, text in texts])
 

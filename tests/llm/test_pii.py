@@ -72,7 +72,7 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, model):
     source = documents(spark, given_rows)
     redacted = redact_personal_data(source, model)
     assert redacted.columns == source.columns
-    assert_same_rows(redacted.select("doc_id", "text").collect(), [(n, REDACTED.get(text, text)) for n, text in given_rows])
+    assert_same_rows(rows(redacted, "doc_id", "text"), [(n, REDACTED.get(text, text)) for n, text in given_rows])
 
 
 def test_spans_count_code_points_and_overlapping_ones_become_one_marker(spark, model):

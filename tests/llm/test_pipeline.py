@@ -41,7 +41,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tokenizer, f
 
     redacted = PRIVATE.replace("ann@example.org", "[EMAIL]")
     assert rows(kept["pii_redaction"].where("doc_id = 103"), "text", "n_chars") == [(redacted, len(redacted))]
-    assert rows(docs.where("doc_id = 103"), "token_ids") == list(zip(tokenizer.encode(pa.array([redacted])).to_pylist()))
+    assert docs.where("doc_id = 103").first().token_ids == tokenizer.encode(pa.array([redacted]))[0].as_py()
 
 
 def test_no_documents_pass_through_all_stages(spark, folder):

@@ -14,7 +14,8 @@ from tests.llm.corpus import awkward_rows, documents, prose
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 # Deliberately corrupted prose, made up for the test.
-JUNK = [prose(1).upper(), prose(2).replace(" ", " | "), prose(3).replace(" ", "### "), " ".join(map(str, range(900, 990)))]
+NUMBERS = " ".join(map(str, range(900, 990)))
+JUNK = [prose(1).upper(), prose(2).replace(" ", " | "), prose(3).replace(" ", "### "), NUMBERS]
 
 
 def table(seed: int) -> str:
@@ -23,22 +24,24 @@ def table(seed: int) -> str:
 
 def test_the_estimate_ignores_a_third_of_outliers_and_matches_the_truth(spark):
     draw = np.random.default_rng(0)
-    truth = {"round": ([0, 0, 0], np.eye(3)), "tilted": ([5, -2, 1], [[4, 1.8, 0], [1.8, 1, 0], [0, 0, 0.25]])}
-    points = [(group, p.round(2).tolist()) for group, shape in truth.items() for p in draw.multivariate_normal(*shape, 3000)]
-    points += [("round", (p + 9).round(2).tolist()) for p in draw.normal(size=(1500, 3))]
-    estimator = RobustCovariance([0.05] * 3, tolerance=0.01)
-    fitted = {row.group: row for row in estimator.fit(frame(spark, "group string, point array<double>", points)).collect()}
-    assert {group: row.size for group, row in fitted.items()} == {"round": 4500, "tilted": 3000}
+    truth = {"even": ([0, 0, 0], np.eye(3)), "tilted": ([5, -2, 1], [[4, 1.8, 0], [1.8, 1, 0], [0, 0, 0.25]])}
+    points = [(group, point) for group, shape in truth.items() for point in draw.multivariate_normal(*shape, 3000)]
+    points += [("even", point + 9) for point in draw.normal(size=(1500, 3))]
+    points = frame(spark, "group string, point array<double>", [(group, p.round(2).tolist()) for group, p in points])
+    fitted = {row.group: row for row in RobustCovariance([0.05] * 3, tolerance=0.01).fit(points).collect()}
+    assert {group: row.size for group, row in fitted.items()} == {"even": 4500, "tilted": 3000}
+    covariances = {group: np.linalg.inv(np.reshape(row.precision, (3, 3))) for group, row in fitted.items()}
     for group, row in fitted.items():
         assert row.centre == pytest.approx(truth[group][0], abs=0.2)
-        assert row.log_det == pytest.approx(-np.linalg.slogdet(np.reshape(row.precision, (3, 3)))[1])
-    assert np.linalg.inv(np.reshape(fitted["tilted"].precision, (3, 3))) == pytest.approx(np.array(truth["tilted"][1]), abs=0.5)
+        assert row.log_det == pytest.approx(np.linalg.slogdet(covariances[group])[1])
+    assert covariances["tilted"] == pytest.approx(np.array(truth["tilted"][1]), abs=0.5)
 
 
 def test_counts_of_awkward_rows_match_brute_force(spark):
-    given = [*awkward_rows(), (1, "x y z " * 5000), (2, f"{prose(1, 25)} {prose(1, 25)} {prose(2, 50)}"), (3, prose(3, 49))]
-    judged = judge_quality(documents(spark, given)).collect()
-    assert_same_rows([(r.doc_id, *(r[name] for name in BASE)) for r in judged], [(n, *models.base_counts(t)) for n, t in given])
+    half_repeated = f"{prose(1, 25)} {prose(1, 25)} {prose(2, 50)}"
+    given = [*awkward_rows(), (1, "x y z " * 5000), (2, half_repeated), (3, prose(3, 49))]
+    judged = judge_quality(documents(spark, given)).select("doc_id", *BASE, "kept").collect()
+    assert_same_rows([row[:-1] for row in judged], [(doc_id, *models.base_counts(text)) for doc_id, text in given])
     assert {row.kept for row in judged if row.base_failed} == {False}
     assert {row.kept for row in judged if row.doc_id in (9100, 9101)} == {True}
 

@@ -50,7 +50,7 @@ def test_undoing_the_permutation_gives_back_every_document(spark, tokenizer, sha
     encoded = tokenizer.encode(pa.array([text or "" for _, text in ROWS])).to_pylist()
     wanted = [(doc_id, [*ids, shards.end_id]) for (doc_id, _), ids in zip(ROWS, encoded)]
     assert sorted(found, key=repr) == sorted(wanted, key=repr)
-    assert [doc_id for doc_id, _ in found] == sorted((doc_id for doc_id, _ in ROWS), key=lambda n: -1 if n is None else n)
+    assert found == sorted(found, key=lambda document: -1 if document[0] is None else document[0])
     assert set(stream[shards.token_count - 1 :]) == {shards.end_id}
 
 

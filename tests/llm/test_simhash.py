@@ -72,8 +72,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(cramped_spark):
     source = documents(cramped_spark, ROWS)
     kept = drop_near_duplicates(source)
     assert kept.columns == source.columns
-    without_words = (9001, 9002)
-    expected = [None, 3, *range(10, 30), 100, *(n for n in range(9000, 9011) if n not in without_words), 9100, 9101, 9101]
+    # The three texts without words, 9000 to 9002, are one group.
+    expected = [None, 3, *range(10, 30), 100, 9000, *range(9003, 9011), 9100, 9101, 9101]
     assert rows(kept, "doc_id") == list(zip(expected))
 
 
