@@ -42,7 +42,7 @@ def stream_ingest(
             daily_run(store, batch, sources, as_of)
             store.record_progress(_NEWEST_REQUEST, as_of)
 
-    return start_job(store, "ingest", snapshots, ingest, interval)
+    return start_job(store, "ingest", snapshots, ingest, interval, is_repeatable=True)
 
 
 def stream_load_entries(

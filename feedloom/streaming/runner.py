@@ -1,6 +1,7 @@
 """Running a stream into a warehouse, with each micro-batch taking effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,12 +17,13 @@ def start_job(
     apply_batch: Callable[[DataFrame], None],
     interval: str | None = None,
     output_mode: str = "append",
+    is_repeatable: bool = False,
 ) -> StreamingQuery:
     """Start or resume the job ``name``, whose checkpoint lives in the warehouse beside its tables.
 
     What ``apply_batch`` writes is committed together with the batch's id, so a batch that Spark delivers again
-    after a failure is recognized. Without an ``interval`` such as '5 minutes', the job stops once it has
-    processed everything that had arrived.
+    after a failure is recognized. If it ``is_repeatable`` without harm, its steps commit one by one instead. Without
+    an ``interval`` such as '5 minutes', the job stops once it has processed everything that had arrived.
     """
     checkpoint = f"{store.root}/_streams/{name}"
     if store.progress(name) is not None and not Folder(store.spark, checkpoint).exists():
@@ -33,7 +35,7 @@ def start_job(
             # Stateful operators save their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction():
+        with nullcontext() if is_repeatable else store.transaction():
             apply_batch(batch)
             store.record_progress(name, batch_id)
 
