@@ -126,7 +126,7 @@ def future_dated_news(spark: SparkSession, folder: str) -> DataFrame:
 def redundant_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of configured sources that are safe to delete: they gave no news and hold no story that is lacking."""
     tables = read_tables(spark, folder, NEWS, FEED_ENTRIES, FEED_SNAPSHOTS)
-    return upkeep.redundant_files(read_configured(spark, folder, FEED_FILES), *tables)
+    return upkeep.redundant_files(read_configured(spark, folder, FEED_FILES), *tables).select(FEED_FILES.columns)
 
 
 def _load_state(spark: SparkSession, folder: str) -> list[DataFrame]:

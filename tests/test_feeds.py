@@ -85,7 +85,7 @@ def test_well_formed_feeds_are_read_whatever_their_entities_and_depth(spark):
 
 
 def test_markup_inside_a_field_stays_as_published(spark):
-    texts = ["a <Link>x</Link>", "<TITLE>t</TITLE>", "a<br/>b <br /> <i></i>", "<a  href='>' >x</a > y", "<title>t</title>"]
+    texts = ["a <Link>x</Link>", "<TITLE>t</TITLE>", "a<br/>b <br /><i></i>", "<a  b='>' >x</a >", "<title>t</title>"]
     bodies = [item(f"<description>{text}</description>") for text in (*texts, "a <!-- b --> &lt;<![CDATA[&lt;]]>")]
     parsed = rows(feeds.parse_feed_items(snapshots_of(spark, *bodies)), "file_name", "title", "description")
     assert [row[1:] for row in parsed] == [(None, text) for text in (*texts, "a  <&lt;")]

@@ -95,8 +95,8 @@ def test_planted_themes_are_found_and_judged(spark):
 @pytest.mark.parametrize("size", [3, 250])
 def test_themes_are_found_however_much_of_the_news_they_hold(spark, size):
     themes = ("banks", "football", "tennis", "weather")
-    news = [("a", "", None, f"{theme} {theme}s", "the") for theme in themes] * size
-    found = topics.discover_topics(frame(spark, TEXTS, [*news, ("a", "", None, "", None)]), frame(spark, CATEGORIES, []))
+    news = [("a", "", None, f"{theme} {theme}s", "the") for theme in themes] * size + [("a", "", None, "", None)]
+    found = topics.discover_topics(frame(spark, TEXTS, news), frame(spark, CATEGORIES, []))
     assert [(terms.split(",")[0], count) for terms, count in rows(found, "top_terms", "news_count")] == [
         ("", 1),
         *((theme, size) for theme in themes),

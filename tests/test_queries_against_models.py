@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from feedloom.operators.recovery import salvage_items
 from feedloom.queries import labels, load, mart, mart_sql, snapshots, stories, stories_sql
 from feedloom.queries.inputs import AS_OF
 from feedloom.schemas import FEED_ENTRIES, FEED_FILES, FEED_SNAPSHOTS, FEED_SOURCES, FILE_CHECKS, INPUT_TABLES, NEWS
+from feedloom.sources.catalog import read_table
 from tests import models, odd_tables
 from tests.comparing import assert_same_rows, sql_rows
 from tests.models import rows_of
@@ -156,8 +158,8 @@ def test_redundant_files_hold_nothing_that_is_lacking(runs, query):
     def is_redundant(file) -> bool:
         links = [entry.link for entry in entries if entry.file_id == file.file_id]
         links += [item[2] for item in bodies.get(file.file_name, (None, {}))[1].values()]
-        later = (n for n in news if n.source == file.source and n.pub_ts >= file.request_ts and n.file_id not in unsound)
-        return any(later) and all((file.source, link) in stored for link in links if link)
+        later = {row.file_id for row in news if row.source == file.source and row.pub_ts >= file.request_ts}
+        return bool(later - unsound) and all((file.source, link) in stored for link in links if link)
 
     sources, used = {row.source for row in rows_of(runs.folder, FEED_SOURCES)}, {row.file_id for row in news}
     expected = [file for file in files if file.source in sources and file.file_id not in used and is_redundant(file)]

@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from feedloom.cli import named_queries
+from feedloom.queries.mart import edit_categories
 from feedloom.queries.stories import snapshot_overlap
 from tests.comparing import assert_same_rows, sql_rows
 
@@ -23,11 +24,17 @@ def test_query_matches_its_sql(runs, query):
     assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("query", list(named_queries().values()))
+@pytest.mark.parametrize("query", [query for query in named_queries().values() if query is not edit_categories])
 def test_query_returns_nothing_for_empty_tables(empty_runs, query):
     assert empty_runs.result(query).rows == []
 
 
+@pytest.mark.parametrize("query", [edit_categories])
+def test_categories_can_be_added_to_empty_tables(empty_runs, query):
+    added = [(1, "Football", "added", 0, 0, 0, 0.0, None), (2, "Readers' letters", "added", 0, 0, 0, 0.0, None)]
+    assert_same_rows(empty_runs.result(query).rows, added)
+
+
 def test_a_checkpoint_joins_with_its_origin_without_adaptive_execution(spark, odd_folder):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -86,17 +86,18 @@ def test_a_file_that_is_filled_later_is_loaded_once_under_its_first_id(spark, st
 
 def test_all_formats_share_one_watermark(spark, store, tmp_path):
     # The cut-off body is made up for the test.
+    damaged = rss(("", "salvaged", 50), ("x" * 51, "invalid", 45))[:-4]
     bodies = [
         b"<feed><entry><title>atom</title><published>1970-01-01T00:00:30Z</published></entry></feed>",
         rss(("", "rss", 40), ("", "shut out", 20)),
-        rss(("", "salvaged", 50), ("x" * 51, "invalid", 45)).replace(b"<t", b"<description>&lt;b></description><t")[:-4],
+        damaged.replace(b"<title>", b"<description>&lt;b></description><title>"),
         b"<html/>",
     ]
     tables = checked_ledger(100, 101, 102, 103, 104)
     seed(store, tmp_path, tables | {FILE_CHECKS: [(*row[:3], row[0] == 2) for row in tables[FILE_CHECKS]]})
     snapshots = frame(spark, FEED_SNAPSHOTS, [(f"f{n}", "a", 0, body) for n, body in enumerate(bodies, start=1)])
-    sources = source_table(spark, ["a"])
-    assert_atomic_and_repeatable(store, lambda s: load.load_all_formats(s, snapshots, sources), NEWS, QUARANTINED_ENTRIES)
+    inputs = snapshots, source_table(spark, ["a"])
+    assert_atomic_and_repeatable(store, lambda s: load.load_all_formats(s, *inputs), NEWS, QUARANTINED_ENTRIES)
     loaded = rows(store.read(NEWS), "news_id", "title", "description")
     assert loaded == [(1, "atom", ""), (2, "rss", ""), (3, "salvaged", "<b>")]
     assert rows(store.read(QUARANTINED_ENTRIES), "title", "reasons") == [("invalid", ["long_label"])]
@@ -118,7 +119,8 @@ def test_unblocking_loads_the_backlog_and_lets_no_future_date_in(spark, store, t
 
 
 def test_deleting_the_redundant_files_loses_no_blocked_story(spark, store, tmp_path):
-    news = [("a", 1, 1, "", "", "old", None, 50), ("a", 2, 4, "", "", "new", None, 350), ("a", 3, 5, "", "", "", None, 9000)]
+    stored = [(1, "old", 50), (4, "new", 350), (5, "ahead", 9000)]
+    news = [("a", file_id, file_id, "", "", link, None, ts) for file_id, link, ts in stored]
     seed(store, tmp_path, checked_ledger(100, 200, 300, 400, 500, 600, 700) | {NEWS: news})
     shown = [(2, "old", 50), (3, "late", 40), (6, "blocked", 550)]
     entries = frame(spark, FEED_ENTRIES, [("a", file_id, 0, None, "", link, "", ts) for file_id, link, ts in shown])
@@ -130,7 +132,7 @@ def test_deleting_the_redundant_files_loses_no_blocked_story(spark, store, tmp_p
 
 
 def test_a_deletion_rewrites_one_partition_of_compacted_news_and_keeps_the_layout(spark, store, tmp_path):
-    news = [(source, n, n, "", "", "", None, n // 2 * 40 * DAY) for source in "ab" for n in range(source == "a", 6)]
+    news = [(source, n, n, "", "", "", None, n // 2 * 40 * DAY) for source in "ab" for n in range(6)]
     news = [row for row in news if row[:2] != ("b", 2)]
     seed(store, tmp_path, checked_ledger(0, 0))
     store.append(NEWS, frame(spark, NEWS, news))
@@ -159,7 +161,7 @@ def test_categories_are_renamed_added_and_assigned_together(spark, store, tmp_pa
         labels.edit_categories(store, CategoryEdits(assignments={"goals": "Nowhere"}), ["a"], 0)
 
 
-@pytest.mark.parametrize("request_", [{"additions": [None]}, {"renames": {"A": "x" * 51}}, {"renames": {"A": "B", "B": "C"}}])
-def test_invalid_category_edits_are_refused(request_):
+@pytest.mark.parametrize(("renames", "additions"), [({}, [None]), ({"A": "x" * 51}, []), ({"A": "B", "B": "C"}, [])])
+def test_invalid_category_edits_are_refused(renames, additions):
     with pytest.raises(ValueError, match="name"):
-        CategoryEdits(**request_)
+        CategoryEdits(renames, additions)

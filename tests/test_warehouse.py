@@ -130,7 +130,7 @@ def test_per_source_tables_are_tagged_and_a_missing_one_adds_nothing(spark, tmp_
     root, sources = tmp_path / "old store", ["a", "b+c", "d e%20"]
     for source in (*sources, "unlisted"):
         write_table(root / f"{source}_news" / "part.parquet", without_source, [row])
-    tables = frame(spark, "source string, table string", [(source, f"{source}_news") for source in (*sources, "missing")])
+    tables = frame(spark, "source string, table string", [(name, f"{name}_news") for name in (*sources, "missing")])
     combined = read_source_tables(spark, str(root), tables)
     assert rows(combined) == [(source, *row) for source in sources]
     assert combined._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
