@@ -1,10 +1,10 @@
 """Finding benchmark passages in documents with a prefix-filtered set join.
 
-Every window of a benchmark item is a set of word shingles, and so is every stretch of a document of the same size. A
-stretch contains a window only if it has all of the window's shingles. With the shingles ordered by their rarity in
-the corpus, the prefix that the two must share is therefore a single token: the window's rarest shingle. Documents
-are joined on these tokens only, the candidates are cut down by length and position, and the rest is verified word by
-word.
+Every window of a benchmark item is a set of word shingles at their offsets, and so is every stretch of a document of
+the same size. A stretch contains a window if it has enough of the window's shingles. If it may lack ``k`` of them, it
+must have one of any ``k + 1``: with the shingles ordered by their rarity in the corpus, these are the window's prefix,
+and for a verbatim copy that is its one rarest shingle. Documents are joined on prefix tokens only, the candidates are
+cut down by length and position, and the containment of the rest is counted exactly, word by word.
 
 No text is shuffled. Before a shingle leaves its task it has to pass a Bloom filter of the tokens that it will be
 joined to. The filter has a bounded size and no false negatives, so a huge benchmark costs time but never a match.
@@ -18,7 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.batches import bounds_of, lists, over_texts, ranges, records, slices, text_or_empty
@@ -41,22 +41,27 @@ def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
+    min_containment: float = 1.0,
     max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): its ``key``, ``doc_id``, ``n_words``, ``hit_words`` and ``item_ids``.
 
     Words are runs of ``WORD`` with A-Z lowered. A window is ``window_words`` consecutive words of an item of
     ``benchmark`` (item_id, text), or all words of a shorter item. ``hit_words`` lists the positions, from 0, of the
-    words inside any occurrence of a window, and ``item_ids`` the items whose windows occur; both are sorted.
+    words inside any occurrence of a window, and ``item_ids`` the items whose windows occur; both are sorted. By
+    default an occurrence is verbatim. With a lower ``min_containment``, that share of a window's three-word shingles
+    is enough, which also finds copies in which words were replaced.
 
     A null text has no words, and an item without words has no window. An item without an id still hits words but is
     not listed, and a repeated item counts once. Every document row gets a result for its own text, also if its id
     is null or repeated. Other columns are ignored. With an empty benchmark nothing is hit.
     """
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1")
     shingle_words = min(SHINGLE_WORDS, window_words)
     item_windows = materialize(_windows(benchmark, window_words))
     shingles = materialize(_shingles(item_windows.select("window").distinct(), shingle_words))
-    prefixes = materialize(_rarest_shingles(shingles, documents, max_filter_bytes))
+    prefixes = materialize(_prefixes(shingles, documents, min_containment, max_filter_bytes))
 
     probe = partial(_probe, _TokenFilter.of(prefixes, max_filter_bytes), shingle_words, window_words)
     probed = materialize(documents.select(document_key(), over_texts(probe, _PROBES).alias("found")))
@@ -76,10 +81,12 @@ def find_contamination(
     return results.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_containment: float = 1.0
+) -> DataFrame:
     """The documents, with all their columns, in which ``find_contamination`` hits no word."""
-    contaminated = find_contamination(documents, benchmark, window_words).where(F.size("hit_words") > 0)
-    return match_documents(documents, document_key(), contaminated, "left_anti")
+    found = find_contamination(documents, benchmark, window_words, min_containment)
+    return match_documents(documents, document_key(), found.where(F.size("hit_words") > 0), "left_anti")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -103,23 +110,32 @@ def _shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return placed.select("window", "length", "width", "offset", token.alias("token"))
 
 
-def _rarest_shingles(shingles: DataFrame, documents: DataFrame, max_filter_bytes: int) -> DataFrame:
-    """The shingle of each window that occurs least often in all documents."""
+def _prefixes(shingles: DataFrame, documents: DataFrame, min_containment: float, max_filter_bytes: int) -> DataFrame:
+    """Each window's rarest shingles in all documents, as many as it may have ``lacking`` and one more."""
     count = partial(_count_tokens, _TokenFilter.of(shingles, max_filter_bytes))
     counted = documents.select(text_or_empty()).mapInArrow(count, "token bigint, frequency bigint")
     frequencies = counted.groupBy("token").agg(F.sum("frequency").alias("frequency"))
     rated = join_lookup(shingles, frequencies, ["token"], "left").fillna(0, ["frequency"])
-    rarest = rated.groupBy("window", "length", "width").agg(F.min(F.struct("frequency", "token", "offset")).alias("it"))
-    return rarest.select("window", "length", "width", "it.token", "it.offset")
+    set_size = F.col("length") - F.col("width") + 1
+    lacking = set_size - F.ceil(F.lit(min_containment).cast("decimal(10, 9)") * set_size).cast("int")
+    rank = F.row_number().over(Window.partitionBy("window").orderBy("frequency", "token", "offset"))
+    return rated.withColumns({"lacking": lacking, "rank": rank}).where("rank <= lacking + 1").drop("frequency", "rank")
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
     """The candidates whose window really occurs, with its ``start`` in the document."""
-    start = F.col("position") - F.col("offset")
-    long_enough = F.col("n_words") >= F.col("length")
-    has_room = start.between(0, F.col("n_words") - F.col("length")) & (F.col("offset") <= F.col("lead"))
-    stretch = F.array_join(F.slice(F.split("context", " "), F.col("lead") - F.col("offset") + 1, F.col("length")), " ")
-    occurs = F.when(long_enough & has_room, stretch) == F.col("window")
+    start, length, width = F.col("position") - F.col("offset"), F.col("length"), F.col("width")
+    long_enough = F.col("n_words") >= length
+    has_room = start.between(0, F.col("n_words") - length) & (F.col("offset") <= F.col("lead"))
+    stretch = F.slice(F.split("context", " "), F.col("lead") - F.col("offset") + 1, length)
+
+    def count_shared(state: Column, agrees: Column) -> Column:
+        run = F.when(agrees, state["run"] + 1).otherwise(0)
+        return F.struct(run.alias("run"), (state["shared"] + (run >= width).cast("int")).alias("shared"))
+
+    agreement = F.zip_with(stretch, F.split("window", " "), lambda own, wanted: own == wanted)
+    shared = F.aggregate(agreement, F.struct(F.lit(0).alias("run"), F.lit(0).alias("shared")), count_shared)["shared"]
+    occurs = F.when(long_enough & has_room, shared) >= length - width + 1 - F.col("lacking")
     return candidates.where(occurs).select("key", "window", "length", start.alias("start"))
 
 

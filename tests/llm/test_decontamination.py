@@ -40,9 +40,8 @@ def found(spark, given_rows, items, **settings):
 def test_windows_are_found_whole_and_within_one_document(spark):
     result = found(spark, ROWS, ITEMS)
     assert_same_rows(result, [(doc_id, *models.contamination(text, ITEMS)) for doc_id, text in ROWS])
-    assert {row.doc_id: len(row.hit_words) for row in result if row.doc_id in range(7)} == {
-        1: 15, 2: 30, 3: 0, 4: 0, 5: 0, 6: 10,
-    }
+    hit_counts = {row.doc_id: len(row.hit_words) for row in result}
+    assert [hit_counts[doc_id] for doc_id in range(1, 7)] == [15, 30, 0, 0, 0, 10]
 
 
 def test_a_saturated_filter_and_shuffled_joins_lose_nothing_in_a_tiny_vocabulary(cramped_spark):
@@ -52,6 +51,17 @@ def test_a_saturated_filter_and_shuffled_joins_lose_nothing_in_a_tiny_vocabulary
     assert_same_rows(result, [(doc_id, *models.contamination(text, items, 6)) for doc_id, text in texts])
 
 
+@pytest.mark.parametrize("share", [0.7, 0.9])
+def test_partial_containment_finds_exactly_the_copies_with_enough_shingles(spark, share):
+    draw, item = random.Random(0), [f"w{n}" for n in range(32)]
+    copies = [[draw.choice([word] * 11 + ["other"]) for word in item] for _ in range(60)]
+    enough = [sum(copy[n : n + 3] == item[n : n + 3] for n in range(30)) >= round(share * 30) for copy in copies]
+    texts = [(n, " ".join(["before", *copy])) for n, copy in enumerate(copies)]
+    result = found(spark, texts, [(1, " ".join(item))], window_words=40, min_containment=share)
+    assert 0 < sum(enough) < 60
+    assert [row.hit_words for row in sorted(result)] == [list(range(1, 33)) * is_copy for is_copy in enough]
+
+
 @pytest.mark.parametrize(("given_rows", "items", "expected"), [([], ITEMS, []), (ROWS[:1], [], [(1, 15, [], [])])])
 def test_empty_tables(spark, given_rows, items, expected):
     assert_same_rows(found(spark, given_rows, items), expected)
