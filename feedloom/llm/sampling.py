@@ -13,6 +13,8 @@ from feedloom.operators.ordered import first_per_group
 from feedloom.scratch import materialize
 
 _DRAWS = 2**40
+# A text is long if this many of its size would fill the sample.
+_LONG = 64
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound,
 
     Every label gets an equal share of the sample as far as its rows last, and ``label_count`` tells how many it has
     in all. The choice depends on the ids alone, not on partitioning. A row without an id or a label is no example,
-    and a repeated id is one. A text that exceeds the whole byte bound is left out.
+    and a repeated id is one. Very long texts are taken last, so that they cannot crowd the others out.
     """
     labels = labels.select("doc_id", "label").dropna()
     counted = join_lookup(labels, labels.groupBy("label").agg(F.count("*").alias("label_count")), ["label"])
@@ -39,6 +41,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound,
 
     texts = documents.select("doc_id", text_or_empty(), *inputs).withColumn("size", F.octet_length("text"))
     found = join_lookup(texts, chosen, ["doc_id"]).where(F.col("size") <= bound.text_bytes)
+    found = found.withColumn("place", F.col("place") + bound.rows * F.floor(F.col("size") * _LONG / bound.text_bytes))
     sample = materialize(first_per_group(found, ["doc_id"], [F.xxhash64(*found.columns)]))
 
     sizes = sample.select("place", "size").toArrow().sort_by("place")

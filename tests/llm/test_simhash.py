@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows
 from tests.frames import frame, rows
 from tests.llm import models
 from tests.llm.corpus import awkward_rows, documents, prose
+from tests.test_lost_executors import losing_shuffle_output
 
 ORIGINAL = prose(7, 2000)
 ROWS = [
@@ -68,9 +69,10 @@ def test_groups_of_awkward_rows(spark):
     assert {component for doc_id, _, component in result if doc_id in (3, 4, 5)} == {3}
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(cramped_spark):
+def test_one_row_of_each_group_stays_with_all_its_columns_despite_lost_tasks(cramped_spark):
     source = documents(cramped_spark, ROWS)
-    kept = drop_near_duplicates(source)
+    with losing_shuffle_output(cramped_spark):
+        kept = drop_near_duplicates(source)
     assert kept.columns == source.columns
     # The three texts without words, 9000 to 9002, are one group.
     expected = [None, 3, *range(10, 30), 100, 9000, *range(9003, 9011), 9100, 9101, 9101]
