@@ -16,6 +16,7 @@ from feedloom.llm.pii.redaction import SpanModel, redact_personal_data
 from feedloom.llm.quality_rules import drop_low_quality
 from feedloom.llm.queries import TOKENIZER_FILE, read_corpus_table
 from feedloom.llm.simhash import drop_near_duplicates
+from feedloom.operators.distribution import spread
 from feedloom.scratch import scratch_path, stage, temporary_staging
 from feedloom.session import build_session
 
@@ -64,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     the end. By default the result goes there too.
     """
     *filters, (_, encode) = STAGES
-    docs, output = read_corpus_table(spark, sf_dir, "documents"), output or scratch_path(spark, "corpus")
+    docs, output = spread(read_corpus_table(spark, sf_dir, "documents")), output or scratch_path(spark, "corpus")
     with temporary_staging():
         for name, apply in filters:
             docs = stage(apply(spark, docs, sf_dir), name)
