@@ -44,15 +44,11 @@ def check_not_empty(pending: DataFrame, sizes: DataFrame) -> DataFrame:
     return measured.select(*pending.columns, F.coalesce(F.col("byte_count") > 0, F.lit(False)).alias("not_empty"))
 
 
-def check_files(due: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Add the three flags to ledger rows, from the ``status`` per ``file_id``. A missing body fails all three."""
+def check_files(diagnosed: DataFrame) -> DataFrame:
+    """Replace the ``status`` of each ledger row's body by the three flags. A missing body has none, and fails all."""
     status = F.coalesce("status", F.lit("missing"))
-    return due.join(diagnoses.select("file_id", "status"), "file_id", "left").select(
-        *due.columns,
-        (status != "missing").alias("file_exists"),
-        (~status.isin("missing", "empty")).alias("not_empty"),
-        (status == "ok").alias("format_ok"),
-    )
+    flags = (status != "missing", ~status.isin("missing", "empty"), status == "ok")
+    return diagnosed.withColumns(dict(zip(FLAGS, flags))).drop("status")
 
 
 def empty_files(results: DataFrame) -> DataFrame:

@@ -45,10 +45,14 @@ class WorkList:
         rows, measures = materialize_measured(rows, F.min(key), F.max(key), _fits_broadcast(rows))
         return cls(rows, key, measures)
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The list's rows, to be broadcast if they proved small."""
+        return F.broadcast(self.rows) if self._is_small else self.rows
+
     def join(self, table: DataFrame) -> DataFrame:
         """The listed rows of ``table``, with the list's columns."""
-        rows = F.broadcast(self.rows) if self._is_small else self.rows
-        return table.where(self._in_range).join(rows, self._key)
+        return table.where(self._in_range).join(self.for_join, self._key)
 
     def prefilter(self, table: DataFrame) -> DataFrame:
         """Drop as many unlisted rows of ``table`` as is possible without shuffling it."""
@@ -60,9 +64,16 @@ class WorkList:
 
 def prefilter_by_ids(table: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
     """Drop the rows of ``table`` that a counted column of ids lacks, if that is possible without a shuffle."""
-    if id_count * _BYTES_PER_VALUE > MAX_BROADCAST_BYTES.of(table.sparkSession):
-        return table
-    return table.join(F.broadcast(ids), ids.columns, "left_semi")
+    return join_ids(table, ids, id_count, "left_semi") if _are_few(ids, id_count) else table
+
+
+def join_ids(table: DataFrame, ids: DataFrame, id_count: int, how: str) -> DataFrame:
+    """A semi or anti join to a counted column of ids, which is broadcast if they are few."""
+    return table.join(F.broadcast(ids) if _are_few(ids, id_count) else ids, ids.columns, how)
+
+
+def _are_few(ids: DataFrame, id_count: int) -> bool:
+    return id_count * _BYTES_PER_VALUE <= MAX_BROADCAST_BYTES.of(ids.sparkSession)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -40,12 +40,12 @@ def loaded_before() -> WindowSpec:
     return load_order().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def pack_segments(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
+def pack_segments(entries: DataFrame, fields: Sequence[str], last_pos: int | None = None) -> DataFrame:
     """One row per file segment: its distinct ``entries``, and the ``handover`` from the segments loaded before it.
 
     Repeated rows collapse before the shuffle. The handover holds the last non-null value of each of ``fields``.
     Only positions beyond the first segment hand anything over, so Parquet statistics skip that scan for files
-    of ordinary length.
+    of ordinary length, and a known ``last_pos`` within it spares the scan altogether.
     """
     size = ENTRIES_PER_SEGMENT.of(entries.sparkSession)
     segment = F.floor(F.greatest("pos", F.lit(0)) / size).alias("segment")
@@ -54,7 +54,7 @@ def pack_segments(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     last_values = [F.min_by(name, F.when(F.col(name).isNotNull(), F.col("pos"))).alias(name) for name in fields]
     ends = (
-        entries.where(F.col("pos") >= size)
+        entries.where((F.col("pos") >= size) & F.lit(last_pos is None or last_pos >= size))
         .groupBy("file_id", segment)
         .agg(F.size(F.collect_set("pos")).alias("entry_count"), *last_values)
     )

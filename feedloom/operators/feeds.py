@@ -10,6 +10,8 @@ from feedloom.functions.documents import ATTRIBUTE, TEXT, element_count, with_do
 from feedloom.functions.names import snapshot_name
 from feedloom.functions.text import first_category
 
+DIAGNOSIS = ("status", "item_count")
+
 _RSS = {"channel": {"item": dict.fromkeys(("category", "title", "link", "description", "pubDate"), TEXT)}}
 _RSS_OUTLINE = {"channel": {"item": {"pubDate": TEXT}}}
 _ATOM = {
@@ -26,7 +28,7 @@ def parse_feed_items(snapshots: DataFrame) -> DataFrame:
 
     Each field is the text of the item's first such element: null when absent and '' when empty.
     """
-    return read_feeds(snapshots.select("file_name", "source", "content")).dropna(subset="pos").drop("status")
+    return read_feeds(snapshots.select("file_name", "source", "content")).dropna(subset="pos").drop(*DIAGNOSIS)
 
 
 def parse_atom_entries(snapshots: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def read_atom_feeds(bodies: DataFrame) -> DataFrame:
 
 
 def read_feeds(bodies: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``status`` (see ``diagnose_bodies``) and one row per RSS item.
+    """Replace ``content`` by the columns of ``diagnose_bodies`` and one row per RSS item.
 
     A body without items keeps one row, whose ``pos`` is null.
     """
@@ -63,7 +65,7 @@ def read_feeds(bodies: DataFrame) -> DataFrame:
         "description": F.get("item.description", 0),
         "pub_date": F.get("item.pubDate", 0),
     }
-    documents = with_document(bodies, "rss", _RSS).withColumn("status", _status())
+    documents = _diagnosed(with_document(bodies, "rss", _RSS))
     return documents.select("*", items).withColumns(fields).drop("content", "document", "item")
 
 
@@ -72,9 +74,7 @@ def diagnose_bodies(bodies: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'empty', 'blank', 'malformed', 'not_rss' and 'ok'.
     """
-    documents = with_document(bodies, "rss", _RSS_OUTLINE).withColumn("status", _status())
-    item_count = F.when(F.col("status") == "ok", element_count(_first_channel()["item"]).cast("long"))
-    return documents.withColumn("item_count", item_count).drop("content", "document")
+    return _diagnosed(with_document(bodies, "rss", _RSS_OUTLINE)).drop("content", "document")
 
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -86,6 +86,11 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     return diagnose_bodies(snapshots.withColumns(flags)).select("file_name", "source", "status", "item_count", *flags)
 
 
+def _diagnosed(documents: DataFrame) -> DataFrame:
+    item_count = F.when(F.col("status") == "ok", element_count(_first_channel()["item"]).cast("long"))
+    return documents.withColumn("status", _status()).withColumn("item_count", item_count)
+
+
 def _first_channel() -> Column:
     return F.get("document.root.channel", 0)
 

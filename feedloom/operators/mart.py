@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import pairwise_mean, ratio_half_up, round_half_even, zero_if_missing
 from feedloom.functions.time import in_last_24h, iso_weekday, utc_day
-from feedloom.operators.labels import LABEL, categorize_news, mapped_labels
+from feedloom.operators.labels import LABEL, categorize_news
 from feedloom.operators.registry import source_array
 
 WEEKDAY_COLUMNS = ("mon_count", "tue_count", "wed_count", "thu_count", "fri_count", "sat_count", "sun_count")
@@ -112,7 +112,7 @@ def category_mart(
     news: DataFrame, category_map: DataFrame, categories: DataFrame, sources: Sequence[str], as_of: int
 ) -> DataFrame:
     """The mart over the news of ``sources``. A category without news has zeros and no ``peak_date``."""
-    daily = daily_by_source(counted_news(news, category_map, categories, sources), as_of)
+    daily = daily_by_source(counted_news(news, category_map, sources), as_of)
     return source_pivot(category_figures(daily, categories, sources), sources)
 
 
@@ -128,16 +128,17 @@ def mart_from_summary(
     recent = last_24h(news, as_of).select(*LABEL, utc_day("pub_ts"), F.lit(0), F.lit(1))
     counts = summary.select(*LABEL, "pub_day", "news_count", F.lit(0).alias("last_24h_count")).union(recent)
     daily = (
-        counted_news(counts, category_map, categories, sources)
+        counted_news(counts, category_map, sources)
         .groupBy("category_id", "source", "pub_day")
         .agg(*(F.sum(name).alias(name) for name in ("news_count", "last_24h_count")))
     )
     return source_pivot(category_figures(daily, categories, sources), sources)
 
 
-def counted_news(news: DataFrame, category_map: DataFrame, categories: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """The news that the mart counts, with their ``category_id``. The source filter prunes a partitioned table."""
-    return categorize_news(news.where(F.col("source").isin(*sources)), mapped_labels(category_map, categories))
+def counted_news(news: DataFrame, category_map: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """The mapped news of ``sources``, with their ``category_id``. The source filter prunes a partitioned table."""
+    labels = category_map.select(*LABEL, "category_id").dropna(subset="category_id")
+    return categorize_news(news.where(F.col("source").isin(*sources)), labels)
 
 
 def number_categories(mart: DataFrame) -> DataFrame:

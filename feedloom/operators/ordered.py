@@ -89,7 +89,10 @@ def assign_keys(
 
     With ``within``, each group of those columns has a sequence of its own.
     """
-    numbered = OrderedRows.of(new_rows, within, order).row_number(key).rows
+    ordered = OrderedRows.of(new_rows, within, order)
+    numbered = ordered.row_number(key).rows
+    if ordered.row_count == 0:
+        return numbered
     last_keys = existing.groupBy(*within).agg(F.max(key).alias("_last_key"))
     if within:
         numbered = numbered.join(last_keys, list(within), "left")

@@ -60,7 +60,9 @@ def advance_watermarks(marks: DataFrame, added_news: DataFrame) -> DataFrame:
 
 def summary_watermarks(summary: DataFrame, feed_sources: DataFrame) -> DataFrame:
     """``source_watermarks``, from extents of any finer grain instead of from the news."""
-    return feed_sources.select("source").join(merge_extents(summary, "source"), "source", "left").fillna(0)
+    both = summary.unionByName(feed_sources.select("source", F.lit(True).alias("is_listed")), allowMissingColumns=True)
+    marks = both.groupBy("source").agg(*_merged_extents(), F.bool_or("is_listed").alias("is_listed"))
+    return marks.where("is_listed").drop("is_listed").fillna(0)
 
 
 def extents(news: DataFrame, *keys: Column | str) -> DataFrame:
@@ -70,13 +72,14 @@ def extents(news: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def merge_extents(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.max("watermark").alias("watermark"),
-        F.max("last_news_id").alias("last_news_id"),
-        F.sum("news_count").alias("news_count"),
-    )
+    return rows.groupBy(*keys).agg(*_merged_extents())
 
 
 def future_dated(news: DataFrame, files: DataFrame) -> DataFrame:
     """The news dated after the fetch that brought them, with its ``request_ts``."""
     return news.join(files.select("file_id", "request_ts"), "file_id").where(F.col("pub_ts") > F.col("request_ts"))
+
+
+def _merged_extents() -> list[Column]:
+    merges = {"watermark": F.max, "last_news_id": F.max, "news_count": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators import checks
-from feedloom.operators.distribution import WorkList
+from feedloom.operators.distribution import WorkList, join_ids
 from feedloom.operators.feeds import diagnose_bodies
 from feedloom.operators.ledger import bodies_of
 from feedloom.schemas import EMPTY_FILES, FEED_FILES, FILE_CHECKS
@@ -26,27 +26,22 @@ def recheck_empty_files(store: Warehouse, sizes: DataFrame) -> DataFrame:
 def check_new_files(store: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Run all three checks on the unchecked and the pending files; return those files."""
     due = WorkList.compute(checks.files_to_check(store.read(FEED_FILES), store.read(FILE_CHECKS)), "file_name")
-    results, changed_count = judge_files(due.rows, diagnose_bodies(bodies_of(due, snapshots)))
+    results = checks.check_files(due.rows.join(diagnose_bodies(bodies_of(due, snapshots)), "file_id", "left"))
+    results, (changed_count,) = materialize_measured(results, F.count_if(checks.flags_changed()))
     save_changes(store, results, changed_count)
     return results
 
 
-def judge_files(due: DataFrame, diagnoses: DataFrame) -> tuple[DataFrame, int]:
-    """The due files with their new flags, computed once, and how many of the stored check rows that changes."""
-    results, (changed,) = materialize_measured(checks.check_files(due, diagnoses), F.count_if(checks.flags_changed()))
-    return results, changed
-
-
 def save_changes(store: Warehouse, results: DataFrame, changed_count: int) -> None:
     """Append the new check rows, and rewrite only the Parquet files that hold the rows whose flags have changed."""
-    changed = results.where(checks.flags_changed()).select(FILE_CHECKS.columns)
+    changed = results.where(checks.flags_changed()).select("file_id")
 
     def save_flags() -> None:
         if changed_count:
             store.rewrite(
                 FILE_CHECKS,
-                lambda rows: rows.where(~F.col("not_empty")).join(changed, "file_id", "left_semi"),
-                lambda rows: rows.join(changed, "file_id", "left_anti"),
+                lambda rows: join_ids(rows.where(~F.col("not_empty")), changed, changed_count, "left_semi"),
+                lambda rows: join_ids(rows, changed, changed_count, "left_anti"),
             )
         store.append(FILE_CHECKS, results.where((F.col("action") == "inserted") | checks.flags_changed()))
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import zero_if_missing
-from feedloom.operators.checks import FLAGS, all_checks_pass, with_check_state
-from feedloom.operators.distribution import WorkList
+from feedloom.operators.checks import FLAGS, all_checks_pass, check_files, flags_changed, with_check_state
+from feedloom.operators.distribution import WorkList, join_lookup
+from feedloom.operators.feeds import DIAGNOSIS
 from feedloom.operators.load import incremental_load
 from feedloom.operators.registry import source_table
 from feedloom.operators.watermarks import summary_watermarks
@@ -17,7 +18,7 @@ from feedloom.plans.labels import register_labels
 from feedloom.plans.mart import refresh_mart
 from feedloom.plans.summary import current_summary
 from feedloom.schemas import FEED_FILES, FILE_CHECKS
-from feedloom.scratch import materialize, stage, temporary_staging
+from feedloom.scratch import materialize, materialize_measured, temporary_staging
 from feedloom.sources.catalog import stored_bodies
 from feedloom.sources.warehouse import Warehouse
 
@@ -37,24 +38,28 @@ def daily_run(store: Warehouse, snapshots: DataFrame, sources: Sequence[str], as
 
 def ingest_snapshots(store: Warehouse, snapshots: DataFrame, feed_sources: DataFrame) -> None:
     """Archive, register, check and load, for any number of sources. Each archived body is parsed once for both."""
-    store.together(lambda: acquire_snapshots(store, snapshots), lambda: current_summary(store))
+    _, summary = store.together(lambda: acquire_snapshots(store, snapshots), lambda: current_summary(store))
+    work = _files_to_visit(store, summary_watermarks(summary, feed_sources))
     with temporary_staging():
-        work = _files_to_visit(store, stage(summary_watermarks(current_summary(store), feed_sources), "watermarks"))
         items = load.parse_files(work, stored_bodies(store))
+        parsed = items.where(zero_if_missing("pos") == 0).select("file_id", *DIAGNOSIS).join(work.for_join, "file_id")
+        unread = work.rows.where("file_name IS NULL").withColumn("status", F.when(F.col("byte_count") == 0, "empty"))
+        diagnosed = parsed.unionByName(unread, allowMissingColumns=True).withColumn("file_name", F.col("ledger_name"))
+        measures = F.count_if(flags_changed()), F.max("item_count") - 1
+        files, (changed_count, last_pos) = materialize_measured(check_files(diagnosed), *measures)
 
-        parsed = items.where(zero_if_missing("pos") == 0).select("file_id", "status")
-        empty = work.rows.where(F.col("byte_count") == 0).select("file_id", F.lit("empty").alias("status"))
-        files = work.rows.drop("file_name").withColumnRenamed("ledger_name", "file_name")
-        results, changed_count = checks.judge_files(files.dropna(subset="action"), parsed.unionByName(empty))
-        checks.save_changes(store, results, changed_count)
-
-        passed = files.where("action IS NULL").unionByName(results.where(all_checks_pass()).drop(*FLAGS))
-        load.append_news(store, materialize(incremental_load(items, passed.where("request_ts > watermark"))))
+        is_due = F.col("action").isNotNull()
+        eligible = files.where((~is_due | all_checks_pass()) & (F.col("request_ts") > F.col("watermark")))
+        _, loaded = store.together(
+            lambda: checks.save_changes(store, files.where(is_due), changed_count),
+            lambda: materialize(incremental_load(items, eligible, last_pos)),
+        )
+        load.append_news(store, loaded)
 
 
 def _files_to_visit(store: Warehouse, marks: DataFrame) -> WorkList:
     """The ledger rows that are due for a check or eligible already, with their marks and archived ``byte_count``."""
-    ledger = with_check_state(store.read(FEED_FILES), store.read(FILE_CHECKS)).join(marks, "source", "left")
+    ledger = join_lookup(with_check_state(store.read(FEED_FILES), store.read(FILE_CHECKS)), marks, ["source"], "left")
     is_eligible = all_checks_pass() & (F.col("request_ts") > F.col("watermark"))
     wanted = ledger.select("*", "stored.*").where(F.col("action").isNotNull() | is_eligible).drop(*FLAGS)
     sized = wanted.join(stored_bodies(store).select("file_name", "byte_count"), "file_name", "left")

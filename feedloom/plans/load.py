@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedloom.operators import load
 from feedloom.operators.distribution import WorkList
 from feedloom.operators.entries import files_with_invalid_entries, invalid_entries
-from feedloom.operators.feeds import read_feeds
+from feedloom.operators.feeds import DIAGNOSIS, read_feeds
 from feedloom.operators.formats import read_any_format
 from feedloom.operators.ledger import bodies_of
 from feedloom.operators.watermarks import (
@@ -75,7 +75,7 @@ def unblock_sources(store: Warehouse, entries: DataFrame, snapshots: DataFrame,
         files = files_to_load(store, stage(summary_watermarks(known, feed_sources), "watermarks"))
         staged = load.staged_items(files.prefilter(entries))
         unparsed = files.rows.join(staged.select("file_id").distinct(), "file_id", "left_anti")
-        items = staged.unionByName(parse_files(WorkList.compute(unparsed, "file_name"), snapshots).drop("status"))
+        items = staged.unionByName(parse_files(WorkList.compute(unparsed, "file_name"), snapshots).drop(*DIAGNOSIS))
         append_news(store, materialize(load.incremental_load(load.refuse_future_dates(items, files.rows), files.rows)))
 
 
@@ -123,7 +123,7 @@ def files_to_load(store: Warehouse, marks: DataFrame) -> WorkList:
 
 def parse_files(files: WorkList, snapshots: DataFrame) -> DataFrame:
     """Parse the bodies of ledger rows, listed by ``file_name``, once for all the steps that read the result."""
-    return stage(load.feed_items(read_feeds(bodies_of(files, snapshots)), "status"), "items")
+    return stage(load.feed_items(read_feeds(bodies_of(files, snapshots)), *DIAGNOSIS), "items")
 
 
 def judge_entries(entries: DataFrame, files: WorkList) -> DataFrame:

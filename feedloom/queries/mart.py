@@ -71,7 +71,7 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     daily.daily_run(store, snapshots, sources, as_of=snapshots.agg(F.max("request_ts")).first()[0] or 0)
     added = store.read(NEWS, after_version=version)
     loaded = (
-        mart.counted_news(added, store.read(CATEGORY_MAP), store.read(CATEGORIES), sources)
+        mart.counted_news(added, store.read(CATEGORY_MAP), sources)
         .groupBy("category_id", "source")
         .agg(F.count("*").alias("source_loaded_count"))
     )

@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every restart of a stream would compile those classes anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A day's part has a folder per source, and a few dozen of them are listed sooner than a job for it is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

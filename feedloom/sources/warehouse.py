@@ -141,17 +141,16 @@ class Warehouse:
         finally:
             self._thread.pending = None
 
-    def together(self, *steps: Callable[[], None]) -> None:
-        """Run steps that write different tables as concurrent Spark jobs, in one transaction."""
+    def together(self, *steps: Callable[[], object]) -> list:
+        """Run steps that write different tables as concurrent Spark jobs, in one transaction; return their results."""
 
-        def run(step: Callable[[], None], pending: dict) -> None:
+        def run(step: Callable[[], object], pending: dict) -> object:
             self._thread.pending = pending
-            step()
+            return step()
 
         with self.transaction(), ThreadPoolExecutor(len(steps)) as threads:
             running = [threads.submit(inheritable_thread_target(self.spark)(run), s, self._state()) for s in steps]
-            for step in running:
-                step.result()
+            return [step.result() for step in running]
 
     def _commit(self, state: dict) -> None:
         self._commits.create_text(_commit_name(state["version"]), json.dumps(state))
