@@ -68,7 +68,7 @@ class LanguageModel:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.families:
             words = Words.lower_case(texts)
-            ngrams, counts = character_ngrams(words.vocabulary, NGRAM_SIZES, _BUCKET_BITS), words.counts()
+            ngrams, counts = _ngrams(words.vocabulary), words.counts()
             bags = _normalized(counts.with_values(np.sqrt(counts.values)))
             by_family = bags.dot(ngrams.dot(self.machines))
             has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(False)
@@ -106,7 +106,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _fit(sample: pa.RecordBatch, families: Mapping[str, tuple[str, ...]]) -> LanguageModel:
     words = Words.lower_case(sample["text"])
-    ngrams = character_ngrams(words.vocabulary, NGRAM_SIZES, _BUCKET_BITS)
+    ngrams = _ngrams(words.vocabulary)
     cuts = np.union1d(words.bounds, np.arange(0, len(words.ids), _WORDS_PER_EXAMPLE))
     examples = _normalized(SparseRows(cuts, words.ids, np.ones(len(words.ids), np.float32)))
     labels = sample["label"].to_numpy(False).astype(str)[np.searchsorted(words.bounds, cuts[:-1], "right") - 1]
@@ -125,6 +125,12 @@ def _fit(sample: pa.RecordBatch, families: Mapping[str, tuple[str, ...]]) -> Lan
     return LanguageModel(tuple(fitted), _fit_machines(examples, ngrams, 2 * in_family - 1))
 
 
+def _ngrams(vocabulary: pa.Array) -> SparseRows:
+    """Each word's n-grams at unit length, so no word outvotes the others. One with a digit is in no language."""
+    ngrams = character_ngrams(vocabulary, NGRAM_SIZES, _BUCKET_BITS)
+    return ngrams.scale_rows(~pc.match_substring_regex(vocabulary, "[0-9]").to_numpy(False) / np.sqrt(ngrams.lengths))
+
+
 def _sides(count: int) -> np.ndarray:
     """For each language and each pair of languages: 1 if it is the first, -1 if it is the second, else 0."""
     signs = [[(own == a) - (own == b) for a, b in combinations(range(count), 2)] for own in range(count)]
@@ -134,7 +140,7 @@ def _sides(count: int) -> np.ndarray:
 def _fit_machines(examples: SparseRows, ngrams: SparseRows, sides: np.ndarray, decay: float = 1e-4) -> np.ndarray:
     """A machine per column of ``sides``, by descent on the regularized hinge loss. Examples of side 0 do not count."""
     machines = np.zeros((2**_BUCKET_BITS, sides.shape[1]), np.float32)
-    steps = AdaGrad(machines, rate=0.1, damping=1e-4)
+    steps = AdaGrad(machines, rate=0.3, damping=1e-4)
     for chosen in mini_batches(len(sides) if sides.size else 0, size=256, epochs=1, min_steps=100):
         batch = examples.take(chosen).compose(ngrams)
         violated = sides[chosen] * batch.dot(machines) < 1

@@ -83,6 +83,7 @@ def test_unseen_misspellings_are_toxic_and_long_clean_texts_are_not(spark):
 def test_close_relatives_are_told_apart_within_their_family(spark):
     codes = list(SYLLABLES) * 20
     given = [(n, prose(n, 120 if n < 60 else 12, SYLLABLES[code]), code) for n, code in enumerate(codes)]
+    given[-2] = (118, f"{given[-2][1]} {'skjagäde7' * 30}", "pt")
     source = documents(spark, [*given, (200, "123 … 📰"), *awkward_rows()])
     model = fit_language_model(source, source.where("doc_id < 60").select("doc_id", F.col("lang").alias("label")))
     assert [(f.languages, f.machines.shape[1]) for f in model.families] == [
