@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.llm.documents import text_or_empty
+
 SLICE_BYTES = 2 * 1024 * 1024
 
 
@@ -29,10 +31,6 @@ def over_texts(
     return F.arrow_udf(evaluate, result_type)(F.struct(text_or_empty(), *others))
 
 
-def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-
-
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive runs of texts that hold about ``slice_bytes``. No text is ever cut."""
     lengths = pc.binary_length(texts).to_numpy()

@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.batches import bounds_of, lists, over_texts, ranges, records, slices, text_or_empty
-from feedloom.llm.documents import document_key, match_documents
+from feedloom.llm.batches import bounds_of, lists, over_texts, ranges, records, slices
+from feedloom.llm.documents import document_key, match_documents, text_or_empty
 from feedloom.llm.words import Words, hash_strings
 from feedloom.operators.distribution import join_lookup, join_stored
 from feedloom.scratch import materialize

@@ -1,11 +1,17 @@
-"""Telling documents apart, so that decisions made on narrow tables can be applied to the texts."""
+"""Reading documents and telling them apart, so that decisions made on narrow tables can be applied to the texts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import decode_utf8
 from feedloom.operators.distribution import join_lookup
 
 
+def text_or_empty(column: str = "text") -> Column:
+    """A column as the operators read it: null is empty, and each invalid UTF-8 sequence is U+FFFD."""
+    return F.coalesce(decode_utf8(column), F.lit("")).alias("text")
+
+
 def document_key(*inputs: str) -> Column:
     """A never-null ``key`` of the ``doc_id``, the ``text`` and the other ``inputs`` that a decision depends on.
 

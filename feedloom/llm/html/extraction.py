@@ -6,10 +6,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.llm.documents import text_or_empty
 from feedloom.llm.html.main_text import main_text
 from feedloom.llm.html.pages import parse_page
 from feedloom.llm.html.wrappers import Term
@@ -19,6 +21,7 @@ MAX_WRAPPER_TERMS = 1000
 
 # A host's pages are dealt into this many parts, whose wrappers are merged in groups, level by level.
 _PARTS_PER_LEVEL = (2**16, 2**8, 1)
+_PARTS = "host string, part bigint, wrapper binary"
 _ROWS_AT_ONCE = 1000
 
 
@@ -29,11 +32,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     spread over many tasks, and their order follows from the content alone, so partitioning changes nothing. Pages
     whose url is null or has no host share the host ''.
     """
-    describe = F.arrow_udf(lambda pages: pa.array([_dump(parse_page(page.as_py())) for page in pages]), "binary")
-    rows = pages.select(_host(), F.xxhash64("url", "html").alias("part"), describe(_html()).alias("wrapper"))
+    markups = pages.select(_host(), text_or_empty("html")).withColumn("part", F.xxhash64("host", "text"))
+    rows = markups.mapInArrow(_describe, _PARTS)
     for parts in _PARTS_PER_LEVEL:
         dealt = rows.withColumn("part", F.pmod("part", F.lit(parts))).repartition("host", "part")
-        rows = dealt.sortWithinPartitions(*dealt.columns).mapInArrow(_merge_parts, dealt.schema.toNullable())
+        rows = dealt.sortWithinPartitions(*dealt.columns).mapInArrow(_merge_parts, _PARTS)
     return rows.drop("part")
 
 
@@ -46,7 +49,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     rows = join_lookup(pages.select(_host(), F.struct("*").alias("page")), wrappers, ["host"], "left")
-    text = F.arrow_udf(_extract, "string")(_html("page.html"), "wrapper")
+    text = F.arrow_udf(_extract, "string")(text_or_empty("page.html"), "wrapper")
     return rows.select(F.col("page").withField("text", text).alias("page")).select("page.*")
 
 
@@ -60,16 +63,21 @@ def _dump(wrapper: Term) -> bytes:
 
 
 def _host() -> Column:
-    host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
-    return F.coalesce(F.lower(host), F.lit("")).alias("host")
+    host = F.regexp_extract(text_or_empty("url"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    return F.lower(host).alias("host")
 
 
-def _html(column: str = "html") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The expression of each distinct page of a batch, so that a flood of copies is thinned before the shuffle."""
+    for batch in batches:
+        firsts = np.unique(batch["part"].to_numpy(), return_index=True)[1]
+        expressions = pa.array([_dump(parse_page(batch["text"][row].as_py())) for row in firsts], pa.binary())
+        yield batch.select(["host", "part"]).take(firsts).append_column("wrapper", expressions)
 
 
 def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    """Merge each part's sorted wrappers into one. Equal ones count once, wherever their copies were."""
+    rows = (row for row, _ in groupby(row for batch in batches for row in zip(*batch.to_pydict().values())))
     merged = ((*key, _merge(row[2] for row in part)) for key, part in groupby(rows, lambda row: row[:2]))
     while some := list(islice(merged, _ROWS_AT_ONCE)):
         yield pa.record_batch(list(map(list, zip(*some))), ["host", "part", "wrapper"])

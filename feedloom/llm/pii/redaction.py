@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from feedloom.llm.batches import over_texts
 from feedloom.llm.pii.boosting import BoostedTrees
 from feedloom.llm.pii.candidates import TRIGGER, describe, propose
+from feedloom.llm.pii.examples import made_up_examples
 from feedloom.llm.pii.patterns import KINDS, Span, standard_spans
+from feedloom.llm.sampling import SampleBound, labelled_sample
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, is_standard: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": "string", "start": "int64", "end": "int64", "is_standard": "bool"}))
@@ -34,7 +36,7 @@ class SpanModel:
 
     @classmethod
     def fit(cls, examples: Iterable[tuple[str, list[Span]]], precision: float = 0.97) -> "SpanModel":
-        """Learn from texts and their true spans, such as ``made_up_examples()``.
+        """Learn from texts and their true spans.
 
         Every fourth text is set aside. On those, each kind's threshold is the lowest from 0.5 at which the accepted
         candidates reach ``precision``.
@@ -74,6 +76,19 @@ class SpanModel:
         return {row: spans for row, spans in found.items() if spans}
 
 
+def fit_span_model(annotated: DataFrame | None = None, bound: SampleBound = SampleBound()) -> SpanModel:
+    """Fit on the made-up examples, and on a sample within ``bound`` of ``annotated`` (doc_id, text, spans) if given.
+
+    Each of the ``spans`` has a ``kind``, a ``start`` and an ``end``; null stands for no spans.
+    """
+    examples = list(made_up_examples())
+    if annotated is not None:
+        labels = annotated.select("doc_id", F.coalesce(F.size("spans") > 0, F.lit(False)).alias("label"))
+        for row in labelled_sample(annotated, labels, bound, F.col("spans")).to_pylist():
+            examples.append((row["text"], [Span(*map(span.get, Span._fields)) for span in row["spans"] or []]))
+    return SpanModel.fit(examples)
+
+
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Add or replace ``spans``: the personal data in each row's whole ``text``, by ``start`` and then ``kind``.
 

@@ -11,8 +11,7 @@ from feedloom.llm.bpe import Tokenizer, round_trip
 from feedloom.llm.decontamination import find_contamination
 from feedloom.llm.html.extraction import extract_main_text
 from feedloom.llm.language import fit_language_model, identify_language
-from feedloom.llm.pii.examples import made_up_examples
-from feedloom.llm.pii.redaction import SpanModel, find_personal_data
+from feedloom.llm.pii.redaction import find_personal_data, fit_span_model
 from feedloom.llm.quality_model import fit_quality_model, score_quality
 from feedloom.llm.quality_rules import judge_quality
 from feedloom.llm.shards import write_shards
@@ -99,7 +98,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and a digest of its personal data in standard forms, and all spans as kind:start:end."""
-    found = find_personal_data(read_corpus_table(spark, folder, "documents"), SpanModel.fit(made_up_examples()))
+    found = find_personal_data(read_corpus_table(spark, folder, "documents"), fit_span_model())
     standard = F.filter("spans", lambda span: span["is_standard"])
 
     def count(kind: str) -> Column:

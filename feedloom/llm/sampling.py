@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.batches import text_or_empty
+from feedloom.llm.documents import text_or_empty
 from feedloom.operators.distribution import join_lookup
 from feedloom.operators.ordered import first_per_group
 from feedloom.scratch import materialize

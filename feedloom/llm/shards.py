@@ -20,8 +20,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.batches import bounds_of, lists, slices, text_or_empty
+from feedloom.llm.batches import bounds_of, lists, slices
 from feedloom.llm.bpe import ENCODING_SLICE_BYTES, Tokenizer
+from feedloom.llm.documents import text_or_empty
 from feedloom.llm.permutation import FeistelPermutation
 from feedloom.operators.distribution import join_lookup
 from feedloom.operators.ordered import OrderedRows

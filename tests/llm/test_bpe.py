@@ -74,6 +74,11 @@ def test_awkward_rows_each_get_their_result(spark, tokenizer):
     assert bpe.round_trip(documents(spark, []), tokenizer).collect() == []
 
 
+def test_invalid_bytes_are_read_as_replacement_characters(spark, tokenizer):
+    corrupted = spark.sql("SELECT CAST(X'61FF' AS string) AS text")
+    assert bpe.encode(corrupted, tokenizer).select("token_ids").first()[0] == expected(TOKENIZER_FILE, "a\ufffd")[0]
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark, tokenizer):
     ids = frame(spark, "token_ids array<int>", [(None,), ([],), ([-1, 320, None, 10**6],)])
     assert rows(bpe.decode(ids, tokenizer), "decoded") == [("",), ("",), ("a</w>",)]

@@ -129,7 +129,7 @@ def test_hosts_get_their_own_wrappers_and_awkward_rows_their_result(any_spark):
     assert_same_rows(extracted.select("page_id", "url", "html", "text").collect(), given_rows)
 
 
-def test_wrappers_are_bounded_and_do_not_depend_on_partitioning(spark):
+def test_wrappers_are_bounded_and_depend_on_neither_partitioning_nor_copies(spark):
     def unique_name(number: int) -> str:
         return "".join(chr(ord("a") + int(digit)) for digit in str(number))
 
@@ -137,5 +137,5 @@ def test_wrappers_are_bounded_and_do_not_depend_on_partitioning(spark):
     pages = frame(spark, PAGES, [(n, "HTTP://Host.example:80/", markup) for n, markup in enumerate(markups)])
     [(host, wrapper)] = rows(infer_wrappers(pages))
     assert (host, load_wrapper(wrapper).matches, len(list(load_wrapper(wrapper).walk()))) == ("host.example", 40, 1000)
-    assert rows(infer_wrappers(pages.repartition(7))) == [(host, wrapper)]
+    assert rows(infer_wrappers(pages.union(pages).repartition(7))) == [(host, wrapper)]
     assert extract_main_text(pages.limit(0)).collect() == []

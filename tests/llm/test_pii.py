@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 
 from feedloom.llm.pii.boosting import BoostedTrees
 from feedloom.llm.pii.examples import made_up_examples
-from feedloom.llm.pii.redaction import SpanModel, find_personal_data, redact_personal_data
+from feedloom.llm.pii.redaction import SpanModel, find_personal_data, fit_span_model, redact_personal_data
 from tests.comparing import assert_same_rows
-from tests.frames import rows
+from tests.frames import frame, rows
 from tests.llm import models
 from tests.llm.corpus import awkward_rows, documents
 
@@ -36,7 +36,7 @@ CLEAN = [
 
 @pytest.fixture(scope="module")
 def model() -> SpanModel:
-    return SpanModel.fit(made_up_examples())
+    return fit_span_model()
 
 
 def test_boosted_trees_learn_an_interaction():
@@ -62,6 +62,14 @@ def test_added_spans_are_precise_and_complete_on_unseen_examples(model):
     assert len(found.keys() & true) > 0.95 * len(true) > 2 * len((found.keys() - added) & true)
 
 
+def test_annotations_teach_the_model_a_local_format(spark, model):
+    numbers = [f"{10 + n % 89}-{100 + n}-{999 - n}" for n in range(301)]
+    annotated = [(n, f"ring {number} now", [("phone", 5, 15)]) for n, number in enumerate(numbers[:-1])]
+    columns = "doc_id bigint, text string, spans array<struct<kind: string, start: int, end: int>>"
+    taught, text = fit_span_model(frame(spark, columns, [*annotated, (999, None, None)])), pa.array(numbers[-1:])
+    assert (model.spans(text), taught.spans(text)) == ({}, {0: [("phone", 0, 10, False)]})
+
+
 def test_long_runs_take_linear_time(model):
     runs = ["a" * 300_000 + "@", "1" * 300_000, "0" * 9000 + ".1.1.1", "a." * 50_000 + "1", "+1" + "(" * 100_000]
     assert model.spans(pa.array(runs)) == {2: [("ip", 0, 9006, True)]}
