@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.bpe import Tokenizer, round_trip
 from feedloom.llm.decontamination import drop_contaminated
-from feedloom.llm.pii.examples import made_up_examples
-from feedloom.llm.pii.redaction import SpanModel, redact_personal_data
+from feedloom.llm.pii.redaction import fit_span_model, redact_personal_data
 from feedloom.llm.quality_rules import drop_low_quality
 from feedloom.llm.queries import TOKENIZER_FILE, read_corpus_table
 from feedloom.llm.simhash import drop_near_duplicates
@@ -38,7 +37,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pii_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and recount ``n_chars``. Every row stays, and a null text stays null."""
-    redacted = redact_personal_data(docs, SpanModel.fit(made_up_examples()))
+    redacted = redact_personal_data(docs, fit_span_model())
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
