@@ -4,6 +4,7 @@ The choice rests on what the slots hold across the host, so a short article is f
 """
 
 import re
+from itertools import pairwise
 
 from feedloom.llm.html.pages import ARTICLE, FURNITURE, HEADINGS, MAIN
 from feedloom.llm.html.wrappers import FLOW_TAGS, TEXT, Term
@@ -11,7 +12,7 @@ from feedloom.llm.html.wrappers import FLOW_TAGS, TEXT, Term
 # How much more a container's prose weighs if the headline is in it or right before it.
 _HEADLINE_BONUS = 4
 # The tokens of containers in which a header belongs to the article and not to the site.
-_ARTICLE_TOKEN = re.compile("article|main|content|entry|post|story")
+_ARTICLE_TOKEN = re.compile(f"^{MAIN}|article|content|entry|post|story")
 
 
 def main_text(page: Term) -> str:
@@ -70,15 +71,19 @@ def _article_headings(furniture: Term, in_article: bool) -> list[Term]:
 
 def _densest(container: Term) -> list[Term]:
     """Descend for as long as a nested container outweighs the running text, and return the terms that remain."""
-    body, shares = container.body, _shares(container)
-    flow = [place for place, term in enumerate(body) if _is_flow(term)]
+    body = container.body
     headline = next((place for place, term in enumerate(body) if _headlines(term)), len(body))
+    # Equal neighbours under a headline are parts of one text, even where no other page has shown that they repeat.
+    for first, second in pairwise(body[headline + 1 :]):
+        if first.token == second.token and _is_flow(body[headline]):
+            first.repeated = second.repeated = True
+    flow, shares = [place for place, term in enumerate(body) if _is_flow(term)], _shares(container)
 
     def weight(place: int) -> float:
         follows_headline = place == headline + 1 and _HEADLINE_BONUS * shares[headline] < shares[place]
         return shares[place] * (_HEADLINE_BONUS if place == headline or follows_headline else 1)
 
-    own = sum(shares[place] for place in flow) * (_HEADLINE_BONUS if headline in flow else 1)
+    own = sum(shares[place] for place in flow)
     best = max(sorted(set(range(len(body))) - set(flow)), key=weight, default=None)
     if best is not None and own < weight(best):
         return [*body[headline:best], *_densest(body[best])]
@@ -97,12 +102,12 @@ def _shares(container: Term) -> list[float]:
 
 
 def _is_flow(term: Term) -> bool:
-    """Running text. A container is part of it if it is a plain section, or stands in for a paragraph or a data cell."""
+    """Running text. A container is part of it if it is a section, or stands in for a paragraph or a data cell."""
     if term.tag == "tr":
         return all(member.tag == TEXT and not member.repeated for cell in term.body for member in cell.body)
     if term.tag in FLOW_TAGS or term.token.startswith("section.>"):
         return all(map(_is_flow, term.body))
-    return term.repeated and len(term.body) == 1 and _is_flow(term.body[0])
+    return term.repeated and (len(term.body) == 1 or term.body[0].tag in ("h2", "h3")) and all(map(_is_flow, term.body))
 
 
 def _blocks(terms: list[Term]) -> list[tuple[int, str]]:
