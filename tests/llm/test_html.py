@@ -93,7 +93,7 @@ def test_the_wrapper_finds_the_article_in_any_layout(layout):
         ("<div><p>a</p><table><tr><th>b<tr><td>a long cell<td>c</table></div>", "a\nb\na long cell\nc"),
         ("<article><h1>T</h1><p>a</p><div><article><p>first!</article></div></article>", "T\na"),
         ("<p>a<span hidden>x<span>y</span>z</span>b<svg><text>x</text></svg><p style='display: none'>x<p>c", "ab\nc"),
-        ("<div><h1>T</h1><p>a lead</p><div class=x><p>and then<p>the body</div></div>", "T\na lead\nand then\nthe body"),
+        ("<div><h1>T</h1><p>a lead</p><div class=x><p>then<p>the body</div></div>", "T\na lead\nthen\nthe body"),
         ("<div><h1>T</h1><div>the longest</div><div>last</div></div><div>other</div>", "T\nthe longest\nlast"),
         ("<h1>T</h1><p>a lead<div><h2>A</h2><p>b</div><div><h2>C</h2><p>d</div>", "T\na lead\nA\nb\nC\nd"),
         ("<form><h1>T</h1><p>the whole page is one form</p></form>", "T\nthe whole page is one form"),
