@@ -50,7 +50,7 @@ def with_document(bodies: DataFrame, root: str, shape: Shape) -> DataFrame:
 
     result_type = StructType().add("well_formed", "boolean").add("root", root_type)
     read_exactly = F.arrow_udf(lambda some: _read_all({root: shape}, to_arrow_type(result_type), some), result_type)
-    exact = read_exactly(F.when(~is_accepted | _is_unusual(text, {root: shape}), text))
+    exact = read_exactly(F.when(~is_accepted | _is_unusual(F.col("content").cast("string"), {root: shape}), text))
     return bodies.withColumn("document", _once(parsed)).withColumn("document", _once(F.coalesce(exact, ordinary)))
 
 
