@@ -7,6 +7,7 @@ rank, and only the pairs beside a merge are looked up again, by binary search ov
 
 import json
 import os
+import string
 import unicodedata
 from collections.abc import Callable
 from functools import partial
@@ -120,6 +121,9 @@ class Tokenizer:
         self.special_ids = {token["content"]: token["id"] for token in added}
         self._normalizers = [_normalizer(step) for step in _steps(definition["normalizer"], "normalizers")]
         self._word = regex.compile(_word_pattern(_steps(definition["pre_tokenizer"], "pretokenizers")))
+        letters = string.ascii_lowercase * 100
+        self._keeps_space = self._word.findall(f" {letters}") == [f" {letters}"]
+        _require(self._keeps_space or self._word.findall(f" {letters}") == [letters], "split pattern")
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._decodes_bytes = definition["decoder"] is not None
@@ -156,10 +160,7 @@ class Tokenizer:
         content, text_bounds = text_bytes(texts)
         cuts = self._chunk_bounds(content, text_bounds)
         chunks = strings(content, cuts).dictionary_encode()
-        split = [self._words_of(chunk) for chunk in chunks.dictionary.to_numpy(False)]
-        words = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        per_word = self._encode_words(words.dictionary).take(words.indices)
-        per_chunk = _join_lists(per_word, bounds_of(list(map(len, split)))).take(chunks.indices)
+        per_chunk = self._encode_chunks(chunks.dictionary).take(chunks.indices)
         return _join_lists(per_chunk, np.searchsorted(cuts, text_bounds))
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -180,6 +181,16 @@ class Tokenizer:
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """Most chunks are a space and small ASCII letters, which is one word as it stands and needs no Python."""
+        is_plain = pc.match_substring_regex(chunks, r"\A [a-z]+\z").to_numpy(False)
+        plain = chunks.filter(is_plain) if self._keeps_space else pc.ascii_ltrim_whitespace(chunks.filter(is_plain))
+        split = [self._words_of(chunk) for chunk in chunks.filter(~is_plain).to_numpy(False)]
+        words = pa.concat_arrays([plain, pa.array(list(chain.from_iterable(split)), plain.type)]).dictionary_encode()
+        per_word = self._encode_words(words.dictionary).take(words.indices)
+        plain_first = _join_lists(per_word, bounds_of([1] * len(plain) + list(map(len, split))))
+        return plain_first.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
     def _words_of(self, chunk: str) -> list[str]:
         if chunk in self.special_ids:
             return [chunk]
