@@ -178,6 +178,8 @@ class Tokenizer:
         unsafe_next = [*_SPACE_BYTES, *_WIDE_SPACE_LEADS, *(token.encode()[0] for token in self.special_ids)]
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[spaces] = np.isin(content[spaces], list(_SPACE_BYTES)) & ~np.isin(content[spaces + 1], unsafe_next)
+        # What follows the last byte of a text belongs to another one.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 

@@ -43,11 +43,11 @@ def assert_like_the_library(name: str, texts: list[str]) -> None:
 @pytest.mark.parametrize("name", FILES)
 def test_odd_texts_runs_and_very_long_words(name):
     runs = [character * length for character in "a!é " for length in (2, 3, 4, 5, 33, 1001)]
-    assert_like_the_library(name, [*ODD_TEXTS[1:], *runs, prose(0, 3000).replace(" ", "")])
+    assert_like_the_library(name, ["\n\n", "next", *ODD_TEXTS[1:], *runs, prose(0, 3000).replace(" ", "")])
 
 
 @pytest.mark.parametrize("name", FILES)
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150, deadline=None, derandomize=True)
 @given(texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=6))
 def test_any_mix_of_spaces_marks_and_special_tokens(name, texts):
     assert_like_the_library(name, texts)

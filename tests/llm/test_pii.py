@@ -46,7 +46,7 @@ def test_boosted_trees_learn_an_interaction():
     assert np.mean((trees.probabilities(points[2000:]) > 0.5) == targets[2000:]) > 0.95
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(text=st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_standard_spans_are_those_of_the_plain_patterns(model, text):
     spans = model.spans(pa.array([text])).get(0, [])
