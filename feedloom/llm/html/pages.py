@@ -41,6 +41,8 @@ _MARKUP = re.compile(
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Eight digits are beyond Unicode already, and thousands of them would make Python refuse the number.
+_DECIMAL_ESCAPE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # Classes such as "has-comments" or "tag-social" do not say what an element is.
 _REMARK = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -77,7 +79,7 @@ class _PageBuilder:
 
     def text(self, raw: str) -> None:
         if not self._hider:
-            self._parts.append(html.unescape(raw))
+            self._parts.append(html.unescape(_DECIMAL_ESCAPE.sub(r"&#\1", raw) if "&#" in raw else raw))
             self._link_chars += len(self._parts[-1].strip()) if self._link_depth else 0
 
     def start(self, tag: str, attributes: str) -> None:

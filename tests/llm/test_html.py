@@ -88,6 +88,7 @@ def test_the_wrapper_finds_the_article_in_any_layout(layout):
     [
         ("plain  text, a < b", "plain text, a < b"),
         ("<ARTICLE><P>a&amp;b&nbsp;&#x1F4F0;\n <b>bo</b>ld &lt;p&gt;", "a&b 📰 bold <p>"),
+        (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<p>a<br>b<p title='>'>c<!-- <p>x -->", "a\nb\nc"),
         ("<article><h1>T</h1><p>a<ul><li>b<li>c</ul><p><a href=x>d</a><h2>e</h2>", "T\na\nb\nc\nd\ne"),
         ("<div><p>a</p><table><tr><th>b<tr><td>a long cell<td>c</table></div>", "a\nb\na long cell\nc"),
@@ -106,7 +107,7 @@ def test_a_page_by_itself(markup, text):
     assert main_text(parse_page(markup)) == text
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(SOUP)).map("".join), max_size=4))
 def test_no_text_of_an_article_is_lost_or_moved_whatever_its_structure(structures):
     texts = [[f"{page}.{n}" for n in range(structure.count("{}"))] for page, structure in enumerate(structures)]
