@@ -3,6 +3,10 @@
 A task cuts its texts into chunks at white space and handles each distinct chunk, and each distinct word in those,
 once. The symbols of all these words lie in one flat array. In every merge round each word merges its pair of lowest
 rank, and only the pairs beside a merge are looked up again, by binary search over the sorted pair keys.
+
+A very long word, as in a script without spaces, also merges every pair that ranks lowest as far as the longest token
+reaches on both sides. No earlier merge could have taken such a pair's symbols, so the tokens are the same, but they
+take hundreds of rounds instead of one for every merge in the vocabulary.
 """
 
 import json
@@ -74,6 +78,10 @@ class MergeTable:
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, _NO_MERGE).astype(np.int32)
         self._merged = merged.astype(np.int32)
+        lengths = [1] * len(made_at)
+        for first, second, token in merges.tolist():
+            lengths[token] = lengths[first] + lengths[second]
+        self._reach = max(lengths)
 
     def apply(self, symbols: np.ndarray, word: np.ndarray, word_count: int) -> pa.ListArray:
         """The tokens of each word, from the symbols of all words and the ascending number of each symbol's word."""
@@ -91,7 +99,8 @@ class MergeTable:
             done_symbols.append(symbols[~stays])
             done_words.append(word[~stays])
 
-            at = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            is_due = (ranks != _NO_MERGE) & ((ranks == lowest) | (ranks == self._lowest_nearby(ranks)))
+            at = _without_overlaps(np.flatnonzero(is_due), ranks)
             symbols[at] = self._merged[ranks[at]]
             stale = np.zeros(len(symbols), bool)
             stale[at] = stale[at - 1] = True
@@ -102,6 +111,13 @@ class MergeTable:
         tokens = np.concatenate(done_symbols)[np.argsort(word, kind="stable")]
         return lists(tokens, bounds_of(np.bincount(word, minlength=word_count)))
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """Per position, the lowest rank in its block and the two beside it. A block fits the longest token."""
+        blocks = np.minimum.reduceat(ranks, np.arange(0, len(ranks), self._reach))
+        blocks[1:] = np.minimum(blocks[1:], blocks[:-1])
+        blocks[:-1] = np.minimum(blocks[:-1], blocks[1:])
+        return np.repeat(blocks, self._reach)[: len(ranks)]
+
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
         places = np.searchsorted(self._keys, keys)
@@ -216,10 +232,10 @@ class Tokenizer:
         return self._merges.apply(symbols[used], word[used], len(words))
 
 
-def _without_overlaps(positions: np.ndarray) -> np.ndarray:
-    """Of pairs that start at consecutive positions, as in "aaaa", every other one from the left."""
+def _without_overlaps(positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of a run of equal pairs, as in "aaaa", every other one from the left. None, until its first pair is due."""
     run_starts = np.maximum.accumulate(np.where(np.diff(positions, prepend=-2) > 1, positions, 0))
-    return positions[(positions - run_starts) & 1 == 0]
+    return positions[((positions - run_starts) & 1 == 0) & (ranks[run_starts - 1] != ranks[run_starts])]
 
 
 def _join_lists(parts: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

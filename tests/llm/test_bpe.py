@@ -2,9 +2,12 @@
 
 import json
 import os
+import random
+import string
 import unicodedata
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,22 @@ def test_odd_texts_runs_and_very_long_words(name):
     assert_like_the_library(name, ["\n\n", "next", *ODD_TEXTS[1:], *runs, prose(0, 3000).replace(" ", "")])
 
 
+@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "acgt", "的一是不了人我在有他这中大来上", "-=*.!_"])
+def test_texts_without_any_space_and_with_runs_inside(name, alphabet):
+    draw = random.Random(0)
+    scattered = "".join(draw.choices(alphabet, k=20_000))
+    runs = "".join(draw.choice(alphabet) * draw.choice((1, 1, 2, 3, 7, 70, 301, 600)) for _ in range(300))
+    assert_like_the_library(name, [scattered, "short words between", runs])
+
+
+def test_a_very_long_word_takes_few_merge_rounds(tokenizer):
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=100_000))
+    with mock.patch.object(bpe, "_without_overlaps", wraps=bpe._without_overlaps) as once_per_round:
+        tokenizer.encode(pa.array([word]))
+    assert once_per_round.call_count < 200
+
+
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=150, deadline=None, derandomize=True)
 @given(texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=6))
