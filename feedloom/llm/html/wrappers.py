@@ -153,8 +153,7 @@ def _fold_runs(terms: list[Term]) -> list[Term]:
     for _, (first, *rest) in groupby(terms, lambda term: term.token):
         if rest and (len(rest) >= _positions(first) or any(term.optional or term.repeated for term in (first, *rest))):
             optional = all(term.optional for term in (first, *rest))
-            for term in rest:
-                first.absorb(term)
+            _merge_into_first([first, *rest])
             first.optional, first.repeated, rest = optional, True, []
         folded += [first, *rest]
     return folded
@@ -171,14 +170,26 @@ def _fold_groups(terms: list[Term]) -> list[Term]:
         if place == own[0] and (len(own) > _positions(term) or any(terms[each].grouped for each in own)):
             group_end = max(group_end, own[-1])
         term.grouped = place <= group_end
-    folded, members = [], {}
-    for term in terms:
-        if not term.grouped:
-            members = {}
-        elif term.token in members:
-            members[term.token].absorb(term)
-            continue
-        else:
-            members[term.token], term.optional = term, True
-        folded.append(term)
+    folded = []
+    for grouped, run in groupby(terms, lambda term: term.grouped):
+        folded += _group_members(run) if grouped else run
     return folded
+
+
+def _group_members(terms: Iterator[Term]) -> Iterator[Term]:
+    """One optional term for each token of a repeated group."""
+    by_token = defaultdict(list)
+    for term in terms:
+        by_token[term.token].append(term)
+    for alike in by_token.values():
+        _merge_into_first(alike)
+        alike[0].optional = True
+        yield alike[0]
+
+
+def _merge_into_first(terms: list[Term]) -> None:
+    """Merge in pairs, level by level. One by one, thousands of records with unlike bodies would take quadratic time."""
+    while len(terms) > 1:
+        for first, second in zip(terms[::2], terms[1::2]):
+            first.absorb(second)
+        terms = terms[::2]

@@ -1,9 +1,12 @@
 """All pages are made up for the tests."""
 
+from unittest import mock
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedloom.llm.html import wrappers
 from feedloom.llm.html.extraction import extract_main_text, infer_wrappers, load_wrapper
 from feedloom.llm.html.main_text import main_text
 from feedloom.llm.html.pages import parse_page
@@ -53,6 +56,10 @@ def page(layout: str, number: int) -> tuple[str, str]:
     return markup, "\n".join([title, *lines])
 
 
+def unique_name(number: int) -> str:
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
 def wrapper_of(*markups: str):
     wrapper, *others = map(parse_page, markups)
     for other in others:
@@ -118,6 +125,14 @@ def test_no_text_of_an_article_is_lost_or_moved_whatever_its_structure(structure
         assert main_text(parsed) == "\n".join(own)
 
 
+def test_thousands_of_unlike_records_are_folded_without_quadratic_work():
+    items = "".join(f'<li><div class="{unique_name(n)}x">item {n}</div>' for n in range(2000))
+    with mock.patch.object(wrappers, "align", wraps=wrappers.align) as align:
+        parsed = parse_page(f"<article><ul>{items}")
+    assert sum(len(left) + len(right) for (left, right), _ in align.call_args_list) < 2000 * 20
+    assert main_text(parsed) == "\n".join(f"item {n}" for n in range(2000))
+
+
 def test_hosts_get_their_own_wrappers_and_awkward_rows_their_result(any_spark):
     given_rows = [(n, f"https://{layout}.example/{n}", *page(layout, n)) for layout in LAYOUTS for n in range(24)]
     long_lines = [f"line {n}" for n in range(20_000)]
@@ -134,9 +149,6 @@ def test_hosts_get_their_own_wrappers_and_awkward_rows_their_result(any_spark):
 
 
 def test_wrappers_are_bounded_and_depend_on_neither_partitioning_nor_copies(spark):
-    def unique_name(number: int) -> str:
-        return "".join(chr(ord("a") + int(digit)) for digit in str(number))
-
     markups = ["".join(f'<div class="{unique_name(n * 40 + m)}x">text</div>' for m in range(40)) for n in range(40)]
     pages = frame(spark, PAGES, [(n, "HTTP://Host.example:80/", markup) for n, markup in enumerate(markups)])
     [(host, wrapper)] = rows(infer_wrappers(pages))
