@@ -4,7 +4,7 @@ The choice rests on what the slots hold across the host, so a short article is f
 """
 
 import re
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
 from feedloom.llm.html.pages import ARTICLE, FURNITURE, HEADINGS, MAIN
 from feedloom.llm.html.wrappers import FLOW_TAGS, TEXT, Term
@@ -40,7 +40,7 @@ def _prune(parent: Term, page_prose: int, in_article: bool, after_prose: bool =
     for term in parent.body:
         if term.tag == TEXT:
             is_link_list = 2 * term.link_chars > term.chars and parent.tag not in ("p", "td", *HEADINGS)
-            is_label = in_article and parent.tag == "h1" or parent.tag in ("th", "dt")
+            is_label = in_article if parent.tag == "h1" else parent.tag in ("th", "dt", *HEADINGS)
             kept += [term] if not is_link_list and (is_label or not term.is_template_text) else []
         elif term.token.startswith(FURNITURE) and not _wraps_article(term, page_prose):
             kept += _article_headings(term, in_article or _ARTICLE_TOKEN.search(term.token) is not None)
@@ -49,7 +49,16 @@ def _prune(parent: Term, page_prose: int, in_article: bool, after_prose: bool =
             _prune(term, page_prose, in_article or names_article, after_prose)
             kept += [term] if term.body else []
             after_prose |= parent.token.startswith(ARTICLE) and any(member.tag == "p" for member in term.walk())
-    parent.body = kept
+    parent.body = [term for term, after in zip_longest(kept, kept[1:]) if not _heads_furniture(term, after)]
+
+
+def _heads_furniture(term: Term, after: Term | None) -> bool:
+    """A subheading that all pages share, such as "Ingredients", belongs to the article only if running text follows."""
+    if term.tag not in HEADINGS or term.tag == "h1" or not term.body[0].is_template_text:
+        return False
+    if after is None or _headlines(after):
+        return not term.repeated
+    return not (term.repeated or _is_flow(after) or not after.repeated and all(map(_is_flow, after.body)))
 
 
 def _wraps_article(term: Term, page_prose: int) -> bool:

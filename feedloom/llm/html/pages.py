@@ -35,6 +35,10 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 
+# Captions by which an advert or a list of comments announces itself, in English, German, French and Spanish.
+_ADVERT_CAPTION = re.compile(r"(?i)\W*(?:advertisement|sponsored|anzeige|werbung|publicité|publicidad)\W*")
+_COMMENTS_CAPTION = re.compile(r"(?i)[\W\d]*(?:(?:reader )?comments?|kommentare?|commentaires?|comentarios?)[\W\d]*")
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
     | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -44,8 +48,8 @@ _MARKUP = re.compile(
 # Eight digits are beyond Unicode already, and thousands of them would make Python refuse the number.
 _DECIMAL_ESCAPE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-# Classes such as "has-comments" or "tag-social" do not say what an element is.
-_REMARK = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Classes such as "has-comments", "page-with-sidebar" or "tag-social" do not say what an element is.
+_REMARK = re.compile(r"(?:(?<![^\s_-])(?:has|with|no)|(?<!\S)(?:tag|category))[-_]\S*|content-sidebar-wrap")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -148,12 +152,30 @@ class _PageBuilder:
             if term.tag not in FLOW_TAGS or term.tag in ("table", "tr"):
                 # Containers without a telling name differ in how they begin.
                 first = term.body[0]
+                if term.token.startswith(term.tag) and _has_furniture_caption(term):
+                    term.token = FURNITURE + term.token
                 term.token += ">a" if 2 * first.link_chars > first.chars else f">{first.tag}"
             term.body = fold(term.body)
             self._open[-1].body.append(term)
         return term.tag
 
 
+def _has_furniture_caption(container: Term) -> bool:
+    """Comments under their heading, or one block under the label of an advert. More blocks may be the article's."""
+    first = container.body[0]
+    caption = first if first.tag == TEXT else first.body[0]
+    if len(first.body) > 1 or len(caption.blocks) != 1:
+        return False
+    [(_, text)] = caption.blocks
+    if first.tag in HEADINGS and _COMMENTS_CAPTION.fullmatch(text):
+        return first.tag != "h1"
+    return _ADVERT_CAPTION.fullmatch(text) is not None and _block_count(container) <= 2
+
+
+def _block_count(term: Term) -> int:
+    return sum(len(member.blocks) for member in term.walk())
+
+
 def _read_attributes(tag: str, attributes: str) -> tuple[str, str, bool]:
     """An element's name within its template, its mark, and whether its content is never shown as text."""
     mark = FURNITURE if tag in _FURNITURE_TAGS else {"article": ARTICLE, "main": MAIN}.get(tag, "")

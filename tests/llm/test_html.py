@@ -90,6 +90,16 @@ def test_the_wrapper_finds_the_article_in_any_layout(layout):
     assert tuple(map(main_text, pages)) == expected
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_subheadings_that_every_page_shares_stay_with_their_running_text(tag):
+    layout = "<h2>The Site</h2><{0}><h1>{1}</h1><h2>Ingredients</h2><ul><li>{2}</ul><h3>Method</h3><p>{3}<h4>More</h4>"
+    texts = [[prose(10 * number + n, 5) for n in range(3)] for number in range(6)]
+    markups = [layout.format(tag, *own) for own in texts]
+    parsed = parse_page(markups[0])
+    parsed.adopt(wrapper_of(*markups))
+    assert main_text(parsed) == "{}\nIngredients\n{}\nMethod\n{}".format(*texts[0])
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -105,6 +115,9 @@ def test_the_wrapper_finds_the_article_in_any_layout(layout):
         ("<div><h1>T</h1><div>the longest</div><div>last</div></div><div>other</div>", "T\nthe longest\nlast"),
         ("<h1>T</h1><p>a lead<div><h2>A</h2><p>b</div><div><h2>C</h2><p>d</div>", "T\na lead\nA\nb\nC\nd"),
         ("<form><h1>T</h1><p>the whole page is one form</p></form>", "T\nthe whole page is one form"),
+        ("<article><p>a<div><span>Anzeige</span><p>buy</div><p>b<div><h3>2 Comments</h3><p>first!<p>no", "a\nb"),
+        ("<div><h1>Comments</h1><p>on a new law</div>", "Comments\non a new law"),
+        ("<div class=page-with-sidebar><div><h2>T</h2><p>a</div><div class=sidebar>other</div></div>", "T\na"),
         ("<nav>menu</nav><footer>end</footer><script>cut off", ""),
         ("<div>" * 5000 + "deep<p>er", "deep\ner"),
     ],
