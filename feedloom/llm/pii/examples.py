@@ -14,8 +14,8 @@ _EVIDENT = {
     "email": "W@W.com|W.W@W.org|W.##@W#.W.com|éW@W.fr|WüW.W@W.de|W [at] W [dot] com|W(at)W.de|W[at]W[.]net|"
     "W at W dot com|W AT W DOT org|W @ W.es",
     "ip": "B.B.B.B|B.B.B.B|B[.]B[.]B[.]B|2001:H:H:H:H:H:H:H|2a02:H::H|fe80::H:H:H:H",
-    "card": "N##############?|###############?|################|N### #### #### ###?|N###-####-####-###?|"
-    "N### #### #### ####|3### ###### ####?|3#############?",
+    "card": "N##############?|###############?|N### #### #### ###?|N###-####-####-###?|N### #### #### ####|"
+    "3### ###### ####?|3#############?",
     "phone": "+1 (###) ###-####|+1 (N##) ###-####|(N##) ###-####|N##-###-####|N##.###.####|1-N##-###-####|"
     "+N# ## #### ####|+N# ### #######|+33 # ## ## ## ##|+N##########|0# ## ## ## ##|(0##) ########|+N# ### ### ###",
     "iban": "DE??##################|DE?? #### #### #### #### ##|FR?? #### #### #### #### #### ###|"
@@ -25,7 +25,7 @@ _EVIDENT = {
 # Layouts that are personal data only after a cue:
 _AMBIGUOUS = {
     "phone": "N#########|0##########|N##-####|0### ######|N## ### ###|N## ## ## ##|0###/#######",
-    "card": "4###########?|N##############|N#################",
+    "card": "4###########?|N##############|################|################|N#################",
     "ssn": "1########|4########",
 }
 # Layouts that look like personal data and are harmless after a cue that explains them:

@@ -24,6 +24,7 @@ REDACTED = {
     "at +1 (826) 555-4081 192.0.2.204 now": "at [PHONE] [IP] now",
     "host 2001:db8::8a2e:370:7334 or 192[.]0[.]2[.]7": "host [IP] or [IP]",
     "ssn 123-45-6789, iban DE89 3704 0044 0532 0130 00 ok": "ssn [SSN], iban [IBAN] ok",
+    "visa 4111111111111112 was mistyped": "visa [CARD] was mistyped",
     "call 5550147 now; population 5550147": "call [PHONE] now; population 5550147",
 }
 CLEAN = [
@@ -62,6 +63,12 @@ def test_added_spans_are_precise_and_complete_on_unseen_examples(model):
     assert len(found.keys() & true) > 0.95 * len(true) > 2 * len((found.keys() - added) & true)
 
 
+def test_an_unannounced_number_that_fails_its_checksum_is_no_card(model):
+    numbers = (f"{number:016}" for number in np.random.default_rng(0).integers(10**16, size=300))
+    texts = [f"it was {number} back then" for number in numbers if not models.standard_spans(number)]
+    assert model.spans(pa.array(texts)) == {}
+
+
 def test_annotations_teach_the_model_a_local_format(spark, model):
     numbers = [f"{10 + n % 89}-{100 + n}-{999 - n}" for n in range(301)]
     annotated = [(n, f"ring {number} now", [("phone", 5, 15)]) for n, number in enumerate(numbers[:-1])]
