@@ -100,12 +100,13 @@ def source_column(source: str, count: str) -> str:
 
 def source_pivot(figures: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Spread the ``by_source`` array into two columns per source, 0 where a source has no news."""
+    # With subscripts instead of element_at, Spark's pruning of nested columns compares every column with every other.
     counts = [
-        f"coalesce(by_source[{index}].{count}, 0) AS `{source_column(source, count)}`"
-        for index, source in enumerate(sources)
+        f"coalesce(element_at(by_source, {place}).{count}, 0) AS `{source_column(source, count)}`"
+        for place, source in enumerate(sources, start=1)
         for count in SOURCE_COUNTS
     ]
-    return figures.selectExpr("*", *counts).drop("by_source")
+    return figures.selectExpr("* EXCEPT (by_source)", *counts)
 
 
 def category_mart(
@@ -116,23 +117,17 @@ def category_mart(
     return source_pivot(category_figures(daily, categories, sources), sources)
 
 
-def mart_from_summary(
-    summary: DataFrame,
-    news: DataFrame,
-    category_map: DataFrame,
-    categories: DataFrame,
-    sources: Sequence[str],
-    as_of: int,
+def daily_from_summary(
+    summary: DataFrame, news: DataFrame, category_map: DataFrame, sources: Sequence[str], as_of: int
 ) -> DataFrame:
-    """``category_mart`` from the ``news_count`` per label and ``pub_day``. Of ``news``, only the last day is read."""
+    """``daily_by_source`` from the ``news_count`` per label and ``pub_day``. Of ``news``, only the last day is read."""
     recent = last_24h(news, as_of).select(*LABEL, utc_day("pub_ts"), F.lit(0), F.lit(1))
     counts = summary.select(*LABEL, "pub_day", "news_count", F.lit(0).alias("last_24h_count")).union(recent)
-    daily = (
+    return (
         counted_news(counts, category_map, sources)
         .groupBy("category_id", "source", "pub_day")
         .agg(*(F.sum(name).alias(name) for name in ("news_count", "last_24h_count")))
     )
-    return source_pivot(category_figures(daily, categories, sources), sources)
 
 
 def counted_news(news: DataFrame, category_map: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -149,7 +144,9 @@ def number_categories(mart: DataFrame) -> DataFrame:
 def evolve_mart_schema(mart: DataFrame, published_columns: Sequence[str]) -> DataFrame:
     """Keep every published column in its place, null for a retired source, and add new columns at the end."""
     current = set(mart.columns)
-    names = dict.fromkeys([*published_columns, *mart.columns])
+    names = list(dict.fromkeys([*published_columns, *mart.columns]))
+    if names == mart.columns:
+        return mart
     return mart.selectExpr(*[f"`{name}`" if name in current else f"CAST(NULL AS BIGINT) AS `{name}`" for name in names])
 
 

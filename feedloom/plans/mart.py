@@ -14,22 +14,24 @@ from feedloom.sources.warehouse import Warehouse
 
 def rebuild_mart(store: Warehouse, sources: Sequence[str], as_of: int) -> None:
     """Compute the mart from the stored news and publish it."""
-    tables = store.read(NEWS), store.read(CATEGORY_MAP), store.read(CATEGORIES)
-    publish_mart(store, mart.category_mart(*tables, sources, as_of))
+    counted = mart.counted_news(store.read(NEWS), store.read(CATEGORY_MAP), sources)
+    publish_mart(store, mart.daily_by_source(counted, as_of), store.read(CATEGORIES), sources)
 
 
 def refresh_mart(store: Warehouse, sources: Sequence[str], as_of: int) -> None:
     """Publish what ``rebuild_mart`` would, from the summary and the news of the last day."""
     months = [utc_month(F.lit(bound)) for bound in window_bounds(as_of)]
     recent = store.read(NEWS_BY_MONTH).where(F.col("pub_month").between(*months))
-    tables = current_summary(store), recent, store.read(CATEGORY_MAP), store.read(CATEGORIES)
-    publish_mart(store, mart.mart_from_summary(*tables, sources, as_of))
+    daily = mart.daily_from_summary(current_summary(store), recent, store.read(CATEGORY_MAP), sources, as_of)
+    publish_mart(store, daily, store.read(CATEGORIES), sources)
 
 
-def publish_mart(store: Warehouse, rows: DataFrame) -> None:
-    """Replace the published mart in one step. Columns are only ever added, so its readers keep working."""
+def publish_mart(store: Warehouse, daily: DataFrame, categories: DataFrame, sources: Sequence[str]) -> None:
+    """Replace the mart in one step by that of these daily counts. Columns are only added, so readers keep working."""
     published_columns = store.read(MART).columns if store.has(MART) else []
-    store.replace(MART, mart.evolve_mart_schema(mart.number_categories(rows), published_columns))
+    # The rows are numbered while they are narrow, because Spark compiles code per column for each step of a plan.
+    numbered = mart.number_categories(mart.category_figures(daily, categories, sources))
+    store.replace(MART, mart.evolve_mart_schema(mart.source_pivot(numbered, sources), published_columns))
 
 
 def add_to_daily_counts(store: Warehouse, change_id: str, categorized: DataFrame) -> None:

@@ -32,7 +32,7 @@ def stream_category_mart(
     categories = store.read(CATEGORIES)
 
     def republish(daily: DataFrame) -> None:
-        publish_mart(store, mart.source_pivot(mart.category_figures(materialize(daily), categories, sources), sources))
+        publish_mart(store, materialize(daily), categories, sources)
 
     daily = mart.daily_by_source(mart.counted_news(news, store.read(CATEGORY_MAP), sources), as_of)
     return start_job(store, "category_mart", daily, republish, interval, output_mode="complete")
