@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding, with the merges of many words done together in NumPy.
 
-A task cuts its texts into chunks at white space and handles each distinct chunk, and each distinct word in those,
-once. The symbols of all these words lie in one flat array. In every merge round each word merges its pair of lowest
-rank, and only the pairs beside a merge are looked up again, by binary search over the sorted pair keys.
+A task cuts its texts into chunks at white space and punctuation, and handles each distinct chunk, and each distinct
+word in those, once. The symbols of all these words lie in one flat array. In every merge round each word merges its
+pair of lowest rank, and only the pairs beside a merge are looked up again, by binary search over the sorted pair keys.
 
 A very long word, as in a script without spaces, also merges every pair that ranks lowest as far as the longest token
 reaches on both sides. No earlier merge could have taken such a pair's symbols, so the tokens are the same, but they
@@ -38,6 +38,10 @@ _BYTE_CHARACTERS = [chr(256 + _UNPRINTABLE_BYTES.index(b) if b in _UNPRINTABLE_B
 _SPACE_BYTES = b" \t\n\v\f\r"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# Marks that often follow a word, and the Latin and Cyrillic letters of words that Arrow can normalize by itself.
+_STOPS = ".,;:!?"
+_COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100), *range(0x400, 0x460)])))
+
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -119,9 +123,10 @@ class MergeTable:
         return np.repeat(blocks, self._reach)[: len(ranks)]
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left.astype(np.int64) << 32 | right
+        pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
+        keys = pairs.dictionary.to_numpy()
         places = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[places] == keys, self._ranks[places], _NO_MERGE)
+        return np.where(self._keys[places] == keys, self._ranks[places], _NO_MERGE).take(pairs.indices.to_numpy())
 
 
 class Tokenizer:
@@ -142,6 +147,7 @@ class Tokenizer:
         _require(self._keeps_space or self._word.findall(f" {letters}") == [letters], "split pattern")
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._learn_shortcuts()
         self._decodes_bytes = definition["decoder"] is not None
         _require(not self._decodes_bytes or definition["decoder"]["type"] == "ByteLevel", "decoder")
         extras = ("dropout", "continuing_subword_prefix", "ignore_merges")
@@ -188,25 +194,38 @@ class Tokenizer:
         joined = pc.binary_join(lists(tokens, bounds), b"" if self._decodes_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_numpy(False)], pa.string())
 
+    def _learn_shortcuts(self) -> None:
+        """Try out which marks end a word, and which letters this tokenizer at most lowers."""
+        stops = [mark for mark in _STOPS if self._words_of(f"a{mark}") == ["a", mark]]
+        self._is_stop = bytes(chr(byte) in set(stops).difference(*self.special_ids) for byte in range(256))
+        self._lowers = self._words_of("A") == ["a"]
+        cased = str.lower if self._lowers else str
+        letters = (each for each in _COMMON_LETTERS if self._words_of(f"a{each}a") == [cased(f"a{each}a")])
+        self._plain_chunk = rf"\A{' ' if self._keeps_space else '[[:space:]]'}?[{''.join(letters)}]+\z"
+
     def _chunk_bounds(self, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Cut before the last white space of a run, which is where a word that keeps its leading space begins."""
+        """Cut between a small letter and a stop, and before the last white space of a run, which a word may keep."""
         spaces = np.flatnonzero(content[:-1] <= ord(" "))
         unsafe_next = [*_SPACE_BYTES, *_WIDE_SPACE_LEADS, *(token.encode()[0] for token in self.special_ids)]
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[spaces] = np.isin(content[spaces], list(_SPACE_BYTES)) & ~np.isin(content[spaces + 1], unsafe_next)
+        stops = np.flatnonzero(np.frombuffer(content.tobytes().translate(self._is_stop), bool))
+        is_cut[stops] = (content[stops - 1] >= ord("a")) & (content[stops - 1] <= ord("z"))
         # What follows the last byte of a text belongs to another one.
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        """Most chunks are a space and small ASCII letters, which is one word as it stands and needs no Python."""
-        is_plain = pc.match_substring_regex(chunks, r"\A [a-z]+\z").to_numpy(False)
+        """Most chunks are a space and common letters, which is one word and needs no Python."""
+        is_plain = pc.match_substring_regex(chunks, self._plain_chunk).to_numpy(False)
         plain = chunks.filter(is_plain) if self._keeps_space else pc.ascii_ltrim_whitespace(chunks.filter(is_plain))
+        plain = pc.utf8_lower(plain) if self._lowers else plain
         split = [self._words_of(chunk) for chunk in chunks.filter(~is_plain).to_numpy(False)]
         words = pa.concat_arrays([plain, pa.array(list(chain.from_iterable(split)), plain.type)]).dictionary_encode()
         per_word = self._encode_words(words.dictionary).take(words.indices)
-        plain_first = _join_lists(per_word, bounds_of([1] * len(plain) + list(map(len, split))))
+        word_counts = np.concatenate([np.ones(len(plain), np.int64), np.fromiter(map(len, split), np.int64)])
+        plain_first = _join_lists(per_word, bounds_of(word_counts))
         return plain_first.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
 
     def _words_of(self, chunk: str) -> list[str]:

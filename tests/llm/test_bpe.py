@@ -77,6 +77,7 @@ def test_every_character_of_the_common_scripts(name):
     points = [*range(0x800), *range(0x1E00, 0x2400), *range(0x3000, 0x3100), *range(0x1F600, 0x1F650)]
     assigned = [character for character in map(chr, points) if unicodedata.category(character) != "Cn"]
     assert_like_the_library(name, [f"A{character}b {character}" for character in assigned])
+    assert_like_the_library(name, [f"{each}Word.{each} {each}{each}, it's{each}. end" for each in assigned])
 
 
 def test_byte_level_decoding_restores_the_text():
