@@ -76,7 +76,7 @@ def _format(kind: str, value: str) -> list[float]:
         _DATE.search(value) is not None,
         "+" in value[:2],
         "(" in value or "[" in value,
-        *map(value.count, " .-:"),
+        *map(value.count, " .-:@"),
         len(digits),
         int(digits[:1] or -1),
         len(sizes),

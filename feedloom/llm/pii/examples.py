@@ -24,7 +24,7 @@ _EVIDENT = {
 }
 # Layouts that are personal data only after a cue:
 _AMBIGUOUS = {
-    "phone": "N#########|0##########|N##-####|0### ######|N## ### ###|N## ## ## ##|0###/#######",
+    "phone": "N#########|0##########|N######|N##-####|0### ######|N## ### ###|N## ## ## ##|0###/#######",
     "card": "4###########?|N##############|################|################|N#################",
     "ssn": "1########|4########",
 }
