@@ -15,22 +15,27 @@ from feedloom.llm.documents import text_or_empty
 from feedloom.llm.html.main_text import main_text
 from feedloom.llm.html.pages import parse_page
 from feedloom.llm.html.wrappers import Term
-from feedloom.operators.distribution import join_lookup
-
-MAX_WRAPPER_TERMS = 1000
+from feedloom.operators.distribution import join_stored
+from feedloom.scratch import materialize, materialize_measured
 
 # A host's pages are dealt into this many parts, whose wrappers are merged in groups, level by level.
 _PARTS_PER_LEVEL = (2**16, 2**8, 1)
 _PARTS = "host string, part bigint, wrapper binary"
 _ROWS_AT_ONCE = 1000
 
+# A wrapper up to this size travels with every page. A larger one is sent once to each share of its host's pages.
+_INLINE_BYTES = 2**14
+# A share holds this much markup, or so many times its wrapper's size if that is more.
+_SHARE_BYTES = 2**22
+_SHARE_PER_WRAPPER = 8
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """The ``wrapper`` of each ``host`` of ``pages`` (url, html), which ``load_wrapper`` reads.
 
     Only the pages' expressions are shuffled, a few hundred bytes each. The merges form a tree, so a huge host is
     spread over many tasks, and their order follows from the content alone, so partitioning changes nothing. Pages
-    whose url is null or has no host share the host ''.
+    whose url is null or has no host share the host ''. A wrapper holds every term of every page, however rare.
     """
     markups = pages.select(_host(), text_or_empty("html")).withColumn("part", F.xxhash64("host", "text"))
     rows = markups.mapInArrow(_describe, _PARTS)
@@ -48,17 +53,46 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Null or empty html, or a page without an article, gives ''. Repeated rows and the other columns stay as they are.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    rows = join_lookup(pages.select(_host(), F.struct("*").alias("page")), wrappers, ["host"], "left")
-    text = F.arrow_udf(_extract, "string")(text_or_empty("page.html"), "wrapper")
-    return rows.select(F.col("page").withField("text", text).alias("page")).select("page.*")
+    size = F.octet_length("wrapper").cast("bigint")
+    wrappers, (large_count,) = materialize_measured(wrappers, F.count_if(size > _INLINE_BYTES))
+    small, large = wrappers.where(size <= _INLINE_BYTES), wrappers.where(size > _INLINE_BYTES)
+    rows = pages.select(_host(), F.struct("*").alias("page"))
+    if large_count:
+        rows = join_stored(rows, large.select("host", size.alias("wrapper_bytes")), ["host"], "left")
+        is_large = F.col("wrapper_bytes").isNotNull()
+        texts = _texts_by_page(rows.where(~is_large), small).union(_texts_by_share(rows.where(is_large), large))
+    else:
+        texts = _texts_by_page(rows, small)
+    return texts.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
 
 
 def load_wrapper(packed: bytes) -> Term:
     return Term.from_list(json.loads(zlib.decompress(packed)))
 
 
+def _texts_by_page(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each ``page`` with its ``text``, by taking the wrapper to the page."""
+    text = F.arrow_udf(_extract, "string")(text_or_empty("page.html"), "wrapper")
+    return join_stored(rows, wrappers, ["host"], "left").select("page", text.alias("text"))
+
+
+def _texts_by_share(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each ``page`` with its ``text``, by dealing a host's pages into shares that follow one copy of its wrapper."""
+    share_bytes = F.greatest(F.lit(_SHARE_BYTES), _SHARE_PER_WRAPPER * F.max("wrapper_bytes"))
+    markup_bytes = F.sum(F.octet_length(text_or_empty("page.html")))
+    counts = materialize(rows.groupBy("host").agg((F.floor(markup_bytes / share_bytes) + 1).alias("shares")))
+    # The partition's number parts the copies of a page.
+    share = F.pmod(F.xxhash64("page.url", "page.html", F.spark_partition_id()), F.col("shares"))
+    pages = join_stored(rows, counts, ["host"]).select("host", share.alias("share"), "page")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    copies = join_stored(wrappers, counts, ["host"]).select("host", every_share.alias("share"), "wrapper")
+    dealt = pages.unionByName(copies, allowMissingColumns=True).repartition("host", "share")
+    ordered = dealt.sortWithinPartitions("host", F.col("wrapper").isNull())
+    result = dealt.select("page", F.col("host").alias("text")).schema
+    return ordered.select("wrapper", "page", text_or_empty("page.html")).mapInArrow(_extract_shares, result)
+
+
 def _dump(wrapper: Term) -> bytes:
-    wrapper.forget_rare_terms(MAX_WRAPPER_TERMS)
     return zlib.compress(json.dumps(wrapper.to_list(), separators=(",", ":")).encode(), 1)
 
 
@@ -84,20 +118,41 @@ def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(packed: Iterator[bytes]) -> bytes:
-    first, wrapper = next(packed), None
-    for count, other in enumerate(packed, 1):
-        wrapper = wrapper or load_wrapper(first)
-        wrapper.absorb(load_wrapper(other))
-        if count % 64 == 0:
-            wrapper.forget_rare_terms(4 * MAX_WRAPPER_TERMS)
-    return _dump(wrapper) if wrapper else first
+    """Merge in pairs, level by level. One by one, every merge would go through all the terms gathered so far."""
+    first, pending = next(packed), []
+    for count, other in enumerate(packed, 2):
+        pending = pending or [load_wrapper(first)]
+        pending.append(load_wrapper(other))
+        while len(pending) > count.bit_count():
+            pending[-2].absorb(pending.pop())
+    while len(pending) > 1:
+        pending[-2].absorb(pending.pop())
+    return _dump(pending[0]) if pending else first
 
 
 def _extract(markups: pa.Array, wrappers: pa.Array) -> pa.Array:
     load, texts = lru_cache(maxsize=256)(load_wrapper), []
     for markup, wrapper in zip(markups, wrappers):
-        page = parse_page(markup.as_py())
-        if wrapper.is_valid:
-            page.adopt(load(wrapper.as_py()))
-        texts.append(main_text(page))
+        texts.append(_page_text(markup.as_py(), load(wrapper.as_py()) if wrapper.is_valid else None))
     return pa.array(texts, pa.string())
+
+
+def _extract_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row holds either a page, or the wrapper for the pages after it."""
+    load, wrapper = lru_cache(maxsize=1)(load_wrapper), None
+    for batch in batches:
+        texts = []
+        for packed, markup in zip(batch["wrapper"], batch["text"]):
+            if packed.is_valid:
+                wrapper = load(packed.as_py())
+            else:
+                texts.append(_page_text(markup.as_py(), wrapper))
+        pages = batch.select(["page"]).filter(batch["wrapper"].is_null())
+        yield pages.append_column("text", pa.array(texts, pa.string()))
+
+
+def _page_text(markup: str, wrapper: Term | None) -> str:
+    page = parse_page(markup)
+    if wrapper:
+        page.adopt(wrapper)
+    return main_text(page)

@@ -44,10 +44,11 @@ class Term:
     grouped: bool = False
     digest: int | None = None
     witnesses: tuple[int, ...] = ()
-    matches: int = 1
-    chars: int = 0
-    link_chars: int = 0
+    matches: float = 1
+    chars: float = 0
+    link_chars: float = 0
     blocks: list[tuple[int, str]] = field(default_factory=list)
+    _index: tuple[dict[str, list[int]], int] | None = field(default=None, init=False, repr=False)
 
     @property
     def is_template_text(self) -> bool:
@@ -75,21 +76,52 @@ class Term:
             else:
                 (own or theirs).optional = mismatched = True
             merged.append(own or theirs)
-        self.body = fold(merged) if mismatched else merged
+        self.body, self._index = fold(merged) if mismatched else merged, None
 
-    def adopt(self, wrapper: "Term") -> None:
-        """Match a page's expression with its host's wrapper, and give each term what the wrapper knows of it."""
+    def adopt(self, wrapper: "Term", scale: float = 1) -> None:
+        """Match a page's expression with its host's wrapper, and give each term what the wrapper knows of it.
+
+        All counts end up on the host's scale. A term that the wrapper lacks weighs within its parent what it does on
+        this page. A term of a rare layout also counts for the matches of its neighbours that this page does not have.
+        """
+        own_matches = self.matches
         self.repeated |= wrapper.repeated or wrapper.grouped
-        self.matches, self.chars, self.link_chars = wrapper.matches, wrapper.chars, wrapper.link_chars
+        self._take_counts(wrapper, scale)
         if wrapper.digest in (None, self.digest):
             self.digest, self.witnesses = wrapper.digest, wrapper.witnesses
-        recurring = {term.token: term for term in wrapper.body if term.repeated or term.grouped}
+        if not self.body:
+            return
+        members, all_matches = wrapper._members_like(self.body)
+        recurring = {term.token: term for term in members if term.repeated or term.grouped}
         for term in self.body:
             term.repeated |= term.token in recurring
         self.body = _fold_runs(self.body) if recurring else self.body
-        for own, known in align(self.body, wrapper.body):
-            if own and (known := known or recurring.get(own.token)):
-                own.adopt(known)
+        pairs = {own: known or recurring.get(own.token) for own, known in align(self.body, members) if own}
+        absent = all_matches - sum(known.matches for known in set(pairs.values()) if known)
+        for own, known in pairs.items():
+            if known:
+                own.adopt(known, scale * max(min(known.matches + absent, wrapper.matches) / known.matches, 1))
+            else:
+                for term in own.walk():
+                    term._take_counts(term, self.matches / own_matches)
+
+    def _take_counts(self, other: "Term", scale: float) -> None:
+        self.matches, self.chars, self.link_chars = scale * other.matches, scale * other.chars, scale * other.link_chars
+
+    def _members_like(self, terms: list["Term"]) -> tuple[list["Term"], int]:
+        """The part of the body that ``terms`` can align with, and the matches of the whole body.
+
+        Each member comes with its successor, which keeps distant members apart. The alignment is thus that of the
+        whole body, in a time that does not grow with the host's other layouts.
+        """
+        if self._index is None:
+            self._index = _places(self.body), sum(term.matches for term in self.body)
+        places, matches = self._index
+        if len(self.body) <= 2 * len(terms):
+            return self.body, matches
+        alike = {place for token in {term.token for term in terms} for place in places.get(token, ())}
+        successors = {place + 1 for place in alike} - {len(self.body)}
+        return [self.body[place] for place in sorted(alike | successors)], matches
 
     def walk(self) -> Iterator["Term"]:
         pending = [self]
@@ -97,14 +129,6 @@ class Term:
             yield (term := pending.pop())
             pending += reversed(term.body)
 
-    def forget_rare_terms(self, max_terms: int) -> None:
-        """Keep the most often matched terms. A page's parts that its wrapper lacks are judged by that page alone."""
-        terms = list(self.walk())
-        if len(terms) > max_terms:
-            kept = set(sorted(terms, key=lambda term: -term.matches)[:max_terms])
-            for term in terms:
-                term.body = [member for member in term.body if member in kept]
-
     def to_list(self) -> list:
         flags = [int(self.optional), int(self.repeated), int(self.grouped)]
         counts = [self.digest, self.witnesses, self.matches, self.chars, self.link_chars]
@@ -143,6 +167,13 @@ def fold(terms: list[Term]) -> list[Term]:
     return _fold_groups(_fold_runs(terms)) if len(terms) > 1 else terms
 
 
+def _places(terms: list[Term]) -> dict[str, list[int]]:
+    places = defaultdict(list)
+    for place, term in enumerate(terms):
+        places[term.token].append(place)
+    return places
+
+
 def _positions(term: Term) -> int:
     return 1 if term.tag in FLOW_TAGS else _MAX_POSITIONS
 
@@ -161,10 +192,7 @@ def _fold_runs(terms: list[Term]) -> list[Term]:
 
 def _fold_groups(terms: list[Term]) -> list[Term]:
     """``a b a c a`` becomes ``(a? b? c?)+``."""
-    places = defaultdict(list)
-    for place, term in enumerate(terms):
-        places[term.token].append(place)
-    group_end = -1
+    places, group_end = _places(terms), -1
     for place, term in enumerate(terms):
         own = places[term.token]
         if place == own[0] and (len(own) > _positions(term) or any(terms[each].grouped for each in own)):

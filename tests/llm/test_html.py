@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedloom.llm.html import wrappers
+from feedloom.llm.html import extraction, wrappers
 from feedloom.llm.html.extraction import extract_main_text, infer_wrappers, load_wrapper
 from feedloom.llm.html.main_text import main_text
 from feedloom.llm.html.pages import parse_page
@@ -161,10 +161,43 @@ def test_hosts_get_their_own_wrappers_and_awkward_rows_their_result(any_spark):
     assert_same_rows(extracted.select("page_id", "url", "html", "text").collect(), given_rows)
 
 
-def test_wrappers_are_bounded_and_depend_on_neither_partitioning_nor_copies(spark):
+def test_wrappers_are_whole_and_depend_on_neither_partitioning_nor_copies(spark):
     markups = ["".join(f'<div class="{unique_name(n * 40 + m)}x">text</div>' for m in range(40)) for n in range(40)]
     pages = frame(spark, PAGES, [(n, "HTTP://Host.example:80/", markup) for n, markup in enumerate(markups)])
     [(host, wrapper)] = rows(infer_wrappers(pages))
-    assert (host, load_wrapper(wrapper).matches, len(list(load_wrapper(wrapper).walk()))) == ("host.example", 40, 1000)
+    assert (host, load_wrapper(wrapper).matches, len(list(load_wrapper(wrapper).walk()))) == ("host.example", 40, 3201)
     assert rows(infer_wrappers(pages.union(pages).repartition(7))) == [(host, wrapper)]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def teased_page(number: int, layout: int, before: str = "") -> tuple[str, str]:
+    """A page whose article is in a container of its layout, beside a teaser that all layouts share."""
+    teaser, title, *lines = (" ".join(prose(10 * number + n, 30 if n > 1 else 8).split()) for n in range(5))
+    article = f'<div class="{unique_name(layout)}x"><h1>{title}</h1><p>{"<p>".join(lines)}</div>'
+    return f'{before}<div class="teaser"><p>{teaser}</div>{article}', "\n".join([title, *lines])
+
+
+def test_articles_are_found_among_many_layouts_and_behind_long_menus(any_spark):
+    menu = "<nav>{}</nav>".format("".join(f'<div class="{unique_name(n)}y">item</div>' for n in range(600)))
+    given_rows = [(n, "//layouts.example", *teased_page(n, n % 1000)) for n in range(3000)]
+    given_rows += [(n, "//menus.example", *teased_page(n, 0, menu if n else "")) for n in range(40)]
+    extracted = extract_main_text(frame(any_spark, PAGES, [row[:3] for row in given_rows]))
+    assert_same_rows(extracted.collect(), given_rows)
+
+
+def test_texts_are_the_same_when_a_large_wrapper_is_sent_to_shares_of_its_pages(any_spark, monkeypatch):
+    monkeypatch.setattr(extraction, "_INLINE_BYTES", 500)
+    monkeypatch.setattr(extraction, "_SHARE_BYTES", 1000)
+    given_rows = [(n, f"//{n % 2}.example", *teased_page(n, n)) for n in range(200)]
+    given_rows += [*[given_rows[0]] * 5, (None, "//0.example", None, ""), (1, None, "<p>alone", "alone")]
+    pages = with_clashing_columns(frame(any_spark, PAGES, [row[:3] for row in given_rows]))
+    extracted = extract_main_text(pages)
+    assert extracted.columns == [*pages.columns, "text"]
+    assert_same_rows(extracted.select("page_id", "url", "html", "text").collect(), given_rows)
+
+
+def test_a_container_that_the_wrapper_lacks_weighs_what_it_does_on_its_page():
+    markup, text = teased_page(500, layout=1)
+    parsed = parse_page(markup)
+    parsed.adopt(wrapper_of(*(teased_page(n, layout=0)[0] for n in range(500))))
+    assert main_text(parsed) == text
