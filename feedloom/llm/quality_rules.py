@@ -18,15 +18,16 @@ MIN_GROUP_SIZE = 60
 CONFIDENCE = 0.9999
 
 # Each axis of a document's point, with the smallest standard deviation that a group is taken to have on it. Shares
-# are arcsine-root transformed, which evens out their variance. Sound prose differs most in its numbers and repeats.
+# are arcsine-root transformed, which evens out their variance. Sound prose differs most in its numbers and repeats:
+# it may repeat a third of its lines with two fifths of its words, which narrower spreads on those axes would reject.
 AXES = {
     "ln(word_chars / n_words)": 0.1,
     "asin(sqrt(n_signs / word_chars))": 0.06,
     "asin(sqrt(n_digits / word_chars))": 0.15,
     "asin(sqrt(n_capitals / word_chars))": 0.06,
     "asin(sqrt(n_symbols / word_chars))": 0.04,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
-    "asin(sqrt(n_repeat_words / n_words))": 0.2,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.16,
+    "asin(sqrt(n_repeat_words / n_words))": 0.18,
 }
 
 _ORIGIN = ("lang", "source")

@@ -59,6 +59,21 @@ def test_outliers_go_by_the_norms_of_their_own_group(spark):
     assert rows(kept, "doc_id") == list(zip([*range(80), *range(200, 225), 300, 302]))
 
 
+def test_mostly_repeated_short_lines_are_rejected_and_a_repeated_line_is_not(spark):
+    def lines(seed: int, count: int, words: int) -> list[str]:
+        text = prose(seed, count * words).split()
+        return [" ".join(text[start : start + words]) for start in range(0, len(text), words)]
+
+    # Deliberately repetitive prose, made up for the test: 60% of the lines with 45% of the words, and 70% with 14%.
+    refrain = "\n".join([*lines(100, 7, 9), *["tane riso mula kedo"] * 13])
+    filler = "\n".join([*lines(101, 5, 18), *["tane"] * 15])
+    sound = "\n".join([*lines(102, 5, 20), lines(102, 5, 20)[0]])
+    given = [*((n, prose(n, 60 + 9 * n)) for n in range(80)), (100, refrain), (101, filler), (102, sound)]
+    judged = judge_quality(documents(spark, given)).collect()
+    assert not any(row.base_failed for row in judged)
+    assert sorted(row.doc_id for row in judged if not row.kept) == [100, 101]
+
+
 def test_no_documents(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
