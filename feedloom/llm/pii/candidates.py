@@ -7,7 +7,16 @@ from collections.abc import Iterator
 from feedloom.llm.pii.patterns import KINDS, Span, digits_of, iban_remainder, passes_luhn
 
 # Every span contains a match of this, and none crosses a line. The syntax suits both RE2 and Python.
-TRIGGER = r"[0-9@]|::|[(\[{<](?:at|AT)[)\]}>]| (?:dot|DOT) "
+TRIGGER = "|".join(
+    (
+        r"[0-9@]",
+        r"[(\[{<](?:at|AT|dot|DOT|\.)[)\]}>]| (?:dot|DOT) ",
+        # A spelled-out at sign before a plain domain. RE2 knows only ASCII word characters, hence the negated class.
+        r" (?:at|AT) [^ \n.]+\.[^ \n.]",
+        # An IPv6 address may consist of letters alone.
+        r":[A-Fa-f]{0,4}:",
+    )
+)
 
 # Words that announce a kind of value, in English, German, French and Spanish.
 CUES = {

@@ -1,11 +1,14 @@
 """Every address, number and account in these tests is made up."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedloom.llm.pii import redaction
 from feedloom.llm.pii.boosting import BoostedTrees
 from feedloom.llm.pii.examples import made_up_examples
 from feedloom.llm.pii.redaction import SpanModel, find_personal_data, fit_span_model, redact_personal_data
@@ -95,3 +98,16 @@ def test_spans_count_code_points_and_overlapping_ones_become_one_marker(spark, m
     assert rows(find_personal_data(source, model), "spans") == [([],), ([("email", 2, 23, True), ("ip", 2, 11, True)],)]
     assert rows(redact_personal_data(source, model), "text") == [(None,), ("📰 [EMAIL]",)]
     assert find_personal_data(documents(spark, []), model).collect() == []
+
+
+def test_spans_are_the_same_with_and_without_the_prefilter(model, monkeypatch):
+    # Made-up addresses in every spelling, on lines that hold nothing else of note.
+    ats = ["@", " @ ", " at ", " AT ", "(at)", " [AT] "]
+    dots = [".", " dot ", " DOT ", " [dot] ", "(DOT)", "{dot}", " <dot> ", "[.]", " (.) "]
+    values = [f"sam{at}{domain}{dot}com" for at, domain, dot in product(ats, ["example", "exämple"], dots)]
+    values += ["dead:beef:cafe:face:feed:fade:deaf:abba", "dead::beef"]
+    texts = pa.array([text for value in values for text in (value, f"hello\nwrite to {value} soon\nbye")])
+    filtered = model.spans(texts)
+    assert model.spans(pa.array(["sam at example [dot] com"])) == {0: [("email", 0, 24, False)]}
+    monkeypatch.setattr(redaction, "TRIGGER", r"[^\n]")
+    assert filtered == model.spans(texts)
