@@ -33,7 +33,7 @@ def check_new_files(store: Warehouse, snapshots: DataFrame) -> DataFrame:
 
 
 def save_changes(store: Warehouse, results: DataFrame, changed_count: int) -> None:
-    """Append the new check rows, and rewrite only the Parquet files that hold the rows whose flags have changed."""
+    """Append the new check rows, and rewrite only the parts that hold the rows whose flags have changed."""
     changed = results.where(checks.flags_changed()).select("file_id")
 
     def save_flags() -> None:

@@ -84,7 +84,7 @@ def monthly_inventory(store: Warehouse) -> DataFrame:
 
 
 def _delete_everywhere(store: Warehouse, tables: Sequence[Table], deleted: DataFrame, key: str) -> None:
-    """Delete by key from all tables in one commit, rewriting only the Parquet files that hold a deleted key."""
+    """Delete by key from all tables in one commit, rewriting only the partitions that hold a deleted key."""
 
     def doomed(rows: DataFrame) -> DataFrame:
         return rows.join(deleted.select(key), key, "left_semi")

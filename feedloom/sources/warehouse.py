@@ -20,11 +20,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.schemas import Table
+from feedloom.operators.distribution import join_stored
+from feedloom.schemas import OTHER_LAYOUTS, Table
+from feedloom.scratch import materialize
 from feedloom.sources.filesystem import Folder
 from feedloom.sources.tables import empty_table
 
-_FOLDER, _FILE = _ORIGIN = "_folder", "_file"
+_FOLDER, _PARTITION = _ORIGIN = "_folder", "_partition"
 
 
 class Warehouse:
@@ -77,21 +79,32 @@ class Warehouse:
     def rewrite(
         self, table: Table, find: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Apply ``change`` to those Parquet files of a table in which ``find`` selects a row, keeping their layout.
+        """Apply ``change`` to those partitions of a table's parts in which ``find`` selects a row, keeping the layout.
 
-        The changed rows become a new part, and the parts that they came from note which files are ``superseded``.
+        Partitions are those of the table's finest layout; a table without any has one per part. The changed rows
+        become a new part. A part with no other rows leaves the table, and any other notes the folder in which Spark
+        has listed the ``moved`` partitions.
         """
         with self.transaction():
-            parts, files = self._parts(table), defaultdict(list)
-            if parts:
-                for folder, file in find(self._read_parts(table, parts)).select(*_ORIGIN).distinct().collect():
-                    files[folder].append(file)
-            for layout in sorted({tuple(part["partition_by"]) for part in parts if part["folder"] in files}):
-                alike = [part for part in parts if part["folder"] in files and tuple(part["partition_by"]) == layout]
-                rows = self._read_parts(table, alike).where(_is_among([f for p in alike for f in files[p["folder"]]]))
-                parts.append(self._write(table.laid_out_by(layout), change(rows.drop(*_ORIGIN))))
-                for part in alike:
-                    part["superseded"] = sorted([*part.get("superseded", []), *files[part["folder"]]])
+            if not (parts := self._parts(table)):
+                return
+            touched = materialize(find(self._read_parts(table, parts)).select(*_ORIGIN).distinct())
+            if not (hit := _parts_in(touched, parts)):
+                return
+            written, lasting = [], []
+            for layout in sorted({tuple(part["partition_by"]) for part in hit}):
+                alike = self._read_parts(table, [part for part in hit if tuple(part["partition_by"]) == layout])
+                rows = join_stored(alike, touched, _ORIGIN, "left_semi") if _partition_columns(table) else alike
+                written.append(self._write(table.laid_out_by(layout), change(rows.drop(*_ORIGIN))))
+            if _partition_columns(table):
+                partitions = self._read_parts(table, hit).select(*_ORIGIN).distinct()
+                lasting = _parts_in(partitions.join(touched, list(_ORIGIN), "left_anti"), hit)
+            if lasting:
+                folder = f"{table.name}/_moved/v{self.version}-{uuid.uuid4().hex[:12]}"
+                touched.write.parquet(f"{self.root}/{folder}")
+                for part in lasting:
+                    part["moved"] = [*part.get("moved", []), {"folder": folder}]
+            self._set_parts(table, [*(part for part in parts if part not in hit or part in lasting), *written])
 
     def repartition(self, table: Table) -> None:
         """Merge the parts that are not partitioned as ``table`` declares into one that is."""
@@ -111,7 +124,12 @@ class Warehouse:
         """Start a table from its current state in another warehouse, which later changes here do not affect."""
         with self.transaction():
             home = Folder(self.spark, f"{origin.root}/{table.name}").location
-            self._set_parts(table, [{"home": home, **part, "version": self.version} for part in origin._parts(table)])
+            root = Folder(self.spark, origin.root).location
+            parts = [{"home": home, **part, "version": self.version} for part in origin._parts(table)]
+            for part in parts:
+                if "moved" in part:
+                    part["moved"] = [{"root": root, **moved} for moved in part["moved"]]
+            self._set_parts(table, parts)
 
     def progress(self, name: str) -> int | str | None:
         """The position that a job last recorded under this name."""
@@ -187,19 +205,28 @@ class Warehouse:
         return {"folder": folder, "partition_by": list(table.partition_by), "version": self.version}
 
     def _read_parts(self, table: Table, parts: list[dict]) -> DataFrame:
-        """One scan for all parts that share a layout, with the part and the file that each row is in."""
+        """One scan for all parts that share a layout, with the part and the partition that each row is in."""
         folders = defaultdict(list)
         for part in parts:
             folders[part.get("home"), tuple(part["partition_by"])].append(part["folder"])
-        scans = [self._scan(table, home, layout, tuple(names)) for (home, layout), names in folders.items()]
+        superseded = tuple(file for part in parts for file in part.get("superseded", []))
+        scans = [self._scan(table, home, layout, tuple(names), superseded) for (home, layout), names in folders.items()]
         if scans:
-            rows, superseded = reduce(DataFrame.unionByName, scans), [f for p in parts for f in p.get("superseded", [])]
-            return rows.where(~_is_among(superseded)) if superseded else rows
+            return self._without_moved(reduce(DataFrame.unionByName, scans), parts)
         if table.ddl is None:
             raise LookupError(f"{table.name} has not been written")
         return empty_table(self.spark, table)
 
-    def _scan(self, table: Table, home: str | None, layout: tuple[str, ...], folders: tuple[str, ...]) -> DataFrame:
+    def _without_moved(self, rows: DataFrame, parts: list[dict]) -> DataFrame:
+        paths = {f"{each.get('root', self.root)}/{each['folder']}" for part in parts for each in part.get("moved", [])}
+        if not paths:
+            return rows
+        moved = self.spark.read.schema(f"{_FOLDER} string, {_PARTITION} bigint").parquet(*sorted(paths))
+        return rows.join(moved, list(_ORIGIN), "left_anti")
+
+    def _scan(
+        self, table: Table, home: str | None, layout: tuple[str, ...], folders: tuple[str, ...], superseded: tuple
+    ) -> DataFrame:
         reader = self.spark.read.schema(table.ddl) if table.ddl else self.spark.read
         home = home or f"{self.root}/{table.name}"
         if folders == ("",):
@@ -209,16 +236,28 @@ class Warehouse:
             # Parts without any file yield no partition column.
             folder = F.concat(F.lit("batch="), "batch") if "batch" in rows.columns else F.lit("")
             file = F.substring_index("_metadata.file_path", "/batch=", -1)
+        if superseded:
+            # Older warehouses name their rewritten files, whose deleted rows must not come back.
+            rows = rows.where(~file.isin(*superseded))
         restored = {name: derive() for name, derive in table.derived.items() if name not in layout}
         if "source" in layout:
             # A partition folder cannot tell '' from null, and no stored source is null.
             restored["source"] = F.coalesce("source", F.lit(""))
-        return rows.withColumns(restored).select(*table.columns, folder.alias(_FOLDER), file.alias(_FILE)).drop("batch")
+        # Partitions whose hashes collide are merely rewritten together.
+        partition = F.xxhash64(F.lit(0), *_partition_columns(table)).alias(_PARTITION)
+        return rows.withColumns(restored).select(*table.columns, folder.alias(_FOLDER), partition).drop("batch")
+
+
+def _partition_columns(table: Table) -> list[Column]:
+    """The values by which the table's finest layout parts its rows, whichever layout they are stored in."""
+    layouts = [table, *(other for other in OTHER_LAYOUTS if other.name == table.name)]
+    finest = max(layouts, key=lambda layout: len(layout.partition_by))
+    return [finest.derived[name]() if name in finest.derived else F.col(name) for name in finest.partition_by]
 
 
-def _is_among(files: list[str]) -> Column:
-    """A condition on the file alone, which Spark applies to the listing."""
-    return F.col(_FILE).isin(files)
+def _parts_in(rows: DataFrame, parts: list[dict]) -> list[dict]:
+    folders = {folder for (folder,) in rows.select(_FOLDER).distinct().collect()}
+    return [part for part in parts if part["folder"] in folders]
 
 
 def _bookmark(parts: list[dict]) -> str:

@@ -106,6 +106,29 @@ def test_rewritten_files_stay_hidden_whatever_the_source_is_called(spark, store)
     assert rows(store.read(BY_SOURCE)) == [(source, 2) for source in sources]
 
 
+def test_a_spread_deletion_leaves_a_short_commit_that_a_branch_can_follow(spark, store, tmp_path):
+    news = [(f"s{n % 20}", n, n, "", "", "", None, n // 40 * 40 * 86_400) for n in range(80)]
+    store.append(NEWS, frame(spark, NEWS, news))
+    store.rewrite(NEWS, lambda found: found.where("news_id < 20"), lambda part: part.where("news_id >= 20"))
+    commit = max(Path(store.root, "_commits").glob("*.json")).read_text()
+    assert ".parquet" not in commit and len(commit) < 400
+    assert rows(store.read(NEWS, after_version=1), "news_id") == list(zip(range(20, 40)))
+    trial = Warehouse(spark, str(tmp_path / "trial"))
+    trial.branch(NEWS, store)
+    trial.rewrite(NEWS, lambda found: found.where("news_id = 79"), lambda part: part.where("news_id != 79"))
+    assert rows(trial.read(NEWS)) == sorted(news[20:79])
+    assert rows(store.read(NEWS)) == sorted(news[20:])
+
+
+def test_files_that_an_older_commit_superseded_stay_hidden(spark, store):
+    store.append(BY_SOURCE, frame(spark, BY_SOURCE, [("a", 1), ("b", 2), ("c", 3)]))
+    files = [str(file).rpartition("/batch=")[2] for file in Path(store.root).rglob("source=a/*.parquet")]
+    with store.transaction():
+        store._parts(BY_SOURCE)[0]["superseded"] = files
+    store.rewrite(BY_SOURCE, lambda found: found.where("n = 2"), lambda part: part.where("n != 2"))
+    assert rows(store.read(BY_SOURCE)) == [("c", 3)]
+
+
 def test_a_bookmark_yields_later_appends_until_earlier_rows_change(spark, store):
     store.append(PLAIN, numbers(spark, 1))
     bookmark = store.bookmark(PLAIN)
