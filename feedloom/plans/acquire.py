@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.distribution import join_stored
-from feedloom.operators.ledger import archive_rows, register_files
-from feedloom.schemas import ARCHIVE, FEED_FILES, SKIPPED_SNAPSHOTS, Table
+from feedloom.operators.ledger import archive_rows, register_files, with_byte_count
+from feedloom.schemas import ARCHIVE, BODY_OPTIONS, FEED_FILES, SKIPPED_SNAPSHOTS, Table
 from feedloom.scratch import materialize, materialize_measured, stage
 from feedloom.sources.catalog import stored_bodies
 from feedloom.sources.landing import scan_snapshots
@@ -17,42 +17,52 @@ def acquire_snapshots(store: Warehouse, snapshots: DataFrame) -> None:
 
     A snapshot without a source name is neither archived nor registered, but reported in ``SKIPPED_SNAPSHOTS``.
     """
-    named, nameless = snapshots.where(F.col("source") != ""), snapshots.where(F.col("source") == "")
+    is_named, is_nameless = F.col("source") != "", F.col("source") == ""
+    # A stream's batch is read with all its columns each time, so the steps that need no bodies share one listing.
+    listing = materialize(with_byte_count(snapshots).select("file_name", "source", "request_ts", "byte_count"))
     store.together(
-        lambda: archive_snapshots(store, named),
-        lambda: archive_snapshots(store, nameless, SKIPPED_SNAPSHOTS),
-        lambda: store.append(FEED_FILES, register_files(store.read(FEED_FILES), named)),
+        lambda: archive_snapshots(store, snapshots.where(is_named), listing.where(is_named)),
+        lambda: archive_snapshots(store, snapshots.where(is_nameless), listing.where(is_nameless), SKIPPED_SNAPSHOTS),
+        lambda: store.append(FEED_FILES, register_files(store.read(FEED_FILES), listing.where(is_named))),
     )
 
 
-def archive_snapshots(store: Warehouse, snapshots: DataFrame, archive: Table = ARCHIVE) -> None:
+def archive_snapshots(store: Warehouse, snapshots: DataFrame, listing: DataFrame, archive: Table = ARCHIVE) -> None:
     """Keep each body once per name, as valid UTF-8. Equal bodies under different names are all kept.
 
-    A body that was empty when first seen, such as a download in progress, gives way to its content.
+    ``listing`` holds the snapshots with a ``byte_count`` in place of their content. A body that was empty when first
+    seen, such as a download in progress, gives way to its content. Empty bodies get a part of their own, so that
+    filling them rewrites no others.
     """
-    if not store.has(archive):
-        store.append(archive, archive_rows(snapshots))
-        return
-    # Names are compared without the bodies, and the few that are known already are then taken to them.
-    known = store.read(archive).select("file_name", "byte_count").join(snapshots, "file_name", "left_semi")
-    known, (known_count, empty_count) = materialize_measured(known, F.count("*"), F.count_if(F.col("byte_count") == 0))
+    stored = store.read(archive).select("file_name", "byte_count")
+    known = stored.join(listing, "file_name", "left_semi")
+    is_empty = F.col("byte_count").eqNullSafe(0)
+    known, (known_count, waiting_count) = materialize_measured(known, F.count("*"), F.count_if(is_empty))
     with store.transaction():
-        if empty_count:
-            sized = snapshots.where(F.length("content") > 0).select("file_name")
-            filled = materialize(join_stored(sized, known.where("byte_count = 0"), ["file_name"], "left_semi"))
+        if waiting_count:
+            sized = listing.where("byte_count > 0").select("file_name")
+            filled = materialize(sized.join(known.where(is_empty), "file_name", "left_semi"))
             store.rewrite(
                 archive,
-                lambda rows: rows.where("byte_count = 0").join(filled, "file_name", "left_semi"),
+                lambda rows: rows.where(is_empty).join(filled, "file_name", "left_semi"),
                 lambda rows: join_stored(rows, filled, ["file_name"], "left_anti"),
             )
             known = materialize(known.join(filled, "file_name", "left_anti"))
-        new = join_stored(snapshots, known, ["file_name"], "left_anti") if known_count else snapshots
-        store.append(archive, archive_rows(new))
+        if known_count:
+            listing = listing.join(known.select("file_name"), "file_name", "left_anti")
+        new_count, empty_count = listing.agg(F.count("*"), F.count_if(is_empty)).first()
+        if new_count > empty_count:
+            new = join_stored(snapshots, known, ["file_name"], "left_anti") if known_count else snapshots
+            store.append(archive, archive_rows(with_byte_count(new).where(~is_empty)))
+        if empty_count or not store.has(archive):
+            store.append(archive, listing.where(is_empty).withColumn("content", F.lit(b"")))
 
 
 def new_landing_files(store: Warehouse, folder: str) -> DataFrame:
     """The snapshots in a landing folder that are new or no longer empty. No file with archived content is opened."""
     stored = stored_bodies(store)
-    found = stage(scan_snapshots(store.spark, folder, except_names=stored.where("byte_count > 0")), "snapshots")
-    newly_empty = found.where(F.length("content") == 0).join(stored.where("byte_count = 0"), "file_name", "left_anti")
-    return found.where(F.length("content") > 0).union(stage(newly_empty, "empty-snapshots"))
+    unread = scan_snapshots(store.spark, folder, except_names=stored.where("byte_count > 0"))
+    found = stage(with_byte_count(unread), "snapshots", BODY_OPTIONS)
+    empty = found.where("byte_count = 0").withColumn("content", F.lit(b""))
+    newly_empty = empty.join(stored.where("byte_count = 0"), "file_name", "left_anti")
+    return found.where("byte_count > 0").union(stage(newly_empty, "empty-snapshots")).drop("byte_count")

@@ -90,13 +90,16 @@ NEWS_SUMMARY = Table(
     "source string, raw_category string, pub_day date, news_count bigint, watermark bigint, last_news_id bigint",
 )
 
+# Bodies hardly ever repeat, so Parquet would hash them all for a dictionary that it then gives up.
+BODY_OPTIONS = {"parquet.enable.dictionary#content": "false"}
+
 # A row group is parsed by one task, so small ones let many tasks share the bodies of a busy source.
 ARCHIVE = Table(
     "snapshot_archive",
     f"{FEED_SNAPSHOTS.ddl}, byte_count bigint",
     partition_by=("source",),
     sort_by=("file_name",),
-    write_options={"parquet.block.size": str(8 * 1024 * 1024)},
+    write_options={"parquet.block.size": str(8 * 1024 * 1024), **BODY_OPTIONS},
 )
 SKIPPED_SNAPSHOTS = Table("skipped_snapshots", ARCHIVE.ddl)
 EMPTY_FILES = Table("empty_files", "file_id bigint, file_name string")

@@ -45,9 +45,9 @@ def scan_snapshots(spark: SparkSession, folder: str, except_names: DataFrame | N
     """
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = Folder(spark, folder).location
-    listed = "path string, file_name string, is_folder boolean"
+    listed = "path string, is_folder boolean"
     top_level = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top_level, folder), listed)
-    files = top_level.repartition(tasks, "path").mapInArrow(partial(_list_below, folder), listed)
+    files = top_level.repartition(tasks, "path").mapInArrow(partial(_list_below, folder), "path string, file_name string")
     if except_names is not None:
         files = files.join(except_names.select("file_name"), "file_name", "left_anti")
     bodies = files.repartition(tasks, "path").mapInArrow(
@@ -89,8 +89,7 @@ def _files_among(filesystem: fs.FileSystem, entries: Iterator[tuple[str, bool]])
 def _listing(entries: Iterator[tuple[str, bool]]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(entries, _NAMES_PER_BATCH)):
         paths, are_folders = map(list, zip(*some))
-        names = [unquote(path.rpartition("/")[2]) for path in paths]
-        yield pa.record_batch({"path": paths, "file_name": names, "is_folder": are_folders})
+        yield pa.record_batch({"path": paths, "is_folder": are_folders})
 
 
 def _list_top_level(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +99,9 @@ def _list_top_level(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _list_below(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries = (entry for batch in batches for entry in zip(batch["path"].to_pylist(), batch["is_folder"].to_pylist()))
-    return _listing(_files_among(arrow_location(folder)[0], entries))
+    for files in _listing(_files_among(arrow_location(folder)[0], entries)):
+        names = [unquote(path.rpartition("/")[2]) for path in files["path"].to_pylist()]
+        yield pa.record_batch({"path": files["path"], "file_name": names})
 
 
 def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
