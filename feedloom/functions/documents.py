@@ -42,8 +42,8 @@ def with_document(bodies: DataFrame, root: str, shape: Shape) -> DataFrame:
     document that uses one, or whose entities blow it up beyond Expat's guard against such attacks, is ill-formed.
     """
     root_type, text = _struct_of(shape), decode_utf8("content")
-    enveloped = F.concat(F.regexp_replace(text, _DECLARATION, f"$1<{_ENVELOPE}>"), F.lit(f"</{_ENVELOPE}>"))
-    parsed = F.from_xml(enveloped, f"{root} array<{root_type.simpleString()}>, {_BESIDE_ROOT}")
+    enveloped = bodies.withColumn("document", _in_envelope(text))
+    parsed = F.from_xml("document", f"{root} array<{root_type.simpleString()}>, {_BESIDE_ROOT}")
     roots, other_roots, texts = (element_count(F.col("document")[name]) for name in (root, "xs_any", "_VALUE"))
     is_accepted = F.col("document._corrupt_record").isNull() & (roots + other_roots == 1) & (texts == 0)
     ordinary = F.struct(F.lit(True).alias("well_formed"), F.get(F.col("document")[root], 0).alias("root"))
@@ -51,7 +51,7 @@ def with_document(bodies: DataFrame, root: str, shape: Shape) -> DataFrame:
     result_type = StructType().add("well_formed", "boolean").add("root", root_type)
     read_exactly = F.arrow_udf(lambda some: _read_all({root: shape}, to_arrow_type(result_type), some), result_type)
     exact = read_exactly(F.when(~is_accepted | _is_unusual(F.col("content").cast("string"), {root: shape}), text))
-    return bodies.withColumn("document", _once(parsed)).withColumn("document", _once(F.coalesce(exact, ordinary)))
+    return enveloped.withColumn("document", _once(parsed)).withColumn("document", _once(F.coalesce(exact, ordinary)))
 
 
 def element_count(elements: Column) -> Column:
@@ -59,6 +59,13 @@ def element_count(elements: Column) -> Column:
     return F.coalesce(F.array_size(elements), F.lit(0))
 
 
+def _in_envelope(text: Column) -> Column:
+    """Only the start of the text, where a declaration may stand, is searched; the rest is copied as bytes."""
+    start = F.substring(text, 1, F.instr(text, "?>") + 1)
+    rest = F.substr(text.cast("binary"), F.octet_length(start) + 1).cast("string")
+    return F.concat(F.regexp_replace(start, _DECLARATION, f"$1<{_ENVELOPE}>"), rest, F.lit(f"</{_ENVELOPE}>"))
+
+
 def _once(value: Column) -> Column:
     """Filters are not pushed through a generator, so the value is computed once however it is used."""
     return F.explode(F.array(value))
@@ -88,8 +95,8 @@ def _is_unusual(text: Column, shape: Shape) -> Column:
     suspicious = "|".join(["[a-z]*+[A-Z]", *(name.lower() for name in elements if not name.islower())])
     miscased = rf"(?={suspicious})(?!{names})(?i:{names})[\s/>]"
     markup_in_text = rf"(?:{text_names})[\s>](?:[^<]++|{CDATA})*+<(?!/)"
-    unusual = text.rlike(f"(?s)<(?!/)(?:!DOCTYPE|{miscased}|{markup_in_text})")
-    return unusual | text.contains("\ufffe") | text.contains("\uffff")
+    # One pass finds both such tags and the two noncharacters that XML forbids.
+    return text.rlike(rf"(?s)[<\uFFFE-\uFFFF](?:(?<!<)|(?!/)(?:!DOCTYPE|{miscased}|{markup_in_text}))")
 
 
 def _read_all(shape: Shape, result_type: pa.DataType, texts: pa.Array) -> pa.Array:

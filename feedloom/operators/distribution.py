@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from feedloom.functions.numbers import zero_if_missing
 from feedloom.scratch import materialize_measured
-from feedloom.settings import MAX_BROADCAST_BYTES, ROWS_PER_BLOCK
+from feedloom.settings import BYTES_PER_TASK, MAX_BROADCAST_BYTES, ROWS_PER_BLOCK
 
 _BYTES_PER_VALUE = 16
 _MAX_HOT_KEYS = 128
@@ -26,6 +26,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def tasks_for(files: DataFrame) -> int:
+    """How many tasks should share the ``byte_count`` of these files: an equal number for every core."""
+    spark = files.sparkSession
+    cores, total = spark.sparkContext.defaultParallelism, files.agg(F.sum("byte_count")).first()[0]
+    return cores * math.ceil((total or 1) / (cores * BYTES_PER_TASK.of(spark)))
+
+
 class WorkList:
     """Stored or materialized rows that pick, by ``key``, the rows of a much larger table to work on.
 
@@ -50,9 +57,18 @@ class WorkList:
         """The list's rows, to be broadcast if they proved small."""
         return F.broadcast(self.rows) if self._is_small else self.rows
 
-    def join(self, table: DataFrame) -> DataFrame:
-        """The listed rows of ``table``, with the list's columns."""
-        return table.where(self._in_range).join(self.for_join, self._key)
+    def join(self, table: DataFrame, tasks: int | None = None) -> DataFrame:
+        """The listed rows of ``table``, with the list's columns.
+
+        With ``tasks``, they are dealt over so many, by one shuffle and without being sorted.
+        """
+        table = table.where(self._in_range)
+        if tasks is None:
+            return table.join(self.for_join, self._key)
+        if self._is_small:
+            return table.join(self.for_join, self._key).repartition(tasks, self._key)
+        listed = self.rows.repartition(tasks, self._key).hint("shuffle_hash")
+        return table.repartition(tasks, self._key).join(listed, self._key)
 
     def prefilter(self, table: DataFrame) -> DataFrame:
         """Drop as many unlisted rows of ``table`` as is possible without shuffling it."""

@@ -47,24 +47,14 @@ def pack_segments(entries: DataFrame, fields: Sequence[str], last_pos: int | Non
     Only positions beyond the first segment hand anything over, so Parquet statistics skip that scan for files
     of ordinary length, and a known ``last_pos`` within it spares the scan altogether.
     """
-    size = ENTRIES_PER_SEGMENT.of(entries.sparkSession)
-    segment = F.floor(F.greatest("pos", F.lit(0)) / size).alias("segment")
     entry = F.struct(*[column for column in entries.columns if column != "file_id"])
-    packed = entries.groupBy("file_id", segment).agg(F.collect_set(entry).alias("entries"))
+    packed = entries.groupBy("file_id", _segment(entries)).agg(F.collect_set(entry).alias("entries"))
+    return packed.join(_handovers(entries, fields, last_pos), SEGMENT, "left")
 
-    last_values = [F.min_by(name, F.when(F.col(name).isNotNull(), F.col("pos"))).alias(name) for name in fields]
-    ends = (
-        entries.where((F.col("pos") >= size) & F.lit(last_pos is None or last_pos >= size))
-        .groupBy("file_id", segment)
-        .agg(F.size(F.collect_set("pos")).alias("entry_count"), *last_values)
-    )
-    so_far = Window.partitionBy("file_id").orderBy(F.desc("segment"))
-    handover = F.struct(
-        F.sum("entry_count").over(so_far).alias("entry_count"),
-        *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in fields],
-    )
-    next_segment = F.lead("segment", 1, 0).over(so_far).alias("segment")
-    return packed.join(ends.select("file_id", next_segment, handover.alias("handover")), SEGMENT, "left")
+
+def place_in_segments(entries: DataFrame, fields: Sequence[str], last_pos: int | None = None) -> DataFrame:
+    """The unpacked segments of entries that are distinct already, without the cost of packing them."""
+    return entries.select("*", _segment(entries)).join(_handovers(entries, fields, last_pos), SEGMENT, "left")
 
 
 def unpack_segments(segments: DataFrame) -> DataFrame:
@@ -137,5 +127,26 @@ def quarantine_reasons(quarantined: DataFrame) -> DataFrame:
     return reasons.select("source", "file_id", "pos", "reason", F.coalesce(*lengths).alias("value_length"))
 
 
+def _segment(entries: DataFrame) -> Column:
+    return F.floor(F.greatest("pos", F.lit(0)) / ENTRIES_PER_SEGMENT.of(entries.sparkSession)).alias("segment")
+
+
+def _handovers(entries: DataFrame, fields: Sequence[str], last_pos: int | None) -> DataFrame:
+    size = ENTRIES_PER_SEGMENT.of(entries.sparkSession)
+    last_values = [F.min_by(name, F.when(F.col(name).isNotNull(), F.col("pos"))).alias(name) for name in fields]
+    ends = (
+        entries.where((F.col("pos") >= size) & F.lit(last_pos is None or last_pos >= size))
+        .groupBy("file_id", _segment(entries))
+        .agg(F.size(F.collect_set("pos")).alias("entry_count"), *last_values)
+    )
+    so_far = Window.partitionBy("file_id").orderBy(F.desc("segment"))
+    handover = F.struct(
+        F.sum("entry_count").over(so_far).alias("entry_count"),
+        *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in fields],
+    )
+    next_segment = F.lead("segment", 1, 0).over(so_far).alias("segment")
+    return ends.select("file_id", next_segment, handover.alias("handover"))
+
+
 def _load_rank() -> Column:
     return (zero_if_missing("handover.entry_count") + F.row_number().over(load_order())).cast("int")

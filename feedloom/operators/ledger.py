@@ -18,9 +18,9 @@ def with_byte_count(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("byte_count", F.length("content").cast("long"))
 
 
-def bodies_of(files: WorkList, snapshots: DataFrame) -> DataFrame:
+def bodies_of(files: WorkList, snapshots: DataFrame, tasks: int | None = None) -> DataFrame:
     """``file_id`` and ``content`` for each of the ledger rows, listed by ``file_name``, that has a snapshot."""
-    return files.join(snapshots.select("file_name", "content")).select("file_id", "content")
+    return files.join(snapshots.select("file_name", "content"), tasks).select("file_id", "content")
 
 
 def register_files(files: DataFrame, snapshots: DataFrame) -> DataFrame:

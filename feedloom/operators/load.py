@@ -26,6 +26,7 @@ from feedloom.operators.entries import (
     fill_fields,
     loaded_before,
     pack_segments,
+    place_in_segments,
     unpack_segments,
     with_label,
 )
@@ -64,19 +65,26 @@ def refuse_future_dates(items: DataFrame, files: DataFrame) -> DataFrame:
     return fetched.withColumn("published", marked).drop("request_ts")
 
 
-def incremental_load(items: DataFrame, files: DataFrame, last_pos: int | None = None) -> DataFrame:
+def incremental_load(
+    items: DataFrame, files: DataFrame, last_pos: int | None = None, are_distinct: bool = False
+) -> DataFrame:
     """The items that a load accepts or quarantines, filled and with their ``outcome``.
 
     ``files`` holds the eligible ledger rows with their source's ``watermark`` and ``last_news_id``. Accepted
-    items have a ``news_id`` and quarantined ones their ``reasons``. Knowing the items' ``last_pos`` saves work.
+    items have a ``news_id`` and quarantined ones their ``reasons``. Knowing the items' ``last_pos`` saves work,
+    and so does knowing that they ``are_distinct``.
     """
     fields = [*TEXT_FIELDS, "published"]
     items = items.select("file_id", "pos", *fields).dropna(subset="pos")
-    planned = _plan_load(items, files, last_pos)
+    planned = _plan_load(items, files, last_pos, are_distinct)
     wanted = prefilter_by_ids(items, planned.rows.select("file_id"), planned.row_count)
-    segments = pack_segments(wanted, fields, last_pos).join(_with_first_ids(planned), SEGMENT)
+    plan = _with_first_ids(planned)
+    if are_distinct:
+        placed = place_in_segments(wanted, fields, last_pos).join(plan.hint("shuffle_hash"), SEGMENT)
+    else:
+        placed = unpack_segments(pack_segments(wanted, fields, last_pos).join(plan, SEGMENT))
     turn = F.nullif(F.array_position("accepted", F.col("pos")), F.lit(0))
-    numbered = unpack_segments(segments).withColumn("news_id", F.col("last_news_id") + turn)
+    numbered = placed.withColumn("news_id", F.col("last_news_id") + turn)
     filled = fill_fields(numbered, fields).fillna("", TEXT_FIELDS)
     rules = _item_rules()
     is_accepted = F.col("news_id").isNotNull()
@@ -163,7 +171,9 @@ def _item_rules(length_of: Callable[[str], Column] = F.char_length) -> dict[str,
     return broken_rules(F.col("published.pub_ts"), length_of) | {FUTURE_DATE: is_future}
 
 
-def _item_times(items: DataFrame, *other_fields: str, last_pos: int | None = None) -> DataFrame:
+def _item_times(
+    items: DataFrame, *other_fields: str, last_pos: int | None = None, are_distinct: bool = False
+) -> DataFrame:
     """Each distinct item's ``valid_ts``, null if it is invalid, and the ``newest_before`` it in its segment.
 
     Lengths stand in for the texts, which stay where they are.
@@ -172,8 +182,12 @@ def _item_times(items: DataFrame, *other_fields: str, last_pos: int | None = Non
     fields = [*_LIMITED_FIELDS, "published", *other_fields]
     narrow = items.select("file_id", "pos", *lengths, "published", *other_fields)
     is_invalid = F.greatest(*_item_rules(length_of=F.col).values())
+    if are_distinct:
+        placed = place_in_segments(narrow, fields, last_pos)
+    else:
+        placed = unpack_segments(pack_segments(narrow, fields, last_pos))
     return (
-        fill_fields(unpack_segments(pack_segments(narrow, fields, last_pos)), fields)
+        fill_fields(placed, fields)
         .select(*SEGMENT, "pos", F.when(~is_invalid, F.col("published.pub_ts")).alias("valid_ts"), *other_fields)
         .withColumn("newest_before", F.max("valid_ts").over(loaded_before()))
     )
@@ -200,11 +214,11 @@ def _kept_segments(times: DataFrame, files: DataFrame) -> DataFrame:
     return kept.withColumn("watermark", F.greatest("watermark_before", "newest_before"))
 
 
-def _plan_load(items: DataFrame, files: DataFrame, last_pos: int | None) -> OrderedRows:
+def _plan_load(items: DataFrame, files: DataFrame, last_pos: int | None, are_distinct: bool) -> OrderedRows:
     """The segments that have something to store, in load order and with their ``accepted`` positions."""
     above_watermark = F.filter("risers", lambda item: item["valid_ts"] > F.col("watermark"))
     segments = (
-        _kept_segments(_item_times(items, last_pos=last_pos), files)
+        _kept_segments(_item_times(items, last_pos=last_pos, are_distinct=are_distinct), files)
         .withColumn("accepted", F.sort_array(above_watermark["pos"], asc=False))
         .where((F.size("accepted") > 0) | F.col("has_invalid"))
         .select("source", *SEGMENT, "accepted", "last_news_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import zero_if_missing
 from feedloom.operators.checks import FLAGS, all_checks_pass, check_files, flags_changed, with_check_state
-from feedloom.operators.distribution import WorkList, join_lookup
+from feedloom.operators.distribution import WorkList, join_lookup, tasks_for
 from feedloom.operators.feeds import DIAGNOSIS
 from feedloom.operators.load import incremental_load
 from feedloom.operators.registry import source_table
@@ -41,7 +41,8 @@ def ingest_snapshots(store: Warehouse, snapshots: DataFrame, feed_sources: DataF
     _, summary = store.together(lambda: acquire_snapshots(store, snapshots), lambda: current_summary(store))
     work = _files_to_visit(store, summary_watermarks(summary, feed_sources))
     with temporary_staging():
-        items = load.parse_files(work, stored_bodies(store))
+        # The archive's splits hold unequal shares of the wanted bodies, and parsing costs far more than a shuffle.
+        items = load.parse_files(work, stored_bodies(store), tasks_for(work.rows))
         parsed = items.where(zero_if_missing("pos") == 0).select("file_id", *DIAGNOSIS).join(work.for_join, "file_id")
         unread = work.rows.where("file_name IS NULL").withColumn("status", F.when(F.col("byte_count") == 0, "empty"))
         diagnosed = parsed.unionByName(unread, allowMissingColumns=True).withColumn("file_name", F.col("ledger_name"))
@@ -52,7 +53,7 @@ def ingest_snapshots(store: Warehouse, snapshots: DataFrame, feed_sources: DataF
         eligible = files.where((~is_due | all_checks_pass()) & (F.col("request_ts") > F.col("watermark")))
         _, loaded = store.together(
             lambda: checks.save_changes(store, files.where(is_due), changed_count),
-            lambda: materialize(incremental_load(items, eligible, last_pos)),
+            lambda: materialize(incremental_load(items, eligible, last_pos, load.are_parsed_once(items))),
         )
         load.append_news(store, loaded)
 

@@ -33,7 +33,8 @@ def load_snapshots(store: Warehouse, snapshots: DataFrame, feed_sources: DataFra
     with temporary_staging():
         marks = current_watermarks(store.read(NEWS), feed_sources)
         files = WorkList.compute(eligible_files(store.read(FEED_FILES), store.read(FILE_CHECKS), marks), "file_name")
-        append_news(store, materialize(load.incremental_load(parse_files(files, snapshots), files.rows)))
+        items = parse_files(files, snapshots)
+        append_news(store, materialize(load.incremental_load(items, files.rows, are_distinct=are_parsed_once(items))))
 
 
 def load_all_formats(store: Warehouse, snapshots: DataFrame, feed_sources: DataFrame) -> DataFrame:
@@ -121,9 +122,14 @@ def files_to_load(store: Warehouse, marks: DataFrame) -> WorkList:
     return WorkList.compute(eligible_files(store.read(FEED_FILES), store.read(FILE_CHECKS), marks), "file_id")
 
 
-def parse_files(files: WorkList, snapshots: DataFrame) -> DataFrame:
+def parse_files(files: WorkList, snapshots: DataFrame, tasks: int | None = None) -> DataFrame:
     """Parse the bodies of ledger rows, listed by ``file_name``, once for all the steps that read the result."""
-    return stage(load.feed_items(read_feeds(bodies_of(files, snapshots)), *DIAGNOSIS), "items")
+    return stage(load.feed_items(read_feeds(bodies_of(files, snapshots, tasks)), *DIAGNOSIS), "items")
+
+
+def are_parsed_once(items: DataFrame) -> bool:
+    """Whether ``parse_files`` met one body per file id, which makes its items distinct."""
+    return items.where(F.col("pos") == 0).groupBy("file_id").count().where(F.col("count") > 1).isEmpty()
 
 
 def judge_entries(entries: DataFrame, files: WorkList) -> DataFrame:

@@ -20,5 +20,8 @@ ROWS_PER_BLOCK = Setting("spark.feedloom.rowsPerBlock", 250_000)
 # Positions of one file that are handled together; longer files are cut into segments of this size.
 ENTRIES_PER_SEGMENT = Setting("spark.feedloom.entriesPerSegment", 1024)
 
+# Bytes of fetched bodies that one task parses; more of them are dealt over more tasks.
+BYTES_PER_TASK = Setting("spark.feedloom.bytesPerTask", 64 * 1024 * 1024)
+
 # Largest measured size of a work list that is broadcast to the scan it selects from.
 MAX_BROADCAST_BYTES = Setting("spark.feedloom.maxBroadcastBytes", 32 * 1024 * 1024)
